@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.operators.ranking import top_ranked
@@ -37,11 +37,20 @@ def congestion_counts(frequency: DataFrame, n: int = KEPT_AIRPORTS) -> DataFrame
 
     A real code 'other' competes like any code and merges with the shared one.
     """
-    kept = top_airports(frequency, n).select("role", "code", F.col("code").alias("kept"))
+    code, flights = F.col("code"), F.col("flights")
+    # Each role's total joins its codes as a row without a code. Being the largest, it survives
+    # the cut, and what the kept codes leave of it belongs to 'other'.
+    with_totals = frequency.groupingSets([["role", "code"], ["role"]], "role", "code").agg(
+        F.sum(flights).alias("flights")
+    )
+    kept_flights = F.sum(F.when(code.isNotNull(), flights).otherwise(0))
+    remainder = flights - kept_flights.over(Window.partitionBy("role"))
     return (
-        frequency.join(kept, ["role", "code"], "left")
-        .groupBy("role", F.coalesce("kept", F.lit(OTHER)).alias("code"))
-        .agg(F.sum("flights").alias("congestion"))
+        top_airports(with_totals, n + 1)
+        .withColumn("flights", F.when(code.isNull(), remainder).otherwise(flights))
+        .groupBy("role", F.coalesce(code, F.lit(OTHER)).alias("code"))
+        .agg(F.sum(flights).alias("congestion"))
+        .where(F.col("congestion") > 0)
     )
 
 

@@ -74,7 +74,7 @@ class Dictionaries:
         return self.index.rows.drop("idx")
 
     def encode(self, rows: DataFrame, unseen: Literal["keep", "skip"]) -> DataFrame:
-        """Add ``<feature>_idx`` columns, marked as categorical for MLlib. Works on streams.
+        """Add an integer ``<feature>_idx`` per feature. Works on streams.
 
         ``keep`` gives an unseen value the next free number; ``skip`` drops its row.
         """
@@ -87,7 +87,5 @@ class Dictionaries:
             )
             keyed = rows.withColumn(key, F.col(feature).cast("string"))
             rows = join_lookup(keyed, self.index.bounding(entries), [key], how)
-            levels = size + 1 if unseen == "keep" else size
-            nominal = {"ml_attr": {"type": "nominal", "name": name, "num_vals": levels}}
-            numbers.append(F.coalesce(name, F.lit(size)).alias(name, metadata=nominal))
+            numbers.append(F.coalesce(name, F.lit(size)).alias(name))
         return rows.select(*original, *numbers)

@@ -19,7 +19,7 @@ def one_hot_vectors(
 
     A block is as wide as its dictionary; an unseen value leaves it all zeros.
     """
-    encoded = dictionaries.encode(rows, unseen="keep")
+    encoded = _as_nominal(dictionaries.encode(rows, unseen="keep"), dictionaries, extra_levels=1)
     features = [feature for feature, size in dictionaries.sizes.items() if size > 0]
     blocks = [f"_{feature}_block" for feature in features]
     if features:
@@ -41,10 +41,20 @@ def indexed_vectors(
     The category slots are marked as such, so trees split them as sets. Rows with an unseen
     value are dropped.
     """
-    encoded = dictionaries.encode(rows, unseen="skip")
+    encoded = _as_nominal(dictionaries.encode(rows, unseen="skip"), dictionaries, extra_levels=0)
     return _assemble(encoded, [*map(index_column, dictionaries.sizes), *numbers])
 
 
+def _as_nominal(encoded: DataFrame, dictionaries: Dictionaries, extra_levels: int) -> DataFrame:
+    """Mark the category numbers as categories. MLlib heeds the mark only on double columns."""
+    marked = {}
+    for feature, size in dictionaries.sizes.items():
+        name = index_column(feature)
+        nominal = {"type": "nominal", "name": name, "num_vals": size + extra_levels}
+        marked[name] = F.col(name).cast("double").alias(name, metadata={"ml_attr": nominal})
+    return encoded.select(*(marked.get(name, name) for name in encoded.columns))
+
+
 def _assemble(rows: DataFrame, columns: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=columns, outputCol=FEATURES).transform(rows)
 
