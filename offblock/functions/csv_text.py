@@ -9,11 +9,15 @@ way, and both decide here whether a line is kept. The quantifiers are possessive
 length is read in linear time.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _COMMA_AND_FIELD = r',((?:"[^"]*+"?)*+[^,]*+)'
-_QUOTED_PART_AND_REST = r'(?s)^"((?:[^"]++|"")*+)"?(.*)'
+_COMMA_AND_QUOTED_RUNS = r',"[^"]*+"?(?:"[^"]*+"?)*+'
+# A doubled quote reads as one quoted run ending where the next begins.
+_LEADING_QUOTED_RUN = r'\G"([^"]*+)(?:"(?=("?)))?'
 
 
 def raw_fields(line: Column) -> Column:
@@ -22,9 +26,18 @@ def raw_fields(line: Column) -> Column:
     return F.regexp_extract_all(with_leading_comma, F.lit(_COMMA_AND_FIELD), 1)
 
 
+def raw_fields_at(line: Column, positions: Iterable[int]) -> Column:
+    """As long as ``raw_fields`` and equal to it at the given positions, but faster.
+
+    Quotes mostly stand in names and remarks that nobody reads. Shrinking each quoted run to one
+    quote lets a plain split find the fields; only a line with a quote in a wanted field needs more.
+    """
+    outline = F.split(F.regexp_replace(line, _COMMA_AND_QUOTED_RUNS, ',"'), ",")
+    wanted = F.concat_ws("", *(F.get(outline, at) for at in sorted({0, *positions})))
+    return F.when(wanted.contains('"') | (line == ""), raw_fields(line)).otherwise(outline)
+
+
 def unquote(field: Column) -> Column:
     """The text that a raw field stands for."""
-    quoted = F.regexp_extract(field, _QUOTED_PART_AND_REST, 1)
-    rest = F.regexp_extract(field, _QUOTED_PART_AND_REST, 2)
-    unescaped = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest)
+    unescaped = F.regexp_replace(field, _LEADING_QUOTED_RUN, "$1$2")
     return F.when(field.startswith('"'), unescaped).otherwise(field)

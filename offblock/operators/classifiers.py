@@ -73,8 +73,9 @@ def fit_forest(
     training: TrainingSet, num_trees: int, max_depth: int
 ) -> RandomForestClassificationModel:
     """Copies are spelled out, because each must be drawn on its own into the bootstrap samples."""
+    # With node ids cached beside the rows, the growing forest is not shipped to every task.
     estimator = RandomForestClassifier(
-        numTrees=num_trees, maxDepth=max_depth, **training.tree_options
+        numTrees=num_trees, maxDepth=max_depth, cacheNodeIds=True, **training.tree_options
     )
     return estimator.fit(repeat_copies(training.rows))
 

@@ -4,10 +4,12 @@ A record stands for one line, good or bad. It has a ``status``, a ``field_count`
 flight fields. Blank numbers are 0 and unusable ones null. Only faulty lines keep ``line_text``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.functions.csv_text import raw_fields, unquote
+from offblock.functions.csv_text import raw_fields_at, unquote
 from offblock.functions.numbers import parse_finite_number, parse_number
 
 # Where the flight fields stand in a line, counted from 0. All other fields are ignored.
@@ -55,10 +57,9 @@ def without_header(lines: DataFrame, header: str | None) -> DataFrame:
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add ``field_count`` and the eight fields as text: '' if blank, null if the line is short."""
-    # As a generator's output the array is computed once; as a plain column Catalyst would copy
-    # the split into every filter on a field.
-    split = lines.withColumn("_fields", F.explode(F.array(raw_fields(F.col("line_text")))))
+    fields = raw_fields_at(F.col("line_text"), FIELD_POSITIONS.values())
     texts = {name: unquote(F.get("_fields", at)) for name, at in FIELD_POSITIONS.items()}
+    split = _computed_once(lines.withColumn("_fields", fields), ["_fields"])
     return split.withColumns({"field_count": F.size("_fields"), **texts}).drop("_fields")
 
 
@@ -85,12 +86,9 @@ def parse_records(lines: DataFrame, header: str | None) -> DataFrame:
         .when(F.col("distance").isNull(), "bad_distance")
         .otherwise(USABLE)
     )
-    return (
-        split_lines(lines)
-        .withColumns(numbers)
-        .withColumn("status", status)
-        .withColumn("line_text", F.when(~F.col("status").isin(HEADER, USABLE), F.col("line_text")))
-    )
+    typed = _computed_once(split_lines(lines).withColumns(numbers), NUMBER_FIELDS)
+    faulty_text = F.when(~F.col("status").isin(HEADER, USABLE), F.col("line_text"))
+    return typed.withColumn("status", status).withColumn("line_text", faulty_text)
 
 
 def data_lines(records: DataFrame) -> DataFrame:
@@ -117,3 +115,13 @@ def fingerprint(records: DataFrame) -> str:
     content = ["line_no", "status", "line_text", *FLIGHT_FIELDS]
     digests = [F.bit_xor(F.xxhash64(F.lit(salt), *content)) for salt in ("high", "low")]
     return "".join(f"{(part or 0) % 2**64:016x}" for part in records.agg(*digests).first())
+
+
+def _computed_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pass costly columns through a one-row generator, below which filters are not pushed.
+
+    Otherwise each filter gets its own copy of their expressions, and the generated code grows
+    past the size that the JVM compiles, which makes parsing five times slower.
+    """
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(F.struct(*columns)))).select(rows.columns)

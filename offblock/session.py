@@ -9,8 +9,6 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column is slow on wide feature projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # MLlib's tree learners shuffle their split statistics as JVM objects.
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

@@ -4,6 +4,7 @@ import calendar
 import csv
 import math
 from datetime import date
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from offblock.functions.csv_text import raw_fields, unquote
+from offblock.functions.csv_text import raw_fields, raw_fields_at, unquote
 from offblock.functions.dates import month_number, parse_date, weekday_number
 from offblock.functions.departure import departure_hour, is_delayed, time_bin
 from offblock.functions.holidays import (
@@ -40,11 +41,19 @@ def fields_of(line):
     return F.transform(raw_fields(line), unquote)
 
 
+SHORT_LINES = ["".join(line) for length in range(9) for line in product(',"a', repeat=length)]
+
+
 def test_every_short_line_of_commas_and_quotes_is_split_like_python_does(evaluate):
-    lines = [""]
-    for length in range(1, 8):
-        lines += [line + symbol for line in lines if len(line) == length - 1 for symbol in ',"a']
-    assert evaluate(fields_of, lines) == [next(csv.reader([line])) for line in lines]
+    assert evaluate(fields_of, SHORT_LINES) == [next(csv.reader([line])) for line in SHORT_LINES]
+
+
+@pytest.mark.parametrize("position", [0, 1, 3])
+def test_the_fast_split_finds_the_same_field_and_field_count(evaluate, position):
+    def outline(split) -> list[tuple]:
+        return [(len(found), found[position:][:1]) for found in evaluate(split, SHORT_LINES)]
+
+    assert outline(lambda line: raw_fields_at(line, [position])) == outline(raw_fields)
 
 
 @settings(max_examples=15, deadline=None)
