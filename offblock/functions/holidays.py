@@ -1,13 +1,12 @@
-"""Holiday calendars as rules, each a predicate on a date column.
+"""Holiday calendars as rules.
 
-Every rule holds in every year, and a holiday on a weekend is not moved to a weekday.
+Every rule holds in every year, and a holiday on a weekend is not moved to a weekday. Each kind of
+rule reduces a date to a small number, its *key*, so a whole calendar is three set lookups.
 """
 
-import operator
 from calendar import MONDAY, THURSDAY
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,8 +20,13 @@ class FixedDate:
     month: int
     day_of_month: int
 
-    def falls_on(self, day: Column) -> Column:
-        return (F.month(day) == self.month) & (F.dayofmonth(day) == self.day_of_month)
+    @property
+    def key(self) -> int:
+        return self.month * 100 + self.day_of_month
+
+    @staticmethod
+    def key_of(day: Column) -> Column:
+        return F.month(day) * 100 + F.dayofmonth(day)
 
 
 @dataclass(frozen=True)
@@ -34,9 +38,13 @@ class NthWeekday:
     weekday: int
     n: int
 
-    def falls_on(self, day: Column) -> Column:
-        in_nth_week = F.dayofmonth(day).between(7 * self.n - 6, 7 * self.n)
-        return (F.month(day) == self.month) & (F.weekday(day) == self.weekday) & in_nth_week
+    @property
+    def key(self) -> int:
+        return self.month * 100 + self.weekday * 10 + self.n
+
+    @staticmethod
+    def key_of(day: Column) -> Column:
+        return F.month(day) * 100 + F.weekday(day) * 10 + F.ceil(F.dayofmonth(day) / 7)
 
 
 @dataclass(frozen=True)
@@ -47,9 +55,13 @@ class LastWeekday:
     month: int
     weekday: int
 
-    def falls_on(self, day: Column) -> Column:
-        in_last_week = F.datediff(F.last_day(day), day) < 7
-        return (F.month(day) == self.month) & (F.weekday(day) == self.weekday) & in_last_week
+    @property
+    def key(self) -> int:
+        return self.month * 10 + self.weekday
+
+    @staticmethod
+    def key_of(day: Column) -> Column:
+        return F.when(F.datediff(F.last_day(day), day) < 7, F.month(day) * 10 + F.weekday(day))
 
 
 Calendar = Sequence[FixedDate | NthWeekday | LastWeekday]
@@ -79,5 +91,7 @@ FEDERAL_HOLIDAYS: Calendar = (
 
 def is_holiday(day: Column, calendar: Calendar = FEDERAL_HOLIDAYS) -> Column:
     """Whether any rule of the calendar falls on the day; false for an unknown day."""
-    matches = (rule.falls_on(day) for rule in calendar)
-    return day.isNotNull() & reduce(operator.or_, matches, F.lit(False))
+    matches = F.lit(False)
+    for kind in dict.fromkeys(map(type, calendar)):
+        matches |= kind.key_of(day).isin([rule.key for rule in calendar if isinstance(rule, kind)])
+    return F.coalesce(matches, F.lit(False))

@@ -11,12 +11,19 @@ STORM_FROM = 15
 SNOW_FROM = 40
 
 
+def band_conditions(reading: Column) -> dict[str, Column]:
+    """Whether the reading is in each band. No reading is clear; a negative or NaN one is in none."""
+    level = F.coalesce(reading, F.lit(0.0))
+    return {
+        "clear": level == 0,
+        "showers": (level > 0) & (level < STORM_FROM),
+        "storm": (level >= STORM_FROM) & (level < SNOW_FROM),
+        # Spark orders NaN above every number.
+        "snow": (level >= SNOW_FROM) & ~F.isnan(level),
+    }
+
+
 def weather_band(reading: Column) -> Column:
-    """The band's name. No reading is clear; a negative or NaN reading is in no band."""
-    return (
-        F.when(reading.isNull() | (reading == 0), "clear")
-        .when(F.isnan(reading) | (reading < 0), NO_BAND)
-        .when(reading < STORM_FROM, "showers")
-        .when(reading < SNOW_FROM, "storm")
-        .otherwise("snow")
-    )
+    """The name of the reading's band, or 'none'."""
+    names = (F.when(applies, band) for band, applies in band_conditions(reading).items())
+    return F.coalesce(*names, F.lit(NO_BAND))

@@ -50,28 +50,38 @@ def unseen_categories(
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """A table of ``feature``, ``category`` and ``idx``, and each feature's number of categories."""
+    """Per feature, a lookup from ``category`` to ``idx``.
 
-    index: Measured
-    sizes: Mapping[str, int]
+    Each is sized on its own, so one column with countless values does not slow down the others.
+    """
+
+    index: DataFrame
+    lookups: Mapping[str, Measured]
 
     @classmethod
     def fit(
         cls, rows: DataFrame, features: Sequence[str], weight: str | None = None
     ) -> "Dictionaries":
-        return cls.from_frequency(category_frequency(rows, features, weight), features)
+        frequency = measure(category_frequency(rows, features, weight))
+        return cls.from_index(checkpoint(category_index(frequency)), features)
 
     @classmethod
-    def from_frequency(cls, frequency: DataFrame, features: Sequence[str]) -> "Dictionaries":
-        counted = measure(frequency)
-        index = counted.bounding(checkpoint(category_index(counted)))
-        sizes = dict(index.rows.groupBy("feature").count().collect())
-        return cls(index, {feature: sizes.get(feature, 0) for feature in features})
+    def from_index(cls, index: DataFrame, features: Sequence[str]) -> "Dictionaries":
+        """From a stored result of ``category_index``."""
+        extents = index.groupBy("feature").agg(F.count("*"), F.sum(F.octet_length("category")))
+        rows_and_bytes = {feature: extent for feature, *extent in extents.collect()}
+        lookups = {
+            feature: Measured(
+                index.where(F.col("feature") == feature), *rows_and_bytes.get(feature, (0, 0))
+            )
+            for feature in features
+        }
+        return cls(index, lookups)
 
     @property
-    def frequency(self) -> DataFrame:
-        """The table from which ``from_frequency`` rebuilds these dictionaries."""
-        return self.index.rows.drop("idx")
+    def sizes(self) -> dict[str, int]:
+        """The number of categories of each feature."""
+        return {feature: lookup.max_rows for feature, lookup in self.lookups.items()}
 
     def encode(self, rows: DataFrame, unseen: Literal["keep", "skip"]) -> DataFrame:
         """Add an integer ``<feature>_idx`` per feature. Works on streams.
@@ -79,13 +89,11 @@ class Dictionaries:
         ``keep`` gives an unseen value the next free number; ``skip`` drops its row.
         """
         how = {"keep": "left", "skip": "inner"}[unseen]
-        original, numbers = rows.columns, []
-        for feature, size in self.sizes.items():
-            name, key = index_column(feature), f"_{feature}_category"
-            entries = self.index.rows.where(F.col("feature") == feature).select(
-                F.col("category").alias(key), F.col("idx").alias(name)
-            )
-            keyed = rows.withColumn(key, F.col(feature).cast("string"))
-            rows = join_lookup(keyed, self.index.bounding(entries), [key], how)
-            numbers.append(F.coalesce(name, F.lit(size)).alias(name))
-        return rows.select(*original, *numbers)
+        encoded, numbers = rows, []
+        for feature, lookup in self.lookups.items():
+            name = index_column(feature)
+            category = F.col("category").try_cast(rows.schema[feature].dataType)
+            entries = lookup.rows.select(category.alias(feature), F.col("idx").alias(name))
+            encoded = join_lookup(encoded, lookup.bounding(entries), [feature], how)
+            numbers.append(F.coalesce(name, F.lit(lookup.max_rows)).alias(name))
+        return encoded.select(*rows.columns, *numbers)

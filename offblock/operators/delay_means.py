@@ -5,6 +5,7 @@ and deliveries. One pass over the flights therefore serves every level.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from offblock.functions.numbers import share
 from offblock.operators.lookups import join_lookup
 from offblock.operators.row_features import with_flight_date
-from offblock.scratch import Measured, checkpoint, measure
+from offblock.scratch import Measured, measure
 
 ROUTE = ("origin", "dest")
 HISTORY_FEATURES = ("hist_origin_delay", "hist_route_delay")
@@ -48,18 +49,32 @@ def mean_delay(flights: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     return as_means(delay_totals(flights, by))
 
 
-def with_delay_history(flights: DataFrame, route_totals: Measured) -> DataFrame:
-    """Add the mean delay of each flight's origin and route; 0 where the history has none.
+@dataclass(frozen=True)
+class DelayHistory:
+    """The mean delay of every origin and every route, as two lookups of known size."""
 
-    An unknown route does not fall back on its origin. Works on streams.
-    """
-    for feature, keys, totals in (
-        ("hist_origin_delay", ["origin"], roll_up(route_totals.rows, ["origin"])),
-        ("hist_route_delay", ROUTE, route_totals.rows),
-    ):
-        means = totals.select(*keys, mean_of_totals().alias(feature))
-        flights = join_lookup(flights, route_totals.bounding(means), keys)
-    return flights.fillna(0.0, HISTORY_FEATURES)
+    origins: Measured
+    routes: Measured
+
+    @classmethod
+    def fit(cls, flights: DataFrame) -> "DelayHistory":
+        """From flights with a known delay."""
+        return cls.from_totals(measure(delay_totals(flights, ROUTE)))
+
+    @classmethod
+    def from_totals(cls, route_totals: Measured) -> "DelayHistory":
+        origin_totals = roll_up(route_totals.rows, ["origin"])
+        origins = origin_totals.select("origin", mean_of_totals().alias("hist_origin_delay"))
+        routes = route_totals.rows.select(*ROUTE, mean_of_totals().alias("hist_route_delay"))
+        return cls(route_totals.reduced_to(origins), route_totals.bounding(routes))
+
+    def attach(self, flights: DataFrame) -> DataFrame:
+        """Add the mean delay of each flight's origin and route; 0 where the history has none.
+
+        An unknown route does not fall back on its origin. Works on streams.
+        """
+        with_origin = join_lookup(flights, self.origins, ["origin"])
+        return join_lookup(with_origin, self.routes, ROUTE).fillna(0.0, HISTORY_FEATURES)
 
 
 def with_prior_delay_history(flights: DataFrame) -> DataFrame:
@@ -71,10 +86,12 @@ def with_prior_delay_history(flights: DataFrame) -> DataFrame:
     """
     dated = with_flight_date(flights)
     origin_day, route_day = ["origin", "flight_date"], [*ROUTE, "flight_date"]
-    daily = checkpoint(delay_totals(dated, route_day)).where(F.col("flight_date").isNotNull())
-    by_route = _before_each_day(daily, ROUTE, "route")
-    by_origin = _before_each_day(roll_up(daily, origin_day), ["origin"], "origin")
-    priors = measure(join_lookup(by_route, measure(by_origin), origin_day))
+    # Filtering the totals, not the flights, spares parsing every date twice.
+    daily = measure(delay_totals(dated, route_day))
+    valid_days = daily.rows.where(F.col("flight_date").isNotNull())
+    by_route = _before_each_day(valid_days, ROUTE, "route")
+    by_origin = _before_each_day(roll_up(valid_days, origin_day), ["origin"], "origin")
+    priors = daily.bounding(join_lookup(by_route, daily.bounding(by_origin), origin_day))
     added = [*PRIOR_COUNTS, *HISTORY_FEATURES]
     return join_lookup(dated, priors, route_day).fillna(0, added).select(*flights.columns, *added)
 

@@ -14,7 +14,7 @@ from offblock.functions.departure import (
     time_bin,
 )
 from offblock.functions.holidays import Calendar, is_holiday
-from offblock.functions.weather import WEATHER_BANDS, weather_band
+from offblock.functions.weather import WEATHER_BANDS, band_conditions
 
 LABEL = "delayed"
 WEATHER_FLAGS = tuple(f"is_{band}" for band in WEATHER_BANDS)
@@ -45,10 +45,8 @@ def with_calendar(flights: DataFrame, holidays: Mapping[str, Calendar] | None =
 
 def with_weather_flags(flights: DataFrame) -> DataFrame:
     """Add one flag per weather band. A negative or NaN reading sets none."""
-    band = weather_band(F.col("weather"))
-    return flights.withColumns(
-        {flag: (band == name).cast("int") for flag, name in zip(WEATHER_FLAGS, WEATHER_BANDS)}
-    )
+    bands = band_conditions(F.col("weather"))
+    return flights.withColumns({f"is_{band}": bands[band].cast("int") for band in WEATHER_BANDS})
 
 
 def with_time_of_day(flights: DataFrame) -> DataFrame:

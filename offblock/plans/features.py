@@ -13,7 +13,7 @@ from offblock.functions.holidays import FEDERAL_HOLIDAYS, MAJOR_HOLIDAYS, Calend
 from offblock.operators.airports import CONGESTION_FEATURES, BusyAirports, airport_frequency
 from offblock.operators.categories import CODES, CODES_AND_TIME_BIN, index_column
 from offblock.operators.cleaning import clean, narrow_to_float
-from offblock.operators.delay_means import HISTORY_FEATURES, ROUTE, with_delay_history
+from offblock.operators.delay_means import HISTORY_FEATURES, ROUTE, DelayHistory
 from offblock.operators.ingest import USABLE, usable_records, with_readable_delay
 from offblock.operators.row_features import (
     LABEL,
@@ -24,7 +24,7 @@ from offblock.operators.row_features import (
     with_time_of_day,
     with_weather_flags,
 )
-from offblock.scratch import Measured, measure
+from offblock.scratch import measure
 from offblock.settings import DEFAULTS, Settings
 
 _SHARED_NUMBERS = (
@@ -46,7 +46,7 @@ FULL_SLOTS = (*map(index_column, CODES_AND_TIME_BIN), *FULL_NUMBERS)
 class FlightStatistics:
     """Everything that a flight's features take from other flights."""
 
-    route_totals: Measured
+    delays: DelayHistory
     airports: BusyAirports
 
     @classmethod
@@ -67,10 +67,8 @@ class FlightStatistics:
             )
         )
         frequency = airport_frequency(routes.rows.where(F.col("complete") > 0), weight="complete")
-        return cls(
-            routes.bounding(routes.rows.drop("complete")),
-            BusyAirports.fit(frequency, settings.kept_airports),
-        )
+        airports = BusyAirports.fit(frequency, settings.kept_airports)
+        return cls(DelayHistory.from_totals(routes), airports)
 
 
 def baseline_records(records: DataFrame) -> DataFrame:
@@ -130,8 +128,8 @@ def _with_shared_features(
     flights: DataFrame, statistics: FlightStatistics, holidays: Calendar
 ) -> DataFrame:
     # Mean delays are looked up by the raw codes, so airports are collapsed only afterwards.
-    with_history = with_delay_history(flights, statistics.route_totals)
-    return with_calendar(statistics.airports.collapse(with_history), {"holiday_flag": holidays})
+    collapsed = statistics.airports.collapse(statistics.delays.attach(flights))
+    return with_calendar(collapsed, {"holiday_flag": holidays})
 
 
 def _identity(key: str) -> list[Column | str]:

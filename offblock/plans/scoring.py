@@ -11,6 +11,7 @@ from offblock.filesystem import read_json, write_json
 from offblock.operators.airports import BusyAirports
 from offblock.operators.categories import CODES, CODES_AND_TIME_BIN, Dictionaries
 from offblock.operators.classifiers import fit_ridge_logistic, with_score
+from offblock.operators.delay_means import DelayHistory
 from offblock.operators.outcomes import prediction
 from offblock.operators.sampling import require_both_classes
 from offblock.operators.vectors import indexed_vectors
@@ -75,14 +76,14 @@ class DelayScorer:
 
     def save(self, path: str) -> None:
         """Store lookups and model as a new version, which becomes visible all at once."""
-        routes = self.statistics.route_totals.rows
-        spark = routes.sparkSession
+        delays, dictionaries = self.statistics.delays, self.model.dictionaries
+        spark = dictionaries.index.sparkSession
         with Commits(spark, path).writing("scorer") as folder:
-            routes.write.parquet(f"{folder}/route_totals")
-            self.model.dictionaries.frequency.write.parquet(f"{folder}/categories")
+            delays.origins.rows.write.parquet(f"{folder}/origin_delays")
+            delays.routes.rows.write.parquet(f"{folder}/route_delays")
+            dictionaries.index.write.parquet(f"{folder}/categories")
+            write_json(spark, f"{folder}/congestion.json", self.statistics.airports.congestion)
             self.model.classifier.save(f"{folder}/classifier")
-            inputs = {"congestion": self.statistics.airports.congestion, "numbers": self.model.numbers}
-            write_json(spark, f"{folder}/inputs.json", inputs)
 
     @staticmethod
     def is_stored(spark: SparkSession, path: str) -> bool:
@@ -95,12 +96,14 @@ class DelayScorer:
         if not versions:
             raise TableStateError(f"No model is stored at {path}.")
         folder = versions[-1]
-        inputs = read_json(spark, f"{folder}/inputs.json")
-        routes = measure(spark.read.parquet(f"{folder}/route_totals"))
-        frequency = spark.read.parquet(f"{folder}/categories")
+        delays = DelayHistory(
+            origins=measure(spark.read.parquet(f"{folder}/origin_delays")),
+            routes=measure(spark.read.parquet(f"{folder}/route_delays")),
+        )
+        airports = BusyAirports(read_json(spark, f"{folder}/congestion.json"))
         model = RidgeModel(
-            Dictionaries.from_frequency(frequency, CODES_AND_TIME_BIN),
-            tuple(inputs["numbers"]),
+            Dictionaries.from_index(spark.read.parquet(f"{folder}/categories"), CODES_AND_TIME_BIN),
+            FULL_NUMBERS,
             LogisticRegressionModel.load(f"{folder}/classifier"),
         )
-        return cls(FlightStatistics(routes, BusyAirports(inputs["congestion"])), model)
+        return cls(FlightStatistics(delays, airports), model)

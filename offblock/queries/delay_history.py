@@ -10,7 +10,6 @@ from offblock.queries.inputs import (
     known_delays,
     planned_flights,
 )
-from offblock.scratch import measure
 
 
 def origin_mean_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +34,8 @@ SELECT origin, dest, count(*) AS flights, avg(dep_delay) AS mean_delay FROM know
 
 def attach_delay_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each planned flight with the history's mean delay of its origin and route, 0 if unknown."""
-    route_totals = measure(delay_means.delay_totals(known_delays(spark, data_dir), ROUTE))
-    enriched = delay_means.with_delay_history(planned_flights(spark, data_dir), route_totals)
+    history = delay_means.DelayHistory.fit(known_delays(spark, data_dir))
+    enriched = history.attach(planned_flights(spark, data_dir))
     return enriched.select("flight_id", *ROUTE, *HISTORY_FEATURES)
 
 

@@ -76,6 +76,11 @@ class Measured:
         """Pass the bounds on to a filter, projection or aggregate of these rows."""
         return replace(self, rows=derived)
 
+    def reduced_to(self, derived: DataFrame) -> "Measured":
+        """``bounding`` for a much smaller table, which is measured if the bounds are too loose."""
+        bounded = self.bounding(derived)
+        return bounded if bounded.is_small else measure(derived)
+
 
 def measure(rows: DataFrame) -> Measured:
     """Checkpoint a table of scalar columns, then count its rows and the bytes of its texts."""

@@ -9,9 +9,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column is slow on wide feature projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
+    # The JVM does not compile longer methods; Spark's unfused operators are faster than those.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

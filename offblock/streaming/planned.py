@@ -6,18 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from offblock.operators.cleaning import fill_blanks, with_known_delay
-from offblock.operators.delay_means import HISTORY_FEATURES, ROUTE, delay_totals, with_delay_history
+from offblock.operators.delay_means import HISTORY_FEATURES, DelayHistory
 from offblock.plans.scoring import DelayScorer
-from offblock.scratch import measure
 from offblock.streaming.destination import Destination
 
 
 def start_delay_history(
     planned: DataFrame, history: DataFrame, destination: Destination
 ) -> StreamingQuery:
-    """Append planned flights with their mean delays. The history is aggregated once, at the start."""
-    route_totals = measure(delay_totals(with_known_delay(history), ROUTE))
-    enriched = with_delay_history(fill_blanks(planned), route_totals)
+    """Append planned flights with their mean delays. The history is aggregated only once."""
+    enriched = DelayHistory.fit(with_known_delay(history)).attach(fill_blanks(planned))
     return destination.append(enriched.select(*planned.columns, *HISTORY_FEATURES))
 
 
