@@ -17,13 +17,15 @@ from offblock.plans.history import FlightHistory
 from offblock.plans.loading import LoadedFlights
 from offblock.plans.scoring import DelayScorer
 from offblock.plans.stored_means import StoredDelayMeans
+from offblock.queries.catalog import TOPICS, queries_in
 from offblock.session import build_session
 from offblock.settings import DEFAULTS, Settings
 from offblock.sources import flight_file
 from offblock.sources.tables import SCHEMAS
+from offblock.streaming.destination import Destination
 
 _FAMILIES = ("logistic", "forest", "boosted")
-_SCREEN_ROWS = 50
+_SCREEN_ROWS = 100
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -95,6 +97,17 @@ def merge_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     print("Merged.")
 
 
+def query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of flight tables."""
+    _present(args, args.name, queries_in(*TOPICS)[args.name](spark, args.data_dir))
+
+
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start or resume a streaming job on the files that arrive in a folder of flight tables."""
+    destination = Destination.under(args.table, args.interval)
+    _present(args, args.name, queries_in("streams")[args.name](spark, args.data_dir, destination))
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The command line: one subcommand per job."""
     reads_csv = argparse.ArgumentParser(add_help=False)
@@ -103,7 +116,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--strict", action="store_true", help="refuse the file if any delay is unreadable"
     )
     has_results = argparse.ArgumentParser(add_help=False)
-    has_results.add_argument("--output", help="a new folder for the whole results, as Parquet")
+    has_results.add_argument("--output", help="write whole results here as Parquet, not print")
     has_table = argparse.ArgumentParser(add_help=False)
     has_table.add_argument("--table", required=True, help="the folder of the stored table")
     has_model = argparse.ArgumentParser(add_help=False)
@@ -139,6 +152,12 @@ def build_parser() -> argparse.ArgumentParser:
     merging = add(merge_feed, has_table)
     merging.add_argument("feed", help="flight reports, as Parquet")
     merging.add_argument("--start-from", help="flights, as Parquet, with which a new table starts")
+    _offer_queries(add(query, has_results), TOPICS)
+    streaming = add(stream, has_table, has_results)
+    _offer_queries(streaming, ["streams"])
+    streaming.add_argument(
+        "--interval", help="keep running and look for files this often, such as '1 minute'"
+    )
     return parser
 
 
@@ -153,6 +172,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _offer_queries(parser: argparse.ArgumentParser, topics: Sequence[str]) -> None:
+    offered = queries_in(*topics)
+    parser.add_argument("name", choices=offered, metavar="name", help="one of the names below")
+    parser.add_argument("data_dir", help="the folder of Parquet tables")
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(f"{name}\n    {job.__doc__}" for name, job in offered.items())
+
+
 def _settings(args: argparse.Namespace) -> Settings:
     return Settings(**{setting.name: getattr(args, setting.name) for setting in fields(Settings)})
 
@@ -161,6 +188,9 @@ def _present(
     args: argparse.Namespace, name: str, table: DataFrame, on_screen: DataFrame | None = None
 ) -> None:
     if args.output:
-        table.write.parquet(f"{args.output}/{name}")
-    print(f"\n{name}")
-    (table if on_screen is None else on_screen).show(_SCREEN_ROWS, truncate=False)
+        path = f"{args.output}/{name}"
+        table.write.parquet(path)
+        print(f"Wrote {path}")
+    else:
+        print(f"\n{name}")
+        (table if on_screen is None else on_screen).show(_SCREEN_ROWS, truncate=False)

@@ -6,7 +6,7 @@ class OffblockError(Exception):
 
 
 class ConfigurationError(OffblockError):
-    """The Spark session lacks a setting that the job needs."""
+    """A setting of the job or of the Spark session is missing or out of range."""
 
 
 class MalformedFileError(OffblockError, ValueError):

@@ -26,6 +26,12 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have a folder that this run has just made removed when the application ends."""
+    filesystem, location = _locate(spark, folder)
+    filesystem.deleteOnExit(location)
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write a small JSON file. Fails if the file exists."""
     filesystem, location = _locate(spark, path)

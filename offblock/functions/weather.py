@@ -12,7 +12,7 @@ SNOW_FROM = 40
 
 
 def band_conditions(reading: Column) -> dict[str, Column]:
-    """Whether the reading is in each band. No reading is clear; a negative or NaN one is in none."""
+    """Whether the reading is in each band. Null is clear; negative or NaN is in no band."""
     level = F.coalesce(reading, F.lit(0.0))
     return {
         "clear": level == 0,

@@ -58,15 +58,14 @@ def fit_ridge_logistic(train: DataFrame, penalty: float = RIDGE_PENALTY) -> Logi
 def fit_logistic(
     training: TrainingSet, reg_param: float, elastic_net_param: float
 ) -> LogisticRegressionModel:
-    """Copies enter as weights, which gives the loss of the repeated rows from fewer rows."""
+    """Copies are spelled out: as weights they can give a constant feature a spurious variance."""
     estimator = LogisticRegression(
         labelCol=LABEL,
-        weightCol="copies",
         maxIter=GRID_ITERATIONS,
         regParam=reg_param,
         elasticNetParam=elastic_net_param,
     )
-    return estimator.fit(training.rows)
+    return estimator.fit(repeat_copies(training.rows))
 
 
 def fit_forest(

@@ -33,8 +33,9 @@ def busiest_airports(flights: DataFrame, n: int = KEPT_AIRPORTS) -> DataFrame:
     )
     counts = found.select("role", F.inline("codes")).toDF("role", "code", "flights")
 
-    explained = F.aggregate("codes", F.lit(0).cast("bigint"), lambda seen, code: seen + code["count"])
-    too_flat = found.where((F.size("codes") < n) & (explained != F.col("total")))
+    # An overfull sketch reports only the codes that stand out from its error.
+    reported = F.aggregate("codes.count", F.lit(0).cast("bigint"), lambda seen, more: seen + more)
+    too_flat = found.where((F.size("codes") < n) & (reported != F.col("total")))
     if not too_flat.isEmpty():
         candidates = counts.unionByName(_spare_codes(flights, n))
         counts = candidates.groupBy("role", "code").agg(F.max("flights").alias("flights"))
@@ -42,7 +43,7 @@ def busiest_airports(flights: DataFrame, n: int = KEPT_AIRPORTS) -> DataFrame:
 
 
 def _spare_codes(flights: DataFrame, n: int) -> DataFrame:
-    """Some codes that occur, to fill the ranks when too few stand out from the sketch's error."""
+    """A bounded choice of codes that occur; any of them is as good as another for a free rank."""
     bucket = F.pmod(F.xxhash64("code"), F.lit(n * _SPARE_BUCKETS_PER_RANK))
     return (
         flights.unpivot([], ROLES, "role", "code")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,8 +23,8 @@ def run_side_by_side(
     """``work(item)`` for every item, in order, inside the caller's job group and pool.
 
     A model fit is a long chain of short jobs that leaves executors idle between them; several
-    chains at once fill those gaps.
+    chains at once fill those gaps. After a failure, items that have not started are dropped.
     """
+    calls = [partial(inheritable_thread_target(spark)(work), item) for item in items]
     with ThreadPoolExecutor(parallelism) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in running]
+        return list(pool.map(lambda call: call(), calls))

@@ -52,9 +52,10 @@ class BaselineRun:
 
     def all_flights(self) -> DataFrame:
         """Every flight of the file with its ``part``; only 'test' rows carry a prediction."""
-        in_training = sampling.in_training("line_no", self.settings.train_fraction, self.settings.seed)
+        settings = self.settings
+        in_training = sampling.in_training("line_no", settings.train_fraction, settings.seed)
         in_main = F.col("part") == "main"
-        flights = with_label(baseline_records(self.lines), self.settings.delay_threshold)
+        flights = with_label(baseline_records(self.lines), settings.delay_threshold)
         unscored = flights.where(in_main | in_training).select(
             "line_no",
             F.when(in_main, "main").otherwise("train").alias("part"),

@@ -34,10 +34,10 @@ class Comparison:
     def leaderboard(self, family: str) -> DataFrame:
         """One family's results under the names of its settings, best AUC first."""
         grid = {grid.family: grid for grid in self.grids}[family]
-        named = [
-            F.col(column).cast("int" if all(isinstance(v, int) for v in values) else "double").alias(name)
-            for column, (name, values) in zip(_POINT, grid.settings.items())
-        ]
+        named = []
+        for column, (name, values) in zip(_POINT, grid.settings.items()):
+            is_count = all(isinstance(value, int) for value in values)
+            named.append(F.col(column).cast("int" if is_count else "double").alias(name))
         ordered = self.results.where(F.col("model_family") == family).orderBy("family_rank")
         return ordered.select(*named, *CELLS, *HEADLINE_METRICS)
 

@@ -29,8 +29,9 @@ def label_correlation(features: DataFrame) -> DataFrame:
         F.avg(F.when(label == 1, value)).alias("mean_delayed"),
         F.try_divide(F.covar_pop(value, label), spread(value) * spread(label)).alias("correlation"),
     )
-    names = features.sparkSession.range(1).select(F.explode(F.lit(list(FULL_NUMBERS))).alias("feature"))
-    return names.join(summary, "feature", "left")
+    # Every feature gets its row, even from an empty table.
+    name = F.explode(F.lit(list(FULL_NUMBERS))).alias("feature")
+    return features.sparkSession.range(1).select(name).join(summary, "feature", "left")
 
 
 def logistic_coefficients(features: DataFrame) -> DataFrame:
@@ -66,12 +67,15 @@ def boosting_curve(holdout: Holdout, max_iter: int = 100, max_depth: int = 5) ->
     so compare their trends, not their levels. ``is_best`` marks the lowest test loss.
     """
     model = fit_boosted(holdout.training, max_iter, max_depth)
-    # MLlib reports the deviance, which is twice the log-loss.
-    train, test = (
-        [deviance / 2 for deviance in model.evaluateEachIteration(rows)]
-        for rows in (holdout.training.rows, holdout.test.withColumn("copies", F.lit(1)))
-    )
-    best = test.index(min(test))
+
+    def log_losses(rows: DataFrame) -> list[float]:
+        # MLlib reports the deviance, which is twice the log-loss.
+        return [deviance / 2 for deviance in model.evaluateEachIteration(rows)]
+
+    train, test, best = log_losses(holdout.training.rows), [None] * max_iter, None
+    if not holdout.test.isEmpty():
+        test = log_losses(holdout.test.withColumn("copies", F.lit(1)))
+        best = test.index(min(test))
     rows = [(at + 1, train[at], test[at], at == best) for at in range(max_iter)]
     schema = "trees int, train_log_loss double, test_log_loss double, is_best boolean"
     return holdout.test.sparkSession.createDataFrame(rows, schema)

@@ -32,7 +32,8 @@ def collapsed_sql(role: str) -> str:
 
 def congestion_sql(role: str) -> str:
     """SQL for the congestion of a row whose code in that role is already collapsed."""
-    return f"coalesce((SELECT congestion FROM congestion WHERE role = '{role}' AND code = {role}), 0)"
+    found = f"SELECT congestion FROM congestion WHERE role = '{role}' AND code = {role}"
+    return f"coalesce(({found}), 0)"
 
 
 def airport_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,8 +67,10 @@ def baseline_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.baseline_feature_table(staged_records(spark, data_dir))
 
 
+_IS_BASELINE_FLIGHT_SQL = "isfinite(dep_delay) AND isfinite(crs_dep_time) AND isfinite(distance)"
+
 BASELINE_FEATURE_TABLE_SQL = f"""
-{_with_looked_up_sql("isfinite(dep_delay) AND isfinite(crs_dep_time) AND isfinite(distance)", "usable")}
+{_with_looked_up_sql(_IS_BASELINE_FLIGHT_SQL, "usable")}
 SELECT line_no, {_SHARED_FEATURES_SQL}, {MAJOR_HOLIDAY_SQL}::FLOAT AS holiday_flag,
        0::FLOAT AS weather_forecast, (dep_delay >= 15)::FLOAT AS delayed
 FROM looked_up"""

@@ -125,7 +125,9 @@ def _chart_sql(chart: str, label: str, order: str, dest: str = "''", where: str
     return f"""
     SELECT '{chart}' AS chart, row_number() OVER (ORDER BY {order})::INT AS position,
            bar::VARCHAR AS label, dest, flights, mean_delay
-    FROM (SELECT {label} AS bar, {dest} AS dest, {_MEAN_SQL} FROM counted WHERE {where} GROUP BY 1, 2)"""
+    FROM (
+        SELECT {label} AS bar, {dest} AS dest, {_MEAN_SQL} FROM counted WHERE {where} GROUP BY 1, 2
+    )"""
 
 
 DELAY_EXPLORATION_REPORT_SQL = f"""

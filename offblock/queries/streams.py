@@ -1,4 +1,8 @@
-"""The streaming jobs run over everything that has arrived, then their tables read back."""
+"""The streaming jobs run over everything that has arrived, then their tables read back.
+
+Given the ``destination`` of an earlier run, a job resumes and takes in only the new files. Without
+one, it starts afresh in the shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,26 +19,32 @@ from offblock.streaming import confusion, feed, ingest, planned, route_means
 from offblock.streaming.destination import Destination
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, destination: Destination | None = None
+) -> DataFrame:
     """The typed table that arriving CSV lines fill, malformed ones going to a quarantine."""
-    destination = _new_destination(spark)
+    destination = destination or _new_destination(spark)
     header = header_of(read_table(spark, data_dir, "flight_lines"))
     lines = stream_table(spark, data_dir, "flight_lines")
     ingest.start_ingest(lines, header, destination).awaitTermination()
     return LoadedFlights(spark, destination.table_path).flights().drop("delivery")
 
 
-def stream_route_mean_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_route_mean_delay(
+    spark: SparkSession, data_dir: str, destination: Destination | None = None
+) -> DataFrame:
     """The route mean-delay lookup, maintained from arriving flight records."""
-    destination = _new_destination(spark)
+    destination = destination or _new_destination(spark)
     flights = stream_table(spark, data_dir, "flights")
     route_means.start_route_means(flights, destination).awaitTermination()
     return route_means.route_means_table(spark, destination.table_path).read()
 
 
-def stream_merge_flight_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_merge_flight_feed(
+    spark: SparkSession, data_dir: str, destination: Destination | None = None
+) -> DataFrame:
     """A stored copy of the history, into which reports are upserted as they arrive."""
-    destination = _new_destination(spark)
+    destination = destination or _new_destination(spark)
     flights = read_table(spark, data_dir, "flights")
     FlightHistory(spark, destination.table_path).import_flights(flights)
     reports = stream_table(spark, data_dir, "flight_feed")
@@ -42,9 +52,11 @@ def stream_merge_flight_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return FlightHistory(spark, destination.table_path).read()
 
 
-def stream_daily_origin_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_origin_delay(
+    spark: SparkSession, data_dir: str, destination: Destination | None = None
+) -> DataFrame:
     """Daily delay figures per origin, each flight counted once by its newest report."""
-    destination = _new_destination(spark)
+    destination = destination or _new_destination(spark)
     reports = stream_table(spark, data_dir, "flight_feed")
     feed.start_daily_origin_delay(reports, destination).awaitTermination()
     return feed.daily_delay_table(spark, destination.table_path).read()
@@ -58,30 +70,37 @@ FROM {filled_sql("winners", "dep_delay")}
 WHERE isfinite(dep_delay) AND flight_date IS NOT NULL GROUP BY ALL"""
 
 
-def stream_attach_delay_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_attach_delay_history(
+    spark: SparkSession, data_dir: str, destination: Destination | None = None
+) -> DataFrame:
     """Arriving planned flights with the history's mean delay of their origin and route."""
-    destination = _new_destination(spark)
+    destination = destination or _new_destination(spark)
     arriving = stream_table(spark, data_dir, "planned_flights")
     history = read_table(spark, data_dir, "flights")
     planned.start_delay_history(arriving, history, destination).awaitTermination()
     return spark.read.parquet(destination.table_path).select("flight_id", *ROUTE, *HISTORY_FEATURES)
 
 
-def stream_score_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_flights(
+    spark: SparkSession, data_dir: str, destination: Destination | None = None
+) -> DataFrame:
     """Arriving planned flights scored by a model that is trained and stored beforehand."""
 
     def train() -> DelayScorer:
         return DelayScorer.train(staged_records(spark, data_dir))
 
-    destination = _new_destination(spark)
+    destination = destination or _new_destination(spark)
     arriving = stream_table(spark, data_dir, "planned_flights")
-    planned.start_scoring(arriving, new_path(spark, "model"), destination, train).awaitTermination()
+    model_path = f"{destination.checkpoint_path}/model"
+    planned.start_scoring(arriving, model_path, destination, train).awaitTermination()
     return spark.read.parquet(destination.table_path)
 
 
-def stream_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_confusion_matrix(
+    spark: SparkSession, data_dir: str, destination: Destination | None = None
+) -> DataFrame:
     """Each model's confusion matrix, maintained as its scores are logged."""
-    destination = _new_destination(spark)
+    destination = destination or _new_destination(spark)
     scores = stream_table(spark, data_dir, "flight_scores")
     flights = read_table(spark, data_dir, "flights")
     confusion.start_confusion_matrix(scores, flights, destination).awaitTermination()

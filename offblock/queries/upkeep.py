@@ -1,4 +1,7 @@
-"""Stored tables brought up to date. Each query builds its table in the shared folder."""
+"""Stored tables brought up to date.
+
+The table lies at the path ``table``, where a rerun changes nothing, or else in the shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,9 +12,9 @@ from offblock.scratch import new_path
 from offblock.sources.tables import read_table
 
 
-def merge_flight_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_flight_feed(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """A stored copy of the history after the feed's newest report per flight is upserted."""
-    history = FlightHistory(spark, new_path(spark, "history"))
+    history = FlightHistory(spark, table or new_path(spark, "history"))
     history.import_flights(read_table(spark, data_dir, "flights"))
     history.apply_feed(read_table(spark, data_dir, "flight_feed"))
     return history.read()
@@ -33,9 +36,9 @@ UNION ALL BY NAME SELECT *, 'updated' AS change FROM winners SEMI JOIN flights U
 UNION ALL BY NAME SELECT *, 'inserted' AS change FROM winners ANTI JOIN flights USING (flight_id)"""
 
 
-def refresh_delay_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_delay_means(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """The history's stored mean delays after the raw file is folded in as a new delivery."""
-    means = StoredDelayMeans(spark, new_path(spark, "delay-means"))
+    means = StoredDelayMeans(spark, table or new_path(spark, "delay-means"))
     means.add_history(read_table(spark, data_dir, "flights"))
     means.add_records(staged_records(spark, data_dir))
     return means.read()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from offblock.errors import ConfigurationError
+from offblock.filesystem import remove_at_exit
 
 _BYTES_PER_FIELD = 8
 
@@ -36,10 +37,14 @@ def new_path(spark: SparkSession, purpose: str) -> str:
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into Parquet, so that later passes read only the columns they use."""
+    """Compute ``rows`` once into Parquet, so that later passes read only the columns they use.
+
+    The table gets a new folder of its own, which lasts until the application ends.
+    """
     spark = rows.sparkSession
     path = new_path(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
+    remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

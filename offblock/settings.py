@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from offblock.errors import ConfigurationError
 from offblock.functions.departure import DELAY_THRESHOLD_MINUTES
 from offblock.functions.draws import DEFAULT_SEED
 from offblock.operators.airports import KEPT_AIRPORTS
@@ -29,5 +30,13 @@ class Settings:
     seed: int = DEFAULT_SEED
     parallel_fits: int = DEFAULT_PARALLELISM
 
+    def __post_init__(self) -> None:
+        for name in ("dev_fraction", "train_fraction"):
+            if not 0 < getattr(self, name) <= 1:
+                raise ConfigurationError(f"{name} must be above 0 and at most 1.")
+        for name in ("kept_airports", "parallel_fits"):
+            if getattr(self, name) < 1:
+                raise ConfigurationError(f"{name} must be at least 1.")
+
 
 DEFAULTS = Settings()

@@ -100,7 +100,8 @@ class SegmentedTable(_Table):
         """Empty the given segments, and let ``rows`` replace every segment that they fall in."""
         locations = {at: place for at, place in self._locations().items() if at not in segments}
         with self.writing(label) as folder:
-            rows.withColumn("in", F.col(SEGMENT)).write.partitionBy("in").parquet(folder)
+            # Partitioning by a copy keeps the column in the files, which are read one by one.
+            rows.withColumn("part", F.col(SEGMENT)).write.partitionBy("part").parquet(folder)
             locations.update(self._segments_in(folder))
             write_json(self.spark, f"{folder}/_segments.json", locations)
 
@@ -124,5 +125,5 @@ class SegmentedTable(_Table):
 
     def _segments_in(self, folder: str) -> dict[int, str]:
         commit = folder.removeprefix(f"{self.path}/")
-        parts = [name for name in list_names(self.spark, folder) if name.startswith("in=")]
-        return {int(part.removeprefix("in=")): f"{commit}/{part}" for part in parts}
+        parts = [name for name in list_names(self.spark, folder) if name.startswith("part=")]
+        return {int(part.removeprefix("part=")): f"{commit}/{part}" for part in parts}

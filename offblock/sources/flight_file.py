@@ -11,6 +11,7 @@ from offblock.operators.ingest import PREVIEW_LINES, parse_records, split_data_l
 from offblock.operators.lookups import join_lookup
 from offblock.operators.ranking import running_totals
 from offblock.scratch import measure, stage
+from offblock.sources.tables import FILES_PER_BATCH
 
 _BLOCK = ("_file", "_block_start")
 
@@ -49,6 +50,14 @@ def read_records(spark: SparkSession, path: str, strict: bool = False) -> DataFr
     return records
 
 
+def stream_lines(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The lines of the CSV files that arrive in a folder. A stream has no ``line_no`` to give."""
+    text = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)
+    return text.select(F.lit(None).cast("bigint").alias("line_no"), text.value.alias("line_text"))
+
+
 def _positioned_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(
         F.col("_metadata.file_path").alias("_file"),

@@ -42,7 +42,7 @@ class Destination:
         return self._writer(rows, mode).foreachBatch(write_batch).start()
 
     def _writer(self, rows: DataFrame, mode: str) -> DataStreamWriter:
-        writer = rows.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint_path)
+        writer = rows.writeStream.outputMode(mode).options(checkpointLocation=self.checkpoint_path)
         if self.interval is None:
             return writer.trigger(availableNow=True)
         return writer.trigger(processingTime=self.interval)

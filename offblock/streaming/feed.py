@@ -46,6 +46,8 @@ def start_daily_origin_delay(feed: DataFrame, destination: Destination) -> Strea
         spark = batch.sparkSession
         history = FlightHistory(spark, f"{path}/flights")
         segments = history.apply_feed(batch)
+        if not segments:
+            return
 
         schema = f"{_DAY_SCHEMA}, total_delay double, segment int"
         subtotals = SegmentedTable(spark, f"{path}/subtotals", schema)

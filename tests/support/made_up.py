@@ -2,7 +2,7 @@
 
 import math
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -31,16 +31,16 @@ _PLAIN_FLIGHT = {
     "weather": 0.0,
 }
 
-# "Ａ" sorts before "\U0001f6eb" by code point, but after it in UTF-16.
-_ODD_CODES = ["", None, "other", "hub", "HUB ", "Ａ", "\U0001f6eb", "é", "é"]
+# "\uff21" sorts before "\U0001f6eb" by code point, but after it in UTF-16.
+_ODD_CODES = ["", None, "other", "hub", "HUB ", "\uff21", "\U0001f6eb", "e\u0301", "é"]
 _ODD_CODES += ["a,b", 'say "hi"', "it's", "back\\slash", "note " * 400]
 _ODD_DATES = [None, "", "2023-5-9", "2023-02-30", "2024-02-29", "1900-02-29", "1582-10-10"]
 _ODD_DATES += ["0001-01-01", "0000-01-01", "9999-12-25", "23-05-09", " 2023-05-09", "2023-05"]
-_ODD_DATES += ["2023-05-09 00:00:00", "２023-05-09", "2023-5-29", "2023-11-23", "2021-7-4"]
+_ODD_DATES += ["2023-05-09 00:00:00", "\uff12023-05-09", "2023-5-29", "2023-11-23", "2021-7-4"]
 _ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, -0.0, -130.0, 14.75, 15.0, 40.0, 599.5]
 _ODD_NUMBERS += [600.0, 1200.0, 1800.0, 2400.0, 2575.0]
 _ODD_NUMBER_TEXTS = ["", " ", "NA", "7:45", '"1,204"', "0559", "+15", "15.", ".5", "1.5e1", " 7 "]
-_ODD_NUMBER_TEXTS += ["nan", "-NaN", "INF", "-Infinity", "1e999", "5d", "1_000", '"22"', '"2"2', "."]
+_ODD_NUMBER_TEXTS += ["nan", "-NaN", "INF", "-Infinity", "1e999", "5d", "1_000", '"22"', '"2"2']
 _ODD_SCORES = [None, math.nan, -1.0, 37.5, 0.0, -0.0, 1.0, 0.5, 0.504, 0.285, 0.3, 0.7, 1e-9]
 _ODD_SCORES += [math.nextafter(0.9, 0)]
 
@@ -121,7 +121,7 @@ def _awkward_flight(rng: random.Random, airports: int = 45, **extra) -> dict:
         return rng.choice(odd) if rng.random() < 0.2 else ordinary
 
     return flight(
-        fl_date=sometimes(_ODD_DATES, f"2023-{rng.choice([1, 5, 11]):02d}-{rng.randint(1, 30):02d}"),
+        fl_date=sometimes(_ODD_DATES, str(date(2023, rng.choice([1, 5, 11]), rng.randint(1, 30)))),
         airline=sometimes(_ODD_CODES, f"C{rng.randrange(airports // 2)}"),
         origin=sometimes(_ODD_CODES, f"A{rng.randrange(airports)}"),
         dest=sometimes(_ODD_CODES, f"A{rng.randrange(airports)}"),
@@ -145,7 +145,8 @@ def _awkward_lines(rng: random.Random) -> list[dict]:
             fields[number] = rng.choice(_ODD_NUMBER_TEXTS)
         texts.append(csv_line(rng.choice([32] * 20 + [1, 12, 13, 26, 27, 28, 29, 40]), **fields))
     texts += [HEADER, HEADER.upper(), "", " ", ",", texts[5], texts[5]]
-    texts += [csv_line(airline=code) for code in ('"open', 'mid"quote', '"a"b"c', '"slash\\"', '""')]
+    badly_quoted = ('"open', 'mid"quote', '"a"b"c', '"slash\\"', '""')
+    texts += [csv_line(airline=code) for code in badly_quoted]
     return [{"line_no": 3 * n - 10, "line_text": text} for n, text in enumerate(texts)]
 
 

@@ -28,7 +28,8 @@ def test_held_out_probabilities_are_calibrated_and_beat_the_departure_time(run):
     test = run.predictions().join(times, "line_no").toArrow().to_pandas()
     assert len(test) > 2000
     assert test.prob_delay.mean() == pytest.approx(test.delayed.mean(), abs=0.05)
-    assert pairwise_auc(test.prob_delay, test.delayed) > pairwise_auc(test.crs_dep_time, test.delayed)
+    time_alone = pairwise_auc(test.crs_dep_time, test.delayed)
+    assert pairwise_auc(test.prob_delay, test.delayed) > time_alone
 
 
 def test_scores_equal_those_of_a_plain_mllib_pipeline(run):
@@ -37,7 +38,8 @@ def test_scores_equal_those_of_a_plain_mllib_pipeline(run):
     model = Pipeline(stages=stages).fit(features.where(in_training("line_no")))
     held_out = model.transform(features.where(~in_training("line_no"))).collect()
     expected = {row.line_no: row.probability[1] for row in held_out}
-    assert dict(run.scored.select("line_no", "score").collect()) == pytest.approx(expected, abs=1e-6)
+    scores = dict(run.scored.select("line_no", "score").collect())
+    assert scores == pytest.approx(expected, abs=1e-6)
 
 
 def test_report_preview_and_confusion_matrix_describe_the_same_rows(run):
@@ -45,7 +47,7 @@ def test_report_preview_and_confusion_matrix_describe_the_same_rows(run):
     assert report.auc == round(pairwise_auc(test.score, test.delayed), 4)
     cells = [report.tn, report.fp, report.fn, report.tp]
     assert [row["count"] for row in run.confusion_matrix().collect()] == cells
-    assert [row.rows for row in run.sample_sizes().collect()] == [report.dev_lines, report.main_lines]
+    assert run.sample_sizes().collect() == [("dev", report.dev_lines), ("main", report.main_lines)]
     assert [row.line_no for row in run.preview().collect()] == sorted(test.line_no)[:20]
 
 

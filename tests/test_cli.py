@@ -43,10 +43,15 @@ def test_explore_writes_one_table_per_chart(spark, run, csv, tmp_path):
     assert sizes == {"route": 20, "origin": 5, "airline": 6, "hour": 24, "month": 12}
 
 
-def test_baseline_shows_twenty_predictions_and_writes_them_all(spark, run, csv, tmp_path):
-    printed = run("baseline", csv, "--dev-fraction", "1", "--output", tmp_path)
-    report = spark.read.parquet(str(tmp_path / "report")).first()
+def test_baseline_shows_twenty_predictions_and_its_scores(run, csv):
+    printed = run("baseline", csv)
     assert printed.count("|C") == 20
+    assert all(part in printed for part in ("sample_sizes", "auc", "confusion_matrix"))
+
+
+def test_baseline_writes_all_predictions(spark, run, csv, tmp_path):
+    run("baseline", csv, "--dev-fraction", "1", "--output", tmp_path)
+    report = spark.read.parquet(str(tmp_path / "report")).first()
     assert (report.dev_lines, report.main_lines) == (1501, 0)
     assert spark.read.parquet(str(tmp_path / "predictions")).count() == report.test_rows
     assert report.auc > 0.7
@@ -82,3 +87,19 @@ def test_merge_feed(spark, run, awkward_dir, tmp_path):
     run("merge-feed", feed, "--table", tmp_path, "--start-from", flights)
     merged = FlightHistory(spark, str(tmp_path)).read()
     assert_same_rows(merged, run_sql(awkward_dir, MERGE_FLIGHT_FEED_SQL))
+
+
+def test_a_setting_out_of_range_is_refused(capsys, csv):
+    assert main(["baseline", csv, "--train-fraction", "70"]) == 1
+    assert "train_fraction" in capsys.readouterr().err
+
+
+def test_query_runs_by_name(run, awkward_dir):
+    assert "HUB" in run("query", "top_airports", awkward_dir)
+
+
+def test_stream_takes_in_only_what_is_new(run, tmp_path):
+    for flight_id, delay in ((1, 10.0), (2, 25.0)):
+        add_file(tmp_path, "flights", [flight(flight_id=flight_id, dep_delay=delay)])
+        printed = run("stream", "stream_route_mean_delay", tmp_path, "--table", tmp_path / "means")
+    assert "|JFK|LAX|2|17.5|" in printed.replace(" ", "")

@@ -1,12 +1,15 @@
 """The model grids, judged on held-out rows and against plain MLlib fits."""
 
+import math
 from itertools import product
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.linalg import Vectors
 
 from offblock.errors import MissingClassError
+from offblock.functions.departure import RADIANS_PER_HOUR
 from offblock.operators import classifiers
 from offblock.operators.classifiers import BoostedGrid, ForestGrid, LogisticGrid
 from offblock.operators.sampling import repeat_copies
@@ -60,7 +63,8 @@ def test_a_leaderboard_row_equals_a_direct_fit_and_count(holdout):
     assert board.dtypes[:2] == [("num_trees", "int"), ("max_depth", "int")]
 
     forest = classifiers.fit_forest(holdout.training, 5, 4)
-    scores, labels = scores_of(classifiers.with_score(forest, holdout.test)), labels_of(holdout.test)
+    scores = scores_of(classifiers.with_score(forest, holdout.test))
+    labels = labels_of(holdout.test)
     row = board.first()
     assert row.auc == pytest.approx(pairwise_auc(scores, labels))
     assert row.auc > 0.7
@@ -80,21 +84,19 @@ def test_the_first_trees_of_a_long_run_are_the_short_run(holdout):
     assert scores_of(cut_short) == pytest.approx(expected, abs=1e-12)
 
 
-def test_weights_train_the_same_models_as_repeated_rows(holdout):
-    repeated = repeat_copies(holdout.training.rows)
-    pairs = [
-        (
-            classifiers.fit_logistic(holdout.training, 0.1, 0.0),
-            LogisticRegression(labelCol="delayed", regParam=0.1).fit(repeated),
-        ),
-        (
-            classifiers.fit_boosted(holdout.training, 3, 2),
-            GBTClassifier(maxIter=3, maxDepth=2, **holdout.training.tree_options).fit(repeated),
-        ),
-    ]
-    for models_of_pair in pairs:
-        weighted, plain = (classifiers.with_score(model, holdout.test) for model in models_of_pair)
-        assert scores_of(weighted) == pytest.approx(scores_of(plain), abs=1e-3)
+def test_weights_boost_the_same_trees_as_repeated_rows(holdout):
+    plain = GBTClassifier(maxIter=3, maxDepth=2, **holdout.training.tree_options)
+    expected = classifiers.with_score(plain.fit(repeat_copies(holdout.training.rows)), holdout.test)
+    weighted = classifiers.with_score(classifiers.fit_boosted(holdout.training, 3, 2), holdout.test)
+    assert scores_of(weighted) == pytest.approx(scores_of(expected), abs=1e-3)
+
+
+def test_a_constant_feature_gets_no_logistic_weight_however_rows_are_copied(spark):
+    constant = math.sin(4 * RADIANS_PER_HOUR)
+    rows = [(Vectors.dense(constant, n), float(n % 3 == 0), 3 - n % 3) for n in range(100)]
+    table = spark.createDataFrame(rows, ["features", "delayed", "copies"]).coalesce(1)
+    training = classifiers.TrainingSet(table.withColumn("copies", table.copies.cast("int")), 1, 0)
+    assert classifiers.fit_logistic(training, 0.01, 0.0).coefficients[0] == 0
 
 
 def test_results_on_an_awkward_file_do_not_depend_on_its_layout(spark, awkward_dir):
@@ -115,9 +117,10 @@ def test_test_rows_with_an_unseen_airline_are_skipped(make_records):
 
 
 def test_models_without_test_rows_keep_their_row(make_records):
-    records, settings = make_records(learnable_lines(200)), Settings(train_fraction=1)
-    row = compare_models(records, SMALL_GRIDS[:1], settings).leaderboard("logistic").first()
+    untested = prepare_holdout(make_records(learnable_lines(200)), Settings(train_fraction=1))
+    row = search_grids(untested, SMALL_GRIDS[:1]).leaderboard("logistic").first()
     assert tuple(row) == (0.01, 0.5, 0, 0, 0, 0, None, 0, 0, 0, 0)
+    assert diagnostics.boosting_curve(untested, max_iter=1).first()[2:] == (None, False)
 
 
 def test_a_file_of_delays_only_is_a_clear_error(spark, make_csv):

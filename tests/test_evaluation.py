@@ -28,8 +28,8 @@ def test_metrics_equal_those_of_mllib(spark, sample_dir):
     rows = rows.withColumn("prediction", outcomes.prediction(F.col("score")))
     quality = roc.model_quality(roc.score_counts(rows)).first()
 
-    exact_auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="delayed", numBins=0)
-    assert quality.auc == pytest.approx(exact_auc.evaluate(rows))
+    exact = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="delayed", numBins=0)
+    assert quality.auc == pytest.approx(exact.evaluate(rows))
     for ours, theirs in {
         "accuracy": "accuracy",
         "precision_on_time": "precisionByLabel",

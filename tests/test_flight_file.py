@@ -52,7 +52,7 @@ def test_lines_are_numbered_across_file_blocks(spark, configure, make_csv, broad
 
 def test_a_folder_is_read_in_name_order_whatever_the_sizes_and_encodings(spark, tmp_path):
     (tmp_path / "0 empty.csv").write_text("")
-    (tmp_path / "1 small.csv").write_bytes(f"﻿{HEADER}\r\n{csv_line(distance=2)}".encode())
+    (tmp_path / "1 small.csv").write_bytes(f"\ufeff{HEADER}\r\n{csv_line(distance=2)}".encode())
     later = [HEADER, *(csv_line(distance=line_no) for line_no in range(4, 300))]
     (tmp_path / "2 large.csv.gz").write_bytes(gzip.compress("\n".join(later).encode()))
     flights = usable_records(flight_file.read_records(spark, str(tmp_path), strict=True)).collect()

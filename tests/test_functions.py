@@ -57,7 +57,7 @@ def test_the_fast_split_finds_the_same_field_and_field_count(evaluate, position)
 
 
 @settings(max_examples=15, deadline=None)
-@given(st.lists(st.text(',"\\ aé\t \U0001f6eb', max_size=30), min_size=20, max_size=60))
+@given(st.lists(st.text(',"\\ aé\t\u2028\U0001f6eb', max_size=30), min_size=20, max_size=60))
 def test_arbitrary_lines_are_split_like_python_does(evaluate, lines):
     assert evaluate(fields_of, lines) == [next(csv.reader([line])) for line in lines]
 
@@ -80,7 +80,8 @@ def test_numbers_are_read_from_decimal_text(evaluate):
 
 
 def test_other_text_is_no_number(evaluate):
-    texts = [None, " ", ".", "+", "e5", "1e", "5d", "5f", "0x1p3", "1_000", "1,204", "7:45", "５"]
+    texts = [None, " ", ".", "+", "e5", "1e", "5d", "5f", "0x1p3", "1_000", "1,204", "7:45"]
+    texts += ["\N{FULLWIDTH DIGIT FIVE}"]
     for parse in (parse_number, parse_finite_number):
         assert evaluate(parse, texts) == [None] * len(texts)
 
@@ -100,7 +101,7 @@ def test_valid_dates_need_no_padding(evaluate):
 
 def test_invalid_dates_give_month_and_weekday_zero(evaluate):
     texts = [None, "", "2023-02-30", "1900-02-29", "0000-01-01", "23-05-09", "2023-05", "2023-0-1"]
-    texts += [" 2023-05-09", "2023-05-09\n", "2023-05-09T00:00", "+2023-05-09", "２023-05-09"]
+    texts += [" 2023-05-09", "2023-05-09\n", "2023-05-09T00:00", "+2023-05-09", "\uff12023-05-09"]
     for part in (month_number, weekday_number):
         assert evaluate(lambda text: part(parse_date(text)), texts) == [0] * len(texts)
 

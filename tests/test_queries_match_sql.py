@@ -1,11 +1,9 @@
 """Every query that has SQL beside it returns what that SQL returns."""
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
-from offblock import queries
 from offblock.queries import (
     delay_history,
     encoding,
@@ -16,23 +14,16 @@ from offblock.queries import (
     streams,
     upkeep,
 )
+from offblock.queries.catalog import TOPICS, queries_in
 from tests.support.compare import assert_same_rows, run_sql
 
 
-def _stated_in_sql() -> dict:
-    found = {}
-    for module_info in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        members = vars(importlib.import_module(module_info.name))
-        if not module_info.name.endswith(".inputs"):
-            for name, member in members.items():
-                defined_here = getattr(member, "__module__", None) == module_info.name
-                if defined_here and f"{name.upper()}_SQL" in members:
-                    found[member] = members[f"{name.upper()}_SQL"]
-    return found
+def sql_beside(query) -> str | None:
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
 
 
 SQL = {
-    **_stated_in_sql(),
+    **{query: sql_beside(query) for query in queries_in(*TOPICS).values() if sql_beside(query)},
     streams.stream_csv_ingest: ingest.TYPED_FLIGHT_LINES_SQL,
     streams.stream_route_mean_delay: delay_history.ROUTE_MEAN_DELAY_SQL,
     streams.stream_merge_flight_feed: upkeep.MERGE_FLIGHT_FEED_SQL,

@@ -26,12 +26,17 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+def by_frequency(values: pd.Series) -> list:
+    counts = Counter(values)
+    return sorted(counts, key=lambda value: (-counts[value], value))
+
+
 def slots(rows: pd.DataFrame, train: pd.DataFrame, numbers=FULL_NUMBERS) -> pd.DataFrame:
     """The model input of those rows whose categories all occur in ``train``."""
     columns = {}
     for feature in CODES_AND_TIME_BIN:
-        by_frequency = sorted(Counter(train[feature]).items(), key=lambda seen: (-seen[1], seen[0]))
-        columns[feature] = rows[feature].map({value: at for at, (value, _) in enumerate(by_frequency)})
+        numbering = {value: at for at, value in enumerate(by_frequency(train[feature]))}
+        columns[feature] = rows[feature].map(numbering)
     return pd.DataFrame(columns).join(rows[list(numbers)]).dropna().astype(float)
 
 
@@ -84,8 +89,7 @@ def test_the_leakage_report_equals_a_plain_recomputation(spark, data_dir):
     for level, keys in (("origin", [raw.origin]), ("route", [raw.origin, raw.dest])):
         honest[f"hist_{level}_delay"] = known_delay.groupby(keys).transform("mean").fillna(0)
     for role in ("origin", "dest"):
-        counts = Counter(raw[role][raw.trains])
-        busiest = sorted(sorted(counts), key=counts.get, reverse=True)[:30]
+        busiest = by_frequency(raw[role][raw.trains])[:30]
         honest[role] = raw[role].where(raw[role].isin(busiest), "other")
         honest[f"{role}_congestion"] = raw.trains.groupby(honest[role]).transform("sum")
 
@@ -101,7 +105,8 @@ def test_the_leakage_report_equals_a_plain_recomputation(spark, data_dir):
         features, numbers = variants[row.variant]
         scores = exact_scores(features[~raw.trains], features[raw.trains], numbers)
         assert (row.train_rows, row.test_rows) == (raw.trains.sum(), len(scores))
-        assert row.auc == pytest.approx(pairwise_auc(scores, whole.delayed[scores.index]), abs=0.001)
+        exact_auc = pairwise_auc(scores, whole.delayed[scores.index])
+        assert row.auc == pytest.approx(exact_auc, abs=0.001)
 
 
 def test_a_stored_model_scores_as_before(spark, awkward_dir, tmp_path):

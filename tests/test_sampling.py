@@ -70,8 +70,8 @@ def test_minority_copies_are_poisson(spark, request, folder):
 
 def test_balanced_flights_repeat_each_flight_by_its_copies(spark, awkward_dir):
     copies = queries.oversample_minority(spark, awkward_dir).select("flight_id", "copies")
-    repeats = Counter(row.flight_id for row in queries.balanced_flights(spark, awkward_dir).collect())
-    assert repeats == Counter(dict(copies.collect()))
+    balanced = queries.balanced_flights(spark, awkward_dir).collect()
+    assert Counter(row.flight_id for row in balanced) == Counter(dict(copies.collect()))
 
 
 @pytest.mark.parametrize(("on_time", "delayed", "minority"), [(500, 500, 0), (300, 900_000, 0)])

@@ -37,7 +37,8 @@ def dimension(spark):
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salting_changes_no_result(skewed, dimension, how):
-    assert_same_rows(salted_join(skewed, dimension, ["key"], how), skewed.join(dimension, "key", how))
+    salted = salted_join(skewed, dimension, ["key"], how)
+    assert_same_rows(salted, skewed.join(dimension, "key", how))
 
 
 @pytest.mark.usefixtures("nothing_is_small")
@@ -48,13 +49,15 @@ def test_a_hot_key_is_spread_over_tasks(configure, skewed, dimension):
 
 
 def test_even_keys_are_not_salted(spark):
-    assert hot_key_slices(spark.range(100_000).select((F.col("id") % 50).alias("key")), ["key"]) == {}
+    even = spark.range(100_000).select((F.col("id") % 50).alias("key"))
+    assert hot_key_slices(even, ["key"]) == {}
 
 
 def test_a_lookup_is_broadcast_only_while_its_bytes_allow(configure, skewed, dimension):
     configure("spark.sql.autoBroadcastJoinThreshold", "100k")
     wordy = dimension.withColumn("note", F.repeat(F.md5(F.col("key").cast("string")), 10))
-    assert "BroadcastHashJoin" in final_plan(join_lookup(skewed, scratch.measure(dimension), ["key"]))
+    joined = join_lookup(skewed, scratch.measure(dimension), ["key"])
+    assert "BroadcastHashJoin" in final_plan(joined)
     assert not scratch.measure(wordy).is_small
 
 
@@ -118,7 +121,8 @@ def test_a_report_reads_only_its_columns_and_filters_in_the_scan(spark, sample_d
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir):
-    assert re.search("WindowGroupLimit .* Partial", final_plan(airports.top_airports(spark, sample_dir)))
+    plan = final_plan(airports.top_airports(spark, sample_dir))
+    assert re.search("WindowGroupLimit .* Partial", plan)
 
 
 def test_congestion_needs_one_scan(spark, sample_dir):

@@ -17,11 +17,12 @@ from offblock.queries.ingest import REJECTED_LINES_SQL, TYPED_FLIGHT_LINES_SQL
 from offblock.queries.inputs import staged_records
 from offblock.queries.streams import DAILY_ORIGIN_DELAY_SQL
 from offblock.queries.upkeep import MERGE_FLIGHT_FEED_SQL
+from offblock.sources.flight_file import stream_lines
 from offblock.sources.tables import read_table, stream_table
 from offblock.streaming import confusion, feed, ingest, planned, route_means
 from offblock.streaming.destination import Destination
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.made_up import HEADER, add_file, flight
+from tests.support.made_up import HEADER, add_file, csv_line, flight
 from tests.support.stops import stop_before_commit
 
 
@@ -57,17 +58,20 @@ def test_ingest(spark, awkward_dir, in_three_batches, destination):
     stop_and_resume(start, commit=4)
     replay_last_batch(start, destination)
     loaded = LoadedFlights(spark, destination.table_path)
-    assert_same_rows(loaded.flights().drop("delivery"), run_sql(awkward_dir, TYPED_FLIGHT_LINES_SQL))
+    typed = run_sql(awkward_dir, TYPED_FLIGHT_LINES_SQL)
+    assert_same_rows(loaded.flights().drop("delivery"), typed)
     rejected = run_sql(awkward_dir, REJECTED_LINES_SQL).select(["line_no", "reason", "line_text"])
     assert_same_rows(loaded.quarantine().drop("delivery"), rejected)
 
 
-def test_a_second_stream_into_one_table_is_not_mistaken_for_a_replay(spark, awkward_dir, tmp_path):
-    lines, table = stream_table(spark, awkward_dir, "flight_lines"), str(tmp_path / "table")
-    for name in ("first", "second"):
-        ingest.start_ingest(lines, HEADER, Destination(table, str(tmp_path / name))).awaitTermination()
-    once = run_sql(awkward_dir, TYPED_FLIGHT_LINES_SQL).num_rows
-    assert LoadedFlights(spark, table).flights().count() == 2 * once
+def test_two_streams_of_text_files_can_fill_one_table(spark, make_csv, tmp_path):
+    table = str(tmp_path / "table")
+    for airline in ("AA", "B6"):
+        inbox = Path(make_csv([HEADER, csv_line(airline=airline)])).parent
+        destination = Destination(table, str(tmp_path / airline))
+        ingest.start_ingest(stream_lines(spark, str(inbox)), HEADER, destination).awaitTermination()
+    loaded = LoadedFlights(spark, table).flights()
+    assert sorted(row.airline for row in loaded.collect()) == ["AA", "B6"]
 
 
 def test_route_means(spark, awkward_dir, in_three_batches, destination):
@@ -82,7 +86,8 @@ def test_route_means(spark, awkward_dir, in_three_batches, destination):
 
 def test_confusion_matrix(spark, awkward_dir, in_three_batches, destination):
     def start():
-        scores, flights = in_three_batches("flight_scores"), read_table(spark, awkward_dir, "flights")
+        scores = in_three_batches("flight_scores")
+        flights = read_table(spark, awkward_dir, "flights")
         return confusion.start_confusion_matrix(scores, flights, destination)
 
     stop_and_resume(start, commit=2)
@@ -116,8 +121,8 @@ def test_a_running_stream_forgets_a_corrected_report_entirely(spark, tmp_path):
 
     def after_report(message_id: int, hour: int, flight_id: int = 1, **fields) -> list[tuple]:
         sent = datetime(2025, 1, 1, hour)
-        ids = {"message_id": message_id, "flight_id": flight_id}
-        add_file(tmp_path, "flight_feed", [flight(**ids, received_at=sent, reported_at=sent, **fields)])
+        report = flight(message_id=message_id, flight_id=flight_id, reported_at=sent, **fields)
+        add_file(tmp_path, "flight_feed", [{**report, "received_at": sent}])
         running.processAllAvailable()
         daily = feed.daily_delay_table(spark, destination.table_path).read()
         return sorted(map(tuple, daily.collect()))
