@@ -1,11 +1,6 @@
-"""The classifiers, all fitted by MLlib, and the grids of settings in which they are compared."""
+"""The classifiers, all fitted by MLlib, and their scores."""
 
-from abc import ABC, abstractmethod
-from collections.abc import Callable
-from dataclasses import asdict, dataclass
-from functools import partial
-from itertools import product
-from typing import ClassVar
+from dataclasses import dataclass
 
 from pyspark.ml import Model
 from pyspark.ml.classification import (
@@ -87,95 +82,21 @@ def fit_boosted(training: TrainingSet, max_iter: int, max_depth: int) -> GBTClas
     return estimator.fit(training.rows)
 
 
-def with_score(model: Model, vectors: DataFrame) -> DataFrame:
-    """Add ``score``, the model's probability of a delay. Works on streams."""
+def with_score(model: Model, vectors: DataFrame, name: str = "score") -> DataFrame:
+    """Add the model's probability of a delay. Works on streams."""
     probability = vector_to_array("probability")[1]
-    return model.transform(vectors).select(*vectors.columns, probability.alias("score"))
+    return model.transform(vectors).select(*vectors.columns, probability.alias(name))
 
 
 def with_score_of_first_trees(
-    model: GBTClassificationModel, trees: int, vectors: DataFrame
+    model: GBTClassificationModel, trees: int, vectors: DataFrame, name: str = "score"
 ) -> DataFrame:
-    """Add the ``score`` that a boosted model gave when it had only its first ``trees`` trees."""
+    """Add the probability that a boosted model gave when it had only its first ``trees`` trees."""
     if trees >= model.getNumTrees:
-        return with_score(model, vectors)
+        return with_score(model, vectors, name)
     voted, votes = vectors, []
     for at, (tree, weight) in enumerate(zip(model.trees[:trees], model.treeWeights)):
         voted = tree.setPredictionCol(f"_vote_{at}").transform(voted)
         votes.append(F.col(f"_vote_{at}") * weight)
     # The trees' weighted votes add up to half the log odds.
-    return voted.select(*vectors.columns, (1 / (1 + F.exp(-2 * sum(votes)))).alias("score"))
-
-
-Scorer = Callable[[DataFrame], DataFrame]
-GridPoint = tuple[float, float]
-Fit = Callable[[TrainingSet], dict[GridPoint, Scorer]]
-
-
-class Grid(ABC):
-    """The values of two settings of one model family, to be tried in every combination."""
-
-    family: ClassVar[str]
-
-    @property
-    def settings(self) -> dict[str, tuple]:
-        """The two settings by name, in the order of a grid point."""
-        return asdict(self)
-
-    @abstractmethod
-    def fits(self) -> list[Fit]:
-        """Independent fits, longest first, that together give a scorer for every grid point."""
-
-    def _one_fit_per_point(self, fit_model: Callable[..., Model]) -> list[Fit]:
-        def fit(point: GridPoint, training: TrainingSet) -> dict[GridPoint, Scorer]:
-            return {point: partial(with_score, fit_model(training, *point))}
-
-        points = sorted(product(*self.settings.values()), key=lambda p: p[::-1], reverse=True)
-        return [partial(fit, point) for point in points]
-
-
-@dataclass(frozen=True)
-class LogisticGrid(Grid):
-    """Logistic regressions by strength of the penalty and its L1 share."""
-
-    family: ClassVar[str] = "logistic"
-    reg_param: tuple[float, ...] = (0.01, 0.1)
-    elastic_net_param: tuple[float, ...] = (0.0, 0.5)
-
-    def fits(self) -> list[Fit]:
-        return self._one_fit_per_point(fit_logistic)
-
-
-@dataclass(frozen=True)
-class ForestGrid(Grid):
-    """Random forests by number and depth of their trees."""
-
-    family: ClassVar[str] = "forest"
-    num_trees: tuple[int, ...] = (50, 100)
-    max_depth: tuple[int, ...] = (5, 10)
-
-    def fits(self) -> list[Fit]:
-        return self._one_fit_per_point(fit_forest)
-
-
-@dataclass(frozen=True)
-class BoostedGrid(Grid):
-    """Gradient-boosted trees by number and depth of their trees.
-
-    Boosting only ever appends trees, so the longest run of each depth contains the shorter ones
-    and is the only one that is trained.
-    """
-
-    family: ClassVar[str] = "boosted"
-    max_iter: tuple[int, ...] = (50, 100)
-    max_depth: tuple[int, ...] = (3, 5)
-
-    def fits(self) -> list[Fit]:
-        return [partial(self._fit_depth, depth) for depth in sorted(self.max_depth, reverse=True)]
-
-    def _fit_depth(self, depth: int, training: TrainingSet) -> dict[GridPoint, Scorer]:
-        model = fit_boosted(training, max(self.max_iter), depth)
-        return {
-            (trees, depth): partial(with_score_of_first_trees, model, trees)
-            for trees in self.max_iter
-        }
+    return voted.select(*vectors.columns, (1 / (1 + F.exp(-2 * sum(votes)))).alias(name))

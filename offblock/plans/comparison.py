@@ -2,13 +2,21 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.operators import roc
-from offblock.operators.classifiers import BoostedGrid, Fit, ForestGrid, Grid, LogisticGrid
+from offblock.operators.grids import (
+    MODEL,
+    POINT,
+    BoostedGrid,
+    ForestGrid,
+    Grid,
+    LogisticGrid,
+    Trial,
+)
 from offblock.operators.leaderboards import HEADLINE_METRICS, with_family_rank
 from offblock.operators.outcomes import CELLS
 from offblock.parallel import run_side_by_side
@@ -20,9 +28,6 @@ from offblock.sources.flight_file import read_records
 # Slowest family first, so that the quick fits fill the gaps in the long ones.
 ALL_GRIDS = (BoostedGrid(), ForestGrid(), LogisticGrid())
 
-_POINT = ("setting_a", "setting_b")
-_MODEL = ("model_family", *_POINT)
-
 
 @dataclass(frozen=True)
 class Comparison:
@@ -35,7 +40,7 @@ class Comparison:
         """One family's results under the names of its settings, best AUC first."""
         grid = {grid.family: grid for grid in self.grids}[family]
         named = []
-        for column, (name, values) in zip(_POINT, grid.settings.items()):
+        for column, (name, values) in zip(POINT, grid.settings.items()):
             is_count = all(isinstance(value, int) for value in values)
             named.append(F.col(column).cast("int" if is_count else "double").alias(name))
         ordered = self.results.where(F.col("model_family") == family).orderBy("family_rank")
@@ -50,13 +55,22 @@ def search_grids(
     Each model scores the test rows once, and all metrics of all models follow from the counts per
     score. There is no cross-validation, which would put copies of one row on both sides.
     """
-    fits = [(grid.family, fit) for grid in grids for fit in grid.fits()]
-    counts = run_side_by_side(
-        holdout.test.sparkSession, partial(_fit_and_count, holdout), fits, settings.parallel_fits
-    )
-    quality = roc.model_quality(reduce(DataFrame.unionByName, counts), _MODEL)
-    results = with_family_rank(quality, _POINT).select(
-        *_MODEL, "family_rank", *CELLS, *HEADLINE_METRICS
+    spark = holdout.test.sparkSession
+
+    def count_scores(trial: Trial) -> DataFrame:
+        # Cutting the lineage keeps the fitted models out of the tasks of every later stage.
+        return checkpoint(roc.score_counts(trial(holdout.training, holdout.test), MODEL))
+
+    def count_nothing(grid: Grid) -> DataFrame:
+        """Rows that keep the models in the results even if no test row can be scored."""
+        models = spark.range(1).select(grid.rows_per_model(dict.fromkeys(grid.points, F.lit(-1.0))))
+        return models.withColumns({"negatives": F.lit(0), "positives": F.lit(0)})
+
+    trials = [trial for grid in grids for trial in grid.trials()]
+    counts = run_side_by_side(spark, count_scores, trials, settings.parallel_fits)
+    all_counts = reduce(DataFrame.unionByName, [*counts, *map(count_nothing, grids)])
+    results = with_family_rank(roc.model_quality(all_counts, MODEL), POINT).select(
+        *MODEL, "family_rank", *CELLS, *HEADLINE_METRICS
     )
     return Comparison(grids, checkpoint(results).orderBy("model_family", "family_rank"))
 
@@ -77,17 +91,3 @@ def run_comparison(
 ) -> Comparison:
     """The main job on a flight CSV file."""
     return compare_models(read_records(spark, csv_path, strict), grids, settings)
-
-
-def _fit_and_count(holdout: Holdout, family_fit: tuple[str, Fit]) -> DataFrame:
-    family, fit = family_fit
-    # A row that counts nothing keeps a model in the results even if no test row can be scored.
-    placeholder = holdout.test.sparkSession.sql("SELECT -1d score, 0L negatives, 0L positives")
-    counts = []
-    for point, score in fit(holdout.training).items():
-        model = dict(zip(_MODEL, map(F.lit, (family, *map(float, point)))))
-        counts.append(
-            roc.score_counts(score(holdout.test)).unionByName(placeholder).withColumns(model)
-        )
-    # Cutting the lineage here keeps the fitted model out of the tasks of every later stage.
-    return checkpoint(reduce(DataFrame.unionByName, counts))

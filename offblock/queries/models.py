@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offblock.operators.classifiers import BoostedGrid, ForestGrid, Grid, LogisticGrid
+from offblock.operators.grids import BoostedGrid, ForestGrid, Grid, LogisticGrid
 from offblock.plans import diagnostics
 from offblock.plans.baseline import fit_baseline
 from offblock.plans.comparison import compare_models

@@ -70,12 +70,15 @@ class Measured:
     max_text_bytes: int
 
     @property
-    def is_small(self) -> bool:
-        """Whether the rows may be broadcast, or sorted by one task."""
+    def max_bytes(self) -> int:
         texts = _text_columns(self.rows)
         fixed_bytes = self.max_rows * _BYTES_PER_FIELD * (1 + len(self.rows.columns) + len(texts))
-        text_bytes = self.max_text_bytes if texts else 0
-        return fixed_bytes + text_bytes <= small_table_bytes(self.rows.sparkSession)
+        return fixed_bytes + (self.max_text_bytes if texts else 0)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows may be broadcast, or sorted by one task."""
+        return self.max_bytes <= small_table_bytes(self.rows.sparkSession)
 
     def bounding(self, derived: DataFrame) -> "Measured":
         """Pass the bounds on to a filter, projection or aggregate of these rows."""

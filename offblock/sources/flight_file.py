@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from offblock.operators.file_checks import require_readable_delays
 from offblock.operators.ingest import PREVIEW_LINES, parse_records, split_data_lines
-from offblock.operators.lookups import join_lookup
+from offblock.operators.lookups import salted_join
 from offblock.operators.ranking import running_totals
 from offblock.scratch import measure, stage
 from offblock.sources.tables import FILES_PER_BATCH
 
-_BLOCK = ("_file", "_block_start")
+_BLOCK_ORDER = ("_file", "_block_start")
+
+# Every pass over the records joins the blocks' shifts, so they are worth a larger broadcast than
+# other lookups. At 24 bytes per block of 128 MB, this covers a petabyte of text.
+_MAX_BROADCAST_SHIFT_BYTES = 192 * 2**20
 
 
 def first_lines(spark: SparkSession, path: str, n: int = PREVIEW_LINES) -> list[str]:
@@ -62,6 +66,7 @@ def _positioned_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block_start"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_position"),
         F.col("value").alias("line_text"),
     )
@@ -70,14 +75,16 @@ def _positioned_lines(spark: SparkSession, path: str) -> DataFrame:
 def _with_line_numbers(positioned: DataFrame) -> DataFrame:
     """Positions are consecutive within a file block, so each block only needs its own shift."""
     blocks = measure(
-        positioned.groupBy(*_BLOCK).agg(
+        positioned.groupBy("_block", *_BLOCK_ORDER).agg(
             F.count("*").alias("lines"), F.max("_position").alias("last_position")
         )
     )
-    shifts = running_totals(blocks, _BLOCK, {"last_line_no": "lines"}).select(
-        *_BLOCK, (F.col("last_line_no") - F.col("last_position")).alias("_shift")
-    )
-    content = [name for name in positioned.columns if name not in (*_BLOCK, "_position")]
-    return join_lookup(positioned, measure(shifts), _BLOCK).select(
-        (F.col("_position") + F.col("_shift")).alias("line_no"), *content
-    )
+    counted = running_totals(blocks, _BLOCK_ORDER, {"last_line_no": "lines"})
+    shift = F.col("last_line_no") - F.col("last_position")
+    shifts = measure(counted.select("_block", shift.alias("_shift")))
+    if shifts.max_bytes <= _MAX_BROADCAST_SHIFT_BYTES:
+        shifted = positioned.join(F.broadcast(shifts.rows), "_block")
+    else:
+        shifted = salted_join(positioned, shifts.rows, ["_block"], "inner")
+    content = [name for name in positioned.columns if not name.startswith("_")]
+    return shifted.select((F.col("_position") + F.col("_shift")).alias("line_no"), *content)

@@ -11,7 +11,7 @@ from pyspark.ml.linalg import Vectors
 from offblock.errors import MissingClassError
 from offblock.functions.departure import RADIANS_PER_HOUR
 from offblock.operators import classifiers
-from offblock.operators.classifiers import BoostedGrid, ForestGrid, LogisticGrid
+from offblock.operators.grids import BoostedGrid, ForestGrid, LogisticGrid
 from offblock.operators.sampling import repeat_copies
 from offblock.plans import diagnostics
 from offblock.plans.comparison import compare_models, run_comparison, search_grids
@@ -72,6 +72,19 @@ def test_a_leaderboard_row_equals_a_direct_fit_and_count(holdout):
     assert row.accuracy == pytest.approx(((scores > 0.5) == labels).mean())
 
 
+def test_a_larger_forest_is_the_smaller_one_plus_new_trees(holdout):
+    (trial,) = ForestGrid(num_trees=(10, 30), max_depth=(4,)).trials()
+    scored = trial(holdout.training, holdout.test)
+    small, large = (scores_of(scored.where(f"setting_a = {size}")) for size in (10, 30))
+    direct = classifiers.with_score(classifiers.fit_forest(holdout.training, 10, 4), holdout.test)
+    assert small == pytest.approx(scores_of(direct))
+
+    new_trees = (30 * large - 10 * small) / 20
+    assert ((new_trees >= 0) & (new_trees <= 1)).all()
+    assert new_trees != pytest.approx(small)
+    assert pairwise_auc(new_trees, labels_of(holdout.test)) > 0.7
+
+
 def test_one_split_separates_any_set_of_airlines(holdout):
     stumps = classifiers.fit_boosted(holdout.training, max_iter=2, max_depth=1)
     assert "feature 0 in {" in stumps.toDebugString

@@ -39,8 +39,9 @@ def test_each_line_gets_its_first_fault(make_records):
     ]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [-1, "10m"])
-def test_lines_are_numbered_across_file_blocks(spark, configure, make_csv, broadcast_bytes):
+@pytest.mark.parametrize("broadcast_bytes", [-1, 2**20])
+def test_lines_are_numbered_across_blocks(spark, configure, monkeypatch, make_csv, broadcast_bytes):
+    monkeypatch.setattr(flight_file, "_MAX_BROADCAST_SHIFT_BYTES", broadcast_bytes)
     configure("spark.sql.files.maxPartitionBytes", 2000)
     configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
     lines = [HEADER, *(csv_line(distance=line_no) for line_no in range(2, 401))]
