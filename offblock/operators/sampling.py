@@ -20,6 +20,7 @@ DEV_FRACTION = 0.2
 TRAIN_FRACTION = 0.7
 
 _NEGLIGIBLE_PROBABILITY = 1e-15
+_COPIES_PER_PIECE = 1000
 
 
 def in_dev_sample(key: str, fraction: float = DEV_FRACTION, seed: int = DEFAULT_SEED) -> Column:
@@ -109,10 +110,23 @@ def poisson_steps(mean: float) -> tuple[int, list[float]]:
     return possible[0], list(accumulate(mass[k] for k in possible[:-1]))
 
 
+def split_copies(rows: DataFrame) -> DataFrame:
+    """Cut each row's ``copies`` into rows of at most 1,000, told apart by ``first_copy``.
+
+    If a class is very rare, one row stands for a large part of the set; its pieces can then be
+    spread over tasks.
+    """
+    copies, piece = F.col("copies"), F.lit(_COPIES_PER_PIECE)
+    starts = F.explode(F.sequence(F.lit(0), copies - 1, piece))
+    pieces = rows.where(copies > 0).withColumn("first_copy", starts)
+    return pieces.withColumn("copies", F.least(copies - F.col("first_copy"), piece))
+
+
 def repeat_copies(rows: DataFrame) -> DataFrame:
     """Each row as many times as its ``copies`` says, without that column."""
     once_per_copy = F.explode(F.array_repeat(F.lit(True), F.col("copies")))
-    return rows.withColumn("_copy", once_per_copy).drop("_copy", "copies")
+    repeated = split_copies(rows).withColumn("_copy", once_per_copy)
+    return repeated.drop("_copy", "first_copy", "copies")
 
 
 def balance_classes(labelled: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFrame:

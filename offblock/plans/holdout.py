@@ -69,8 +69,9 @@ def prepare_holdout(records: DataFrame, settings: Settings = DEFAULTS) -> Holdou
     )
     # Tree learners sample by position, so a layout that follows the key makes them repeatable.
     laid_out = (
-        train_vectors.repartition(_task_count(train), "line_no")
-        .sortWithinPartitions("line_no")
+        sampling.split_copies(train_vectors)
+        .repartition(_task_count(train), "line_no", "first_copy")
+        .sortWithinPartitions("line_no", "first_copy")
         .select(FEATURES, LABEL, "copies")
     )
     training = TrainingSet(checkpoint(laid_out), max(dictionaries.sizes.values()), settings.seed)

@@ -24,6 +24,16 @@ def baseline_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_baseline(staged_records(spark, data_dir)).report()
 
 
+def baseline_prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline's first 20 held-out predictions, for a look at single flights."""
+    return fit_baseline(staged_records(spark, data_dir)).preview()
+
+
+def baseline_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline's held-out flights counted by outcome and prediction."""
+    return fit_baseline(staged_records(spark, data_dir)).confusion_matrix()
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: twelve models on one balanced holdout, ranked within their three families."""
     return compare_models(staged_records(spark, data_dir)).results

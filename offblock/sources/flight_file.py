@@ -21,13 +21,14 @@ _MAX_BROADCAST_SHIFT_BYTES = 192 * 2**20
 
 
 def first_lines(spark: SparkSession, path: str, n: int = PREVIEW_LINES) -> list[str]:
-    """The first ``n`` lines of the first file, header included; the rest is not read."""
+    """The first ``n`` lines, header included; the rest is not read."""
     file_path = F.col("_metadata.file_path")
-    files = spark.read.format("binaryFile").load(path).where(F.col("length") > 0)
-    first = files.select(file_path).orderBy("file_path").first()
-    if first is None:
-        return []
-    return [line.value for line in spark.read.text(path).where(file_path == first[0]).take(n)]
+    files = spark.read.format("binaryFile").load(path).select(file_path).orderBy("file_path")
+    text, lines, current = spark.read.text(path), [], ""
+    while len(lines) < n and (following := files.where(F.col("file_path") > current).first()):
+        current = following.file_path
+        lines += [line.value for line in text.where(file_path == current).take(n - len(lines))]
+    return lines
 
 
 def read_header(spark: SparkSession, path: str) -> str | None:

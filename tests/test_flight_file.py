@@ -53,12 +53,14 @@ def test_lines_are_numbered_across_blocks(spark, configure, monkeypatch, make_cs
 
 def test_a_folder_is_read_in_name_order_whatever_the_sizes_and_encodings(spark, tmp_path):
     (tmp_path / "0 empty.csv").write_text("")
+    (tmp_path / "0 empty.csv.gz").write_bytes(gzip.compress(b""))
     (tmp_path / "1 small.csv").write_bytes(f"\ufeff{HEADER}\r\n{csv_line(distance=2)}".encode())
     later = [HEADER, *(csv_line(distance=line_no) for line_no in range(4, 300))]
     (tmp_path / "2 large.csv.gz").write_bytes(gzip.compress("\n".join(later).encode()))
     flights = usable_records(flight_file.read_records(spark, str(tmp_path), strict=True)).collect()
     assert sorted(row.line_no for row in flights) == [2, *range(4, 300)]
     assert all(row.line_no == row.distance for row in flights)
+    assert flight_file.first_lines(spark, str(tmp_path))[2:] == later[:3]
 
 
 def test_an_empty_file_has_no_records(spark, make_csv):

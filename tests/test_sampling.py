@@ -82,6 +82,13 @@ def test_either_class_can_be_the_minority_at_any_ratio(spark, on_time, delayed,
     assert counted.where((F.col("delayed") != minority) & (F.col("copies") != 1)).isEmpty()
 
 
+def test_many_copies_of_one_row_are_cut_into_pieces_and_all_delivered(spark):
+    rows = spark.createDataFrame([(1, 0), (2, 1), (3, 1000), (4, 2500)], "id int, copies int")
+    assert [row.copies for row in sampling.split_copies(rows).collect()] == [1, *[1000] * 3, 500]
+    repeats = Counter(row.id for row in sampling.repeat_copies(rows).collect())
+    assert repeats == {2: 1, 3: 1000, 4: 2500}
+
+
 @pytest.mark.parametrize("mean", [1.0, 3.84, 800.0, 1e7])
 def test_poisson_steps_have_the_right_mean(mean):
     fewest, steps = sampling.poisson_steps(mean)
