@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import json
+from collections.abc import Sequence
 from contextlib import closing
 from typing import Any
 
@@ -12,12 +13,21 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder does not exist."""
+def _list(spark: SparkSession, folder: str, pattern: str) -> Sequence:
     filesystem, location = _locate(spark, folder)
     if not filesystem.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+    return filesystem.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+
+
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob; none if the folder does not exist."""
+    return sorted(status.getPath().getName() for status in _list(spark, folder, pattern))
+
+
+def count_names(spark: SparkSession, folder: str) -> int:
+    """How many names a folder holds, without fetching them."""
+    return len(_list(spark, folder, "*"))
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -1,20 +1,21 @@
-"""Estimates from sketches and samples, for a first look at a large history."""
+"""Summaries from sketches, samples and value counts, for a first look at a large history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from offblock.functions.draws import DEFAULT_SEED
 from offblock.operators.airports import KEPT_AIRPORTS, ROLES, top_airports
+from offblock.operators.ranking import running_totals
 from offblock.operators.sampling import DEV_FRACTION, in_dev_sample
-from offblock.scratch import checkpoint
+from offblock.scratch import checkpoint, measure
 
 # A frequent-items sketch of this size miscounts a code by at most 0.03% of all flights.
 _TRACKED_CODES = 10_000
 _SPARE_BUCKETS_PER_RANK = 64
 # A theta sketch of 2^14 hashes is exact up to that many values and has a 0.8% error beyond.
 _LOG_SKETCH_ENTRIES = 14
-# Quantiles are off by at most one 4,000th of the group's rows.
-_QUANTILE_ACCURACY = 4_000
+_MERGE_GROUPS = 512
+
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _COUNTED_FEATURES = {
     "airline": ["airline"],
@@ -26,11 +27,14 @@ _COUNTED_FEATURES = {
 
 def busiest_airports(flights: DataFrame, n: int = KEPT_AIRPORTS) -> DataFrame:
     """The ``n`` busiest codes of each role, in memory that does not grow with the codes."""
-    tracked = max(n, _TRACKED_CODES)
-    sketches = [F.expr(f"approx_top_k({role}, {tracked}, {tracked})").alias(role) for role in ROLES]
-    found = checkpoint(
-        flights.agg(F.count("*").alias("total"), *sketches).unpivot("total", ROLES, "role", "codes")
+    size = max(n, _TRACKED_CODES)
+    sketches = _in_merge_groups(flights.select(*ROLES)).agg(
+        F.count("*").alias("total"),
+        *(F.expr(f"approx_top_k_accumulate({role}, {size})").alias(role) for role in ROLES),
     )
+    listed = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {size}), {size})")
+    by_role = sketches.unpivot("total", ROLES, "role", "sketch").groupBy("role")
+    found = checkpoint(by_role.agg(F.sum("total").alias("total"), listed.alias("codes")))
     counts = found.select("role", F.inline("codes")).toDF("role", "code", "flights")
 
     # An overfull sketch reports only the codes that stand out from its error.
@@ -42,37 +46,39 @@ def busiest_airports(flights: DataFrame, n: int = KEPT_AIRPORTS) -> DataFrame:
     return top_airports(counts, n).withColumnRenamed("flights", "flights_estimate")
 
 
-def _spare_codes(flights: DataFrame, n: int) -> DataFrame:
-    """A bounded choice of codes that occur; any of them is as good as another for a free rank."""
-    bucket = F.pmod(F.xxhash64("code"), F.lit(n * _SPARE_BUCKETS_PER_RANK))
-    return (
-        flights.unpivot([], ROLES, "role", "code")
-        .groupBy("role", bucket)
-        .agg(F.min("code").alias("code"))
-        .select("role", "code", F.lit(1).cast("bigint").alias("flights"))
-    )
-
-
 def category_cardinality(flights: DataFrame) -> DataFrame:
     """About how many distinct airlines, origins, destinations and directed routes there are."""
+    features = list(_COUNTED_FEATURES)
+    hashes = [F.xxhash64(*columns).alias(name) for name, columns in _COUNTED_FEATURES.items()]
+    sketches = _in_merge_groups(flights.select(*hashes)).agg(
+        F.count("*").alias("flights"),
+        *(F.theta_sketch_agg(name, _LOG_SKETCH_ENTRIES).alias(name) for name in features),
+    )
     estimates = [
-        F.theta_sketch_estimate(
-            F.theta_sketch_agg(F.xxhash64(*columns), _LOG_SKETCH_ENTRIES)
-        ).alias(feature)
-        for feature, columns in _COUNTED_FEATURES.items()
+        F.theta_sketch_estimate(F.theta_union_agg(name, _LOG_SKETCH_ENTRIES)).alias(name)
+        for name in features
     ]
     return (
-        flights.agg(F.count("*").alias("flights"), *estimates)
-        .unpivot("flights", list(_COUNTED_FEATURES), "feature", "distinct_estimate")
+        sketches.agg(F.zeroifnull(F.sum("flights")).alias("flights"), *estimates)
+        .unpivot("flights", features, "feature", "distinct_estimate")
         .select("feature", "flights", "distinct_estimate")
     )
 
 
 def origin_delay_quantiles(flights: DataFrame) -> DataFrame:
-    """Median and tail delay per origin. Tasks shuffle sketches, so a hub is no bottleneck."""
-    sketch = F.percentile_approx("dep_delay", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    quantiles = [sketch[at].alias(name) for at, name in enumerate(_QUANTILES)]
-    return flights.groupBy("origin").agg(F.count("*").alias("flights"), *quantiles)
+    """Median and tail delay per origin, read off the counts per distinct delay.
+
+    Delays are mostly whole minutes, so these counts are smaller than a quantile sketch of useful
+    precision would be. They also have no error, and a hub's counts are merged by many tasks.
+    """
+    counts = measure(flights.groupBy("origin", "dep_delay").count())
+    running = running_totals(counts, ["dep_delay"], {"position": "count"}, by=["origin"])
+    reached = F.col("position") / F.col("position_final")
+    quantiles = [
+        F.min(F.when(reached >= share, F.col("dep_delay"))).alias(name)
+        for name, share in _QUANTILES.items()
+    ]
+    return running.groupBy("origin").agg(F.sum("count").alias("flights"), *quantiles)
 
 
 def sampled_origin_delay(
@@ -83,3 +89,19 @@ def sampled_origin_delay(
     return flights.groupBy("origin").agg(
         F.count(sampled_delay).alias("sampled_flights"), F.avg(sampled_delay).alias("mean_estimate")
     )
+
+
+def _in_merge_groups(rows: DataFrame) -> GroupedData:
+    """Group whole input partitions, so that no single task has to merge every task's sketch."""
+    return rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")
+
+
+def _spare_codes(flights: DataFrame, n: int) -> DataFrame:
+    """A bounded choice of codes that occur; any of them is as good as another for a free rank."""
+    bucket = F.pmod(F.xxhash64("code"), F.lit(n * _SPARE_BUCKETS_PER_RANK))
+    return (
+        flights.unpivot([], ROLES, "role", "code")
+        .groupBy("role", bucket)
+        .agg(F.min("code").alias("code"))
+        .select("role", "code", F.lit(1).cast("bigint").alias("flights"))
+    )

@@ -52,7 +52,7 @@ class FlightHistory:
         """Start the table as a copy of typed flights with unique ids; a repeat does nothing."""
         if self._table.has("import"):
             return
-        if self._table.folders:
+        if self._table.latest():
             raise TableStateError(f"{self._table.path} already holds reports; import comes first.")
         rows = flights.select(
             "flight_id",
@@ -111,6 +111,7 @@ def _segment() -> Column:
 
 
 def _segments_of(reports: Measured) -> list[int]:
+    """The distinct segments of the reports: at most 1,024 numbers."""
     return sorted(row[SEGMENT] for row in reports.rows.select(SEGMENT).distinct().collect())
 
 

@@ -61,6 +61,7 @@ class DelayScorer:
 
     @classmethod
     def train(cls, records: DataFrame, settings: Settings = DEFAULTS) -> "DelayScorer":
+        """Fit lookups, dictionaries and classifier on all usable records of a file."""
         statistics = full_statistics(records, settings)
         features = stage(full_feature_table(records, settings, statistics), "features")
         return cls(statistics, RidgeModel.fit(features))
@@ -87,15 +88,15 @@ class DelayScorer:
 
     @staticmethod
     def is_stored(spark: SparkSession, path: str) -> bool:
-        return bool(Commits(spark, path).folders)
+        """Whether ``load`` would find a model."""
+        return Commits(spark, path).latest() is not None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DelayScorer":
         """The newest version stored under ``path``."""
-        versions = Commits(spark, path).folders
-        if not versions:
+        folder = Commits(spark, path).latest()
+        if folder is None:
             raise TableStateError(f"No model is stored at {path}.")
-        folder = versions[-1]
         delays = DelayHistory(
             origins=measure(spark.read.parquet(f"{folder}/origin_delays")),
             routes=measure(spark.read.parquet(f"{folder}/route_delays")),

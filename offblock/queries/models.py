@@ -4,34 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offblock.operators.grids import BoostedGrid, ForestGrid, Grid, LogisticGrid
 from offblock.plans import diagnostics
-from offblock.plans.baseline import fit_baseline
+from offblock.plans.baseline import BaselineRun, fit_baseline
 from offblock.plans.comparison import compare_models
 from offblock.plans.features import full_feature_table
 from offblock.plans.holdout import prepare_holdout
 from offblock.plans.scoring import DelayScorer
-from offblock.queries.inputs import staged_records
+from offblock.queries.inputs import parsed_lines, staged_records
 from offblock.scratch import stage
 from offblock.sources.tables import read_table
 
 
 def baseline_delay_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline job's view of every flight, with delay probabilities for the held-out ones."""
-    return fit_baseline(staged_records(spark, data_dir)).all_flights()
+    return _baseline(spark, data_dir).all_flights()
 
 
 def baseline_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline job in one row: sample sizes, confusion counts and AUC."""
-    return fit_baseline(staged_records(spark, data_dir)).report()
+    return _baseline(spark, data_dir).report()
 
 
 def baseline_prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's first 20 held-out predictions, for a look at single flights."""
-    return fit_baseline(staged_records(spark, data_dir)).preview()
+    return _baseline(spark, data_dir).preview()
 
 
 def baseline_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's held-out flights counted by outcome and prediction."""
-    return fit_baseline(staged_records(spark, data_dir)).confusion_matrix()
+    return _baseline(spark, data_dir).confusion_matrix()
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,5 +81,10 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.forest_importance(prepare_holdout(staged_records(spark, data_dir)))
 
 
+def _baseline(spark: SparkSession, data_dir: str) -> BaselineRun:
+    # Unstaged, the sample is drawn before parsing, so training parses only a fifth of the lines.
+    return fit_baseline(parsed_lines(spark, data_dir))
+
+
 def _leaderboard(spark: SparkSession, data_dir: str, grid: Grid) -> DataFrame:
     return compare_models(staged_records(spark, data_dir), [grid]).leaderboard(grid.family)

@@ -9,12 +9,13 @@ import re
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.errors import TableStateError
-from offblock.filesystem import create_marker, list_names, read_json, write_json
+from offblock.filesystem import count_names, create_marker, list_names, read_json, write_json
 
 SEGMENT = "segment"
 
@@ -22,36 +23,45 @@ _LABEL = re.compile(r"[A-Za-z0-9_-]+")
 
 
 class Commits:
-    """The finished writes under a path, as they stood when this object was made."""
+    """The finished writes under a path, each named ``<number>.<label>.<attempt>``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._names = self._list()
+        self._markers = f"{path}/_commits"
+        self._count = count_names(spark, self._markers)
 
-    @property
-    def folders(self) -> list[str]:
+    def folders(self, pattern: str = "*") -> list[str]:
         """The committed folders, oldest first."""
-        return [f"{self.path}/{name}" for name in self._names]
+        return [f"{self.path}/{name}" for name in list_names(self.spark, self._markers, pattern)]
+
+    def latest(self) -> str | None:
+        """The newest committed folder; ``None`` if nothing has been written yet."""
+        newest = count_names(self.spark, self._markers) - 1
+        return self.folders(f"{newest:09d}.*")[0] if newest >= 0 else None
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished, so that repeating it can be skipped."""
-        return any(name.split(".")[1] == label for name in self._names)
+        return bool(self.folders(f"*.{_checked(label)}.*"))
 
     @contextmanager
     def writing(self, label: str) -> Iterator[str]:
-        """Yield a fresh folder, and commit it if the block ends without an error."""
-        if not _LABEL.fullmatch(label):
-            raise ValueError(f"A label may hold only letters, digits, '-' and '_': {label!r}")
-        name = f"{len(self._names):09d}.{label}.{uuid.uuid4().hex[:12]}"
+        """Yield a fresh folder, and commit it if the block ends without an error.
+
+        The commit is refused if anyone else has written since this object was made.
+        """
+        name = f"{self._count:09d}.{_checked(label)}.{uuid.uuid4().hex[:12]}"
         yield f"{self.path}/{name}"
-        if self._list() != self._names:
+        if count_names(self.spark, self._markers) != self._count:
             raise TableStateError(f"Another writer changed {self.path}; run this update again.")
-        create_marker(self.spark, f"{self.path}/_commits/{name}")
-        self._names.append(name)
+        create_marker(self.spark, f"{self._markers}/{name}")
+        self._count += 1
+
 
-    def _list(self) -> list[str]:
-        return list_names(self.spark, f"{self.path}/_commits")
+def _checked(label: str) -> str:
+    if not _LABEL.fullmatch(label):
+        raise ValueError(f"A label may hold only letters, digits, '-' and '_': {label!r}")
+    return label
 
 
 class _Table(Commits):
@@ -75,7 +85,7 @@ class AppendTable(_Table):
         return True
 
     def read(self) -> DataFrame:
-        return self._read(self.folders)
+        return self._read(self.folders())
 
 
 class SnapshotTable(_Table):
@@ -86,11 +96,12 @@ class SnapshotTable(_Table):
             rows.write.parquet(folder)
 
     def read(self) -> DataFrame:
-        return self._read(self.folders[-1:])
+        latest = self.latest()
+        return self._read([latest] if latest else [])
 
     def superseded(self) -> list[str]:
         """The folders that ``read`` no longer uses, for a retention job to remove."""
-        return self.folders[:-1]
+        return self.folders()[:-1]
 
 
 class SegmentedTable(_Table):
@@ -113,17 +124,17 @@ class SegmentedTable(_Table):
 
     def superseded(self) -> list[str]:
         """The folders that ``read`` no longer uses, for a retention job to remove."""
-        written = {place for folder in self.folders for place in self._segments_in(folder).values()}
-        return [f"{self.path}/{place}" for place in sorted(written - {*self._locations().values()})]
+        in_use = set(self._locations().values())
+        written = (self._segments_in(folder).values() for folder in self.folders())
+        return [f"{self.path}/{place}" for place in chain(*written) if place not in in_use]
 
     def _locations(self) -> dict[int, str]:
         """Where each segment's current rows lie, relative to the table's path."""
-        if not self.folders:
-            return {}
-        listed = read_json(self.spark, f"{self.folders[-1]}/_segments.json")
+        latest = self.latest()
+        listed = read_json(self.spark, f"{latest}/_segments.json") if latest else {}
         return {int(at): place for at, place in listed.items()}
 
     def _segments_in(self, folder: str) -> dict[int, str]:
         commit = folder.removeprefix(f"{self.path}/")
-        parts = [name for name in list_names(self.spark, folder) if name.startswith("part=")]
+        parts = list_names(self.spark, folder, "part=*")
         return {int(part.removeprefix("part=")): f"{commit}/{part}" for part in parts}
