@@ -5,6 +5,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,7 +128,7 @@ def build_parser() -> argparse.ArgumentParser:
             f"--{setting.name.replace('_', '-')}",
             type=setting.type,
             default=getattr(DEFAULTS, setting.name),
-            help="default: %(default)s",
+            help=f"{setting.metadata['meaning']} (default: %(default)s)",
         )
 
     parser = argparse.ArgumentParser(prog="offblock", description=__doc__)
@@ -167,11 +168,19 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         args.command(build_session(), args)
     except OffblockError as error:
-        print(f"offblock: {error}", file=sys.stderr)
-        return 1
+        return _refuse(error)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        return _refuse(error)
     return 0
 
 
+def _refuse(error: Exception) -> int:
+    print(f"offblock: {error}", file=sys.stderr)
+    return 1
+
+
 def _offer_queries(parser: argparse.ArgumentParser, topics: Sequence[str]) -> None:
     offered = queries_in(*topics)
     parser.add_argument("name", choices=offered, metavar="name", help="one of the names below")

@@ -1,6 +1,6 @@
 """What a user may tune in the end-to-end jobs."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from offblock.errors import ConfigurationError
 from offblock.functions.departure import DELAY_THRESHOLD_MINUTES
@@ -10,25 +10,20 @@ from offblock.operators.sampling import DEV_FRACTION, TRAIN_FRACTION
 from offblock.parallel import DEFAULT_PARALLELISM
 
 
+def _setting(default: float, meaning: str):
+    return field(default=default, metadata={"meaning": meaning})
+
+
 @dataclass(frozen=True)
 class Settings:
-    """Settings shared by the feature, training and scoring jobs.
-
-    Attributes:
-        delay_threshold: Minutes from which a departure counts as delayed.
-        kept_airports: How many origins, and how many destinations, keep their own code.
-        dev_fraction: The share of lines on which the baseline job works.
-        train_fraction: The share of rows on which models are trained.
-        seed: The seed of all splits, resampling and tree learners.
-        parallel_fits: How many models are fitted at once; each caches its own training data.
-    """
-
-    delay_threshold: float = DELAY_THRESHOLD_MINUTES
-    kept_airports: int = KEPT_AIRPORTS
-    dev_fraction: float = DEV_FRACTION
-    train_fraction: float = TRAIN_FRACTION
-    seed: int = DEFAULT_SEED
-    parallel_fits: int = DEFAULT_PARALLELISM
+    """Settings shared by the feature, training and scoring jobs."""
+
+    delay_threshold: float = _setting(DELAY_THRESHOLD_MINUTES, "minutes that count as delayed")
+    kept_airports: int = _setting(KEPT_AIRPORTS, "origins, and destinations, that keep their code")
+    dev_fraction: float = _setting(DEV_FRACTION, "share of the lines on which the baseline works")
+    train_fraction: float = _setting(TRAIN_FRACTION, "share of the rows on which models train")
+    seed: int = _setting(DEFAULT_SEED, "seed of all splits, resampling and tree learners")
+    parallel_fits: int = _setting(DEFAULT_PARALLELISM, "fits at once, each caching its own input")
 
     def __post_init__(self) -> None:
         for name in ("dev_fraction", "train_fraction"):

@@ -103,3 +103,12 @@ def test_stream_takes_in_only_what_is_new(run, tmp_path):
         add_file(tmp_path, "flights", [flight(flight_id=flight_id, dep_delay=delay)])
         printed = run("stream", "stream_route_mean_delay", tmp_path, "--table", tmp_path / "means")
     assert "|JFK|LAX|2|17.5|" in printed.replace(" ", "")
+
+
+def test_a_wrong_path_is_reported_and_earlier_output_is_kept(capsys, csv, tmp_path):
+    assert main(["explore", str(tmp_path / "absent.csv")]) == 1
+    assert "PATH_NOT_FOUND" in capsys.readouterr().err
+    earlier = tmp_path / "route"
+    earlier.write_text("keep me")
+    assert main(["explore", csv, "--output", str(tmp_path)]) == 1
+    assert earlier.read_text() == "keep me"

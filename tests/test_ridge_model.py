@@ -15,6 +15,7 @@ from offblock.queries import models, streams
 from offblock.queries.feature_tables import FULL_FEATURE_TABLE_SQL, PLANNED_FLIGHT_FEATURES_SQL
 from offblock.queries.ingest import typed_flight_lines
 from offblock.queries.inputs import staged_records
+from offblock.queries.sampling import balanced_training_set
 from offblock.sources.tables import read_table
 from tests.support.brute_force import pairwise_auc, ridge_logistic, sigmoid
 from tests.support.compare import assert_same_rows, run_sql
@@ -40,8 +41,8 @@ def slots(rows: pd.DataFrame, train: pd.DataFrame, numbers=FULL_NUMBERS) -> pd.D
     return pd.DataFrame(columns).join(rows[list(numbers)]).dropna().astype(float)
 
 
-def exact_scores(rows: pd.DataFrame, train: pd.DataFrame, numbers=FULL_NUMBERS) -> pd.Series:
-    intercept, coefficients = ridge_logistic(slots(train, train, numbers), train.delayed)
+def exact_scores(rows, train, numbers=FULL_NUMBERS, penalty: float = 0.01) -> pd.Series:
+    intercept, coefficients = ridge_logistic(slots(train, train, numbers), train.delayed, penalty)
     return sigmoid(intercept + slots(rows, train, numbers) @ coefficients)
 
 
@@ -109,6 +110,24 @@ def test_the_leakage_report_equals_a_plain_recomputation(spark, data_dir):
         assert row.auc == pytest.approx(exact_auc, abs=0.001)
 
 
+def test_the_ridge_points_of_the_logistic_grid_equal_exact_fits_on_the_copies(spark, awkward_dir):
+    assigned = balanced_training_set(spark, awkward_dir).drop("delayed").toArrow().to_pandas()
+    rows = run_sql(awkward_dir, FULL_FEATURE_TABLE_SQL).to_pandas().merge(assigned, on="line_no")
+    train, test = rows[rows.part == "train"], rows[rows.part == "test"]
+    copies = train.loc[train.index.repeat(train.copies)].reset_index(drop=True)
+
+    board = models.logistic_grid(spark, awkward_dir).collect()
+    assert [row.auc for row in board] == sorted((row.auc for row in board), reverse=True)
+    ridge_rows = [row for row in board if row.elastic_net_param == 0]
+    assert sorted(row.reg_param for row in ridge_rows) == [0.01, 0.1]
+    for row in ridge_rows:
+        scores = exact_scores(test, copies, penalty=row.reg_param)
+        labels = test.delayed[scores.index]
+        assert (row.tn + row.fp, row.fn + row.tp) == ((labels == 0).sum(), (labels == 1).sum())
+        assert row.fp + row.tp == (scores > 0.5).sum()
+        assert row.auc == pytest.approx(pairwise_auc(scores, labels), abs=0.002)
+
+
 def test_a_stored_model_scores_as_before(spark, awkward_dir, tmp_path):
     scorer = DelayScorer.train(staged_records(spark, awkward_dir))
     scorer.save(str(tmp_path))

@@ -48,6 +48,13 @@ def test_a_hot_key_is_spread_over_tasks(configure, skewed, dimension):
     assert largest_task_share(join_lookup(skewed, scratch.measure(dimension), ["key"])) < 0.15
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_spark_may_recompute_single_partitions_of_a_salted_join(skewed, dimension):
+    joined = salted_join(skewed, dimension, ["key"], "left")
+    level = joined._jdf.queryExecution().toRdd().outputDeterministicLevel()
+    assert level.toString() != "INDETERMINATE"
+
+
 def test_even_keys_are_not_salted(spark):
     even = spark.range(100_000).select((F.col("id") % 50).alias("key"))
     assert hot_key_slices(even, ["key"]) == {}
@@ -113,6 +120,15 @@ def test_a_line_is_split_once_however_it_is_filtered(spark, sample_dir):
     assert final_plan(ingest.rejected_lines(spark, sample_dir)).count("regexp_extract_all") == 1
 
 
+@pytest.mark.parametrize("query", [ingest.typed_flight_lines, feature_tables.full_feature_vectors])
+def test_the_widest_stages_are_small_enough_for_the_jvm_to_compile(spark, sample_dir, query):
+    result = query(spark, sample_dir)
+    result.collect()
+    debug = getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package")
+    generated = debug.codegenString(result._jdf.queryExecution().executedPlan())
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated))) <= 8000
+
+
 def test_a_report_reads_only_its_columns_and_filters_in_the_scan(spark, sample_dir):
     plan = final_plan(reports.most_delayed_origins(spark, sample_dir))
     assert "ReadSchema: struct<origin:string,dep_delay:double>" in plan
