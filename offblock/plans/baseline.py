@@ -12,7 +12,12 @@ from offblock.operators.classifiers import fit_plain_logistic, with_score
 from offblock.operators.ingest import data_lines
 from offblock.operators.row_features import LABEL, with_label
 from offblock.operators.vectors import one_hot_vectors
-from offblock.plans.features import BASELINE_NUMBERS, baseline_feature_table, baseline_records
+from offblock.plans.features import (
+    BASELINE_NUMBERS,
+    baseline_feature_table,
+    baseline_records,
+    within_float_range,
+)
 from offblock.scratch import stage
 from offblock.settings import DEFAULTS, Settings
 from offblock.sources.flight_file import read_records
@@ -83,7 +88,8 @@ def fit_baseline(records: DataFrame, settings: Settings = DEFAULTS) -> BaselineR
     lines = sampling.dev_main_split(
         data_lines(records), "line_no", settings.dev_fraction, settings.seed
     )
-    features = baseline_feature_table(lines.where(F.col("part") == "dev"), settings)
+    sample = lines.where(F.col("part") == "dev")
+    features = within_float_range(baseline_feature_table(sample, settings))
     parts = stage(
         sampling.train_test_split(features, "line_no", settings.train_fraction, settings.seed),
         "baseline-features",

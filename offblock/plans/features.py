@@ -41,6 +41,8 @@ BASELINE_NUMBERS = (*_SHARED_NUMBERS, "weather_forecast")
 FULL_NUMBERS = (*_SHARED_NUMBERS, *WEATHER_FLAGS, "hour_sin", "hour_cos", *CONGESTION_FEATURES)
 FULL_SLOTS = (*map(index_column, CODES_AND_TIME_BIN), *FULL_NUMBERS)
 
+_LARGEST_FLOAT = 3.4028234663852886e38
+
 
 @dataclass(frozen=True)
 class FlightStatistics:
@@ -110,6 +112,14 @@ def planned_feature_table(planned: DataFrame, statistics: FlightStatistics) -> D
     return _full_features(clean(planned, ["crs_dep_time", "distance"]), statistics, "flight_id", [])
 
 
+def within_float_range(features: DataFrame) -> DataFrame:
+    """Cap the features that overflowed 32 bits, so that one absurd line cannot stop a fit."""
+    lowest, highest = F.lit(-_LARGEST_FLOAT), F.lit(_LARGEST_FLOAT)
+    unbounded = ("crs_dep_time", "distance", *HISTORY_FEATURES)
+    capped = {name: F.least(F.greatest(name, lowest), highest) for name in unbounded}
+    return features.withColumns(capped)
+
+
 def _full_features(
     flights: DataFrame, statistics: FlightStatistics, key: str, labels: list[str]
 ) -> DataFrame:

@@ -11,13 +11,13 @@ from offblock.operators.categories import CODES_AND_TIME_BIN, Dictionaries
 from offblock.operators.classifiers import TrainingSet
 from offblock.operators.row_features import LABEL
 from offblock.operators.vectors import FEATURES, indexed_vectors
-from offblock.plans.features import FULL_NUMBERS, full_feature_table
+from offblock.plans.features import FULL_NUMBERS, full_feature_table, within_float_range
 from offblock.scratch import checkpoint, stage
 from offblock.settings import DEFAULTS, Settings
 
 # Learners pass over their input hundreds of times. Below the first size a task costs more to
 # start than to run; above the second its cached rows strain an executor's memory.
-_MIN_ROWS_PER_TASK = 10_000
+_MIN_ROWS_PER_TASK = 25_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -65,7 +65,8 @@ def prepare_holdout(records: DataFrame, settings: Settings = DEFAULTS) -> Holdou
     train = split.weighted_train()
     dictionaries = Dictionaries.fit(train, CODES_AND_TIME_BIN, weight="copies")
     train_vectors, test_vectors = (
-        indexed_vectors(rows, dictionaries, FULL_NUMBERS) for rows in (train, split.test())
+        indexed_vectors(within_float_range(rows), dictionaries, FULL_NUMBERS)
+        for rows in (train, split.test())
     )
     # Tree learners sample by position, so a layout that follows the key makes them repeatable.
     laid_out = (

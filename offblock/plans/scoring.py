@@ -21,6 +21,7 @@ from offblock.plans.features import (
     full_feature_table,
     full_statistics,
     planned_feature_table,
+    within_float_range,
 )
 from offblock.scratch import measure, stage
 from offblock.settings import DEFAULTS, Settings
@@ -40,12 +41,12 @@ class RidgeModel:
         """Fit on labelled feature rows as they are; without balancing, scores stay calibrated."""
         require_both_classes(features)
         dictionaries = Dictionaries.fit(features, CODES_AND_TIME_BIN)
-        classifier = fit_ridge_logistic(indexed_vectors(features, dictionaries, numbers))
-        return cls(dictionaries, numbers, classifier)
+        vectors = indexed_vectors(within_float_range(features), dictionaries, numbers)
+        return cls(dictionaries, numbers, fit_ridge_logistic(vectors))
 
     def vectors(self, features: DataFrame) -> DataFrame:
         """Encode feature rows, leaving out those with a category that training lacked."""
-        return indexed_vectors(features, self.dictionaries, self.numbers)
+        return indexed_vectors(within_float_range(features), self.dictionaries, self.numbers)
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add ``score`` to the feature rows that can be encoded."""
