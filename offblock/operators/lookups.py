@@ -40,7 +40,9 @@ def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
     if not hot:
         return facts.join(dimension, list(keys), how)
     by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-    slices = F.coalesce(F.try_element_at(by_hash, F.xxhash64(*keys)), F.lit(1))
+    # Equal values hash alike only if they have the same type.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    slices = F.coalesce(F.try_element_at(by_hash, key_hash), F.lit(1))
     salted = facts.withColumn("_slice", F.spark_partition_id() % slices)
     copied = dimension.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(copied, [*keys, "_slice"], how).drop("_slice")

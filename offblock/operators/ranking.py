@@ -33,8 +33,7 @@ def running_totals(
     """Sum columns along ``order`` within each group.
 
     For each ``name: column`` in ``totals``, ``name`` is the sum up to and including the row, and
-    ``name_final`` the sum over the whole group. The order must have no ties and the ``by``
-    columns no nulls.
+    ``name_final`` the sum over the whole group. The order must have no ties.
 
     A small table gets a plain window. A large one is cut into sorted ranges of even size; each
     is summed by its own task and shifted by the totals of the ranges before it.
@@ -56,9 +55,10 @@ def _running_totals_by_range(
     ranged = checkpoint(
         rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     )
-    range_keys = [*by, "_range"]
+    # As fields of a struct, null group keys match each other in the join.
+    piece = F.struct("_range", *by).alias("_piece")
     all_ranges = Window.partitionBy(*by)
-    inside_range = _up_to_row(Window.partitionBy(*range_keys), order)
+    inside_range = _up_to_row(Window.partitionBy("_piece"), order)
 
     subtotals, offsets, results = [], [], {}
     for name, column in totals.items():
@@ -70,8 +70,9 @@ def _running_totals_by_range(
         results[name] = F.col(offset) + F.sum(column).over(inside_range)
         results[f"{name}_final"] = F.col(f"{name}_final")
 
-    per_range = ranged.groupBy(*range_keys).agg(*subtotals).select(*range_keys, *offsets)
-    return ranged.join(per_range, range_keys).withColumns(results).select(*rows.columns, *results)
+    pieces = ranged.groupBy("_range", *by).agg(*subtotals).select(piece, *offsets)
+    shifted = ranged.select("*", piece).join(pieces, "_piece")
+    return shifted.withColumns(results).select(*rows.columns, *results)
 
 
 def _up_to_row(group: WindowSpec, order: Ordering) -> WindowSpec:

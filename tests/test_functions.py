@@ -1,4 +1,7 @@
-"""Column expressions against Python's own CSV, number and calendar handling."""
+"""Column expressions against Python's own CSV, number and calendar handling.
+
+The malformed texts are made up for these tests.
+"""
 
 import calendar
 import csv

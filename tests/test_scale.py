@@ -55,6 +55,12 @@ def test_spark_may_recompute_single_partitions_of_a_salted_join(skewed, dimensio
     assert level.toString() != "INDETERMINATE"
 
 
+def test_salting_copes_with_keys_of_different_widths(skewed, dimension):
+    narrow = skewed.select(F.col("key").cast("int"))
+    salted = salted_join(narrow, dimension, ["key"], "inner")
+    assert_same_rows(salted, narrow.join(dimension, "key"))
+
+
 def test_even_keys_are_not_salted(spark):
     even = spark.range(100_000).select((F.col("id") % 50).alias("key"))
     assert hot_key_slices(even, ["key"]) == {}
@@ -72,7 +78,8 @@ def test_a_lookup_is_broadcast_only_while_its_bytes_allow(configure, skewed, dim
 def test_running_totals_of_one_huge_group_are_spread_and_exact(spark, configure):
     configure("spark.sql.shuffle.partitions", 32)
     n = F.col("id")
-    rows = spark.range(20_000).select(n, (n % 100 == 0).alias("group"), (n % 7).alias("amount"))
+    mostly_null = F.when(n % 100 == 0, "rare").alias("group")
+    rows = spark.range(20_000).select(n, mostly_null, (n % 7).alias("amount"))
     totals = running_totals(scratch.measure(rows), [F.desc("id")], {"sum": "amount"}, ["group"])
 
     group = Window.partitionBy("group")

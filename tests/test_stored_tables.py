@@ -112,6 +112,15 @@ def test_a_second_writer_is_refused(spark, tmp_path):
     assert SnapshotTable(spark, str(tmp_path), "id bigint").read().count() == 1
 
 
+def test_a_snapshot_supersedes_the_one_before(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path), "id bigint")
+    assert table.read().isEmpty()
+    table.replace(spark.range(1), "first")
+    first = table.latest()
+    table.replace(spark.range(2), "second")
+    assert (table.read().count(), table.superseded()) == (2, [first])
+
+
 def test_a_label_cannot_point_outside_the_table(spark, tmp_path):
     with pytest.raises(ValueError, match="label"):
         AppendTable(spark, str(tmp_path), "id bigint").append(spark.range(1), "../elsewhere")
