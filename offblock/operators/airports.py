@@ -1,4 +1,7 @@
-"""How busy airports are, and the collapse of the quiet ones into one category."""
+"""How busy airports are, and the collapse of the quiet ones into one category.
+
+Codes must not be null; cleaning has turned blank ones into ''.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass

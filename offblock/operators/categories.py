@@ -1,7 +1,8 @@
 """Dictionaries that number categories by falling frequency.
 
 They number as MLlib's ``StringIndexer`` does, but stay distributed tables: dirty code columns
-have no bound on their distinct values, and oversampled rows can count by weight.
+have no bound on their distinct values, and oversampled rows can count by weight. Values must
+not be null; cleaning has turned blank codes into ''.
 """
 
 from collections.abc import Mapping, Sequence

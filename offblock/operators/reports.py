@@ -1,4 +1,7 @@
-"""Where and when flights leave late. Every report takes flights with a known delay."""
+"""Where and when flights leave late. Every report takes flights with a known delay.
+
+Reports by date first add up the flights per date text, so that each text is parsed only once.
+"""
 
 from collections.abc import Sequence
 
@@ -9,7 +12,7 @@ from offblock.functions.departure import is_delayed
 from offblock.functions.holidays import FEDERAL_HOLIDAYS, Calendar, is_holiday
 from offblock.functions.numbers import is_finite
 from offblock.functions.weather import weather_band
-from offblock.operators.delay_means import mean_delay, mean_of_totals
+from offblock.operators.delay_means import as_means, mean_delay, mean_of_totals, roll_up
 from offblock.operators.ranking import ranked, top_ranked
 from offblock.operators.row_features import with_calendar, with_flight_date, with_time_of_day
 from offblock.scratch import measure
@@ -38,27 +41,29 @@ def delay_by_hour(flights: DataFrame) -> DataFrame:
 
 def delay_by_month(flights: DataFrame) -> DataFrame:
     """Mean delay per month of the year; month 0 holds the flights without a valid date."""
-    return mean_delay(with_calendar(flights), ["month"])
+    return as_means(roll_up(with_calendar(_totals(flights, ["fl_date"])), ["month"]))
 
 
 def delay_by_weather_band(flights: DataFrame) -> DataFrame:
     """Mean delay and delayed share per weather band."""
-    return _delay_profile(flights, [weather_band(F.col("weather")).alias("band")])
+    return _as_profile(_totals(flights, [weather_band(F.col("weather")).alias("band")]))
 
 
 def delay_by_weekday_and_time_bin(flights: DataFrame) -> DataFrame:
     """Mean delay and delayed share per weekday and quarter of the day."""
-    return _delay_profile(with_calendar(_timed(flights)), ["day_of_week", "time_bin"])
+    per_text = _totals(_timed(flights), ["fl_date", "time_bin"])
+    return _as_profile(add_up(with_calendar(per_text), ["day_of_week", "time_bin"]))
 
 
 def daily_totals(flights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``flights``, ``delayed_flights`` and ``total_delay`` per valid ``flight_date`` and group."""
-    dated = with_flight_date(flights).where(F.col("flight_date").isNotNull())
-    return dated.groupBy("flight_date", *by).agg(
-        F.count("*").alias("flights"),
-        F.count_if(is_delayed(F.col("dep_delay"))).alias("delayed_flights"),
-        F.sum("dep_delay").alias("total_delay"),
-    )
+    """Totals per group and ``flight_date``, which is null for the flights without a valid date."""
+    return add_up(with_flight_date(_totals(flights, ["fl_date", *by])), ["flight_date", *by])
+
+
+def add_up(totals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``flights``, ``delayed_flights`` and ``total_delay`` up to coarser groups."""
+    sums = [F.sum(name).alias(name) for name in ("flights", "delayed_flights", "total_delay")]
+    return totals.groupBy(*by).agg(*sums)
 
 
 def holiday_effect(flights: DataFrame, calendar: Calendar = FEDERAL_HOLIDAYS) -> DataFrame:
@@ -74,7 +79,7 @@ def holiday_effect(flights: DataFrame, calendar: Calendar = FEDERAL_HOLIDAYS) ->
         F.col("flight_date").alias("holiday_date"),
         "flights",
         mean_of_totals().alias("mean_delay"),
-        (F.col("delayed_flights") / F.col("flights")).alias("delayed_share"),
+        _delayed_share().alias("delayed_share"),
         ordinary("flights").alias("ordinary_flights"),
         F.try_divide(ordinary("total_delay"), ordinary("flights")).alias("ordinary_mean_delay"),
     )
@@ -85,9 +90,17 @@ def _timed(flights: DataFrame) -> DataFrame:
     return with_time_of_day(flights.where(is_finite(F.col("crs_dep_time"))))
 
 
-def _delay_profile(flights: DataFrame, by: Sequence[Column | str]) -> DataFrame:
+def _totals(flights: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     return flights.groupBy(*by).agg(
         F.count("*").alias("flights"),
-        F.avg("dep_delay").alias("mean_delay"),
-        F.avg(is_delayed(F.col("dep_delay")).cast("int")).alias("delayed_share"),
+        F.count_if(is_delayed(F.col("dep_delay"))).alias("delayed_flights"),
+        F.sum("dep_delay").alias("total_delay"),
     )
+
+
+def _delayed_share() -> Column:
+    return F.col("delayed_flights") / F.col("flights")
+
+
+def _as_profile(totals: DataFrame) -> DataFrame:
+    return as_means(totals).withColumn("delayed_share", _delayed_share()).drop("delayed_flights")

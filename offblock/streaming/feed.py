@@ -10,12 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from offblock.operators.cleaning import with_known_delay
 from offblock.operators.delay_means import as_means
-from offblock.operators.reports import daily_totals
+from offblock.operators.reports import add_up, daily_totals
 from offblock.plans.history import FlightHistory
 from offblock.sources.committed import SEGMENT, SegmentedTable, SnapshotTable
 from offblock.streaming.destination import Destination
 
-_TOTALS = ("flights", "delayed_flights", "total_delay")
 _DAY_SCHEMA = "flight_date date, origin string, flights bigint, delayed_flights bigint"
 
 
@@ -54,8 +53,8 @@ def start_daily_origin_delay(feed: DataFrame, destination: Destination) -> Strea
         fresh = daily_totals(with_known_delay(history.read_segments(segments)), ["origin", SEGMENT])
         subtotals.replace(fresh.hint("rebalance", SEGMENT), segments, label)
 
-        sums = [F.sum(name).alias(name) for name in _TOTALS]
-        totals = subtotals.read().groupBy("flight_date", "origin").agg(*sums)
+        dated = subtotals.read().where(F.col("flight_date").isNotNull())
+        totals = add_up(dated, ["flight_date", "origin"])
         daily_delay_table(spark, path).replace(as_means(totals), label)
 
     return destination.for_each_batch(feed, update)
