@@ -20,6 +20,12 @@ def _list(spark: SparkSession, folder: str, pattern: str) -> Sequence:
     return filesystem.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, so that it means the same on every machine."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in a folder that match a glob; none if the folder does not exist."""
     return sorted(status.getPath().getName() for status in _list(spark, folder, pattern))
@@ -42,11 +48,16 @@ def remove_at_exit(spark: SparkSession, folder: str) -> None:
     filesystem.deleteOnExit(location)
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Write a small JSON file. Fails if the file exists."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file. Fails if the file exists."""
     filesystem, location = _locate(spark, path)
     with closing(filesystem.create(location, False)) as stream:
-        stream.write(json.dumps(value).encode())
+        stream.write(content)
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a small JSON file. Fails if the file exists."""
+    write_bytes(spark, path, json.dumps(value).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -39,7 +39,7 @@ def running_totals(
     is summed by its own task and shifted by the totals of the ranges before it.
     """
     if not table.is_small:
-        return _running_totals_by_range(table.rows, order, totals, by)
+        return running_totals_by_range(table.rows, order, totals, by)
     group = Window.partitionBy(*by)
     columns = {}
     for name, column in totals.items():
@@ -48,9 +48,10 @@ def running_totals(
     return table.rows.withColumns(columns)
 
 
-def _running_totals_by_range(
-    rows: DataFrame, order: Ordering, totals: Mapping[str, str], by: Sequence[str]
+def running_totals_by_range(
+    rows: DataFrame, order: Ordering, totals: Mapping[str, str], by: Sequence[str] = ()
 ) -> DataFrame:
+    """``running_totals`` for a table of unknown or large size."""
     # Range bounds come from a sample; the checkpoint makes both readers below see the same ones.
     ranged = checkpoint(
         rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())

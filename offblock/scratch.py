@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import re
-import tempfile
+import threading
 import uuid
 from dataclasses import dataclass, replace
 
@@ -9,25 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from offblock.errors import ConfigurationError
 from offblock.filesystem import remove_at_exit
 
 _BYTES_PER_FIELD = 8
+_folder_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may go without the setting; it then gets a temporary folder.
+    Without that setting it lies in the session's warehouse, which executors share as well.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not context.master.startswith("local"):
-            raise ConfigurationError(
-                "Set spark.checkpoint.dir to a folder that every executor can reach."
-            )
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="offblock-"))
+    with _folder_lock:
+        if context.getCheckpointDir() is None:
+            in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
+            # Spark makes a folder with a random name below the given one; only that is removed.
+            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", in_warehouse))
+            remove_at_exit(spark, context.getCheckpointDir())
     return context.getCheckpointDir()
 
 
