@@ -7,7 +7,7 @@ from offblock.functions.draws import DEFAULT_SEED
 from offblock.operators.airports import KEPT_AIRPORTS, ROLES, top_airports
 from offblock.operators.ranking import running_totals
 from offblock.operators.sampling import DEV_FRACTION, in_dev_sample
-from offblock.scratch import checkpoint, measure
+from offblock.scratch import measure
 
 # A frequent-items sketch of this size miscounts a code by at most 0.03% of all flights.
 _TRACKED_CODES = 10_000
@@ -26,23 +26,18 @@ _COUNTED_FEATURES = {
 
 
 def busiest_airports(flights: DataFrame, n: int = KEPT_AIRPORTS) -> DataFrame:
-    """The ``n`` busiest codes of each role, in memory that does not grow with the codes."""
-    size = max(n, _TRACKED_CODES)
-    sketches = _in_merge_groups(flights.select(*ROLES)).agg(
-        F.count("*").alias("total"),
-        *(F.expr(f"approx_top_k_accumulate({role}, {size})").alias(role) for role in ROLES),
+    """The ``n`` busiest codes of each role, in memory that does not grow with the codes.
+
+    A sketch proposes a bounded set of candidates, which are then counted exactly. Only the choice
+    of codes is approximate: one that the sketch cannot tell from the crowd may be passed over.
+    """
+    codes = flights.unpivot([], ROLES, "role", "code")
+    candidates = _outstanding_codes(flights, n).unionByName(_spare_codes(codes, n))
+    counts = (
+        codes.join(F.broadcast(candidates), ["role", "code"], "semi")
+        .groupBy("role", "code")
+        .agg(F.count("*").alias("flights"))
     )
-    listed = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {size}), {size})")
-    by_role = sketches.unpivot("total", ROLES, "role", "sketch").groupBy("role")
-    found = checkpoint(by_role.agg(F.sum("total").alias("total"), listed.alias("codes")))
-    counts = found.select("role", F.inline("codes")).toDF("role", "code", "flights")
-
-    # An overfull sketch reports only the codes that stand out from its error.
-    reported = F.aggregate("codes.count", F.lit(0).cast("bigint"), lambda seen, more: seen + more)
-    too_flat = found.where((F.size("codes") < n) & (reported != F.col("total")))
-    if not too_flat.isEmpty():
-        candidates = counts.unionByName(_spare_codes(flights, n))
-        counts = candidates.groupBy("role", "code").agg(F.max("flights").alias("flights"))
     return top_airports(counts, n).withColumnRenamed("flights", "flights_estimate")
 
 
@@ -96,12 +91,18 @@ def _in_merge_groups(rows: DataFrame) -> GroupedData:
     return rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")
 
 
-def _spare_codes(flights: DataFrame, n: int) -> DataFrame:
-    """A bounded choice of codes that occur; any of them is as good as another for a free rank."""
-    bucket = F.pmod(F.xxhash64("code"), F.lit(n * _SPARE_BUCKETS_PER_RANK))
-    return (
-        flights.unpivot([], ROLES, "role", "code")
-        .groupBy("role", bucket)
-        .agg(F.min("code").alias("code"))
-        .select("role", "code", F.lit(1).cast("bigint").alias("flights"))
+def _outstanding_codes(flights: DataFrame, n: int) -> DataFrame:
+    """The codes that a sketch of fixed size reports: all if they fit, else those above its error."""
+    size = max(n, _TRACKED_CODES)
+    sketches = _in_merge_groups(flights.select(*ROLES)).agg(
+        *(F.expr(f"approx_top_k_accumulate({role}, {size})").alias(role) for role in ROLES)
     )
+    listed = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {size}), {size})")
+    by_role = sketches.unpivot([], ROLES, "role", "sketch").groupBy("role")
+    return by_role.agg(listed.alias("listed")).select("role", F.explode("listed.item").alias("code"))
+
+
+def _spare_codes(codes: DataFrame, n: int) -> DataFrame:
+    """One code from each of a fixed number of hash buckets, for ranks at which none stands out."""
+    bucket = F.pmod(F.xxhash64("code"), F.lit(n * _SPARE_BUCKETS_PER_RANK))
+    return codes.groupBy("role", bucket).agg(F.min("code").alias("code")).select("role", "code")

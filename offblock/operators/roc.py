@@ -9,16 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offblock.functions.search import count_below
 from offblock.operators.lookups import join_lookup
 from offblock.operators.outcomes import CELLS, prediction, with_metrics
 from offblock.operators.ranking import running_totals
 from offblock.operators.row_features import LABEL
-from offblock.scratch import measure
+from offblock.scratch import Measured, checkpoint, measure, stage
 
-# The resolution of the binned estimate, and the error it may have at most.
 SCORE_BINS = 1000
-AUC_TOLERANCE = 0.002
 
+_SKETCH_ACCURACY_PER_EDGE = 10
 _CLASS_COUNTS = {0: "negatives", 1: "positives"}
 
 
@@ -56,35 +56,27 @@ def model_quality(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_metrics(summary.withColumn("rows_scored", F.col("positives") + F.col("negatives")))
 
 
-def binned_auc(
-    scored: DataFrame, by: Sequence[str], bins: int = SCORE_BINS, tolerance: float = AUC_TOLERANCE
-) -> DataFrame:
-    """Class sizes and ``auc`` per group from equal-width score bins, within ``tolerance``.
+def binned_auc(scored: DataFrame, by: Sequence[str], bins: int = SCORE_BINS) -> DataFrame:
+    """Class sizes and ``auc`` per group from about ``bins`` score bins, off by at most 1.2 / bins.
 
-    Only ``bins`` rows per group and task are shuffled. The estimate errs only on pairs that
-    share a bin of differing scores, by at most half of them. A group whose scores crowd so
-    closely that this exceeds the tolerance is computed exactly instead.
+    The edges are quantiles of each group's delayed rows, and a score on an edge has a bin to itself.
+    Only pairs between the same two edges can be misjudged, and those hold a fixed small share of
+    the delayed rows however closely the scores crowd.
     """
-    histogram = scored.groupBy(*by, F.floor(F.col("score") * bins).alias("bin")).agg(
-        *_count_classes(), (F.min("score") < F.max("score")).alias("mixed")
+    rows = stage(scored.select(*by, LABEL, "score"), "scores")
+    steps = max(1, bins // 2)
+    shares = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps + 1))})")
+    quantiles = F.percentile_approx("score", shares, _SKETCH_ACCURACY_PER_EDGE * steps)
+    edges = checkpoint(rows.where(F.col(LABEL) == 1).groupBy(*by).agg(quantiles.alias("edges")))
+    # For the size check, every edge counts as a row.
+    binned = join_lookup(rows, Measured(edges, edges.count() * (steps + 1), 0), by).withColumn(
+        "passed", count_below(F.col("edges"), F.col("score"), steps + 1)
     )
-    higher_bins = Window.partitionBy(*by).orderBy(F.desc("bin"))
-    unordered_pairs = F.when(F.col("mixed"), F.col("positives").cast("double") * F.col("negatives"))
-    estimates = measure(
-        histogram.withColumn("tp", F.sum("positives").over(higher_bins))
-        .groupBy(*by)
-        .agg(
-            *_class_sizes_and_area(),
-            (_total(unordered_pairs) / 2 > tolerance * _all_pairs()).alias("crowded"),
-        )
-    )
-    settled = estimates.rows.where(~F.col("crowded")).drop("crowded")
-    crowded = estimates.rows.where("crowded").select(*by)
-    if crowded.isEmpty():
-        return settled
-    rescored = join_lookup(scored, estimates.bounding(crowded), by, "semi")
-    exact = model_quality(score_counts(rescored, by), by)
-    return settled.unionByName(exact.select(*settled.columns))
+    on_edge = F.get("edges", F.col("passed")).eqNullSafe(F.col("score")).alias("on_edge")
+    histogram = binned.groupBy(*by, "passed", on_edge).agg(*_count_classes())
+    higher_bins = Window.partitionBy(*by).orderBy(F.desc("passed"), F.desc("on_edge"))
+    cumulative = histogram.withColumn("tp", F.sum("positives").over(higher_bins))
+    return cumulative.groupBy(*by).agg(*_class_sizes_and_area())
 
 
 def _count_classes() -> list[Column]:

@@ -12,7 +12,7 @@ def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_airports_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 30 busiest origins and destinations from a sketch of fixed size."""
+    """The 30 busiest origins and destinations, chosen by a sketch of fixed size and counted."""
     return estimates.busiest_airports(usable_flights(spark, data_dir))
 
 
