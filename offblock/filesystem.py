@@ -1,7 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import json
-from collections.abc import Sequence
+import uuid
 from contextlib import closing
 from typing import Any
 
@@ -13,33 +13,33 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _list(spark: SparkSession, folder: str, pattern: str) -> Sequence:
-    filesystem, location = _locate(spark, folder)
-    if not filesystem.exists(location):
-        return []
-    return filesystem.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and from the root, so that it means the same on every machine."""
     filesystem, location = _locate(spark, path)
     return filesystem.makeQualified(location).toString()
 
 
-def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """The sorted names in a folder that match a glob; none if the folder does not exist."""
-    return sorted(status.getPath().getName() for status in _list(spark, folder, pattern))
-
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
 
-def count_names(spark: SparkSession, folder: str) -> int:
-    """How many names a folder holds, without fetching them."""
-    return len(_list(spark, folder, "*"))
 
+def create_marker(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small file appear whole, unless it exists; say whether this call made it.
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, which is atomic on object stores too. Fails if the file exists."""
+    HDFS refuses the later of two simultaneous calls itself. Elsewhere, a check just before does.
+    """
     filesystem, location = _locate(spark, path)
-    filesystem.create(location, False).close()
+    draft = f"{location.getParent().toString()}/_draft-{uuid.uuid4().hex}"
+    write_bytes(spark, draft, text.encode())
+    return not filesystem.exists(location) and filesystem.rename(_locate(spark, draft)[1], location)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has made under a random name."""
+    filesystem, location = _locate(spark, folder)
+    filesystem.delete(location, True)
 
 
 def remove_at_exit(spark: SparkSession, folder: str) -> None:
@@ -60,8 +60,13 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
     write_bytes(spark, path, json.dumps(value).encode())
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read a small JSON file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     filesystem, location = _locate(spark, path)
     with closing(filesystem.open(location)) as stream:
-        return json.loads(stream.readAllBytes())
+        return stream.readAllBytes()
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a small JSON file."""
+    return json.loads(read_bytes(spark, path))

@@ -85,7 +85,7 @@ class Dictionaries:
         return {feature: lookup.max_rows for feature, lookup in self.lookups.items()}
 
     def encode(self, rows: DataFrame, unseen: Literal["keep", "skip"]) -> DataFrame:
-        """Add an integer ``<feature>_idx`` per feature. Works on streams.
+        """Add an integer ``<feature>_idx`` per feature.
 
         ``keep`` gives an unseen value the next free number; ``skip`` drops its row.
         """

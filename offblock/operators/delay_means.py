@@ -71,7 +71,7 @@ class DelayHistory:
     def attach(self, flights: DataFrame) -> DataFrame:
         """Add the mean delay of each flight's origin and route; 0 where the history has none.
 
-        An unknown route does not fall back on its origin. Works on streams.
+        An unknown route does not fall back on its origin.
         """
         with_origin = join_lookup(flights, self.origins, ["origin"])
         return join_lookup(with_origin, self.routes, ROUTE).fillna(0.0, HISTORY_FEATURES)
@@ -91,7 +91,7 @@ def with_prior_delay_history(flights: DataFrame) -> DataFrame:
     valid_days = daily.rows.where(F.col("flight_date").isNotNull())
     by_route = _before_each_day(valid_days, ROUTE, "route")
     by_origin = _before_each_day(roll_up(valid_days, origin_day), ["origin"], "origin")
-    priors = daily.bounding(join_lookup(by_route, daily.bounding(by_origin), origin_day))
+    priors = daily.bounding(join_lookup(by_route, daily.reduced_to(by_origin), origin_day))
     added = [*PRIOR_COUNTS, *HISTORY_FEATURES]
     return join_lookup(dated, priors, route_day).fillna(0, added).select(*flights.columns, *added)
 

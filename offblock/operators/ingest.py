@@ -1,7 +1,8 @@
 """From raw CSV lines to *records*, the form in which every job takes a flight file.
 
 A record stands for one line, good or bad. It has a ``status``, a ``field_count`` and the eight
-flight fields. Blank numbers are 0 and unusable ones null. Only faulty lines keep ``line_text``.
+flight fields. Blank numbers are 0 and unusable ones null. Only faulty lines keep ``line_text``;
+all keep its ``line_hash``.
 """
 
 from collections.abc import Sequence
@@ -88,7 +89,8 @@ def parse_records(lines: DataFrame, header: str | None) -> DataFrame:
     )
     typed = _computed_once(split_lines(lines).withColumns(numbers), NUMBER_FIELDS)
     faulty_text = F.when(~F.col("status").isin(HEADER, USABLE), F.col("line_text"))
-    return typed.withColumn("status", status).withColumn("line_text", faulty_text)
+    classified = typed.withColumns({"status": status, "line_hash": F.xxhash64("line_text")})
+    return classified.withColumn("line_text", faulty_text)
 
 
 def data_lines(records: DataFrame) -> DataFrame:
@@ -107,12 +109,11 @@ def usable_records(records: DataFrame) -> DataFrame:
 
 
 def fingerprint(records: DataFrame) -> str:
-    """A name for a file's content, the same under any file name, layout or row order.
+    """A name for a file's whole content, the same under any file name, layout or row order.
 
-    It covers the flight fields and the faulty lines, so an export that differs only in ignored
-    fields is the same delivery. Line numbers keep repeated lines from cancelling out.
+    Line numbers keep repeated lines from cancelling out.
     """
-    content = ["line_no", "status", "line_text", *FLIGHT_FIELDS]
+    content = ["line_no", "line_hash"]
     digests = [F.bit_xor(F.xxhash64(F.lit(salt), *content)) for salt in ("high", "low")]
     return "".join(f"{(part or 0) % 2**64:016x}" for part in records.agg(*digests).first())
 

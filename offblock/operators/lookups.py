@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.scratch import Measured
+from offblock.scratch import Measured, small_table_bytes
 
 _PROFILE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
@@ -18,15 +18,11 @@ def join_lookup(
 ) -> DataFrame:
     """Join a lookup with unique keys: broadcast if it measured small, else by a salted shuffle.
 
-    A stream cannot be profiled beforehand. Its batches are bounded by the source's trigger
-    limit instead, and adaptive execution splits what is still skewed.
+    Salting profiles ``facts`` first, so a stream has to be joined batch by batch.
     """
     if lookup.is_small:
         return facts.join(F.broadcast(lookup.rows), list(keys), how)
-    too_large = lookup.rows.hint("merge")
-    if facts.isStreaming:
-        return facts.join(too_large, list(keys), how)
-    return salted_join(facts, too_large, keys, how)
+    return salted_join(facts, lookup.rows.hint("merge"), keys, how)
 
 
 def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -36,7 +32,7 @@ def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
     partition's number, so even a pile of identical rows is spread. Which keys are found hot
     changes the speed, never the result.
     """
-    hot = hot_key_slices(facts, keys)
+    hot = {} if _fits_one_task(facts) else hot_key_slices(facts, keys)
     if not hot:
         return facts.join(dimension, list(keys), how)
     by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
@@ -67,3 +63,9 @@ def hot_key_slices(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     counts = dict(largest)
     per_partition = counts.pop(None, 0) / partitions
     return {key: math.ceil(n / per_partition) for key, n in counts.items() if n > per_partition}
+
+
+def _fits_one_task(rows: DataFrame) -> bool:
+    """By the optimizer's estimate, which costs no job. Such rows are not worth a profile."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= small_table_bytes(rows.sparkSession)

@@ -23,15 +23,23 @@ CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 _CALIBRATION_BANDS = 10
 
 
+def valid_scores(scores: DataFrame) -> DataFrame:
+    """The logged scores that are probabilities."""
+    return scores.where(F.col("score").between(0, 1))
+
+
+def known_outcomes(flights: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``flight_id``, ``delayed`` and the columns in ``keep`` of the flights with a known delay."""
+    return with_label(with_known_delay(flights)).select("flight_id", LABEL, *keep)
+
+
 def join_outcomes(scores: DataFrame, flights: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Add ``delayed`` and the flight columns in ``keep`` to a score log.
 
     Scores that are no probability and flights without a known outcome drop out; repeated
     scores stay.
     """
-    valid = scores.where(F.col("score").between(0, 1))
-    outcomes = with_label(with_known_delay(flights)).select("flight_id", LABEL, *keep)
-    return salted_join(valid, outcomes, ["flight_id"], "inner")
+    return salted_join(valid_scores(scores), known_outcomes(flights, keep), ["flight_id"], "inner")
 
 
 def prediction(score: Column, threshold: float = DECISION_THRESHOLD) -> Column:

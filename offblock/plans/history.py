@@ -1,7 +1,5 @@
 """A stored flight history that a feed of new and corrected reports keeps current."""
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,110 +7,119 @@ from offblock.errors import TableStateError
 from offblock.operators.ingest import FLIGHT_FIELDS
 from offblock.operators.lookups import join_lookup
 from offblock.scratch import Measured, measure
-from offblock.sources.committed import SEGMENT, SegmentedTable
-from offblock.sources.tables import FLIGHT_FIELDS_SCHEMA
-
-# The stored layout: runs of 2^24 neighbouring ids are hashed onto 1,024 segments. Reports mostly
-# concern recent ids and so touch few segments, while unique ids keep the segments even.
-_ID_RUN_BITS = 24
-_SEGMENTS = 1024
+from offblock.sources.committed import SnapshotTable
+from offblock.sources.tables import FLIGHT_FIELDS_SCHEMA, read_if_present
 
-_SCHEMA = (
-    f"flight_id bigint, {FLIGHT_FIELDS_SCHEMA}, "
-    "reported_at timestamp_ntz, message_id bigint, change string, segment int"
+_REPORT_SCHEMA = (
+    f"flight_id bigint, {FLIGHT_FIELDS_SCHEMA}, reported_at timestamp_ntz, message_id bigint"
 )
+_IMPORT = "import"
+
+
+def report_version() -> Column:
+    """Orders a flight's reports: by ``reported_at``, null being oldest, then by message id."""
+    return F.struct("reported_at", "message_id")
 
 
 def winning_reports(feed: DataFrame) -> DataFrame:
-    """Each flight's message with the greatest ``reported_at`` (null is oldest), then id.
+    """Each flight's newest report. Messages that name no flight are ignored.
 
     Tasks pick their own winners before the shuffle, so a flight reported without end is no
-    bottleneck. Messages that name no flight are ignored.
+    bottleneck.
     """
     report = F.struct(*FLIGHT_FIELDS, "reported_at", "message_id")
     return (
         feed.where(F.col("flight_id").isNotNull())
         .groupBy("flight_id")
-        .agg(F.max_by(report, _version()).alias("report"))
+        .agg(F.max_by(report, report_version()).alias("report"))
         .select("flight_id", "report.*")
     )
 
 
 class FlightHistory:
-    """One row per ``flight_id``, together with the version of the report that it came from.
+    """One row per ``flight_id``: a merged table, and the reports that were appended beside it.
 
-    Only a newer version replaces a row, so the table does not depend on how messages are
-    ordered, batched or repeated.
+    Only a newer version replaces a row, so the result does not depend on how messages are ordered,
+    batched or repeated. That is also why appending needs no protection against a repeat.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = SegmentedTable(spark, path, _SCHEMA)
+        self._spark = spark
+        self._merged = SnapshotTable(spark, f"{path}/merged", f"{_REPORT_SCHEMA}, change string")
+        self._appended_path = f"{path}/reports"
 
     def import_flights(self, flights: DataFrame) -> None:
         """Start the table as a copy of typed flights with unique ids; a repeat does nothing."""
-        if self._table.has("import"):
-            return
-        if self._table.latest():
-            raise TableStateError(f"{self._table.path} already holds reports; import comes first.")
-        rows = flights.select(
-            "flight_id",
-            *FLIGHT_FIELDS,
-            F.lit(None).cast("timestamp_ntz").alias("reported_at"),
-            F.lit(None).cast("bigint").alias("message_id"),
-            F.lit("kept").alias("change"),
-            _segment().alias(SEGMENT),
-        )
-        self._table.replace(rows.hint("rebalance", SEGMENT), [], "import")
-
-    def apply_feed(self, feed: DataFrame) -> list[int]:
-        """Upsert the feed's winning reports, and return the segments that they concern.
-
-        Only segments in which something changes are rewritten. Their rows are not shuffled as
-        long as the changed ids are few enough to broadcast.
+        if self._awaits_import():
+            self._merged.replace(_unreported(flights), _IMPORT)
+
+    def merge_feed(self, feed: DataFrame, start_from: DataFrame | None = None) -> None:
+        """Write the merged table anew, in one pass, unless the feed has no news for it.
+
+        A new table starts from the flights in ``start_from``, without their being copied first.
         """
-        winners = measure(winning_reports(feed).withColumn(SEGMENT, _segment()))
-        concerned = _segments_of(winners)
-        accepted = measure(_newer_than_stored(winners, self._table.read(concerned)))
-        if accepted.max_rows:
-            changed = _segments_of(accepted)
-            others = join_lookup(self._table.read(changed), _ids(accepted), ["flight_id"], "anti")
-            rows = others.unionByName(accepted.rows.hint("rebalance", SEGMENT))
-            self._table.replace(rows, changed, "feed")
-        return concerned
+        is_import = start_from is not None and self._awaits_import()
+        stored = _unreported(start_from) if is_import else self._merged.read()
+        news = _news(stored, feed)
+        if is_import or news.max_rows:
+            self._merged.replace(_upserted(stored, news), _IMPORT if is_import else "feed")
+
+    def append_feed(self, feed: DataFrame) -> None:
+        """Store only the feed's winning reports, at a cost that does not grow with the history."""
+        winning_reports(feed).write.mode("append").parquet(self._appended_path)
 
     def read(self) -> DataFrame:
         """All flights. ``change`` is 'kept', 'updated' or 'inserted', relative to the import."""
-        return self._table.read().select("flight_id", *FLIGHT_FIELDS, "change")
-
-    def read_segments(self, segments: Collection[int]) -> DataFrame:
-        """The flights of some segments, for summaries that are maintained segment by segment."""
-        return self._table.read(segments).select(SEGMENT, "flight_id", *FLIGHT_FIELDS)
+        return self._current().select("flight_id", *FLIGHT_FIELDS, "change")
+
+    def compact_into(self, path: str) -> "FlightHistory":
+        """The same history at a new path, with the appended reports merged in for faster reads."""
+        compacted = FlightHistory(self._spark, path)
+        if compacted._merged.latest():
+            raise TableStateError(f"{path} already holds a history.")
+        compacted._merged.replace(self._current(), _IMPORT)
+        return compacted
+
+    def _current(self) -> DataFrame:
+        stored = self._merged.read()
+        appended = read_if_present(self._spark, self._appended_path, _REPORT_SCHEMA)
+        return stored if appended.isEmpty() else _upserted(stored, _news(stored, appended))
+
+    def _awaits_import(self) -> bool:
+        if not self._merged.latest():
+            return True
+        if not self._merged.has(_IMPORT):
+            raise TableStateError(f"{self._merged.path} already holds reports; import comes first.")
+        return False
+
+
+def _unreported(flights: DataFrame) -> DataFrame:
+    return flights.select(
+        "flight_id",
+        *FLIGHT_FIELDS,
+        F.lit(None).cast("timestamp_ntz").alias("reported_at"),
+        F.lit(None).cast("bigint").alias("message_id"),
+        F.lit("kept").alias("change"),
+    )
 
 
-def _newer_than_stored(winners: Measured, stored: DataFrame) -> DataFrame:
-    versions = stored.select("flight_id", "change", _version().alias("stored_version"))
+def _news(stored: DataFrame, feed: DataFrame) -> Measured:
+    """The feed's winning reports that are newer than the stored row, if there is one."""
+    winners = measure(winning_reports(feed))
+    versions = stored.select("flight_id", "change", report_version().alias("stored_version"))
     contested = join_lookup(versions, _ids(winners), ["flight_id"], "semi")
     was_imported = F.col("change").isin("kept", "updated")
-    return (
+    return measure(
         winners.rows.join(contested, "flight_id", "left")
-        .where(F.col("stored_version").isNull() | (_version() > F.col("stored_version")))
+        .where(F.col("stored_version").isNull() | (report_version() > F.col("stored_version")))
         .withColumn("change", F.when(was_imported, "updated").otherwise("inserted"))
         .drop("stored_version")
     )
 
 
-def _version() -> Column:
-    return F.struct("reported_at", "message_id")
-
-
-def _segment() -> Column:
-    run = F.shiftright("flight_id", _ID_RUN_BITS)
-    return F.pmod(F.xxhash64(run), F.lit(_SEGMENTS)).cast("int")
-
-
-def _segments_of(reports: Measured) -> list[int]:
-    """The distinct segments of the reports: at most 1,024 numbers."""
-    return sorted(row[SEGMENT] for row in reports.rows.select(SEGMENT).distinct().collect())
+def _upserted(stored: DataFrame, news: Measured) -> DataFrame:
+    """The stored rows are not shuffled as long as the changed ids are few enough to broadcast."""
+    return join_lookup(stored, _ids(news), ["flight_id"], "anti").unionByName(news.rows)
 
 
 def _ids(reports: Measured) -> Measured:

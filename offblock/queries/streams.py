@@ -59,7 +59,7 @@ def stream_daily_origin_delay(
     destination = destination or _new_destination(spark)
     reports = stream_table(spark, data_dir, "flight_feed")
     feed.start_daily_origin_delay(reports, destination).awaitTermination()
-    return feed.daily_delay_table(spark, destination.table_path).read()
+    return feed.read_daily_delays(spark, destination.table_path)
 
 
 DAILY_ORIGIN_DELAY_SQL = f"""
@@ -78,7 +78,8 @@ def stream_attach_delay_history(
     arriving = stream_table(spark, data_dir, "planned_flights")
     history = read_table(spark, data_dir, "flights")
     planned.start_delay_history(arriving, history, destination).awaitTermination()
-    return spark.read.parquet(destination.table_path).select("flight_id", *ROUTE, *HISTORY_FEATURES)
+    enriched = planned.enriched_table(spark, destination.table_path).read()
+    return enriched.select("flight_id", *ROUTE, *HISTORY_FEATURES)
 
 
 def stream_score_flights(
@@ -93,7 +94,7 @@ def stream_score_flights(
     arriving = stream_table(spark, data_dir, "planned_flights")
     model_path = f"{destination.checkpoint_path}/model"
     planned.start_scoring(arriving, model_path, destination, train).awaitTermination()
-    return spark.read.parquet(destination.table_path)
+    return planned.scored_table(spark, destination.table_path).read()
 
 
 def stream_confusion_matrix(

@@ -15,8 +15,8 @@ from offblock.sources.tables import read_table
 def merge_flight_feed(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """A stored copy of the history after the feed's newest report per flight is upserted."""
     history = FlightHistory(spark, table or new_path(spark, "history"))
-    history.import_flights(read_table(spark, data_dir, "flights"))
-    history.apply_feed(read_table(spark, data_dir, "flight_feed"))
+    feed, flights = (read_table(spark, data_dir, name) for name in ("flight_feed", "flights"))
+    history.merge_feed(feed, start_from=flights)
     return history.read()
 
 

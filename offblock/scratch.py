@@ -3,6 +3,7 @@
 import re
 import threading
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,14 +36,14 @@ def new_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
+def stage(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into Parquet, so that later passes read only the columns they use.
 
     The table gets a new folder of its own, which lasts until the application ends.
     """
     spark = rows.sparkSession
     path = new_path(spark, purpose)
-    rows.write.mode("errorifexists").parquet(path)
+    rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 

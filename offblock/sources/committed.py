@@ -1,140 +1,126 @@
-"""Parquet tables that a stopped and repeated job cannot damage.
+"""Parquet folders that count only once a done-marker names them.
 
-Each write goes to a fresh folder and becomes visible only when an empty marker of the same name
-appears in ``_commits``. Nothing is renamed, overwritten or removed, so this holds on object stores
-too, and readers are never disturbed. A table has one writer at a time.
+Every write goes to a fresh folder. A job that stops half way leaves a folder without a marker, which
+no reader sees, so the job can simply be repeated. Of two writers that want the same marker, one is
+refused.
 """
 
+import bisect
 import re
 import uuid
-from collections.abc import Collection, Iterator
+from collections import deque
+from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.errors import TableStateError
-from offblock.filesystem import count_names, create_marker, list_names, read_json, write_json
+from offblock.filesystem import create_marker, exists, read_bytes, remove_own_folder
 
-SEGMENT = "segment"
+# Readers that are still busy with an older version have this many updates' time to finish.
+KEPT_VERSIONS = 10
 
 _LABEL = re.compile(r"[A-Za-z0-9_-]+")
 
 
-class Commits:
-    """The finished writes under a path, each named ``<number>.<label>.<attempt>``."""
+class AppendTable:
+    """A table that grows by labelled deliveries, each stored at most once."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self._markers = f"{path}/_commits"
-        self._count = count_names(spark, self._markers)
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._spark, self._path, self._schema = spark, path, schema
+
+    def append(self, rows: DataFrame, label: str) -> bool:
+        """Add the rows unless the label is already there; say whether they were added."""
+        name, marker = _new_name(label), f"{self._path}/done/delivery-{label}"
+        if exists(self._spark, marker):
+            return False
+        rows.write.parquet(f"{self._path}/{name}")
+        return create_marker(self._spark, marker, name)
+
+    def read(self) -> DataFrame:
+        names = _marked_names(self._spark, self._path).collect()
+        folders = [f"{self._path}/{name}" for (name,) in names]
+        return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def folders(self, pattern: str = "*") -> list[str]:
-        """The committed folders, oldest first."""
-        return [f"{self.path}/{name}" for name in list_names(self.spark, self._markers, pattern)]
+
+class Versions:
+    """Folders that replace each other. Their markers are numbered from 0 without gaps."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self._next = self._count()
 
     def latest(self) -> str | None:
-        """The newest committed folder; ``None`` if nothing has been written yet."""
-        newest = count_names(self.spark, self._markers) - 1
-        return self.folders(f"{newest:09d}.*")[0] if newest >= 0 else None
+        """The newest folder; ``None`` if nothing has been written yet."""
+        if not (count := self._count()):
+            return None
+        return f"{self.path}/{read_bytes(self.spark, self._marker(count - 1)).decode()}"
+
+    def ends_with(self, label: str) -> bool:
+        """Whether the newest version has this label, as it has when a stream replays a batch."""
+        return (self.latest() or "").startswith(f"{self.path}/{_prefix(label)}")
 
     def has(self, label: str) -> bool:
-        """Whether a write with this label has finished, so that repeating it can be skipped."""
-        return bool(self.folders(f"*.{_checked(label)}.*"))
+        """Whether any version has this label."""
+        names = _marked_names(self.spark, self.path)
+        return not names.where(F.col("value").startswith(_prefix(label))).isEmpty()
 
     @contextmanager
     def writing(self, label: str) -> Iterator[str]:
-        """Yield a fresh folder, and commit it if the block ends without an error.
+        """Yield a fresh folder, which becomes the newest if the block ends without an error.
 
-        The commit is refused if anyone else has written since this object was made.
+        That is refused if anyone else has written since this object was made.
         """
-        name = f"{self._count:09d}.{_checked(label)}.{uuid.uuid4().hex[:12]}"
+        name = _new_name(label)
         yield f"{self.path}/{name}"
-        if count_names(self.spark, self._markers) != self._count:
+        if not create_marker(self.spark, self._marker(self._next), name):
             raise TableStateError(f"Another writer changed {self.path}; run this update again.")
-        create_marker(self.spark, f"{self._markers}/{name}")
-        self._count += 1
+        self._next += 1
 
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/done/{number:012d}"
+
+    def _count(self) -> int:
+        """Found by bisection, so that a long-running stream never lists its markers."""
+        limit = 1
+        while exists(self.spark, self._marker(limit)):
+            limit *= 2
+        return bisect.bisect_left(
+            range(limit), True, key=lambda number: not exists(self.spark, self._marker(number))
+        )
 
-def _checked(label: str) -> str:
-    if not _LABEL.fullmatch(label):
-        raise ValueError(f"A label may hold only letters, digits, '-' and '_': {label!r}")
-    return label
 
+class SnapshotTable(Versions):
+    """A table that is replaced as a whole."""
 
-class _Table(Commits):
     def __init__(self, spark: SparkSession, path: str, schema: str):
         super().__init__(spark, path)
         self._schema = schema
-
-    def _read(self, folders: Collection[str]) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(*folders)
-
-
-class AppendTable(_Table):
-    """A table that grows by labelled deliveries, each stored at most once."""
-
-    def append(self, rows: DataFrame, label: str) -> bool:
-        """Add the rows unless the label is already there; say whether they were added."""
-        if self.has(label):
-            return False
-        with self.writing(label) as folder:
-            rows.write.parquet(folder)
-        return True
-
-    def read(self) -> DataFrame:
-        return self._read(self.folders())
-
-
-class SnapshotTable(_Table):
-    """A summary table that is replaced as a whole."""
+        self._own_folders: deque[str] = deque()
 
     def replace(self, rows: DataFrame, label: str) -> None:
+        """Store a new version, and expire the old ones that this same object has written."""
         with self.writing(label) as folder:
             rows.write.parquet(folder)
+        self._own_folders.append(folder)
+        if len(self._own_folders) > KEPT_VERSIONS:
+            remove_own_folder(self.spark, self._own_folders.popleft())
 
     def read(self) -> DataFrame:
         latest = self.latest()
-        return self._read([latest] if latest else [])
+        return self.spark.read.schema(self._schema).parquet(*([latest] if latest else []))
+
 
-    def superseded(self) -> list[str]:
-        """The folders that ``read`` no longer uses, for a retention job to remove."""
-        return self.folders()[:-1]
+def _prefix(label: str) -> str:
+    if not _LABEL.fullmatch(label):
+        raise ValueError(f"A label may hold only letters, digits, '-' and '_': {label!r}")
+    return f"data-{label}."
 
 
-class SegmentedTable(_Table):
-    """A large table with an integer ``segment`` column; an update rewrites only some segments."""
+def _new_name(label: str) -> str:
+    return _prefix(label) + uuid.uuid4().hex[:12]
 
-    def replace(self, rows: DataFrame, segments: Collection[int], label: str) -> None:
-        """Empty the given segments, and let ``rows`` replace every segment that they fall in."""
-        locations = {at: place for at, place in self._locations().items() if at not in segments}
-        with self.writing(label) as folder:
-            # Partitioning by a copy keeps the column in the files, which are read one by one.
-            rows.withColumn("part", F.col(SEGMENT)).write.partitionBy("part").parquet(folder)
-            locations.update(self._segments_in(folder))
-            write_json(self.spark, f"{folder}/_segments.json", locations)
-
-    def read(self, segments: Collection[int] | None = None) -> DataFrame:
-        """The given segments, or the whole table."""
-        locations = self._locations()
-        wanted = locations if segments is None else locations.keys() & set(segments)
-        return self._read([f"{self.path}/{locations[at]}" for at in sorted(wanted)])
-
-    def superseded(self) -> list[str]:
-        """The folders that ``read`` no longer uses, for a retention job to remove."""
-        in_use = set(self._locations().values())
-        written = (self._segments_in(folder).values() for folder in self.folders())
-        return [f"{self.path}/{place}" for place in chain(*written) if place not in in_use]
-
-    def _locations(self) -> dict[int, str]:
-        """Where each segment's current rows lie, relative to the table's path."""
-        latest = self.latest()
-        listed = read_json(self.spark, f"{latest}/_segments.json") if latest else {}
-        return {int(at): place for at, place in listed.items()}
 
-    def _segments_in(self, folder: str) -> dict[int, str]:
-        commit = folder.removeprefix(f"{self.path}/")
-        parts = list_names(self.spark, folder, "part=*")
-        return {int(part.removeprefix("part=")): f"{commit}/{part}" for part in parts}
+def _marked_names(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text([f"{path}/done"] if exists(spark, f"{path}/done") else [])

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offblock.filesystem import exists
+
 FLIGHT_FIELDS_SCHEMA = (
     "fl_date string, airline string, origin string, dest string, "
     "crs_dep_time double, dep_delay double, distance double, weather double"
@@ -40,6 +42,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet folder that counts as empty until something is appended to it."""
+    return spark.read.schema(schema).parquet(*([path] if exists(spark, path) else []))
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

@@ -1,17 +1,51 @@
 """Each model's confusion matrix, kept current as its scores are logged."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from offblock.operators.outcomes import confusion_matrix, join_outcomes
+from offblock.functions.search import count_below
+from offblock.operators.lookups import salted_join
+from offblock.operators.outcomes import confusion_matrix, known_outcomes, valid_scores
+from offblock.scratch import stage
 from offblock.sources.committed import SnapshotTable
 from offblock.streaming.destination import Destination
 
+FLIGHTS_PER_RANGE = 100_000
+
+_MAX_RANGES = 10_000
 _CELL = ("model_id", "delayed", "prediction")
 _SCHEMA = "model_id bigint, delayed float, prediction double, count bigint"
 
 
+@dataclass(frozen=True)
+class OutcomeRanges:
+    """The history's ``flight_id`` and ``delayed``, stored in folders of neighbouring ids."""
+
+    rows: DataFrame
+    id_range: Column
+
+    @classmethod
+    def of(cls, flights: DataFrame, flights_per_range: int = FLIGHTS_PER_RANGE) -> "OutcomeRanges":
+        """Ranges end at quantiles, so they are even however the ids are spread."""
+        outcomes = known_outcomes(flights)
+        ranges = min(_MAX_RANGES, math.ceil((flights.count() + 1) / flights_per_range))
+        shares = [number / ranges for number in range(ranges + 1)]
+        ends = outcomes.agg(F.percentile_approx("flight_id", shares, 10 * ranges)).first()[0] or [0]
+        listed = F.expr(f"array({', '.join(f'{end}L' for end in ends)})")
+        id_range = count_below(listed, F.col("flight_id"), len(ends)).alias("id_range")
+        ordered = outcomes.select("*", id_range).orderBy("id_range", "flight_id")
+        return cls(stage(ordered, "outcomes", partition_by=["id_range"]), id_range)
+
+    def around(self, scores: DataFrame) -> DataFrame:
+        """The outcomes of just those ranges in which a scored flight lies."""
+        wanted = [number for (number,) in scores.select(self.id_range).distinct().collect()]
+        return self.rows.where(F.col("id_range").isin(wanted)).drop("id_range")
+
+
 def confusion_table(spark: SparkSession, path: str) -> SnapshotTable:
     """The table that ``start_confusion_matrix`` maintains."""
     return SnapshotTable(spark, path, _SCHEMA)
@@ -22,18 +56,17 @@ def start_confusion_matrix(
 ) -> StreamingQuery:
     """Add every batch's counts to the stored ones, exactly once.
 
-    A stream-static join would shuffle the whole history for every batch. Joining batch by batch
-    lets the scan skip the history outside the batch's range of ids, and lets hot ids be salted.
+    A stream-static join would shuffle the whole history for every batch. Here the history is read
+    once, and a batch reads only the outcomes near its own flights.
     """
+    outcomes = OutcomeRanges.of(flights)
+    table = confusion_table(scores.sparkSession, destination.table_path)
 
     def add_batch(batch: DataFrame, label: str) -> None:
-        table = confusion_table(batch.sparkSession, destination.table_path)
-        if table.has(label):
+        if table.ends_with(label):
             return
-        lowest, highest = batch.agg(F.min("flight_id"), F.max("flight_id")).first()
-        in_range = flights.where(F.col("flight_id").between(lowest, highest))
-        counts = confusion_matrix(join_outcomes(batch, in_range), ["model_id"])
-        both = table.read().unionByName(counts)
+        scored = salted_join(batch, outcomes.around(batch), ["flight_id"], "inner")
+        both = confusion_matrix(scored, ["model_id"]).unionByName(table.read())
         table.replace(both.groupBy(*_CELL).agg(F.sum("count").alias("count")), label)
 
-    return destination.for_each_batch(scores, add_batch)
+    return destination.for_each_batch(valid_scores(scores), add_batch)

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 
 @dataclass(frozen=True)
@@ -25,10 +25,6 @@ class Destination:
         """Table and checkpoint side by side, so that they are kept or discarded together."""
         return cls(f"{folder}/table", f"{folder}/checkpoint", interval)
 
-    def append(self, rows: DataFrame) -> StreamingQuery:
-        """Append a stream to a Parquet table through Spark's exactly-once file sink."""
-        return self._writer(rows, "append").format("parquet").start(self.table_path)
-
     def for_each_batch(
         self, rows: DataFrame, write: Callable[[DataFrame, str], object], mode: str = "append"
     ) -> StreamingQuery:
@@ -39,10 +35,6 @@ class Destination:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             write(batch, f"{query_id}-{batch_id}")
 
-        return self._writer(rows, mode).foreachBatch(write_batch).start()
-
-    def _writer(self, rows: DataFrame, mode: str) -> DataStreamWriter:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).options(checkpointLocation=self.checkpoint_path)
-        if self.interval is None:
-            return writer.trigger(availableNow=True)
-        return writer.trigger(processingTime=self.interval)
+        return writer.trigger(**trigger).foreachBatch(write_batch).start()

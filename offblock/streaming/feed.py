@@ -1,60 +1,101 @@
 """Tables kept current from a feed of late, repeated and corrected flight reports.
 
-A correction may come at any time, so every flight's winning report must be remembered for good.
-It is kept in a stored ``FlightHistory``, not in executor state that no watermark could ever trim.
+Both streams only append to plain Parquet folders, and readers take the newest row of each key. A
+batch therefore writes in proportion to its own size, and replaying it changes no result.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from offblock.operators.cleaning import with_known_delay
-from offblock.operators.delay_means import as_means
-from offblock.operators.reports import add_up, daily_totals
-from offblock.plans.history import FlightHistory
-from offblock.sources.committed import SEGMENT, SegmentedTable, SnapshotTable
+from offblock.functions.departure import is_delayed
+from offblock.functions.numbers import is_finite
+from offblock.operators.cleaning import fill_blanks
+from offblock.operators.lookups import join_lookup
+from offblock.operators.row_features import with_flight_date
+from offblock.plans.history import FlightHistory, report_version
+from offblock.scratch import measure
+from offblock.sources.tables import read_if_present
 from offblock.streaming.destination import Destination
 
-_DAY_SCHEMA = "flight_date date, origin string, flights bigint, delayed_flights bigint"
+_CELL = ("flight_date", "origin")
+_FIGURES = ("flights", "delayed_flights", "mean_delay")
+_DAILY_SCHEMA = (
+    "flight_date date, origin string, flights bigint, delayed_flights bigint, mean_delay double, "
+    "revision bigint"
+)
 
 
 def start_feed_merge(feed: DataFrame, destination: Destination) -> StreamingQuery:
     """Upsert reports into the ``FlightHistory`` at the destination as they arrive."""
+    history = FlightHistory(feed.sparkSession, destination.table_path)
+    return destination.for_each_batch(feed, lambda batch, _label: history.append_feed(batch))
 
-    def merge(batch: DataFrame, _label: str) -> None:
-        FlightHistory(batch.sparkSession, destination.table_path).apply_feed(batch)
 
-    return destination.for_each_batch(feed, merge)
-
-
-def daily_delay_table(spark: SparkSession, path: str) -> SnapshotTable:
+def read_daily_delays(spark: SparkSession, path: str) -> DataFrame:
     """The table that ``start_daily_origin_delay`` maintains."""
-    return SnapshotTable(spark, f"{path}/daily", f"{_DAY_SCHEMA}, mean_delay double")
+    return (
+        read_if_present(spark, f"{path}/daily", _DAILY_SCHEMA)
+        .groupBy(*_CELL)
+        .agg(F.max_by(F.struct(*_FIGURES), "revision").alias("newest"))
+        .select(*_CELL, "newest.*")
+        .where(F.col("flights") > 0)
+    )
 
 
 def start_daily_origin_delay(feed: DataFrame, destination: Destination) -> StreamingQuery:
     """Keep flights, delayed flights and mean delay per day and origin current.
 
-    Subtotals are held per history segment, and those that a batch concerns are summed afresh from
-    the winning reports. Nothing is ever subtracted, so a superseded report leaves no trace, not
-    even a rounding error, and a batch can be replayed from any point.
+    A correction may come at any time, so Spark's state store keeps each flight's winning report
+    for good, with the days that its reports have named. A batch appends the winners of its flights
+    to those days, and only those days are summed afresh. Nothing is ever subtracted, so a
+    superseded report leaves no trace, not even a rounding error.
     """
     path = destination.table_path
-
-    def update(batch: DataFrame, label: str) -> None:
-        spark = batch.sparkSession
-        history = FlightHistory(spark, f"{path}/flights")
-        segments = history.apply_feed(batch)
-        if not segments:
-            return
-
-        schema = f"{_DAY_SCHEMA}, total_delay double, segment int"
-        subtotals = SegmentedTable(spark, f"{path}/subtotals", schema)
-        fresh = daily_totals(with_known_delay(history.read_segments(segments)), ["origin", SEGMENT])
-        subtotals.replace(fresh.hint("rebalance", SEGMENT), segments, label)
-
-        dated = subtotals.read().where(F.col("flight_date").isNotNull())
-        totals = add_up(dated, ["flight_date", "origin"])
-        daily_delay_table(spark, path).replace(as_means(totals), label)
-
-    return destination.for_each_batch(feed, update)
+    reports = with_flight_date(fill_blanks(feed.where(F.col("flight_id").isNotNull())))
+    report = F.struct("reported_at", "message_id", *_CELL, "dep_delay")
+    flights = reports.groupBy("flight_id").agg(
+        F.max_by(report, report_version()).alias("winner"),
+        F.collect_set("flight_date").alias("named_days"),
+    )
+
+    def update(changed: DataFrame, _label: str) -> None:
+        entries = measure(_entries(changed))
+        by_month = entries.rows.hint("rebalance", "month").write.partitionBy("month")
+        by_month.mode("append").parquet(f"{path}/winners")
+        days = entries.reduced_to(entries.rows.select("flight_date", "month").distinct())
+        months = days.rows.select("month").distinct().collect()
+        stored = changed.sparkSession.read.schema(entries.rows.drop("month").schema).parquet(
+            *(f"{path}/winners/month={month}" for (month,) in months)
+        )
+        figures = _daily_figures(join_lookup(stored, days, ["flight_date"], "semi"))
+        figures.write.mode("append").parquet(f"{path}/daily")
+
+    return destination.for_each_batch(flights, update, mode="update")
+
+
+def _entries(flights: DataFrame) -> DataFrame:
+    """Each winner under every day that its flight has named, with a delay only where it counts."""
+    day, delay = F.col("flight_date"), F.col("winner.dep_delay")
+    return flights.withColumn("flight_date", F.explode("named_days")).select(
+        "flight_id",
+        "winner.reported_at",
+        "winner.message_id",
+        day,
+        "winner.origin",
+        F.when((F.col("winner.flight_date") == day) & is_finite(delay), delay).alias("dep_delay"),
+        (F.year(day) * 100 + F.month(day)).alias("month"),
+    )
+
+
+def _daily_figures(entries: DataFrame) -> DataFrame:
+    """Sum each flight's newest entry. ``revision`` grows with every entry added or superseded."""
+    newest_first = Window.partitionBy("flight_date", "flight_id").orderBy(report_version().desc())
+    marked = entries.withColumn("is_current", F.row_number().over(newest_first) == 1)
+    delay = F.when(F.col("is_current"), F.col("dep_delay"))
+    return marked.groupBy(*_CELL).agg(
+        F.count(delay).alias("flights"),
+        F.count_if(is_delayed(delay)).alias("delayed_flights"),
+        F.avg(delay).alias("mean_delay"),
+        (F.count("*") + F.count_if(~F.col("is_current"))).alias("revision"),
+    )

@@ -1,22 +1,46 @@
-"""Planned flights enriched and scored as they arrive. Neither stream holds any state."""
+"""Planned flights enriched and scored as they arrive. Neither stream holds any state.
+
+Lookups are joined batch by batch, so that each batch's own hot keys can be salted.
+"""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from offblock.operators.cleaning import fill_blanks, with_known_delay
-from offblock.operators.delay_means import HISTORY_FEATURES, DelayHistory
+from offblock.operators.delay_means import DelayHistory
 from offblock.plans.scoring import DelayScorer
+from offblock.sources.committed import AppendTable
+from offblock.sources.tables import SCHEMAS
 from offblock.streaming.destination import Destination
 
+_ENRICHED_SCHEMA = f"{SCHEMAS['planned_flights']}, hist_origin_delay double, hist_route_delay double"
+_SCORED_SCHEMA = (
+    "flight_id bigint, airline string, origin string, dest string, "
+    "prob_delay double, prediction double"
+)
+
+
+def enriched_table(spark: SparkSession, path: str) -> AppendTable:
+    """The table that ``start_delay_history`` fills."""
+    return AppendTable(spark, path, _ENRICHED_SCHEMA)
+
+
+def scored_table(spark: SparkSession, path: str) -> AppendTable:
+    """The table that ``start_scoring`` fills."""
+    return AppendTable(spark, path, _SCORED_SCHEMA)
+
 
 def start_delay_history(
     planned: DataFrame, history: DataFrame, destination: Destination
 ) -> StreamingQuery:
     """Append planned flights with their mean delays. The history is aggregated only once."""
-    enriched = DelayHistory.fit(with_known_delay(history)).attach(fill_blanks(planned))
-    return destination.append(enriched.select(*planned.columns, *HISTORY_FEATURES))
+    delays = DelayHistory.fit(with_known_delay(history))
+    table = enriched_table(planned.sparkSession, destination.table_path)
+    return destination.for_each_batch(
+        fill_blanks(planned), lambda batch, label: table.append(delays.attach(batch), label)
+    )
 
 
 def start_scoring(
@@ -32,4 +56,7 @@ def start_scoring(
     spark = planned.sparkSession
     if train is not None and not DelayScorer.is_stored(spark, model_path):
         train().save(model_path)
-    return destination.append(DelayScorer.load(spark, model_path).score(planned))
+    scorer, table = DelayScorer.load(spark, model_path), scored_table(spark, destination.table_path)
+    return destination.for_each_batch(
+        planned, lambda batch, label: table.append(scorer.score(batch), label)
+    )

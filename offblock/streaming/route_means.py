@@ -22,9 +22,6 @@ def start_route_means(flights: DataFrame, destination: Destination) -> Streaming
     A record counts however old it is, so there is no watermark; the state grows with the routes,
     not with the flights.
     """
-
-    def publish(means: DataFrame, label: str) -> None:
-        route_means_table(means.sparkSession, destination.table_path).replace(means, label)
-
+    table = route_means_table(flights.sparkSession, destination.table_path)
     means = mean_delay(with_known_delay(flights), ROUTE)
-    return destination.for_each_batch(means, publish, mode="complete")
+    return destination.for_each_batch(means, table.replace, mode="complete")

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -40,6 +41,16 @@ def final_plan(result: DataFrame) -> str:
     return plan.split("== Initial Plan ==")[0]
 
 
+def files_under(folder: str | Path) -> set[Path]:
+    """All files in a folder and below it."""
+    return {path for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def rows_in(files: set[Path]) -> int:
+    """The number of rows in those of the files that are Parquet."""
+    return sum(pq.read_metadata(file).num_rows for file in files if file.suffix == ".parquet")
+
+
 def _roughly(value):
     is_float = isinstance(value, float)
     return pytest.approx(value, rel=1e-9, abs=1e-12, nan_ok=True) if is_float else value

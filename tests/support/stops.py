@@ -16,10 +16,10 @@ def stop_before_commit(number: int):
     """Let the first ``number - 1`` commits happen and raise ``Stopped`` in place of the next."""
     attempts = count(1)
 
-    def create_or_stop(spark, path):
+    def create_or_stop(spark, path, text):
         if next(attempts) == number:
             raise Stopped("stopped on purpose")
-        create_marker(spark, path)
+        return create_marker(spark, path, text)
 
     with mock.patch("offblock.sources.committed.create_marker", create_or_stop):
         yield

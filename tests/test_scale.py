@@ -9,7 +9,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from offblock import scratch
-from offblock.errors import ConfigurationError
 from offblock.operators.lookups import hot_key_slices, join_lookup, salted_join
 from offblock.operators.ranking import running_totals
 from offblock.queries import airports, feature_tables, ingest, reports
@@ -101,20 +100,19 @@ def test_the_broadcast_threshold_is_read_in_any_unit(spark, configure, setting,
     assert scratch.small_table_bytes(spark) == size
 
 
-def session_without_checkpoint_folder(master: str, settings: dict) -> SimpleNamespace:
-    context = mock.Mock(master=master, **{"getCheckpointDir.return_value": None})
-    return SimpleNamespace(sparkContext=context, conf=settings)
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    with pytest.raises(ConfigurationError, match=r"spark\.checkpoint\.dir"):
-        scratch.shared_folder(session_without_checkpoint_folder("yarn", {}))
-
-
-def test_the_shared_folder_comes_from_the_session():
-    session = session_without_checkpoint_folder("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
-    scratch.shared_folder(session)
-    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+@pytest.mark.parametrize(
+    ("settings", "folder"),
+    [({"spark.checkpoint.dir": "hdfs:///shared"}, "hdfs:///shared"), ({}, "hdfs:///dw/_scratch")],
+)
+def test_the_shared_folder_comes_from_the_session(settings, folder):
+    own_folder = f"{folder}/made-by-spark"
+    context = mock.Mock(**{"getCheckpointDir.side_effect": [None, own_folder, own_folder]})
+    conf = {"spark.sql.warehouse.dir": "hdfs:///dw", **settings}
+    session = SimpleNamespace(sparkContext=context, conf=conf)
+    with mock.patch("offblock.scratch.remove_at_exit") as remove_at_exit:
+        assert scratch.shared_folder(session) == own_folder
+    context.setCheckpointDir.assert_called_once_with(folder)
+    remove_at_exit.assert_called_once_with(session, own_folder)
 
 
 def test_feature_rows_are_never_shuffled_or_sent_to_python(spark, sample_dir):

@@ -1,18 +1,19 @@
 """Loading, refreshing and merging are safe to repeat, also after a stop in the middle."""
 
-from datetime import datetime
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from offblock.errors import TableStateError
+from offblock.filesystem import write_bytes
 from offblock.plans.history import FlightHistory
 from offblock.plans.loading import LoadedFlights
 from offblock.plans.stored_means import StoredDelayMeans
-from offblock.queries.upkeep import MERGE_FLIGHT_FEED_SQL
-from offblock.sources.committed import AppendTable, SegmentedTable, SnapshotTable
+from offblock.queries.upkeep import MERGE_FLIGHT_FEED_SQL, merge_flight_feed
+from offblock.sources.committed import KEPT_VERSIONS, AppendTable, SnapshotTable
 from offblock.sources.tables import read_table
-from tests.support.compare import assert_same_rows, run_sql
+from tests.support.compare import assert_same_rows, files_under, rows_in, run_sql
 from tests.support.made_up import HEADER, csv_line, flight
 from tests.support.stops import Stopped, stop_before_commit
 
@@ -20,10 +21,6 @@ from tests.support.stops import Stopped, stop_before_commit
 LINES = [HEADER, csv_line(dep_delay=10), csv_line(dep_delay=10), HEADER, "", csv_line(width=13)]
 
 
-def files_under(folder) -> set:
-    return {path for path in folder.rglob("*") if path.is_file()}
-
-
 def test_a_file_is_loaded_once_under_any_name(spark, make_csv, tmp_path):
     assert LoadedFlights(spark, str(tmp_path)).load_file(make_csv(LINES))
     written = files_under(tmp_path)
@@ -65,74 +62,81 @@ def test_a_file_counts_in_the_stored_means_once(spark, make_csv, make_table, tmp
     ]
 
 
+def test_a_file_that_differs_only_in_an_ignored_field_is_another_delivery(spark, make_csv, tmp_path):
+    loaded = LoadedFlights(spark, str(tmp_path))
+    assert loaded.load_file(make_csv([HEADER, csv_line()]))
+    assert loaded.load_file(make_csv([HEADER, f"{csv_line()}a remark"]))
+
+
+@pytest.mark.parametrize("steps", ["mmm", "aaa", "ama"])
 def test_the_history_ignores_how_messages_are_batched_ordered_or_repeated(
-    spark, awkward_dir, tmp_path
+    spark, awkward_dir, tmp_path, steps
 ):
     flights, feed = (read_table(spark, awkward_dir, name) for name in ("flights", "flight_feed"))
-    FlightHistory(spark, str(tmp_path)).import_flights(flights)
     with stop_before_commit(1), pytest.raises(Stopped):
-        FlightHistory(spark, str(tmp_path)).apply_feed(feed)
+        FlightHistory(spark, str(tmp_path)).merge_feed(feed, start_from=flights)
 
     history = FlightHistory(spark, str(tmp_path))
-    for lowest, highest in ((300, 400), (0, 150), (100, 350)):
-        history.apply_feed(feed.where(F.col("message_id").between(lowest, highest)))
+    history.import_flights(flights)
+    for step, (lowest, highest) in zip(steps, ((300, 400), (0, 150), (100, 350))):
+        apply = {"m": history.merge_feed, "a": history.append_feed}[step]
+        apply(feed.where(F.col("message_id").between(lowest, highest)))
     assert_same_rows(history.read(), run_sql(awkward_dir, MERGE_FLIGHT_FEED_SQL))
 
+
+def test_a_batch_merge_writes_each_flight_once_and_a_repeat_nothing(spark, awkward_dir, tmp_path):
+    flights = merge_flight_feed(spark, awkward_dir, str(tmp_path)).count()
     written = files_under(tmp_path)
-    history.import_flights(flights)
-    history.apply_feed(feed)
+    assert rows_in(written) == flights
+    merge_flight_feed(spark, awkward_dir, str(tmp_path))
     assert files_under(tmp_path) == written
 
 
-def test_a_report_rewrites_only_its_own_segment(spark, make_table, tmp_path):
-    history = FlightHistory(spark, str(tmp_path))
-    history.import_flights(make_table("flights", [flight(flight_id=n << 30) for n in range(4)]))
-    before = set(history.read().inputFiles())
-    report = flight(flight_id=0, message_id=1, received_at=datetime(2025, 1, 1), airline=None)
-    history.apply_feed(make_table("flight_feed", [report]))
-
-    assert len(before) == 4
-    assert len(before & set(history.read().inputFiles())) == 3
-    updated = history.read().where("change = 'updated'")
-    assert [(row.flight_id, row.airline) for row in updated.collect()] == [(0, None)]
+def test_a_compacted_history_is_the_same_and_still_ignores_old_reports(spark, awkward_dir, tmp_path):
+    flights, feed = (read_table(spark, awkward_dir, name) for name in ("flights", "flight_feed"))
+    history = FlightHistory(spark, str(tmp_path / "live"))
+    history.import_flights(flights)
+    history.append_feed(feed)
+    compacted = history.compact_into(str(tmp_path / "compact"))
+    compacted.append_feed(feed.where("message_id < 100"))
+    assert_same_rows(compacted.read(), history.read())
+    with pytest.raises(TableStateError, match="already holds"):
+        history.compact_into(str(tmp_path / "compact"))
 
 
 def test_an_import_cannot_bury_earlier_reports(spark, awkward_dir, tmp_path):
     history = FlightHistory(spark, str(tmp_path))
-    history.apply_feed(read_table(spark, awkward_dir, "flight_feed"))
+    history.merge_feed(read_table(spark, awkward_dir, "flight_feed"))
     with pytest.raises(TableStateError, match="import comes first"):
         history.import_flights(read_table(spark, awkward_dir, "flights"))
 
 
-def test_a_second_writer_is_refused(spark, tmp_path):
-    first, second = (SnapshotTable(spark, str(tmp_path), "id bigint") for _ in range(2))
-    first.replace(spark.range(1), "first")
-    with pytest.raises(TableStateError, match="Another writer"):
-        second.replace(spark.range(2), "second")
-    assert SnapshotTable(spark, str(tmp_path), "id bigint").read().count() == 1
+def test_of_two_interleaved_writers_one_is_refused_and_the_table_stays_readable(spark, tmp_path):
+    slow, quick = (SnapshotTable(spark, str(tmp_path), "id bigint") for _ in range(2))
 
+    def let_the_other_writer_in(*arguments):
+        write_bytes(*arguments)
+        with mock.patch("offblock.filesystem.write_bytes", write_bytes):
+            quick.replace(spark.range(1), "quick")
 
-def test_a_snapshot_supersedes_the_one_before(spark, tmp_path):
+    with mock.patch("offblock.filesystem.write_bytes", let_the_other_writer_in):
+        with pytest.raises(TableStateError, match="Another writer"):
+            slow.replace(spark.range(2), "slow")
     table = SnapshotTable(spark, str(tmp_path), "id bigint")
-    assert table.read().isEmpty()
-    table.replace(spark.range(1), "first")
-    first = table.latest()
-    table.replace(spark.range(2), "second")
-    assert (table.read().count(), table.superseded()) == (2, [first])
+    assert (table.read().count(), table.has("quick"), table.has("slow")) == (1, True, False)
+
+
+def test_a_writer_expires_only_its_own_old_versions(spark, tmp_path):
+    SnapshotTable(spark, str(tmp_path), "id bigint").replace(spark.range(0), "earlier")
+    table = SnapshotTable(spark, str(tmp_path), "id bigint")
+    for number in range(KEPT_VERSIONS + 2):
+        table.replace(spark.range(number), str(number))
+        assert table.ends_with(str(number))
+    assert table.read().count() == KEPT_VERSIONS + 1
+    labels = {folder.stem.removeprefix("data-") for folder in tmp_path.glob("data-*")}
+    assert labels == {"earlier", *map(str, range(2, KEPT_VERSIONS + 2))}
 
 
 def test_a_label_cannot_point_outside_the_table(spark, tmp_path):
     with pytest.raises(ValueError, match="label"):
         AppendTable(spark, str(tmp_path), "id bigint").append(spark.range(1), "../elsewhere")
-
-
-def test_a_segment_can_be_emptied_and_its_old_files_are_reported(spark, tmp_path):
-    rows = spark.range(3).select(F.col("id").cast("int").alias("segment"))
-    table = SegmentedTable(spark, str(tmp_path), "segment int")
-    table.replace(rows, [], "all")
-    table.replace(rows.where("segment = 1"), [0, 1], "some")
-
-    assert sorted(row.segment for row in table.read().collect()) == [1, 2]
-    in_use = table.read().inputFiles()
-    assert len(table.superseded()) == 2
-    assert not any(folder in file for folder in table.superseded() for file in in_use)

@@ -3,6 +3,7 @@
 import shutil
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -21,9 +22,9 @@ from offblock.sources.flight_file import stream_lines
 from offblock.sources.tables import read_table, stream_table
 from offblock.streaming import confusion, feed, ingest, planned, route_means
 from offblock.streaming.destination import Destination
-from tests.support.compare import assert_same_rows, run_sql
+from tests.support.compare import assert_same_rows, files_under, final_plan, rows_in, run_sql
 from tests.support.made_up import HEADER, add_file, csv_line, flight
-from tests.support.stops import stop_before_commit
+from tests.support.stops import Stopped, stop_before_commit
 
 
 @pytest.fixture
@@ -42,6 +43,13 @@ def stop_and_resume(start, commit: int) -> None:
     start().awaitTermination()
 
 
+def stop_in_second_batch(start, arriving) -> None:
+    in_second_file = F.col("_metadata.file_name") == "part-001.parquet"
+    failing = arriving.where(F.assert_true(~in_second_file, "stopped on purpose").isNull())
+    with pytest.raises(StreamingQueryException, match="on purpose"):
+        start(failing).awaitTermination()
+
+
 def replay_last_batch(start, destination: Destination) -> None:
     """Resume as if the process had died after writing its last batch but before noting that."""
     commits = Path(destination.checkpoint_path, "commits")
@@ -96,23 +104,61 @@ def test_confusion_matrix(spark, awkward_dir, in_three_batches, destination):
     assert_same_rows(matrix, run_sql(awkward_dir, CONFUSION_MATRIX_SQL))
 
 
+def test_a_stray_id_does_not_widen_the_scan_of_the_outcomes(spark, make_table):
+    flights = make_table("flights", [flight(flight_id=n) for n in range(2000)])
+    ids = [*range(1010, 1020), 70_000_000, -5]
+    scores = make_table("flight_scores", [{"flight_id": n, "model_id": 1} for n in ids])
+    outcomes = confusion.OutcomeRanges.of(flights, flights_per_range=100).around(scores)
+    assert "PartitionFilters: [id_range" in final_plan(outcomes)
+    read = {row.flight_id for row in outcomes.collect()}
+    assert read >= set(ids[:10])
+    assert len(read) <= 210
+
+
 def test_feed_merge(spark, awkward_dir, in_three_batches, destination):
+    def start(reports=None):
+        return feed.start_feed_merge(reports or in_three_batches("flight_feed"), destination)
+
     path = destination.table_path
     FlightHistory(spark, path).import_flights(read_table(spark, awkward_dir, "flights"))
-    stop_and_resume(lambda: feed.start_feed_merge(in_three_batches("flight_feed"), destination), 2)
+    stop_in_second_batch(start, in_three_batches("flight_feed"))
+    start().awaitTermination()
+    replay_last_batch(start, destination)
     assert_same_rows(FlightHistory(spark, path).read(), run_sql(awkward_dir, MERGE_FLIGHT_FEED_SQL))
 
 
-@pytest.mark.parametrize("commit", [8, 9])
-def test_daily_delays(spark, awkward_dir, in_three_batches, destination, commit):
-    def start():
-        return feed.start_daily_origin_delay(in_three_batches("flight_feed"), destination)
+def test_daily_delays(spark, awkward_dir, in_three_batches, destination):
+    def start(reports=None):
+        return feed.start_daily_origin_delay(reports or in_three_batches("flight_feed"), destination)
 
-    stop_and_resume(start, commit)
-    daily = feed.daily_delay_table(spark, destination.table_path).read()
+    stop_in_second_batch(start, in_three_batches("flight_feed"))
+    between_both_writes = mock.patch.object(feed, "_daily_figures", side_effect=Stopped("on purpose"))
+    with between_both_writes, pytest.raises(StreamingQueryException, match="on purpose"):
+        start().awaitTermination()
+    start().awaitTermination()
+    replay_last_batch(start, destination)
+    daily = feed.read_daily_delays(spark, destination.table_path)
     assert_same_rows(daily, run_sql(awkward_dir, DAILY_ORIGIN_DELAY_SQL))
 
 
+@pytest.mark.parametrize(
+    ("start", "rows_written"), [(feed.start_feed_merge, 1), (feed.start_daily_origin_delay, 4)]
+)
+def test_one_correction_among_dense_ids_writes_only_a_few_rows(
+    spark, tmp_path, destination, start, rows_written
+):
+    def deliver(reports: list[dict]) -> set:
+        add_file(tmp_path, "flight_feed", reports)
+        start(stream_table(spark, str(tmp_path), "flight_feed"), destination).awaitTermination()
+        return files_under(destination.table_path)
+
+    days = [f"2023-{1 + n % 12}-{1 + n % 25}" for n in range(3000)]
+    before = deliver([flight(message_id=n, flight_id=n, fl_date=day) for n, day in enumerate(days)])
+    after = deliver([flight(message_id=3000, flight_id=1500, fl_date="2023-7-4")])
+    assert before <= after
+    assert rows_in(after - before) == rows_written
+
+
 def test_a_running_stream_forgets_a_corrected_report_entirely(spark, tmp_path):
     destination = Destination.under(str(tmp_path / "stream"), interval="100 milliseconds")
     add_file(tmp_path, "flight_feed", [])
@@ -124,7 +170,7 @@ def test_a_running_stream_forgets_a_corrected_report_entirely(spark, tmp_path):
         report = flight(message_id=message_id, flight_id=flight_id, reported_at=sent, **fields)
         add_file(tmp_path, "flight_feed", [{**report, "received_at": sent}])
         running.processAllAvailable()
-        daily = feed.daily_delay_table(spark, destination.table_path).read()
+        daily = feed.read_daily_delays(spark, destination.table_path)
         return sorted(map(tuple, daily.collect()))
 
     try:
@@ -140,23 +186,33 @@ def test_a_running_stream_forgets_a_corrected_report_entirely(spark, tmp_path):
 
 
 def test_delay_history(spark, awkward_dir, in_three_batches, destination):
-    history = read_table(spark, awkward_dir, "flights")
-    arriving = in_three_batches("planned_flights")
-    in_second_file = F.col("_metadata.file_name") == "part-001.parquet"
-    failing = arriving.where(F.assert_true(~in_second_file, "stopped on purpose").isNull())
-    with pytest.raises(StreamingQueryException, match="on purpose"):
-        planned.start_delay_history(failing, history, destination).awaitTermination()
-
     def start():
-        return planned.start_delay_history(arriving, history, destination)
+        history = read_table(spark, awkward_dir, "flights")
+        return planned.start_delay_history(in_three_batches("planned_flights"), history, destination)
 
-    start().awaitTermination()
+    stop_and_resume(start, commit=2)
     replay_last_batch(start, destination)
     expected = run_sql(awkward_dir, ATTACH_DELAY_HISTORY_SQL)
-    enriched = spark.read.parquet(destination.table_path)
+    enriched = planned.enriched_table(spark, destination.table_path).read()
     assert_same_rows(enriched.select(expected.column_names), expected)
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_hub_in_a_stream_is_spread_over_tasks(spark, configure, make_table, tmp_path, destination):
+    configure("spark.sql.shuffle.partitions", 16)
+    configure("spark.sql.files.minPartitionNum", 16)
+    for part in range(16):
+        arrivals = [flight(flight_id=1000 * part + n, origin="HUB") for n in range(1000)]
+        add_file(tmp_path, "planned_flights", arrivals)
+    history = make_table("flights", [flight(flight_id=1, origin="HUB")])
+    arriving = stream_table(spark, str(tmp_path), "planned_flights")
+    planned.start_delay_history(arriving, history, destination).awaitTermination()
+
+    per_task = [rows_in({file}) for file in files_under(destination.table_path)]
+    assert sum(per_task) == 16_000
+    assert max(per_task) <= 5000
+
+
 def test_a_restart_scores_with_the_stored_model(spark, awkward_dir, tmp_path, destination):
     scorer = DelayScorer.train(staged_records(spark, awkward_dir))
     trained_once = iter([scorer])
@@ -170,4 +226,4 @@ def test_a_restart_scores_with_the_stored_model(spark, awkward_dir, tmp_path, de
         ).awaitTermination()
 
     expected = scorer.score(read_table(spark, awkward_dir, "planned_flights"))
-    assert_same_rows(spark.read.parquet(destination.table_path), expected)
+    assert_same_rows(planned.scored_table(spark, destination.table_path).read(), expected)
