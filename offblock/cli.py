@@ -3,7 +3,7 @@
 import argparse
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from offblock.errors import OffblockError
 from offblock.operators import file_checks
+from offblock.operators.grids import Grid
 from offblock.plans.baseline import run_baseline
 from offblock.plans.comparison import ALL_GRIDS, run_comparison
 from offblock.plans.exploration import CHARTS, run_exploration
@@ -58,7 +59,7 @@ def baseline(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def compare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compare logistic regressions, random forests and boosted trees."""
-    grids = [grid for grid in ALL_GRIDS if grid.family in args.families]
+    grids = [_with_chosen_values(grid, args) for grid in ALL_GRIDS if grid.family in args.families]
     comparison = run_comparison(spark, args.csv, grids, _settings(args), args.strict)
     for family in args.families:
         _present(args, family, comparison.leaderboard(family))
@@ -91,10 +92,11 @@ def refresh_means(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def merge_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert flight reports into a stored history."""
-    history = FlightHistory(spark, args.table)
+    feed = spark.read.schema(SCHEMAS["flight_feed"]).parquet(args.feed)
+    flights = None
     if args.start_from:
-        history.import_flights(spark.read.schema(SCHEMAS["flights"]).parquet(args.start_from))
-    history.apply_feed(spark.read.schema(SCHEMAS["flight_feed"]).parquet(args.feed))
+        flights = spark.read.schema(SCHEMAS["flights"]).parquet(args.start_from)
+    FlightHistory(spark, args.table).merge_feed(feed, flights)
     print("Merged.")
 
 
@@ -143,9 +145,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(check, reads_csv, has_results)
     add(explore, reads_csv, has_results)
     add(baseline, reads_csv, tunable, has_results)
-    add(compare, reads_csv, tunable, has_results).add_argument(
-        "--families", nargs="+", choices=_FAMILIES, default=_FAMILIES, help="default: all"
-    )
+    _offer_grids(add(compare, reads_csv, tunable, has_results))
     add(train, reads_csv, tunable, has_model)
     add(score, has_model, has_results).add_argument("planned", help="planned flights, as Parquet")
     add(load, reads_csv, has_table)
@@ -181,6 +181,27 @@ def _refuse(error: Exception) -> int:
     return 1
 
 
+def _offer_grids(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--families", nargs="+", choices=_FAMILIES, default=_FAMILIES, help="default: all"
+    )
+    for grid in ALL_GRIDS:
+        for name, values in grid.settings.items():
+            parser.add_argument(
+                f"--{grid.family}-{name.replace('_', '-')}",
+                nargs="+",
+                type=type(values[0]),
+                default=values,
+                metavar="VALUE",
+                help=f"values to try (default: {' '.join(map(str, values))})",
+            )
+
+
+def _with_chosen_values(grid: Grid, args: argparse.Namespace) -> Grid:
+    chosen = {name: set(getattr(args, f"{grid.family}_{name}")) for name in grid.settings}
+    return replace(grid, **{name: tuple(sorted(values)) for name, values in chosen.items()})
+
+
 def _offer_queries(parser: argparse.ArgumentParser, topics: Sequence[str]) -> None:
     offered = queries_in(*topics)
     parser.add_argument("name", choices=offered, metavar="name", help="one of the names below")

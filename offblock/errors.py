@@ -17,5 +17,9 @@ class MissingClassError(OffblockError, ValueError):
     """The training rows are all on time, all delayed, or absent."""
 
 
+class FeatureRangeError(OffblockError, ValueError):
+    """A number is too large for the 32-bit floats in which models take their input."""
+
+
 class TableStateError(OffblockError):
     """A stored table is missing, or another writer changed it during an update."""

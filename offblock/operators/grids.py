@@ -2,11 +2,12 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import pairwise, product
+from itertools import product
 from typing import ClassVar
 
+from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +19,6 @@ from offblock.operators.row_features import LABEL
 POINT = ("setting_a", "setting_b")
 MODEL = ("model_family", *POINT)
 
-# MLlib seeds each partition's bootstrap with seed + partition number, so seeds must lie far apart.
-_SEED_STEP = 2**24
-
 GridPoint = tuple[float, float]
 
 # Trains one or more models and returns the test rows, scored once by each.
@@ -55,60 +53,47 @@ class Grid(ABC):
         return F.inline(F.array(*rows))
 
 
-@dataclass(frozen=True)
-class LogisticGrid(Grid):
-    """Logistic regressions by strength of the penalty and its L1 share."""
-
-    family: ClassVar[str] = "logistic"
-    reg_param: tuple[float, ...] = (0.01, 0.1)
-    elastic_net_param: tuple[float, ...] = (0.0, 0.5)
+class _PointByPointGrid(Grid):
+    """A grid with one fit per point."""
 
     def trials(self) -> list[Trial]:
-        return [partial(self._try_point, point) for point in self.points]
+        return [partial(self._try_point, point) for point in sorted(self.points, reverse=True)]
 
     def _try_point(self, point: GridPoint, training: TrainingSet, test: DataFrame) -> DataFrame:
-        scored = classifiers.with_score(classifiers.fit_logistic(training, *point), test)
+        scored = classifiers.with_score(self._fit(training, point), test)
         return scored.select(LABEL, self.rows_per_model({point: F.col("score")}))
 
+    @abstractmethod
+    def _fit(self, training: TrainingSet, point: GridPoint) -> Model:
+        """The model with the settings of one point."""
 
-class _TreeGrid(Grid):
-    """Ensembles of one depth contain each other, so only the largest of each depth is grown."""
 
-    max_depth: tuple[int, ...]
+@dataclass(frozen=True)
+class LogisticGrid(_PointByPointGrid):
+    """Logistic regressions by strength of the penalty and its L1 share."""
 
-    def trials(self) -> list[Trial]:
-        return [partial(self._try_depth, depth) for depth in sorted(self.max_depth, reverse=True)]
+    family: ClassVar[str] = "logistic"
+    reg_param: tuple[float, ...] = (0.01, 0.1)
+    elastic_net_param: tuple[float, ...] = (0.0, 0.5)
 
-    @abstractmethod
-    def _try_depth(self, depth: int, training: TrainingSet, test: DataFrame) -> DataFrame:
-        """The trial of all ensemble sizes at one depth."""
+    def _fit(self, training: TrainingSet, point: GridPoint) -> Model:
+        return classifiers.fit_logistic(training, *point)
 
 
 @dataclass(frozen=True)
-class ForestGrid(_TreeGrid):
-    """Random forests by number and depth of their trees.
-
-    A forest is the mean of independent trees, so a larger one is the next smaller one plus as many
-    new trees as it lacks, drawn with the next seed.
-    """
+class ForestGrid(_PointByPointGrid):
+    """Random forests by number and depth of their trees."""
 
     family: ClassVar[str] = "forest"
     num_trees: tuple[int, ...] = (50, 100)
     max_depth: tuple[int, ...] = (5, 10)
 
-    def _try_depth(self, depth: int, training: TrainingSet, test: DataFrame) -> DataFrame:
-        scores, votes = {}, F.lit(0.0)
-        for step, (grown, size) in enumerate(pairwise([0, *sorted(self.num_trees)])):
-            reseeded = replace(training, seed=training.seed + step * _SEED_STEP)
-            new_trees = classifiers.fit_forest(reseeded, size - grown, depth)
-            test = classifiers.with_score(new_trees, test, f"score_{size}")
-            votes += F.col(f"score_{size}") * (size - grown)
-            scores[size, depth] = votes / size
-        return test.select(LABEL, self.rows_per_model(scores))
+    def _fit(self, training: TrainingSet, point: GridPoint) -> Model:
+        return classifiers.fit_forest(training, *point)
 
 
 @dataclass(frozen=True)
-class BoostedGrid(_TreeGrid):
+class BoostedGrid(Grid):
     """Gradient-boosted trees by number and depth of their trees.
 
     Boosting only ever appends trees, so a shorter run is exactly the start of the longest.
@@ -118,6 +103,9 @@ class BoostedGrid(_TreeGrid):
     max_iter: tuple[int, ...] = (50, 100)
     max_depth: tuple[int, ...] = (3, 5)
 
+    def trials(self) -> list[Trial]:
+        return [partial(self._try_depth, depth) for depth in sorted(self.max_depth, reverse=True)]
+
     def _try_depth(self, depth: int, training: TrainingSet, test: DataFrame) -> DataFrame:
         model = classifiers.fit_boosted(training, max(self.max_iter), depth)
         for size in self.max_iter:

@@ -16,7 +16,7 @@ from offblock.plans.features import (
     BASELINE_NUMBERS,
     baseline_feature_table,
     baseline_records,
-    within_float_range,
+    staged_model_input,
 )
 from offblock.scratch import stage
 from offblock.settings import DEFAULTS, Settings
@@ -31,17 +31,19 @@ class BaselineRun:
 
     Attributes:
         lines: The data lines' records, with ``part`` 'dev' or 'main'.
+        parts: Only that column, from the cheapest source.
         scored: The test rows with their unrounded ``score``.
     """
 
     settings: Settings
     lines: DataFrame
+    parts: DataFrame
     model: LogisticRegressionModel
     scored: DataFrame
 
     def sample_sizes(self) -> DataFrame:
         """How many data lines, malformed or not, fell into the sample and how many did not."""
-        return sampling.split_sizes(self.lines).orderBy("part")
+        return sampling.split_sizes(self.parts).orderBy("part")
 
     def predictions(self) -> DataFrame:
         """The held-out flights with their delay probability, prediction and outcome."""
@@ -72,7 +74,7 @@ class BaselineRun:
 
     def report(self) -> DataFrame:
         """One row: sample sizes, confusion counts and the test AUC to four places."""
-        sizes = self.lines.agg(
+        sizes = self.parts.agg(
             F.count("*").alias("data_lines"),
             *(F.count_if(F.col("part") == part).alias(f"{part}_lines") for part in ("dev", "main")),
         )
@@ -83,17 +85,22 @@ class BaselineRun:
         return halves.agg(*(F.max(name).alias(name) for name in halves.columns))
 
 
-def fit_baseline(records: DataFrame, settings: Settings = DEFAULTS) -> BaselineRun:
-    """Sample the lines, build features within the sample, train on 70% and score the rest."""
-    lines = sampling.dev_main_split(
-        data_lines(records), "line_no", settings.dev_fraction, settings.seed
-    )
-    sample = lines.where(F.col("part") == "dev")
-    features = within_float_range(baseline_feature_table(sample, settings))
-    parts = stage(
-        sampling.train_test_split(features, "line_no", settings.train_fraction, settings.seed),
-        "baseline-features",
+def fit_baseline(
+    records: DataFrame, settings: Settings = DEFAULTS, line_numbers: DataFrame | None = None
+) -> BaselineRun:
+    """Sample the lines, build features within the sample, train on 70% and score the rest.
+
+    If ``records`` are parsed anew for every pass, give the data lines' ``line_numbers`` too, so that
+    lines can be counted without parsing them.
+    """
+    parsed = data_lines(records)
+    lines, counted = (
+        sampling.dev_main_split(rows, "line_no", settings.dev_fraction, settings.seed)
+        for rows in (parsed, parsed if line_numbers is None else line_numbers)
     )
+    sample = stage(lines.where(F.col("part") == "dev"), "baseline-sample")
+    features = staged_model_input(baseline_feature_table(sample, settings))
+    parts = sampling.train_test_split(features, "line_no", settings.train_fraction, settings.seed)
     train, test = (parts.where(F.col("part") == part) for part in ("train", "test"))
     sampling.require_both_classes(train)
 
@@ -101,7 +108,7 @@ def fit_baseline(records: DataFrame, settings: Settings = DEFAULTS) -> BaselineR
     model = fit_plain_logistic(one_hot_vectors(train, dictionaries, BASELINE_NUMBERS))
     scored = with_score(model, one_hot_vectors(test, dictionaries, BASELINE_NUMBERS))
     kept = scored.select("line_no", "part", *CODES, LABEL, "score")
-    return BaselineRun(settings, lines, model, stage(kept, "baseline-scores"))
+    return BaselineRun(settings, lines, counted.select("part"), model, stage(kept, "baseline-scores"))
 
 
 def run_baseline(

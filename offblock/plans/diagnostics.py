@@ -8,10 +8,15 @@ from offblock.operators.classifiers import fit_boosted, fit_forest
 from offblock.operators.ingest import usable_records
 from offblock.operators.row_features import LABEL, WEATHER_FLAGS
 from offblock.parallel import run_side_by_side
-from offblock.plans.features import FULL_NUMBERS, FULL_SLOTS, full_feature_table, full_statistics
+from offblock.plans.features import (
+    FULL_NUMBERS,
+    FULL_SLOTS,
+    full_feature_table,
+    full_statistics,
+    staged_model_input,
+)
 from offblock.plans.holdout import Holdout
 from offblock.plans.scoring import RidgeModel
-from offblock.scratch import stage
 from offblock.settings import DEFAULTS, Settings
 
 
@@ -63,8 +68,8 @@ def forest_importance(holdout: Holdout, num_trees: int = 100, max_depth: int = 1
 def boosting_curve(holdout: Holdout, max_iter: int = 100, max_depth: int = 5) -> DataFrame:
     """Mean log-loss after each added tree, from one fit and one pass over each set.
 
-    The training loss is that of the balanced rows and the test loss that of the untouched ones,
-    so compare their trends, not their levels. ``is_best`` marks the lowest test loss.
+    The test rows are weighted to the class shares of the balanced training rows. Otherwise a model
+    would gain by merely drifting towards "on time". ``is_best`` marks the lowest test loss.
     """
     model = fit_boosted(holdout.training, max_iter, max_depth)
 
@@ -74,7 +79,7 @@ def boosting_curve(holdout: Holdout, max_iter: int = 100, max_depth: int = 5) ->
 
     train, test, best = log_losses(holdout.training.rows), [None] * max_iter, None
     if not holdout.test.isEmpty():
-        test = log_losses(holdout.test.withColumn("copies", F.lit(1)))
+        test = log_losses(holdout.balanced_test())
         best = test.index(min(test))
     rows = [(at + 1, train[at], test[at], at == best) for at in range(max_iter)]
     schema = "trees int, train_log_loss double, test_log_loss double, is_best boolean"
@@ -94,7 +99,7 @@ def leakage_report(records: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
     def features_knowing(known: DataFrame) -> DataFrame:
         statistics = full_statistics(known, settings)
-        return stage(full_feature_table(records, settings, statistics), "features")
+        return staged_model_input(full_feature_table(records, settings, statistics))
 
     whole_file, train_only = run_side_by_side(spark, features_knowing, [records, training_records])
     no_weather = tuple(name for name in FULL_NUMBERS if name not in WEATHER_FLAGS)

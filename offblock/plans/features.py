@@ -4,12 +4,15 @@ Fitting the statistics is kept apart from applying them, so the same code serves
 its training part alone, and flights that have not flown yet.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offblock.errors import FeatureRangeError
 from offblock.functions.holidays import FEDERAL_HOLIDAYS, MAJOR_HOLIDAYS, Calendar
+from offblock.functions.numbers import is_finite
 from offblock.operators.airports import CONGESTION_FEATURES, BusyAirports, airport_frequency
 from offblock.operators.categories import CODES, CODES_AND_TIME_BIN, index_column
 from offblock.operators.cleaning import clean, narrow_to_float
@@ -24,7 +27,7 @@ from offblock.operators.row_features import (
     with_time_of_day,
     with_weather_flags,
 )
-from offblock.scratch import measure
+from offblock.scratch import Measured, measure, stage
 from offblock.settings import DEFAULTS, Settings
 
 _SHARED_NUMBERS = (
@@ -41,7 +44,7 @@ BASELINE_NUMBERS = (*_SHARED_NUMBERS, "weather_forecast")
 FULL_NUMBERS = (*_SHARED_NUMBERS, *WEATHER_FLAGS, "hour_sin", "hour_cos", *CONGESTION_FEATURES)
 FULL_SLOTS = (*map(index_column, CODES_AND_TIME_BIN), *FULL_NUMBERS)
 
-_LARGEST_FLOAT = 3.4028234663852886e38
+_UNBOUNDED_NUMBERS = ("crs_dep_time", "distance", *HISTORY_FEATURES)
 
 
 @dataclass(frozen=True)
@@ -68,7 +71,14 @@ class FlightStatistics:
                 F.count_if(is_flight).alias("complete"),
             )
         )
-        frequency = airport_frequency(routes.rows.where(F.col("complete") > 0), weight="complete")
+        return cls.from_totals(routes, "complete", settings)
+
+    @classmethod
+    def from_totals(
+        cls, routes: Measured, traffic: str, settings: Settings = DEFAULTS
+    ) -> "FlightStatistics":
+        """From the delay totals per route; the column ``traffic`` counts towards the airports."""
+        frequency = airport_frequency(routes.rows.where(F.col(traffic) > 0), weight=traffic)
         airports = BusyAirports.fit(frequency, settings.kept_airports)
         return cls(DelayHistory.from_totals(routes), airports)
 
@@ -108,16 +118,35 @@ def full_feature_table(
 
 
 def planned_feature_table(planned: DataFrame, statistics: FlightStatistics) -> DataFrame:
-    """The main job's features for typed flights without an outcome. Works on streams."""
+    """The main job's features for typed flights without an outcome."""
     return _full_features(clean(planned, ["crs_dep_time", "distance"]), statistics, "flight_id", [])
 
 
-def within_float_range(features: DataFrame) -> DataFrame:
-    """Cap the features that overflowed 32 bits, so that one absurd line cannot stop a fit."""
-    lowest, highest = F.lit(-_LARGEST_FLOAT), F.lit(_LARGEST_FLOAT)
-    unbounded = ("crs_dep_time", "distance", *HISTORY_FEATURES)
-    capped = {name: F.least(F.greatest(name, lowest), highest) for name in unbounded}
-    return features.withColumns(capped)
+def flown_feature_table(
+    labelled: DataFrame, statistics: FlightStatistics, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The main job's features for clean typed flights, with the label and the numbers in ``keep``."""
+    return _full_features(labelled, statistics, "flight_id", [LABEL, *keep])
+
+
+def staged_model_input(features: DataFrame, key: str = "line_no") -> DataFrame:
+    """Feature rows stored for the many passes of a fit, once they pass ``require_float_range``."""
+    stored = stage(features, "features")
+    require_float_range(stored, key)
+    return stored
+
+
+def require_float_range(features: DataFrame, key: str) -> None:
+    """Raise ``FeatureRangeError`` for the first row with a feature that overflowed 32 bits.
+
+    No model can take such a value, and any finite stand-in would flatten the feature for all rows.
+    """
+    overflowed = [F.when(~is_finite(F.col(name)), name) for name in _UNBOUNDED_NUMBERS]
+    faults = features.select(key, F.coalesce(*overflowed).alias("feature")).dropna(subset="feature")
+    if fault := faults.orderBy(key).first():
+        raise FeatureRangeError(
+            f"{fault.feature} is beyond the range of a 32-bit float, first at {key} {fault[key]}."
+        )
 
 
 def _full_features(

@@ -11,7 +11,7 @@ from offblock.operators.categories import CODES_AND_TIME_BIN, Dictionaries
 from offblock.operators.classifiers import TrainingSet
 from offblock.operators.row_features import LABEL
 from offblock.operators.vectors import FEATURES, indexed_vectors
-from offblock.plans.features import FULL_NUMBERS, full_feature_table, within_float_range
+from offblock.plans.features import FULL_NUMBERS, full_feature_table, require_float_range
 from offblock.scratch import checkpoint, stage
 from offblock.settings import DEFAULTS, Settings
 
@@ -47,6 +47,13 @@ class Holdout:
     training: TrainingSet
     test: DataFrame
 
+    def balanced_test(self) -> DataFrame:
+        """The test rows with weights in ``copies`` that give each class its total in training."""
+        trained = dict(self.training.rows.groupBy(LABEL).sum("copies").collect())
+        tested = dict(self.test.groupBy(LABEL).count().collect())
+        on_time, delayed = (trained.get(label, 0) / tested.get(label, 1) for label in (0, 1))
+        return self.test.withColumn("copies", F.when(F.col(LABEL) == 1, delayed).otherwise(on_time))
+
 
 def split_and_balance(records: DataFrame, settings: Settings = DEFAULTS) -> BalancedSplit:
     """Split the feature table at random, and oversample the training part's smaller class."""
@@ -62,16 +69,16 @@ def prepare_holdout(records: DataFrame, settings: Settings = DEFAULTS) -> Holdou
     Test rows with a category that training lacks are left out.
     """
     split = split_and_balance(records, settings)
+    require_float_range(split.rows, "line_no")
     train = split.weighted_train()
     dictionaries = Dictionaries.fit(train, CODES_AND_TIME_BIN, weight="copies")
     train_vectors, test_vectors = (
-        indexed_vectors(within_float_range(rows), dictionaries, FULL_NUMBERS)
-        for rows in (train, split.test())
+        indexed_vectors(rows, dictionaries, FULL_NUMBERS) for rows in (train, split.test())
     )
     # Tree learners sample by position, so a layout that follows the key makes them repeatable.
     laid_out = (
         sampling.split_copies(train_vectors)
-        .repartition(_task_count(train), "line_no", "first_copy")
+        .repartition(_task_count(train.count(), settings), "line_no", "first_copy")
         .sortWithinPartitions("line_no", "first_copy")
         .select(FEATURES, LABEL, "copies")
     )
@@ -79,7 +86,7 @@ def prepare_holdout(records: DataFrame, settings: Settings = DEFAULTS) -> Holdou
     return Holdout(training, checkpoint(test_vectors.select(FEATURES, LABEL)))
 
 
-def _task_count(rows: DataFrame) -> int:
-    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    fewest, most = math.ceil(count / _MAX_ROWS_PER_TASK), math.ceil(count / _MIN_ROWS_PER_TASK)
-    return max(fewest, min(cores, most))
+def _task_count(rows: int, settings: Settings) -> int:
+    """Depends on the data and the settings only, so every cluster grows the same trees."""
+    fewest, most = math.ceil(rows / _MAX_ROWS_PER_TASK), math.ceil(rows / _MIN_ROWS_PER_TASK)
+    return max(fewest, min(settings.training_tasks, most))

@@ -21,11 +21,12 @@ from offblock.plans.features import (
     full_feature_table,
     full_statistics,
     planned_feature_table,
-    within_float_range,
+    require_float_range,
+    staged_model_input,
 )
-from offblock.scratch import measure, stage
+from offblock.scratch import measure
 from offblock.settings import DEFAULTS, Settings
-from offblock.sources.committed import Commits
+from offblock.sources.committed import Versions
 
 
 @dataclass(frozen=True)
@@ -41,12 +42,12 @@ class RidgeModel:
         """Fit on labelled feature rows as they are; without balancing, scores stay calibrated."""
         require_both_classes(features)
         dictionaries = Dictionaries.fit(features, CODES_AND_TIME_BIN)
-        vectors = indexed_vectors(within_float_range(features), dictionaries, numbers)
+        vectors = indexed_vectors(features, dictionaries, numbers)
         return cls(dictionaries, numbers, fit_ridge_logistic(vectors))
 
     def vectors(self, features: DataFrame) -> DataFrame:
         """Encode feature rows, leaving out those with a category that training lacked."""
-        return indexed_vectors(within_float_range(features), self.dictionaries, self.numbers)
+        return indexed_vectors(features, self.dictionaries, self.numbers)
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add ``score`` to the feature rows that can be encoded."""
@@ -64,12 +65,14 @@ class DelayScorer:
     def train(cls, records: DataFrame, settings: Settings = DEFAULTS) -> "DelayScorer":
         """Fit lookups, dictionaries and classifier on all usable records of a file."""
         statistics = full_statistics(records, settings)
-        features = stage(full_feature_table(records, settings, statistics), "features")
+        features = staged_model_input(full_feature_table(records, settings, statistics))
         return cls(statistics, RidgeModel.fit(features))
 
     def score(self, planned: DataFrame) -> DataFrame:
-        """The delay probability of each planned flight that the model knows. Works on streams."""
-        return self.model.score(planned_feature_table(planned, self.statistics)).select(
+        """The delay probability of each planned flight that the model knows."""
+        features = planned_feature_table(planned, self.statistics)
+        require_float_range(features, "flight_id")
+        return self.model.score(features).select(
             "flight_id",
             *CODES,
             F.col("score").alias("prob_delay"),
@@ -80,7 +83,7 @@ class DelayScorer:
         """Store lookups and model as a new version, which becomes visible all at once."""
         delays, dictionaries = self.statistics.delays, self.model.dictionaries
         spark = dictionaries.index.sparkSession
-        with Commits(spark, path).writing("scorer") as folder:
+        with Versions(spark, path).writing("scorer") as folder:
             delays.origins.rows.write.parquet(f"{folder}/origin_delays")
             delays.routes.rows.write.parquet(f"{folder}/route_delays")
             dictionaries.index.write.parquet(f"{folder}/categories")
@@ -90,12 +93,12 @@ class DelayScorer:
     @staticmethod
     def is_stored(spark: SparkSession, path: str) -> bool:
         """Whether ``load`` would find a model."""
-        return Commits(spark, path).latest() is not None
+        return Versions(spark, path).latest() is not None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DelayScorer":
         """The newest version stored under ``path``."""
-        folder = Commits(spark, path).latest()
+        folder = Versions(spark, path).latest()
         if folder is None:
             raise TableStateError(f"No model is stored at {path}.")
         delays = DelayHistory(

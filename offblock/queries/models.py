@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.operators.grids import BoostedGrid, ForestGrid, Grid, LogisticGrid
-from offblock.plans import diagnostics
+from offblock.operators.ingest import header_of, parse_records, without_header
+from offblock.plans import backtest, diagnostics
 from offblock.plans.baseline import BaselineRun, fit_baseline
 from offblock.plans.comparison import compare_models
-from offblock.plans.features import full_feature_table
+from offblock.plans.features import full_feature_table, staged_model_input
 from offblock.plans.holdout import prepare_holdout
 from offblock.plans.scoring import DelayScorer
-from offblock.queries.inputs import parsed_lines, staged_records
-from offblock.scratch import stage
+from offblock.queries.inputs import staged_records
 from offblock.sources.tables import read_table
 
 
@@ -62,7 +62,7 @@ def score_planned_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight that this ridge model gives each feature."""
-    features = stage(full_feature_table(staged_records(spark, data_dir)), "features")
+    features = staged_model_input(full_feature_table(staged_records(spark, data_dir)))
     return diagnostics.logistic_coefficients(features)
 
 
@@ -71,6 +71,11 @@ def leak_free_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.leakage_report(staged_records(spark, data_dir))
 
 
+def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a ridge model retrained every New Year would have predicted each year of flights."""
+    return backtest.yearly_backtest(read_table(spark, data_dir, "flights"))
+
+
 def gbt_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test loss after each of 100 boosted trees, to choose how many to keep."""
     return diagnostics.boosting_curve(prepare_holdout(staged_records(spark, data_dir)))
@@ -83,7 +88,9 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _baseline(spark: SparkSession, data_dir: str) -> BaselineRun:
     # Unstaged, the sample is drawn before parsing, so training parses only a fifth of the lines.
-    return fit_baseline(parsed_lines(spark, data_dir))
+    lines = read_table(spark, data_dir, "flight_lines")
+    header = header_of(lines)
+    return fit_baseline(parse_records(lines, header), line_numbers=without_header(lines, header))
 
 
 def _leaderboard(spark: SparkSession, data_dir: str, grid: Grid) -> DataFrame:

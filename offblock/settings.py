@@ -9,6 +9,8 @@ from offblock.operators.airports import KEPT_AIRPORTS
 from offblock.operators.sampling import DEV_FRACTION, TRAIN_FRACTION
 from offblock.parallel import DEFAULT_PARALLELISM
 
+TRAINING_TASKS = 32
+
 
 def _setting(default: float, meaning: str):
     return field(default=default, metadata={"meaning": meaning})
@@ -24,12 +26,17 @@ class Settings:
     train_fraction: float = _setting(TRAIN_FRACTION, "share of the rows on which models train")
     seed: int = _setting(DEFAULT_SEED, "seed of all splits, resampling and tree learners")
     parallel_fits: int = _setting(DEFAULT_PARALLELISM, "fits at once, each caching its own input")
+    training_tasks: int = _setting(
+        TRAINING_TASKS,
+        "tasks per pass of a fit, as far as each gets 25,000 to a million rows; "
+        "like the seed, it decides which rows the trees sample",
+    )
 
     def __post_init__(self) -> None:
         for name in ("dev_fraction", "train_fraction"):
             if not 0 < getattr(self, name) <= 1:
                 raise ConfigurationError(f"{name} must be above 0 and at most 1.")
-        for name in ("kept_airports", "parallel_fits"):
+        for name in ("kept_airports", "parallel_fits", "training_tasks"):
             if getattr(self, name) < 1:
                 raise ConfigurationError(f"{name} must be at least 1.")
 

@@ -37,6 +37,23 @@ def ridge_logistic(inputs, labels, penalty: float = 0.01) -> tuple[float, np.nda
     return weights[0] - coefficients @ mean, coefficients
 
 
+def elastic_net_logistic(inputs, labels, penalty: float, l1_share: float) -> tuple[float, np.ndarray]:
+    """Intercept and coefficients under a mixed penalty, by many proximal gradient steps."""
+    inputs, labels = np.asarray(inputs, float), np.asarray(labels, float)
+    mean, deviation = inputs.mean(axis=0), inputs.std(axis=0, ddof=1)
+    scale = np.where(deviation > 0, deviation, np.inf)
+    design = np.column_stack([np.ones(len(inputs)), (inputs - mean) / scale])
+    step = 4 * len(labels) / np.linalg.norm(design, 2) ** 2
+    pull = step * penalty * (np.arange(design.shape[1]) > 0)
+    weights = np.zeros(design.shape[1])
+    for _ in range(5000):
+        moved = weights - step * design.T @ (sigmoid(design @ weights) - labels) / len(labels)
+        shrunk = np.sign(moved) * np.maximum(abs(moved) - pull * l1_share, 0)
+        weights = shrunk / (1 + pull * (1 - l1_share))
+    coefficients = weights[1:] / scale
+    return weights[0] - coefficients @ mean, coefficients
+
+
 def assert_binomial(drawn: int, rows: int, probability: float) -> None:
     """The count is within about five standard deviations of its expectation."""
     assert abs(drawn - probability * rows) <= 2.5 * math.sqrt(rows) + 1

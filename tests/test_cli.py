@@ -57,8 +57,9 @@ def test_baseline_writes_all_predictions(spark, run, csv, tmp_path):
     assert report.auc > 0.7
 
 
-def test_compare_runs_only_the_chosen_families(run, csv):
-    printed = run("compare", csv, "--families", "logistic")
+def test_compare_runs_only_the_chosen_families_and_values(run, csv):
+    printed = run("compare", csv, "--families", "logistic", "--logistic-reg-param", "0.03")
+    assert (printed.count("\n|0.03 "), printed.count("\n|0.1 ")) == (2, 0)
     assert "elastic_net_param" in printed
     assert "max_depth" not in printed
 

@@ -2,10 +2,11 @@
 
 import math
 from itertools import product
+from unittest import mock
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.linalg import Vectors
 
 from offblock.errors import MissingClassError
@@ -20,7 +21,7 @@ from offblock.plans.holdout import prepare_holdout, split_and_balance
 from offblock.queries import models
 from offblock.queries.inputs import staged_records
 from offblock.settings import Settings
-from tests.support.brute_force import pairwise_auc
+from tests.support.brute_force import pairwise_auc, sigmoid
 from tests.support.made_up import HEADER, csv_line, learnable_lines
 
 SMALL_GRIDS = [LogisticGrid((0.01,), (0.5,)), ForestGrid((5,), (4,)), BoostedGrid((2, 5), (3,))]
@@ -40,6 +41,12 @@ def labels_of(rows) -> np.ndarray:
     return rows.select("delayed").toArrow()["delayed"].to_numpy()
 
 
+def log_loss(scores: np.ndarray, labels: np.ndarray, delayed_share: float) -> float:
+    """With the two classes weighted to the given shares."""
+    delayed, on_time = np.log(scores[labels == 1]), np.log(1 - scores[labels == 0])
+    return -delayed_share * delayed.mean() - (1 - delayed_share) * on_time.mean()
+
+
 def test_all_twelve_models_beat_the_departure_time(spark, sample_dir):
     results = models.model_comparison(spark, sample_dir).toArrow().to_pandas()
     points = {
@@ -72,17 +79,42 @@ def test_a_leaderboard_row_equals_a_direct_fit_and_count(holdout):
     assert row.accuracy == pytest.approx(((scores > 0.5) == labels).mean())
 
 
-def test_a_larger_forest_is_the_smaller_one_plus_new_trees(holdout):
-    (trial,) = ForestGrid(num_trees=(10, 30), max_depth=(4,)).trials()
-    scored = trial(holdout.training, holdout.test)
-    small, large = (scores_of(scored.where(f"setting_a = {size}")) for size in (10, 30))
-    direct = classifiers.with_score(classifiers.fit_forest(holdout.training, 10, 4), holdout.test)
-    assert small == pytest.approx(scores_of(direct))
+def test_every_forest_of_the_grid_is_a_direct_fit_with_seed_42(spark, awkward_dir):
+    prepared = prepare_holdout(staged_records(spark, awkward_dir))
+    copies, labels = repeat_copies(prepared.training.rows), labels_of(prepared.test)
+    board = {row[:2]: row for row in models.random_forest_grid(spark, awkward_dir).collect()}
+    assert board.keys() == set(product((50, 100), (5, 10)))
+    options = {"labelCol": "delayed", "maxBins": max(32, prepared.training.most_categories)}
+    for (trees, depth), row in sorted(board.items()):
+        forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=42, **options).fit(copies)
+        scores = scores_of(classifiers.with_score(forest, prepared.test))
+        assert row.auc == pytest.approx(pairwise_auc(scores, labels))
+        assert (row.fp, row.tp) == tuple((scores[labels == label] > 0.5).sum() for label in (0, 1))
+
+    ranking = models.forest_feature_importance(spark, awkward_dir).orderBy("slot").collect()
+    assert [row.importance for row in ranking] == pytest.approx(forest.featureImportances.toArray())
+
+
+def test_the_leaderboard_does_not_depend_on_the_size_of_the_cluster(make_records):
+    records = make_records(learnable_lines(40_000))
+
+    def on_cores(cores: int) -> tuple:
+        with mock.patch("pyspark.SparkContext.defaultParallelism", cores):
+            prepared = prepare_holdout(records.repartition(cores))
+            results = search_grids(prepared, SMALL_GRIDS[1:]).results.collect()
+        return prepared.training.rows.rdd.getNumPartitions(), results
+
+    tasks, results = on_cores(1)
+    assert tasks > 1
+    assert on_cores(4) == (tasks, results)
 
-    new_trees = (30 * large - 10 * small) / 20
-    assert ((new_trees >= 0) & (new_trees <= 1)).all()
-    assert new_trees != pytest.approx(small)
-    assert pairwise_auc(new_trees, labels_of(holdout.test)) > 0.7
+
+def test_with_enough_test_rows_every_family_beats_the_route_history(spark, large_sample_dir):
+    records = staged_records(spark, large_sample_dir)
+    test = split_and_balance(records).test().toArrow().to_pandas()
+    assert len(test) >= 15_000
+    floor = max(pairwise_auc(test[name], test.delayed) for name in ("hist_route_delay", "crs_dep_time"))
+    assert min(row.auc for row in compare_models(records).results.collect()) > floor
 
 
 def test_one_split_separates_any_set_of_airlines(holdout):
@@ -156,10 +188,30 @@ def test_the_boosting_curve_is_the_log_loss_of_shorter_runs(holdout):
     assert curve.test_log_loss[curve.is_best].tolist() == [curve.test_log_loss.min()]
 
     three_trees = classifiers.fit_boosted(holdout.training, 3, 2)
-    for column, rows in (
-        ("train_log_loss", repeat_copies(holdout.training.rows)),
-        ("test_log_loss", holdout.test),
-    ):
+    copies = repeat_copies(holdout.training.rows)
+    delayed_share = labels_of(copies).mean()
+    for column, rows in (("train_log_loss", copies), ("test_log_loss", holdout.test)):
         scores = scores_of(classifiers.with_score(three_trees, rows))
-        log_loss = -np.log(np.where(labels_of(rows) == 1, scores, 1 - scores)).mean()
-        assert curve[column][2] == pytest.approx(log_loss)
+        assert curve[column][2] == pytest.approx(log_loss(scores, labels_of(rows), delayed_share))
+
+
+def test_the_best_round_has_the_lowest_class_weighted_test_loss(spark, awkward_dir):
+    fitted = []
+
+    def fit_and_keep(*arguments):
+        fitted.append(classifiers.fit_boosted(*arguments))
+        return fitted[0]
+
+    with mock.patch.object(diagnostics, "fit_boosted", fit_and_keep):
+        curve = models.gbt_round_curve(spark, awkward_dir).toArrow().to_pandas()
+
+    prepared = prepare_holdout(staged_records(spark, awkward_dir))
+    labels = labels_of(prepared.test)
+    delayed_share = labels_of(repeat_copies(prepared.training.rows)).mean()
+    votes = [
+        weight * tree.transform(prepared.test).select("prediction").toArrow()[0].to_numpy()
+        for tree, weight in zip(fitted[0].trees, fitted[0].treeWeights)
+    ]
+    losses = [log_loss(sigmoid(2 * total), labels, delayed_share) for total in np.cumsum(votes, axis=0)]
+    assert curve.test_log_loss.tolist() == pytest.approx(losses)
+    assert curve.trees[curve.is_best].tolist() == [np.argmin(losses) + 1]

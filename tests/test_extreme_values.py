@@ -1,10 +1,11 @@
-"""Finite numbers too large for a 32-bit float, made up for these tests, stop no model job."""
+"""Finite numbers too large for a 32-bit float, made up for these tests, are refused by name."""
 
 import pytest
 
-from offblock.operators.grids import BoostedGrid, LogisticGrid
+from offblock.errors import FeatureRangeError
 from offblock.plans.baseline import fit_baseline
 from offblock.plans.comparison import compare_models
+from offblock.plans.diagnostics import leakage_report
 from offblock.plans.scoring import DelayScorer
 from offblock.settings import Settings
 from tests.support.made_up import csv_line, flight, learnable_lines
@@ -14,19 +15,24 @@ KNOWN_CODES = {"airline": "C0", "origin": "A0", "dest": "A1"}
 
 @pytest.fixture(scope="module")
 def records(make_records):
-    absurd = csv_line(**KNOWN_CODES, distance="1e39", dep_delay="1e300")
-    return make_records([*learnable_lines(1500), *[absurd] * 10])
+    return make_records([*learnable_lines(200), *[csv_line(**KNOWN_CODES, distance="1e39")] * 3])
 
 
-def test_the_baseline_still_learns(records):
-    assert fit_baseline(records, Settings(dev_fraction=1)).report().first().auc > 0.7
+@pytest.mark.parametrize("job", [fit_baseline, compare_models, DelayScorer.train, leakage_report])
+def test_training_names_the_column_and_the_first_line(records, job):
+    with pytest.raises(FeatureRangeError, match=r"^distance .* line_no 202\.$"):
+        job(records, settings=Settings(dev_fraction=1))
 
 
-def test_the_compared_models_still_learn(records):
-    grids = [LogisticGrid((0.01,), (0.0,)), BoostedGrid((3,), (3,))]
-    assert all(row.auc > 0.65 for row in compare_models(records, grids).results.collect())
+def test_an_absurd_delay_is_noticed_in_the_mean_that_it_spoils(make_records):
+    absurd = csv_line(origin="ONCE", dep_delay="1e300")
+    with pytest.raises(FeatureRangeError, match=r"^hist_origin_delay .* line_no 202\.$"):
+        DelayScorer.train(make_records([*learnable_lines(200), absurd]))
 
 
-def test_an_absurd_planned_flight_gets_a_probability(records, make_table):
-    planned = make_table("planned_flights", [flight(**KNOWN_CODES, flight_id=1, distance=-1e300)])
-    assert 0 <= DelayScorer.train(records).score(planned).first().prob_delay <= 1
+def test_scoring_names_the_column_and_the_first_flight(make_records, make_table):
+    times = {7: 900.0, 8: -1e300, 9: 1e39}
+    planned = [flight(**KNOWN_CODES, flight_id=n, crs_dep_time=time) for n, time in times.items()]
+    scorer = DelayScorer.train(make_records(learnable_lines(200)))
+    with pytest.raises(FeatureRangeError, match=r"^crs_dep_time .* flight_id 8\.$"):
+        scorer.score(make_table("planned_flights", planned))

@@ -1,25 +1,35 @@
 """The ridge model's weights, scores and leakage report against an exact fit by Newton's method."""
 
+import math
 from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from offblock.errors import MissingClassError, TableStateError
+from offblock.functions.holidays import FEDERAL_HOLIDAYS
 from offblock.operators.categories import CODES_AND_TIME_BIN
+from offblock.operators.row_features import (
+    with_calendar,
+    with_label,
+    with_time_of_day,
+    with_weather_flags,
+)
 from offblock.operators.sampling import in_training
+from offblock.plans.backtest import yearly_backtest
 from offblock.plans.features import FULL_NUMBERS, FULL_SLOTS
 from offblock.plans.scoring import DelayScorer
 from offblock.queries import models, streams
 from offblock.queries.feature_tables import FULL_FEATURE_TABLE_SQL, PLANNED_FLIGHT_FEATURES_SQL
 from offblock.queries.ingest import typed_flight_lines
-from offblock.queries.inputs import staged_records
+from offblock.queries.inputs import staged_records, usable_flights
 from offblock.queries.sampling import balanced_training_set
 from offblock.sources.tables import read_table
-from tests.support.brute_force import pairwise_auc, ridge_logistic, sigmoid
+from tests.support.brute_force import elastic_net_logistic, pairwise_auc, ridge_logistic, sigmoid
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.made_up import HEADER, csv_line
+from tests.support.made_up import HEADER, csv_line, flight
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -41,11 +51,23 @@ def slots(rows: pd.DataFrame, train: pd.DataFrame, numbers=FULL_NUMBERS) -> pd.D
     return pd.DataFrame(columns).join(rows[list(numbers)]).dropna().astype(float)
 
 
-def exact_scores(rows, train, numbers=FULL_NUMBERS, penalty: float = 0.01) -> pd.Series:
-    intercept, coefficients = ridge_logistic(slots(train, train, numbers), train.delayed, penalty)
+def exact_scores(rows, train, numbers=FULL_NUMBERS) -> pd.Series:
+    intercept, coefficients = ridge_logistic(slots(train, train, numbers), train.delayed)
     return sigmoid(intercept + slots(rows, train, numbers) @ coefficients)
 
 
+def with_statistics_of(trains: pd.Series, raw: pd.DataFrame, features: pd.DataFrame) -> pd.DataFrame:
+    """The features, with mean delays, airport lists and congestion from the training rows alone."""
+    honest, known_delay = features.copy(), raw.dep_delay.where(trains)
+    for level, keys in (("origin", [raw.origin]), ("route", [raw.origin, raw.dest])):
+        honest[f"hist_{level}_delay"] = known_delay.groupby(keys).transform("mean").fillna(0)
+    for role in ("origin", "dest"):
+        busiest = by_frequency(raw[role][trains])[:30]
+        honest[role] = raw[role].where(raw[role].isin(busiest), "other")
+        honest[f"{role}_congestion"] = trains.groupby(honest[role]).transform("sum")
+    return honest
+
+
 def test_coefficients_minimise_the_ridge_objective(spark, data_dir):
     train = run_sql(data_dir, FULL_FEATURE_TABLE_SQL).to_pandas()
     inputs = slots(train, train).to_numpy()
@@ -86,14 +108,7 @@ def test_the_leakage_report_equals_a_plain_recomputation(spark, data_dir):
     raw = marked.toArrow().to_pandas().set_index("line_no").sort_index()
     whole = run_sql(data_dir, FULL_FEATURE_TABLE_SQL).to_pandas().set_index("line_no").sort_index()
 
-    honest, known_delay = whole.copy(), raw.dep_delay.where(raw.trains)
-    for level, keys in (("origin", [raw.origin]), ("route", [raw.origin, raw.dest])):
-        honest[f"hist_{level}_delay"] = known_delay.groupby(keys).transform("mean").fillna(0)
-    for role in ("origin", "dest"):
-        busiest = by_frequency(raw[role][raw.trains])[:30]
-        honest[role] = raw[role].where(raw[role].isin(busiest), "other")
-        honest[f"{role}_congestion"] = raw.trains.groupby(honest[role]).transform("sum")
-
+    honest = with_statistics_of(raw.trains, raw, whole)
     no_weather = [name for name in FULL_NUMBERS if not name.startswith("is_")]
     variants = {
         "whole_file": (whole, FULL_NUMBERS),
@@ -110,7 +125,7 @@ def test_the_leakage_report_equals_a_plain_recomputation(spark, data_dir):
         assert row.auc == pytest.approx(exact_auc, abs=0.001)
 
 
-def test_the_ridge_points_of_the_logistic_grid_equal_exact_fits_on_the_copies(spark, awkward_dir):
+def test_all_points_of_the_logistic_grid_equal_exact_fits_on_the_copies(spark, awkward_dir):
     assigned = balanced_training_set(spark, awkward_dir).drop("delayed").toArrow().to_pandas()
     rows = run_sql(awkward_dir, FULL_FEATURE_TABLE_SQL).to_pandas().merge(assigned, on="line_no")
     train, test = rows[rows.part == "train"], rows[rows.part == "test"]
@@ -118,16 +133,52 @@ def test_the_ridge_points_of_the_logistic_grid_equal_exact_fits_on_the_copies(sp
 
     board = models.logistic_grid(spark, awkward_dir).collect()
     assert [row.auc for row in board] == sorted((row.auc for row in board), reverse=True)
-    ridge_rows = [row for row in board if row.elastic_net_param == 0]
-    assert sorted(row.reg_param for row in ridge_rows) == [0.01, 0.1]
-    for row in ridge_rows:
-        scores = exact_scores(test, copies, penalty=row.reg_param)
+    assert sorted(row[:2] for row in board) == [(0.01, 0), (0.01, 0.5), (0.1, 0), (0.1, 0.5)]
+    for row in board:
+        intercept, weights = elastic_net_logistic(slots(copies, copies), copies.delayed, *row[:2])
+        # Summed row by row, equal inputs tie exactly; a matrix product may round them apart.
+        scores = sigmoid(intercept + (slots(test, copies) * weights).apply(math.fsum, axis=1))
         labels = test.delayed[scores.index]
         assert (row.tn + row.fp, row.fn + row.tp) == ((labels == 0).sum(), (labels == 1).sum())
         assert row.fp + row.tp == (scores > 0.5).sum()
         assert row.auc == pytest.approx(pairwise_auc(scores, labels), abs=0.002)
 
 
+def test_the_backtest_equals_exact_fits_on_the_earlier_years(spark, sample_dir):
+    flights = with_calendar(usable_flights(spark, sample_dir), {"holiday_flag": FEDERAL_HOLIDAYS})
+    described = with_label(with_time_of_day(with_weather_flags(flights)))
+    dated = described.withColumn("year", F.year("flight_date")).dropna(subset="year")
+    raw = dated.drop("flight_date").toArrow().to_pandas()
+
+    report = models.yearly_backtest(spark, sample_dir).collect()
+    assert [row.test_year for row in report] == sorted(set(raw.year))[1:]
+    for row in report:
+        trains, tests = raw.year < row.test_year, raw.year == row.test_year
+        features = with_statistics_of(trains, raw, raw)
+        scores = exact_scores(features[tests], features[trains])
+        labels = raw.delayed[scores.index]
+        assert row[1:4] == (trains.sum(), len(scores), tests.sum() - len(scores))
+        exact = labels.mean(), scores.mean(), pairwise_auc(scores, labels)
+        assert row[4:] == pytest.approx(exact, abs=0.001)
+
+
+def test_backtest_years_without_a_model_or_test_rows_keep_their_row(spark, make_table, empty_dir):
+    history = [
+        flight(fl_date="2020-1-1"),
+        flight(fl_date="2021-1-1", dep_delay=30.0),
+        flight(fl_date="2021-1-2", airline="NEW"),
+        flight(fl_date="2022-1-1", airline="NEWER"),
+        flight(fl_date="2023-2-30"),
+        flight(fl_date="2024-1-1", distance=float("nan")),
+    ]
+    flights = make_table("flights", [{**row, "flight_id": n} for n, row in enumerate(history)])
+    assert list(map(tuple, yearly_backtest(flights).collect())) == [
+        (2021, 1, 1, 1, 1.0, None, None),
+        (2022, 3, 0, 1, None, None, None),
+    ]
+    assert models.yearly_backtest(spark, empty_dir).isEmpty()
+
+
 def test_a_stored_model_scores_as_before(spark, awkward_dir, tmp_path):
     scorer = DelayScorer.train(staged_records(spark, awkward_dir))
     scorer.save(str(tmp_path))
