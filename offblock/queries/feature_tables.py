@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from offblock.operators import vectors
 from offblock.operators.categories import CODES, CODES_AND_TIME_BIN, Dictionaries
+from offblock.operators.drift import feature_drift
 from offblock.plans import diagnostics, features
 from offblock.queries.airports import AIRPORT_VIEWS_SQL, collapsed_sql, congestion_sql
 from offblock.queries.encoding import dictionary_sql
@@ -170,3 +171,42 @@ FEATURE_LABEL_CORRELATION_SQL = f"WITH features AS ({FULL_FEATURE_TABLE_SQL})" +
     FROM features"""
     for name in features.FULL_NUMBERS
 )
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input of the planned flights has moved from the training file."""
+    records = staged_records(spark, data_dir)
+    statistics = features.full_statistics(records)
+    return feature_drift(
+        features.full_feature_table(records, statistics=statistics),
+        features.planned_feature_table(read_table(spark, data_dir, "planned_flights"), statistics),
+        CODES_AND_TIME_BIN,
+        features.FULL_NUMBERS,
+    )
+
+
+def _drift_sql(name: str, kind: str) -> str:
+    number = f"{name}::DOUBLE" if kind == "numeric" else "NULL::DOUBLE"
+    frame = "ORDER BY value" if kind == "numeric" else "PARTITION BY value"
+    train, planned = (f"sum({n}) OVER ({frame}) / nullif(sum({n}) OVER (), 0)" for n in "tp")
+    return f"""
+    SELECT '{name}' AS feature, '{kind}' AS kind,
+           count(*) FILTER (trains) AS train_rows, count(*) FILTER (NOT trains) AS planned_rows,
+           avg({number}) FILTER (trains) AS train_mean,
+           avg({number}) FILTER (NOT trains) AS planned_mean,
+           (SELECT {"max(gap)" if kind == "numeric" else "sum(gap) / 2"} FROM (
+               SELECT abs({train} - {planned}) AS gap FROM (
+                   SELECT {name} AS value, count(*) FILTER (trains) AS t,
+                          count(*) FILTER (NOT trains) AS p
+                   FROM sides GROUP BY ALL))) AS drift
+    FROM sides"""
+
+
+FEATURE_DRIFT_REPORT_SQL = f"""
+WITH sides AS MATERIALIZED (
+    SELECT *, true AS trains FROM ({FULL_FEATURE_TABLE_SQL})
+    UNION ALL BY NAME SELECT *, false AS trains FROM ({PLANNED_FLIGHT_FEATURES_SQL})
+)""" + " UNION ALL ".join(
+    [_drift_sql(name, "category") for name in CODES_AND_TIME_BIN]
+    + [_drift_sql(name, "numeric") for name in features.FULL_NUMBERS]
+)
