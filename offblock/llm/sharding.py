@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.errors import ConfigurationError
+from offblock.functions.search import count_below
 from offblock.llm.hilbert import hilbert_index
 from offblock.operators.ranking import running_totals, running_totals_by_range
 from offblock.parallel import run_side_by_side
@@ -107,9 +108,5 @@ def _quantised(rows: DataFrame, value: Column, bits: int) -> Column:
     if not cuts:
         return F.lit(0)
     values = F.array(*(F.lit(cut.value) for cut in cuts))
-    cuts_below = F.aggregate(
-        F.lit([2**bit for bit in reversed(range(len(cuts).bit_length()))]),
-        F.lit(0),
-        lambda at, step: F.when(F.get(values, at + step - 1) < value, at + step).otherwise(at),
-    )
+    cuts_below = count_below(values, value, len(cuts))
     return F.expr(f"array(0, {', '.join(str(cut.closed) for cut in cuts)})")[cuts_below]

@@ -49,7 +49,6 @@ def simhash_groups(
     """
     if shingle_words < 1:
         raise ConfigurationError("A shingle must have at least one word.")
-    covering = cut_into_segments(max_distance, segments)
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), whole_text(text).alias("text"))
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,6 +58,17 @@ def simhash_groups(
 
     keyed = texts.where(F.col("doc_id").isNotNull())
     prints = stage(map_batches(keyed, fingerprint, "doc_id long, fingerprint long"), "fingerprints")
+    return fingerprint_groups(prints, max_distance, segments, tile_side)
+
+
+def fingerprint_groups(
+    prints: DataFrame,
+    max_distance: int = MAX_DISTANCE,
+    segments: int | None = None,
+    tile_side: int = TILE_SIDE,
+) -> DataFrame:
+    """``simhash_groups`` for a stored table of ``doc_id`` and ``fingerprint``, neither null."""
+    covering = cut_into_segments(max_distance, segments)
     classes = stage(
         prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id"), F.count("*").alias("rows")),
         "fingerprint-classes",

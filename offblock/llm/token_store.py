@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.errors import ConfigurationError, TableStateError
-from offblock.filesystem import list_names, qualified
+from offblock.filesystem import exists, qualified
 from offblock.llm.arrays import bounded_slices
 from offblock.llm.text import text_slices, whole_text
 from offblock.llm.token_file import BLOCK_IDS, TokenFileReader, TokenFileWriter, bits_for
@@ -58,7 +58,7 @@ class TokenStore:
         spark = docs.sparkSession
         if not 0 <= end_id < 2**32 or block_ids < 1:
             raise ConfigurationError("end_id must fit in 32 bits, and block_ids be at least 1.")
-        if list_names(spark, path, "manifest"):
+        if exists(spark, f"{path}/manifest"):
             raise TableStateError(f"{path} already holds a token store.")
         ordered = (
             docs.select(F.col(key).cast("long").alias("doc_id"), whole_text(text).alias("text"))

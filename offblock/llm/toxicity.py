@@ -73,7 +73,7 @@ class ToxicityModel:
         """Index the result of ``labelled_examples``, with term rarity counted over all ``corpus``.
 
         Examples with equal vectors share one place and one vote, so copies cannot outvote the rest.
-        If only one label occurs, all scores lie on its side; without examples they are a half.
+        If only one label occurs, all scores lie on its side; without examples they are 0.
         """
         if neighbours < 1 or max_terms < 1:
             raise ConfigurationError("neighbours and max_terms must be at least 1.")
@@ -177,6 +177,8 @@ def _vote(cosines: np.ndarray, shares: np.ndarray) -> np.ndarray:
 
 def _calibration(examples: ExampleSet, neighbours: int) -> tuple[float, float]:
     """Slope and intercept by Platt's method, from the vote of the other examples on each."""
+    if not len(examples.vectors):
+        return 0.0, -np.inf
     rows, cosines = examples.index.search(examples.vectors, neighbours + 1)
     is_own = rows == np.arange(len(rows))[:, None]
     votes_there = ~is_own | (examples.totals > 1)[:, None]
