@@ -18,22 +18,26 @@ from offblock.llm.block_max import SparseRows
 from offblock.llm.text import Words, text_slices
 from offblock.llm.workers import map_batches
 
-STEM_LENGTHS = (4, 5, 6, 7)
+STEM_LENGTHS = (3, 4, 5, 6, 7)
 
 # The empty stem, which every word has. It makes a vector tell how dense its other terms are.
 ANY_WORD = "*"
 
-# The G statistic that chance exceeds once in a thousand terms.
-_LEAST_EVIDENCE = 10.83
-_LEAST_LIFT = 40
+# The G statistic that chance exceeds once in a hundred terms.
+_LEAST_EVIDENCE = 6.63
+_LEAST_LIFT = 20
 _MAX_TERM_BYTES = 256
+_PASSAGE_WORDS = 150
+# Fractions of a text are summed as integers, so the sums do not depend on the order.
+_PARTS = 1000
 
 
 def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     """``ANY_WORD``, then the terms that most clearly mark label 1, up to ``max_terms`` in all.
 
     A term qualifies if it is in a far larger share of those texts than of the others, and a G-test
-    rules out chance. Strings of over 256 bytes are not taken for words.
+    rules out chance. Long texts hold many rare words by accident, so a text counts in full only if
+    it has the term once in every 150 words. Strings of over 256 bytes are not taken for words.
     """
     sizes = dict(examples.groupBy("label").count().collect())
     marked, others = sizes.get(1, 0), sizes.get(0, 0)
@@ -42,7 +46,7 @@ def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     counts = (
         map_batches(examples, _count_by_label, "term string, marked long, others long")
         .groupBy("term")
-        .agg(F.sum("marked").alias("marked"), F.sum("others").alias("others"))
+        .agg(*((F.sum(side) / _PARTS).alias(side) for side in ("marked", "others")))
     )
     with_term = F.col("marked"), F.col("others")
     evidence = 2 * (
@@ -83,7 +87,7 @@ def _forms(words: pa.Array) -> pa.Array:
     forms = [pc.if_else(pc.greater(lengths, 0), bare, None)]
     for length in STEM_LENGTHS:
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(bare, 0, length), ANY_WORD, "")
-        forms.append(pc.if_else(pc.greater_equal(lengths, length), stems, None))
+        forms.append(pc.if_else(pc.greater(lengths, length), stems, None))
     return pa.concat_arrays(forms)
 
 
@@ -94,24 +98,17 @@ def _count_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         forms = _forms(coded.dictionary).dictionary_encode()
         kinds = len(forms.dictionary)
         terms = forms.indices.fill_null(-1).to_numpy().reshape(len(STEM_LENGTHS) + 1, -1)
-        owners, codes = _distinct_pairs(owners_of(words.counts), coded.indices.to_numpy())
-        exists = terms[:, codes] >= 0
-        owners = np.broadcast_to(owners, exists.shape)[exists]
-        owners, terms = _distinct_pairs(owners, terms[:, codes][exists])
+        terms = terms[:, coded.indices.to_numpy()]
+        cells = (owners_of(words.counts) * kinds + terms)[terms >= 0]
+        cells, repeats = np.unique(cells, return_counts=True)
+        owners, terms = np.divmod(cells, max(kinds, 1))
+        presence = np.minimum(_PARTS * _PASSAGE_WORDS * repeats // words.counts[owners], _PARTS)
         is_marked = part["label"].to_numpy()[owners] == 1
-        yield pa.record_batch(
-            {
-                "term": forms.dictionary,
-                "marked": np.bincount(terms[is_marked], minlength=kinds),
-                "others": np.bincount(terms[~is_marked], minlength=kinds),
-            }
+        marked, others = (
+            np.bincount(terms, presence * side, kinds).astype(np.int64)
+            for side in (is_marked, ~is_marked)
         )
-
-
-def _distinct_pairs(owners: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(owners << 32 | items)
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    return pairs >> 32, pairs & (2**32 - 1)
+        yield pa.record_batch({"term": forms.dictionary, "marked": marked, "others": others})
 
 
 def _log_likelihood(first: Column, second: Column) -> Column:
