@@ -19,6 +19,8 @@ from offblock.scratch import Measured, stage
 
 LINKS_PER_TASK = 500_000
 
+_ORDER = ("rank", "spoke")
+
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Measured:
     """``node`` and ``component``, its smallest reachable node, for all ends of the links ``a``-``b``.
@@ -67,8 +69,9 @@ def _contract(graph: DataFrame, count: int, links_per_task: int, seed: int) -> D
         F.when(a_leads, F.col("b")).otherwise(F.col("a")).alias("spoke"),
     )
     # Ranges keep a hub's links together, yet spread them if they are too many for one task.
+    # Sorting makes a task that is run again choose the same roots.
     tasks = -(-count // links_per_task)
-    dealt = oriented.repartitionByRange(tasks, "rank", "spoke")
+    dealt = oriented.repartitionByRange(tasks, *_ORDER).sortWithinPartitions(*_ORDER)
     members = map_batches(dealt, partial(_local_roots, 2 * links_per_task), "node long, root long")
     opinions = Window.partitionBy("node").orderBy(F.xxhash64(F.lit(seed), "root"), "root")
     return members.withColumns(
@@ -88,10 +91,9 @@ def _local_roots(most_links: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def _roots_of(links: pa.RecordBatch) -> pa.RecordBatch:
+    """Every node with the first hub that these links connect it to."""
     hubs = links["hub"].to_numpy()
     nodes, ends = np.unique(np.append(hubs, links["spoke"].to_numpy()), return_inverse=True)
     groups = merge_roots(np.arange(len(nodes)), *np.split(ends, 2))
-    by_rank = np.argsort(links["rank"].to_numpy())
-    found, first = np.unique(groups[ends[by_rank]], return_index=True)
-    leaders = hubs[by_rank[first]]
-    return pa.record_batch({"node": nodes, "root": leaders[np.searchsorted(found, groups)]})
+    found, first = np.unique(groups[ends[: len(hubs)]], return_index=True)
+    return pa.record_batch({"node": nodes, "root": hubs[first][np.searchsorted(found, groups)]})

@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.errors import ConfigurationError
@@ -22,10 +22,11 @@ from offblock.scratch import stage
 GROUP_PIECES = 4096
 
 _PIECE_SCHEMA = (
-    "doc_id long, copy int, piece long, source string, cluster string, token_start long, "
+    "doc_id long, copy long, piece long, source string, cluster string, token_start long, "
     "n_tokens long, bin_id long, bin_offset long"
 )
 _BIN_NUMBER_BITS = 24
+_COPIES_PER_RUN = 1000
 
 
 def pack_documents(
@@ -45,7 +46,7 @@ def pack_documents(
     tokens, two pieces of one duplicate ``cluster``, or over ``max_per_source`` pieces of one source.
 
     A null source or cluster conflicts with nothing. A null or negative size gives one piece of no
-    tokens. Rows that share a key, null included, are numbered by ``copy`` from 0. Ties go to the
+    tokens. Repeated rows are numbered by ``copy`` from 0, and a null key is kept. Ties go to the
     smaller key and the older bin, so reruns agree. Bin ids are unique but have gaps.
     """
     if capacity < 1 or (max_per_source is not None and max_per_source < 1):
@@ -66,7 +67,7 @@ def pack_documents(
             "room_left": capacity - F.col("n_tokens"),
         }
     )
-    largest_first = ["room_left", "doc_id", "copy", "piece"]
+    largest_first = ["room_left", "doc_id", "copy", "piece", "cluster", "source"]
     pack = partial(_pack_groups, capacity, max_per_source)
     return map_groups(dealt, ["group"], pack, _PIECE_SCHEMA, largest_first)
 
@@ -111,11 +112,18 @@ def best_fit(
 
 
 def _cut_into_pieces(items: DataFrame, capacity: int) -> DataFrame:
-    same_key = Window.partitionBy("doc_id").orderBy("size", "source", "cluster")
+    """Equal rows are counted and then spelled out in runs, so that no pile of them fills a task."""
+    first, last = F.col("first_copy"), F.col("count") - 1
+    run_starts = F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RUN))
+    run = F.sequence(first, F.least(first + _COPIES_PER_RUN - 1, last))
     last_piece = F.expr(f"greatest(size - 1, 0) div {capacity}")
     start = F.col("piece") * capacity
     return (
-        items.withColumn("copy", F.row_number().over(same_key) - 1)
+        items.groupBy(*items.columns)
+        .count()
+        .withColumn("first_copy", F.explode(run_starts))
+        .hint("rebalance", *items.columns, "first_copy")
+        .withColumn("copy", F.explode(run))
         .withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
         .withColumn("token_start", start)
         .withColumn("n_tokens", F.least(F.col("size") - start, F.lit(capacity)))

@@ -15,6 +15,7 @@ from offblock.llm.examples import labelled_examples
 from offblock.llm.quality import QualityModel
 from offblock.llm.statistics import STATISTICS, text_statistics
 from offblock.llm.tables import read_corpus_table
+from offblock.llm.terms import STEM_LENGTHS
 from offblock.llm.toxicity import ToxicityModel
 from tests.llm.made_up import ODD_TEXTS, documents, prose
 from tests.llm.plain import fold_of, words_of
@@ -145,7 +146,7 @@ def test_the_evidence_is_the_nearest_examples_by_plain_tf_idf(examples, make_doc
 
     def counts_of(text: str | None) -> list[int]:
         words = [word.decode().strip(string.punctuation).lower() for word in words_of(text)]
-        stems = [f"{word[:n]}*" for word in words for n in (0, 4, 5, 6, 7) if len(word) >= n]
+        stems = [f"{word[:n]}*" for word in words for n in (0, *STEM_LENGTHS) if len(word) > n]
         return list(map(Counter(words + stems).__getitem__, vocabulary))
 
     counts = np.array([counts_of(text) for text in texts])
