@@ -42,15 +42,16 @@ def feature_drift(
     )
     # Every feature gets its row, even if both sides are empty.
     names = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
-    features = train.sparkSession.range(1).select(F.posexplode(names).alias("slot", "feature", "kind"))
-    report = features.join(summary, "slot", "left").drop("slot")
+    features = train.sparkSession.range(1).select(F.posexplode(names))
+    report = features.toDF("slot", "feature", "kind").join(summary, "slot", "left").drop("slot")
     # Rounding can carry a sum of shares just past 1.
     drift = F.when(F.col("drift") > 1, 1.0).otherwise(F.col("drift"))
     return report.fillna(0, [f"{side}_rows" for side in _SIDES]).withColumn("drift", drift)
 
 
 def _value(slot: int, name: str, kind: str) -> Column:
-    category, number = (F.col(name), F.lit(None)) if kind == "category" else (F.lit(None), F.col(name))
+    value, nothing = F.col(name), F.lit(None)
+    category, number = (value, nothing) if kind == "category" else (nothing, value)
     return F.struct(
         F.lit(slot).alias("slot"),
         category.cast("string").alias("category"),

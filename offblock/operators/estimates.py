@@ -92,14 +92,15 @@ def _in_merge_groups(rows: DataFrame) -> GroupedData:
 
 
 def _outstanding_codes(flights: DataFrame, n: int) -> DataFrame:
-    """The codes that a sketch of fixed size reports: all if they fit, else those above its error."""
+    """What a sketch of fixed size reports: all codes if they fit, else those above its error."""
     size = max(n, _TRACKED_CODES)
     sketches = _in_merge_groups(flights.select(*ROLES)).agg(
         *(F.expr(f"approx_top_k_accumulate({role}, {size})").alias(role) for role in ROLES)
     )
     listed = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {size}), {size})")
     by_role = sketches.unpivot([], ROLES, "role", "sketch").groupBy("role")
-    return by_role.agg(listed.alias("listed")).select("role", F.explode("listed.item").alias("code"))
+    reported = by_role.agg(listed.alias("listed"))
+    return reported.select("role", F.explode("listed.item").alias("code"))
 
 
 def _spare_codes(codes: DataFrame, n: int) -> DataFrame:

@@ -59,9 +59,9 @@ def model_quality(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def binned_auc(scored: DataFrame, by: Sequence[str], bins: int = SCORE_BINS) -> DataFrame:
     """Class sizes and ``auc`` per group from about ``bins`` score bins, off by at most 1.2 / bins.
 
-    The edges are quantiles of each group's delayed rows, and a score on an edge has a bin to itself.
-    Only pairs between the same two edges can be misjudged, and those hold a fixed small share of
-    the delayed rows however closely the scores crowd.
+    The edges are quantiles of each group's delayed rows, and a score on an edge has a bin to
+    itself. Only pairs between the same two edges can be misjudged, and those hold a fixed small
+    share of the delayed rows however closely the scores crowd.
     """
     rows = stage(scored.select(*by, LABEL, "score"), "scores")
     steps = max(1, bins // 2)

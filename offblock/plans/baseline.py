@@ -90,8 +90,8 @@ def fit_baseline(
 ) -> BaselineRun:
     """Sample the lines, build features within the sample, train on 70% and score the rest.
 
-    If ``records`` are parsed anew for every pass, give the data lines' ``line_numbers`` too, so that
-    lines can be counted without parsing them.
+    If ``records`` are parsed anew for every pass, give the data lines' ``line_numbers`` too, so
+    that lines can be counted without parsing them.
     """
     parsed = data_lines(records)
     lines, counted = (
@@ -107,8 +107,8 @@ def fit_baseline(
     dictionaries = Dictionaries.fit(train, CODES)
     model = fit_plain_logistic(one_hot_vectors(train, dictionaries, BASELINE_NUMBERS))
     scored = with_score(model, one_hot_vectors(test, dictionaries, BASELINE_NUMBERS))
-    kept = scored.select("line_no", "part", *CODES, LABEL, "score")
-    return BaselineRun(settings, lines, counted.select("part"), model, stage(kept, "baseline-scores"))
+    kept = stage(scored.select("line_no", "part", *CODES, LABEL, "score"), "baseline-scores")
+    return BaselineRun(settings, lines, counted.select("part"), model, kept)
 
 
 def run_baseline(

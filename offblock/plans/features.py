@@ -125,7 +125,7 @@ def planned_feature_table(planned: DataFrame, statistics: FlightStatistics) -> D
 def flown_feature_table(
     labelled: DataFrame, statistics: FlightStatistics, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The main job's features for clean typed flights, with the label and the numbers in ``keep``."""
+    """The main job's features and label for clean typed flights, plus the numbers ``keep``."""
     return _full_features(labelled, statistics, "flight_id", [LABEL, *keep])
 
 

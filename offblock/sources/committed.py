@@ -1,8 +1,8 @@
 """Parquet folders that count only once a done-marker names them.
 
-Every write goes to a fresh folder. A job that stops half way leaves a folder without a marker, which
-no reader sees, so the job can simply be repeated. Of two writers that want the same marker, one is
-refused.
+Every write goes to a fresh folder. A job that stops half way leaves a folder without a marker,
+which no reader sees, so the job can simply be repeated. Of two writers that want the same marker,
+one is refused.
 """
 
 import bisect

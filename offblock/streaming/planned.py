@@ -15,7 +15,9 @@ from offblock.sources.committed import AppendTable
 from offblock.sources.tables import SCHEMAS
 from offblock.streaming.destination import Destination
 
-_ENRICHED_SCHEMA = f"{SCHEMAS['planned_flights']}, hist_origin_delay double, hist_route_delay double"
+_ENRICHED_SCHEMA = (
+    f"{SCHEMAS['planned_flights']}, hist_origin_delay double, hist_route_delay double"
+)
 _SCORED_SCHEMA = (
     "flight_id bigint, airline string, origin string, dest string, "
     "prob_delay double, prediction double"

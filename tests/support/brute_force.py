@@ -37,7 +37,9 @@ def ridge_logistic(inputs, labels, penalty: float = 0.01) -> tuple[float, np.nda
     return weights[0] - coefficients @ mean, coefficients
 
 
-def elastic_net_logistic(inputs, labels, penalty: float, l1_share: float) -> tuple[float, np.ndarray]:
+def elastic_net_logistic(
+    inputs, labels, penalty: float, l1_share: float
+) -> tuple[float, np.ndarray]:
     """Intercept and coefficients under a mixed penalty, by many proximal gradient steps."""
     inputs, labels = np.asarray(inputs, float), np.asarray(labels, float)
     mean, deviation = inputs.mean(axis=0), inputs.std(axis=0, ddof=1)

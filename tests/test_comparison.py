@@ -86,7 +86,8 @@ def test_every_forest_of_the_grid_is_a_direct_fit_with_seed_42(spark, awkward_di
     assert board.keys() == set(product((50, 100), (5, 10)))
     options = {"labelCol": "delayed", "maxBins": max(32, prepared.training.most_categories)}
     for (trees, depth), row in sorted(board.items()):
-        forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=42, **options).fit(copies)
+        direct = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=42, **options)
+        forest = direct.fit(copies)
         scores = scores_of(classifiers.with_score(forest, prepared.test))
         assert row.auc == pytest.approx(pairwise_auc(scores, labels))
         assert (row.fp, row.tp) == tuple((scores[labels == label] > 0.5).sum() for label in (0, 1))
@@ -113,7 +114,8 @@ def test_with_enough_test_rows_every_family_beats_the_route_history(spark, large
     records = staged_records(spark, large_sample_dir)
     test = split_and_balance(records).test().toArrow().to_pandas()
     assert len(test) >= 15_000
-    floor = max(pairwise_auc(test[name], test.delayed) for name in ("hist_route_delay", "crs_dep_time"))
+    single_features = test.hist_route_delay, test.crs_dep_time
+    floor = max(pairwise_auc(values, test.delayed) for values in single_features)
     assert min(row.auc for row in compare_models(records).results.collect()) > floor
 
 
@@ -212,6 +214,7 @@ def test_the_best_round_has_the_lowest_class_weighted_test_loss(spark, awkward_d
         weight * tree.transform(prepared.test).select("prediction").toArrow()[0].to_numpy()
         for tree, weight in zip(fitted[0].trees, fitted[0].treeWeights)
     ]
-    losses = [log_loss(sigmoid(2 * total), labels, delayed_share) for total in np.cumsum(votes, axis=0)]
+    after_each_tree = sigmoid(2 * np.cumsum(votes, axis=0))
+    losses = [log_loss(scores, labels, delayed_share) for scores in after_each_tree]
     assert curve.test_log_loss.tolist() == pytest.approx(losses)
     assert curve.trees[curve.is_best].tolist() == [np.argmin(losses) + 1]

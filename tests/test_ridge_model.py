@@ -56,7 +56,9 @@ def exact_scores(rows, train, numbers=FULL_NUMBERS) -> pd.Series:
     return sigmoid(intercept + slots(rows, train, numbers) @ coefficients)
 
 
-def with_statistics_of(trains: pd.Series, raw: pd.DataFrame, features: pd.DataFrame) -> pd.DataFrame:
+def with_statistics_of(
+    trains: pd.Series, raw: pd.DataFrame, features: pd.DataFrame
+) -> pd.DataFrame:
     """The features, with mean delays, airport lists and congestion from the training rows alone."""
     honest, known_delay = features.copy(), raw.dep_delay.where(trains)
     for level, keys in (("origin", [raw.origin]), ("route", [raw.origin, raw.dest])):

@@ -62,7 +62,7 @@ def test_a_file_counts_in_the_stored_means_once(spark, make_csv, make_table, tmp
     ]
 
 
-def test_a_file_that_differs_only_in_an_ignored_field_is_another_delivery(spark, make_csv, tmp_path):
+def test_a_file_that_differs_only_in_an_ignored_field_is_new(spark, make_csv, tmp_path):
     loaded = LoadedFlights(spark, str(tmp_path))
     assert loaded.load_file(make_csv([HEADER, csv_line()]))
     assert loaded.load_file(make_csv([HEADER, f"{csv_line()}a remark"]))
@@ -92,7 +92,7 @@ def test_a_batch_merge_writes_each_flight_once_and_a_repeat_nothing(spark, awkwa
     assert files_under(tmp_path) == written
 
 
-def test_a_compacted_history_is_the_same_and_still_ignores_old_reports(spark, awkward_dir, tmp_path):
+def test_a_compacted_history_is_the_same_and_ignores_old_reports(spark, awkward_dir, tmp_path):
     flights, feed = (read_table(spark, awkward_dir, name) for name in ("flights", "flight_feed"))
     history = FlightHistory(spark, str(tmp_path / "live"))
     history.import_flights(flights)

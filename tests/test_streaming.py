@@ -129,11 +129,12 @@ def test_feed_merge(spark, awkward_dir, in_three_batches, destination):
 
 def test_daily_delays(spark, awkward_dir, in_three_batches, destination):
     def start(reports=None):
-        return feed.start_daily_origin_delay(reports or in_three_batches("flight_feed"), destination)
+        arriving = reports or in_three_batches("flight_feed")
+        return feed.start_daily_origin_delay(arriving, destination)
 
     stop_in_second_batch(start, in_three_batches("flight_feed"))
-    between_both_writes = mock.patch.object(feed, "_daily_figures", side_effect=Stopped("on purpose"))
-    with between_both_writes, pytest.raises(StreamingQueryException, match="on purpose"):
+    between_writes = mock.patch.object(feed, "_daily_figures", side_effect=Stopped("on purpose"))
+    with between_writes, pytest.raises(StreamingQueryException, match="on purpose"):
         start().awaitTermination()
     start().awaitTermination()
     replay_last_batch(start, destination)
@@ -188,7 +189,8 @@ def test_a_running_stream_forgets_a_corrected_report_entirely(spark, tmp_path):
 def test_delay_history(spark, awkward_dir, in_three_batches, destination):
     def start():
         history = read_table(spark, awkward_dir, "flights")
-        return planned.start_delay_history(in_three_batches("planned_flights"), history, destination)
+        arriving = in_three_batches("planned_flights")
+        return planned.start_delay_history(arriving, history, destination)
 
     stop_and_resume(start, commit=2)
     replay_last_batch(start, destination)
@@ -198,7 +200,7 @@ def test_delay_history(spark, awkward_dir, in_three_batches, destination):
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-def test_a_hub_in_a_stream_is_spread_over_tasks(spark, configure, make_table, tmp_path, destination):
+def test_a_hub_is_spread_over_tasks(spark, configure, make_table, tmp_path, destination):
     configure("spark.sql.shuffle.partitions", 16)
     configure("spark.sql.files.minPartitionNum", 16)
     for part in range(16):
