@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences.
 
-Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. ``sf_dir``
-is the corpus folder, from which the two classifiers take their labelled examples. All stages but the
-last return the columns that they were given. Null texts count as empty, rows without a ``doc_id`` go
-with the duplicates, and an empty table passes through as empty.
+Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept.
+``sf_dir`` is the corpus folder, from which the two classifiers take their labelled examples. All
+stages but the last return the columns that they were given. Null texts count as empty, rows without
+a ``doc_id`` go with the duplicates, and an empty table passes through as empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
