@@ -1,12 +1,13 @@
 """Anchor points at which all 64-bit fingerprints within a Hamming distance meet.
 
 The anchors are the words of a covering code: every bit string has a home anchor within the covering
-radius. A string at distance ``t`` from it lies within the radius plus ``t`` of that anchor, so it meets
-it by visiting all anchors in that reach (F. Afrati et al., "Fuzzy Joins Using MapReduce", 2012).
+radius. A string at distance ``t`` from it lies within the radius plus ``t`` of that anchor, so it
+meets it by visiting all anchors in that reach (F. Afrati et al., "Fuzzy Joins Using MapReduce",
+2012).
 
-A code over all 64 bits would put thousands of anchors in reach. The fingerprint is therefore cut into
-segments, each with its own code and a share of the distance. Two fingerprints that exceed their share
-in every segment are too far apart, so no link is lost.
+A code over all 64 bits would put thousands of anchors in reach. The fingerprint is therefore cut
+into segments, each with its own code and a share of the distance. Two fingerprints that exceed
+their share in every segment are too far apart, so no link is lost.
 """
 
 import itertools
@@ -68,8 +69,10 @@ class Segment:
         return F.shiftrightunsigned(fingerprint, self.first_bit).bitwiseAND(2**self.length - 1)
 
     def _syndrome(self, fingerprint: Column) -> Column:
-        checks = range(max(self._columns).bit_length())
-        masks = [sum((c >> check & 1) << i for i, c in enumerate(self._columns)) for check in checks]
+        masks = [
+            sum((column >> check & 1) << bit for bit, column in enumerate(self._columns))
+            for check in range(max(self._columns).bit_length())
+        ]
         parities = [F.bit_count(self._bits(fingerprint).bitwiseAND(mask)) % 2 for mask in masks]
         return sum(parity * 2**check for check, parity in enumerate(parities))
 

@@ -1,8 +1,9 @@
 """Exact top-k inner products of sparse vectors, from an inverted index with block maxima.
 
 The indexed rows are cut into blocks, and every term records its largest weight in each. That bounds
-a query's score in a block. Blocks are opened best bound first, until no bound reaches the k-th score
-found (after S. Ding and T. Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", 2011).
+a query's score in a block. Blocks are opened best bound first, until no bound reaches the k-th
+score found (after S. Ding and T. Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes",
+2011).
 """
 
 from dataclasses import dataclass

@@ -23,7 +23,7 @@ _ORDER = ("rank", "spoke")
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Measured:
-    """``node`` and ``component``, its smallest reachable node, for all ends of the links ``a``-``b``.
+    """Each ``node`` of the links ``a``-``b`` with its ``component``: the smallest it can reach.
 
     Links with a null end or from a node to itself are ignored.
     """

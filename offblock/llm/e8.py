@@ -1,7 +1,8 @@
 """Locality-sensitive hashing with the E8 lattice, whose cells are the roundest in eight dimensions.
 
-E8 holds the vectors with an even sum whose coordinates are all integers or all halves of odd numbers
-(J. Conway and N. Sloane, "Fast Quantizing and Decoding Algorithms for Lattice Quantizers", 1982).
+E8 holds the vectors with an even sum whose coordinates are all integers or all halves of odd
+numbers (J. Conway and N. Sloane, "Fast Quantizing and Decoding Algorithms for Lattice Quantizers",
+1982).
 """
 
 import itertools
@@ -15,8 +16,8 @@ from offblock.functions.draws import DEFAULT_SEED
 
 RANK = 8
 
-# Measured on unrelated directions: one more lattice per key leaves a 25th of the chance meetings, and
-# takes this many times the tables to find as many true pairs.
+# Measured on unrelated directions: one more lattice per key leaves a 25th of the chance meetings,
+# and takes this many times the tables to find as many true pairs.
 _VECTORS_FOR_DEFAULTS = 100_000
 _STRANGERS_SHED_PER_LATTICE = 25
 _TABLES_PER_LATTICE = 1.35
@@ -52,8 +53,8 @@ class LatticeHash:
     """``tables`` independent grids, each the product of ``lattices`` shifted copies of E8.
 
     ``spread`` is how far, per projected coordinate and in lattice units, two vectors lie apart when
-    they are just similar enough. A vector is looked for in its own cell and ``probes`` more. With the
-    defaults such a pair is found in about 999 of 1,000 cases, and closer pairs more often.
+    they are just similar enough. A vector is looked for in its own cell and ``probes`` more. With
+    the defaults such a pair is found in about 999 of 1,000 cases, and closer pairs more often.
     """
 
     tables: int = 8

@@ -70,7 +70,7 @@ def embedding_groups(
         outline=meetings,
     )
     found = stage(found, "vector-links")
-    components = connected_components(found.select(F.col("root").alias("a"), F.col("id").alias("b")))
+    components = connected_components(found.select("root", "id").toDF("a", "b"))
     counted = classes.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
     linked = (
         join_lookup(counted.withColumnRenamed("id", "node"), components, ["node"])

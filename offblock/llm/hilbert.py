@@ -1,8 +1,8 @@
 """The position of a grid cell along the Hilbert curve, as a built-in Spark expression.
 
 The curve is walked one bit of every coordinate at a time, as a state machine (C. Hamilton, "Compact
-Hilbert Indices", 2006). A state is the corner where the curve enters a cube and the axis along which
-its exit lies.
+Hilbert Indices", 2006). A state is the corner where the curve enters a cube and the axis along
+which its exit lies.
 """
 
 from collections.abc import Sequence
@@ -40,7 +40,7 @@ def _walk(cells: Column, index: Column, state: Column) -> Column:
 
 
 def _transitions(axes: int) -> list[int]:
-    """Per state and orthant: the next state, and in the low bits the orthant's turn on the curve."""
+    """Per state and orthant: the next state, and in the low bits the orthant's turn."""
     corners = 2**axes
     table = [0] * (axes * corners * corners)
 

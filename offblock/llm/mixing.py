@@ -112,7 +112,8 @@ def _size_per_weight(sources: Measured, share: float, max_repeats: float) -> flo
     """What one unit of weight is worth to the sources that stay below their limit.
 
     Sources reach their limits in the order of size per weight. Setting one more of them aside
-    raises the others' quota exactly if it was over its limit, so the largest quota is the final one.
+    raises the others' quota exactly if it was over its limit, so the largest quota is the final
+    one.
     """
     claims = sources.bounding(sources.rows.where(F.col("weight") > 0))
     last_to_fill_first = [F.desc(F.col("source_size") / F.col("weight")), "source"]

@@ -66,7 +66,7 @@ class NeighbourIndex:
         neighbours among all rows are found, and the cheapest plan that recalls enough of them wins.
         """
         if min(k, tables, sample_rows, sample_queries) < 1 or not 0 < target_recall <= 1:
-            raise ConfigurationError("Counts must be at least 1, and the recall above 0 and up to 1.")
+            raise ConfigurationError("Counts and recall must be positive, the recall at most 1.")
         usable = usable_vectors(rows, key, vector)
         size = usable.count()
         draw = uniform_draw(F.col("id"), "index-sample", seed)
@@ -119,7 +119,7 @@ class NeighbourIndex:
 def exact_neighbours(
     rows: DataFrame, queries: DataFrame, k: int, key: str = "vec_id", vector: str = "embedding"
 ) -> DataFrame:
-    """What a search without misses returns: blocks of queries against all rows, to measure recall."""
+    """A search without misses, to measure recall by: blocks of queries against all rows."""
     candidates, asked = (usable_vectors(table, key, vector) for table in (rows, queries))
     return _exhaustive(candidates, asked, k, TILE_SIDE)
 
@@ -181,10 +181,10 @@ def _rerank(k: int, tiles: Tiles) -> Iterator[pa.RecordBatch]:
         for rows in uniform_slices([stored], len(stored)):
             for queries in uniform_slices([tiles.rows[visitors]], len(tiles.rows)):
                 if len(queries["vector"][0]) == len(rows["vector"][0]):
-                    yield _best_in_probed_buckets(queries, rows, k)
+                    yield _best_of_probed(queries, rows, k)
 
 
-def _best_in_probed_buckets(queries: pa.RecordBatch, rows: pa.RecordBatch, k: int) -> pa.RecordBatch:
+def _best_of_probed(queries: pa.RecordBatch, rows: pa.RecordBatch, k: int) -> pa.RecordBatch:
     keys, ids, vectors = rows["key"].to_numpy(), rows["id"].to_numpy(), as_matrix(rows["vector"])
     spare = len(ids) - len(np.unique(ids))
     query_ids = queries["id"].to_numpy()
@@ -210,7 +210,7 @@ def _best_in_probed_buckets(queries: pa.RecordBatch, rows: pa.RecordBatch, k: in
 def _smallest(
     ids: np.ndarray, distances: np.ndarray, k: int, repeats: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` distinct ids with the smallest distances, of ids that have up to so many repeats."""
+    """The ``k`` distinct ids with the smallest distances, given how many ids are repeats."""
     if len(ids) > k + repeats:
         near = distances <= np.partition(distances, k + repeats)[k + repeats]
         ids, distances = ids[near], distances[near]

@@ -1,8 +1,9 @@
 """Hashing for Euclidean distance by Gaussian projections, with query-directed probing.
 
-A bucket is a slot on each of several random lines. A neighbour that misses the query's bucket is most
-likely just across the slot borders nearest to the query, so other buckets are tried in the order of
-their summed squared distances to the borders crossed (Q. Lv et al., "Multi-Probe LSH", 2007).
+A bucket is a slot on each of several random lines. A neighbour that misses the query's bucket is
+most likely just across the slot borders nearest to the query, so other buckets are tried in the
+order of their summed squared distances to the borders crossed (Q. Lv et al., "Multi-Probe LSH",
+2007).
 """
 
 import math
@@ -72,7 +73,7 @@ class PStableHash:
 
 @dataclass(frozen=True)
 class ProbePlan:
-    """A hashing and its probes per table, with the recall and the work that they had on a sample."""
+    """A hashing and its probes per table, with their recall and work on a sample."""
 
     hashing: PStableHash
     probes: int

@@ -1,7 +1,7 @@
 """Pack documents into training sequences by best fit, keeping conflicting documents apart.
 
-Pieces are dealt by a hash into groups of a few thousand, so that each group is a small likeness of the
-corpus however large a source or a cluster of duplicates is. Groups are packed independently.
+Pieces are dealt by a hash into groups of a few thousand, so that each group is a small likeness of
+the corpus however large a source or a cluster of duplicates is. Groups are packed independently.
 """
 
 import bisect
@@ -42,8 +42,9 @@ def pack_documents(
     """Give every piece of every document a ``bin_id`` and its ``bin_offset`` there.
 
     A document of ``size`` tokens is cut into pieces of ``capacity`` and a rest, so nothing is lost;
-    ``token_start`` and ``n_tokens`` say which tokens a piece has. No bin holds more than ``capacity``
-    tokens, two pieces of one duplicate ``cluster``, or over ``max_per_source`` pieces of one source.
+    ``token_start`` and ``n_tokens`` say which tokens a piece has. No bin holds more than
+    ``capacity`` tokens, two pieces of one duplicate ``cluster``, or over ``max_per_source`` pieces
+    of one source.
 
     A null source or cluster conflicts with nothing. A null or negative size gives one piece of no
     tokens. Repeated rows are numbered by ``copy`` from 0, and a null key is kept. Ties go to the

@@ -97,7 +97,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, with the labelled examples that say so."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     model = ToxicityModel.fit(training_examples(spark, data_dir, "toxic"), docs)
-    return model.score(docs).select(*_verdict("toxic", F.col("toxicity.score")), "toxicity.evidence")
+    scored = model.score(docs)
+    return scored.select(*_verdict("toxic", F.col("toxicity.score")), "toxicity.evidence")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +110,8 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, its ten nearest among all; the score is the distance."""
     rows = read_corpus_table(spark, data_dir, "embeddings")
-    found = NeighbourIndex.build(rows, NEAREST).search(rows.where(F.col("vec_id") % QUERY_EVERY == 0))
-    return found.withColumnRenamed("distance", "score")
+    asked = rows.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return NeighbourIndex.build(rows, NEAREST).search(asked).withColumnRenamed("distance", "score")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,17 +146,19 @@ def _at_anchors(classes: DataFrame, covering: list[Segment]) -> DataFrame:
     copies = classes.repartition(tasks, "id").select(
         "id", value, F.posexplode(anchors).alias("position", "bucket")
     )
-    return copies.select("id", value, "bucket", (F.col("position") < len(covering)).alias("resident"))
+    is_home = F.col("position") < len(covering)
+    return copies.select("id", value, "bucket", is_home.alias("resident"))
 
 
 def _link(max_distance: int, tiles: Tiles) -> Iterator[pa.RecordBatch]:
-    """Links that connect what the close pairs of these tiles connect: one per fingerprint at most."""
+    """At most one link per fingerprint, which connect what the close pairs of the tiles do."""
     values = tiles.rows["fingerprint"].to_numpy().view(np.uint64)
     ids, nodes = np.unique(tiles.rows["id"].to_numpy(), return_inverse=True)
     roots = np.arange(len(ids))
     guests = tiles.splits - tiles.starts
     visitors = ranges(tiles.starts, guests)
-    first_host, hosts = np.repeat(tiles.splits, guests), np.repeat(tiles.ends - tiles.splits, guests)
+    first_host = np.repeat(tiles.splits, guests)
+    hosts = np.repeat(tiles.ends - tiles.splits, guests)
     for step in bounded_slices(hosts, _PAIRS_PER_STEP):
         left, right = np.repeat(visitors[step], hosts[step]), ranges(first_host[step], hosts[step])
         close = np.bitwise_count(values[left] ^ values[right]) <= max_distance

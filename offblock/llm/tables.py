@@ -15,7 +15,7 @@ from offblock.llm.examples import labelled_examples
 
 @dataclass(frozen=True)
 class Holdout:
-    """The documents whose id, as text, has a CRC-32 with this remainder. No model learns from them."""
+    """The documents kept from training: those whose id, as text, has this CRC-32 remainder."""
 
     folds: int
     remainder: int

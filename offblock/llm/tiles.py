@@ -1,8 +1,8 @@
 """Compare the rows that meet in a bucket, in tiles of bounded size however full the bucket is.
 
 A row is a ``resident`` of a ``bucket`` or else a visitor there, and every visitor is to meet every
-resident. In an overfull bucket both sides are cut into slices by a hash of their ``id``, and each pair
-of slices is a tile. Every meeting thus takes place in exactly one tile.
+resident. In an overfull bucket both sides are cut into slices by a hash of their ``id``, and each
+pair of slices is a tile. Every meeting thus takes place in exactly one tile.
 """
 
 from collections.abc import Callable, Iterable, Iterator

@@ -33,7 +33,7 @@ _NEWTON_STEPS = 25
 
 @dataclass(frozen=True)
 class ExampleSet:
-    """Distinct unit vectors, each with its first example's id, and how many are toxic of how many."""
+    """Distinct unit vectors, each with its first example's id and its toxic and total counts."""
 
     vectors: SparseRows
     terms: int

@@ -35,7 +35,9 @@ def odd_corpus(make_corpus) -> str:
     texts = [*made_up.ODD_TEXTS, *(made_up.prose(rng, rng.randint(5, 80)) for _ in range(60))]
     docs = made_up.documents(texts, first_id=-3)
     values = [0, 1, 1, None, 7]
-    labels = [{"doc_id": n, "quality": values[n % 5], "toxic": values[n % 4]} for n in range(-9, 50)]
+    labels = [
+        {"doc_id": n, "quality": values[n % 5], "toxic": values[n % 4]} for n in range(-9, 50)
+    ]
     vectors = [*made_up.UNUSABLE_VECTORS, *([rng.gauss(0, 1), 1.0, 2.0] for _ in range(30))]
     embeddings = [
         {"vec_id": 50 * n, "embedding": vector, "label": values[n % 5]}

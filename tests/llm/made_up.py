@@ -8,14 +8,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "One", "two Words", " three  small\twords\n", "a b c d"]
-ODD_TEXTS += ["ÄÖ É İ İx", "no break wide\u0085next \x1c sep", "nul\x00byte \U0001f600"]
-ODD_TEXTS += ["it's  <|endoftext|> we'll\n\n  go \n", "é   x　 \n日本語 テキスト ", "same", "same"]
-ODD_TEXTS += ["x" * 70_000, "ab " * 30_000]
+ODD_TEXTS += ["ÄÖ É İ İx", "no\u00a0break\u2003wide\u0085next \x1c sep", "nul\x00byte \U0001f600"]
+ODD_TEXTS += ["it's  <|endoftext|> we'll\n\n  go \n", "é \u00a0 x\u3000 \n日本語 テキスト "]
+ODD_TEXTS += ["same", "same", "x" * 70_000, "ab " * 30_000]
 
 UNUSABLE_VECTORS = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
 
 # Names that the operators use themselves, and some that need quoting.
-CLASHING_NAMES = ["size", "score", "key", "row", "doc", "id", "rate", "shard", "count", "a.b", "c d"]
+CLASHING_NAMES = ["size", "score", "key", "row", "doc", "id", "rate", "shard", "count"]
+CLASHING_NAMES += ["a.b", "c d"]
 
 _SCHEMAS = {
     "documents": {
@@ -38,7 +39,7 @@ def prose(rng: random.Random, words: int) -> str:
 
 def documents(texts: list[str | None], first_id: int = 0) -> list[dict]:
     """The texts as rows. A third have one source, and some have none."""
-    sources = ["hot", None, "hot", "", "Ａ", "\U0001f600"]
+    sources = ["hot", None, "hot", "", "\uff21", "\U0001f600"]
     return [
         {"doc_id": n, "text": text, "source": sources[n % 6], "lang": ("en", "de", None)[n % 3]}
         for n, text in enumerate(texts, start=first_id)

@@ -37,7 +37,9 @@ def marked_texts(count: int) -> list[str]:
 
 
 def labels_for(count: int) -> list[dict]:
-    return [{"doc_id": n, "quality": int(n % 4 > 0), "toxic": int(n % 4 == 0)} for n in range(count)]
+    return [
+        {"doc_id": n, "quality": int(n % 4 > 0), "toxic": int(n % 4 == 0)} for n in range(count)
+    ]
 
 
 def sparse(matrix: np.ndarray) -> SparseRows:
@@ -70,9 +72,10 @@ def test_held_out_labels_are_predicted(spark, large_sample_dir, query, label, fo
 
 @each_classifier
 def test_held_out_labels_change_no_score(spark, make_corpus, query, label, folds, held_out):
-    honest = labels_for(120)
-    flipped = [{**row, label: row[label] ^ (fold_of(row["doc_id"], folds) == held_out)} for row in honest]
-    folders = [make_corpus(documents=documents(marked_texts(120)), labels=l) for l in (honest, flipped)]
+    docs, honest, flipped = documents(marked_texts(120)), labels_for(120), labels_for(120)
+    for row in flipped:
+        row[label] ^= fold_of(row["doc_id"], folds) == held_out
+    folders = [make_corpus(documents=docs, labels=labels) for labels in (honest, flipped)]
     first, second = (dict(query(spark, f).select("doc_id", "score").collect()) for f in folders)
     assert first == pytest.approx(second)
 
@@ -91,7 +94,8 @@ def test_one_class_or_none_gives_scores_on_its_side(examples, make_docs, labels,
 
 def test_the_sample_of_examples_is_bounded_and_skips_doubtful_labels(spark, make_docs):
     rows = documents([f"text {n}" for n in range(50)])
-    pairs = [*((n, n % 2) for n in range(10, 50)), (10, 0), (1, 0), (1, 1), (2, None), (3, 5), (None, 1)]
+    pairs = [(n, n % 2) for n in range(10, 50)]
+    pairs += [(10, 0), (1, 0), (1, 1), (2, None), (3, 5), (None, 1)]
     docs, labels = make_docs(rows + rows), spark.createDataFrame(pairs, "doc_id long, toxic int")
     taken = labelled_examples(docs, labels, "toxic").collect()
     assert sorted(taken) == [(n, n % 2, f"text {n}") for n in range(10, 50)]
@@ -120,16 +124,19 @@ def test_quality_is_the_difference_of_two_shrunken_gaussian_densities(examples):
         covariance = 0.8 * blend + (0.2 * (np.diag(blend) / unit).mean() + 1e-6) * np.diag(unit)
         gaps = points - own.mean(axis=0)
         mahalanobis = (gaps @ np.linalg.inv(covariance) * gaps).sum(axis=1)
-        densities.append((len(own) + 1) * np.exp(-mahalanobis / 2) / np.linalg.det(covariance) ** 0.5)
+        density = np.exp(-mahalanobis / 2) / np.linalg.det(covariance) ** 0.5
+        densities.append((len(own) + 1) * density)
 
-    scored = QualityModel.fit(examples, pooling=0.3, shrinkage=0.2).score(examples).orderBy("doc_id")
+    model = QualityModel.fit(examples, pooling=0.3, shrinkage=0.2)
+    scored = model.score(examples).orderBy("doc_id")
     assert [row.score for row in scored.collect()] == pytest.approx(densities[1] / sum(densities))
 
 
 @pytest.mark.parametrize(("k", "block_rows"), [(1, 4), (10, 16), (400, 64)])
 def test_skipping_blocks_loses_no_neighbour_even_among_ties(k, block_rows):
     rng = np.random.default_rng(k)
-    rows, asked = (rng.integers(1, 4, (n, 40)) * (rng.random((n, 40)) < 0.05) / 4 for n in (300, 80))
+    weights = rng.integers(1, 4, (380, 40)) * (rng.random((380, 40)) < 0.05) / 4
+    rows, asked = weights[:300], weights[300:]
     found, scores = BlockMaxIndex(sparse(rows), 40, block_rows).search(sparse(asked), k)
     for products, own_rows, own_scores in zip(asked @ rows.T, found, scores):
         best = [row for row in np.argsort(-products, kind="stable")[:k] if products[row] > 0]
@@ -159,5 +166,6 @@ def test_the_evidence_is_the_nearest_examples_by_plain_tf_idf(examples, make_doc
     for doc_id, (score, evidence) in model.score(docs).select("doc_id", "toxicity").collect():
         nearest = [cosine for cosine in np.sort(distinct @ vectors[doc_id])[:-6:-1] if cosine > 0]
         assert [entry.cosine for entry in evidence] == pytest.approx(nearest)
-        assert [vectors[entry.doc_id] @ vectors[doc_id] for entry in evidence] == pytest.approx(nearest)
+        named = vectors[[entry.doc_id for entry in evidence]]
+        assert named @ vectors[doc_id] == pytest.approx(nearest)
         assert (score >= 0.5) == (doc_id < 240 and doc_id % 4 == 0)

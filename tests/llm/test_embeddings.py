@@ -53,7 +53,8 @@ def plain_neighbours(rows: list, every: int, k: int = 10) -> dict[tuple[int, int
 
 
 def assert_same_neighbours(found: list, expected: dict) -> None:
-    assert sorted(found) == sorted((q, rank, n, pytest.approx(gap)) for (q, n), (rank, gap) in expected.items())
+    rows = [(query, rank, n, pytest.approx(gap)) for (query, n), (rank, gap) in expected.items()]
+    assert sorted(found) == sorted(rows)
 
 
 def test_decoding_gives_a_lattice_point_that_no_neighbour_beats():
@@ -71,7 +72,8 @@ def test_hashing_for_any_corpus_size_finds_pairs_at_the_threshold(corpus_size):
     first, noise = unit_rows(rng.normal(size=(600, 64))), rng.normal(size=(600, 64))
     sideways = unit_rows(noise - (noise * first).sum(axis=1, keepdims=True) * first)
     second = 0.98 * first + math.sqrt(1 - 0.98**2) * sideways
-    visited, homes = (LatticeHash.sized_for(corpus_size).cells(side, 0.2) for side in (first, second))
+    hashing = LatticeHash.sized_for(corpus_size)
+    visited, homes = hashing.cells(first, 0.2), hashing.cells(second, 0.2)
     assert (visited == homes[:, :, :1]).any(axis=(1, 2)).mean() > 0.99
     assert (visited[1:] == homes[:-1, :, :1]).any(axis=(1, 2)).mean() < 0.01
 
@@ -89,7 +91,8 @@ def test_links_are_counted_once_in_crowds_chains_and_copies(make_embeddings):
     chain = [[math.cos(n / 7), math.sin(n / 7), 0.0] for n in range(20) for _ in range(4)]
     extremes = [[3e38, 3e38], [1e-44, 1e-44], [1.0, 1.0], [2.0, 2.0]]
     vectors = [*crowd.tolist(), *chain, *extremes, *UNUSABLE_VECTORS, *[crowd[0].tolist()] * 60]
-    rows = make_embeddings(as_rows([*vectors, *rng.normal(size=(99, 32)).tolist()], (0, 0, 1, None)))
+    vectors += rng.normal(size=(99, 32)).tolist()
+    rows = make_embeddings(as_rows(vectors, labels=(0, 0, 1, None)))
     found = embedding_groups(rows, within="label", hashing=LatticeHash(tables=16), tile_side=25)
     assert sorted(found.collect()) == plain_groups(rows.collect())
 
@@ -115,7 +118,8 @@ def test_the_search_query_recalls_nine_in_ten_with_exact_distances(spark, reques
     rows = read_corpus_table(spark, data_dir, "embeddings").collect()
     vectors, truth = {row.vec_id: row.embedding for row in rows}, plain_neighbours(rows, 100)
     found = sorted(queries.nearest_neighbours(spark, data_dir).collect())
-    assert [row[:2] for row in found] == sorted((query, rank) for (query, _), (rank, _) in truth.items())
+    ranks = sorted((query, rank) for (query, _), (rank, _) in truth.items())
+    assert [row[:2] for row in found] == ranks
     assert found == sorted(found, key=lambda row: (row.query_id, row.score, row.vec_id))
     assert sum((row.query_id, row.vec_id) in truth for row in found) >= 0.9 * len(truth)
     distances = [math.dist(vectors[row.query_id], vectors[row.vec_id]) for row in found]

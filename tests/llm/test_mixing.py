@@ -49,7 +49,8 @@ def test_excess_is_shared_out_until_no_source_is_over_its_limit(spark):
 def test_whole_rows_are_repeated_and_unweighted_or_empty_sources_go(make_docs):
     rows = documents(["hot one", "no source", "hot two", "unweighted", None])
     docs = make_docs([*rows, rows[0], {"doc_id": None, "text": "no key", "source": "hot"}])
-    weights = named_weights({"hot": 1, None: 9, "Ａ": 1})
+    weights = named_weights({"hot": 1, None: 9, "\uff21": 1})
     mixed = Mixture.plan(docs, word_count("text"), weights, share=10, max_repeats=2).apply(docs)
     assert mixed.columns == docs.columns
-    assert Counter(mixed.collect()) == Counter(2 * docs.where("source <=> 'hot' OR source IS NULL").collect())
+    weighted = docs.where("source = 'hot' OR source IS NULL")
+    assert Counter(mixed.collect()) == Counter(2 * weighted.collect())

@@ -14,6 +14,7 @@ from offblock.llm.tokenizing import default_tokenizer_file
 from tests.support.compare import assert_same_rows
 
 BITS = st.sampled_from([0, 1, 2, 4, 2**70])
+ITEMS = st.lists(st.tuples(st.integers(0, 10), BITS, BITS), min_size=1)
 
 
 def assert_valid_bins(pieces: list, capacity: int, max_per_source: int) -> None:
@@ -38,7 +39,7 @@ def tokens_per_copy(pieces: list) -> dict:
     return dict(ends)
 
 
-@given(st.lists(st.tuples(st.integers(0, 10), BITS, BITS), min_size=1), st.sampled_from([1, 2, None]))
+@given(ITEMS, st.sampled_from([1, 2, None]))
 def test_the_successor_search_finds_the_tightest_compatible_bin(items, max_per_source):
     bins, expected = [], []
     for size, source, cluster in items:
@@ -58,7 +59,7 @@ def test_the_successor_search_finds_the_tightest_compatible_bin(items, max_per_s
 
 def test_the_query_packs_every_token(spark, corpus_dir, texts):
     tokenizer = Tokenizer.from_file(default_tokenizer_file())
-    encoded = tokenizer.encode_batch([text or "" for text in texts.values()], add_special_tokens=False)
+    encoded = [tokenizer.encode(text or "", add_special_tokens=False) for text in texts.values()]
     pieces = queries.packed_sequences(spark, corpus_dir).collect()
     assert tokens_per_copy(pieces) == {(n, 0): len(one) + 1 for n, one in zip(texts, encoded)}
     assert_valid_bins(pieces, queries.SEQUENCE_TOKENS, queries.PIECES_PER_SOURCE)
@@ -79,7 +80,8 @@ def test_groups_cost_hardly_a_bin_even_if_a_source_and_a_cluster_hold_a_third(sp
 
 
 def test_nulls_and_repeats_have_defined_places(spark):
-    rows = [(1, 25, "s", "c")] * 2 + [(None, 4, None, None)] * 2 + [(2, None, "s", "d"), (3, -1, "s", "e")]
+    rows = [(1, 25, "s", "c")] * 2 + [(None, 4, None, None)] * 2
+    rows += [(2, None, "s", "d"), (3, -1, "s", "e")]
     docs = spark.createDataFrame(rows, "doc_id long, size int, source string, cluster string")
     pieces = pack_documents(docs, F.col("size"), F.col("cluster"), 10, 1).collect()
     assert_valid_bins(pieces, 10, 1)

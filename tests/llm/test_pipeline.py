@@ -32,7 +32,8 @@ def test_the_decisions_of_each_stage_take_effect(spark, sample_dir):
     docs = read_corpus_table(spark, sample_dir, "documents").join(accepted, "doc_id", "semi")
     judged = ToxicityModel.fit(training_examples(spark, sample_dir, "toxic"), docs).score(docs)
     assert clean_ids == {row.doc_id for row in judged.where("toxicity.score < 0.5").collect()}
-    harmless = read_corpus_table(spark, sample_dir, "labels").where("quality = 1 AND toxic = 0").collect()
+    labels = read_corpus_table(spark, sample_dir, "labels")
+    harmless = labels.where("quality = 1 AND toxic = 0").collect()
     assert sum(row.doc_id in clean_ids for row in harmless) >= 0.99 * len(harmless)
 
     groups = plain_groups({row.doc_id: plain_fingerprint(row.text) for row in clean})

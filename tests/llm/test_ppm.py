@@ -24,7 +24,8 @@ def events(text: str | None, order: int) -> list[tuple[bytes, int]]:
 
 def textbook_ppm(training: list, order: int, escape: str):
     trie = defaultdict(Counter)
-    for (context, symbol), n in Counter(e for text in training for e in events(text, order)).items():
+    counts = Counter(event for text in training for event in events(text, order))
+    for (context, symbol), n in counts.items():
         for dropped in range(order + 1):
             trie[context[dropped:]][symbol] += n
     discount, per_symbol = {"C": (0, 1), "D": (0.5, 0.5)}[escape]
@@ -99,5 +100,6 @@ def test_the_query_scores_every_text_by_the_training_texts(spark, corpus_dir, te
 
     plain = textbook_ppm([texts[doc_id] for doc_id in training], 5, "D")
     held_out = {doc_id: plain(texts[doc_id]) for doc_id in texts.keys() - set(training)}
-    assert dict(result.where("held_out").select("doc_id", "score").collect()) == pytest.approx(held_out)
+    scores = result.where("held_out").select("doc_id", "score")
+    assert dict(scores.collect()) == pytest.approx(held_out)
     result.unpersist()

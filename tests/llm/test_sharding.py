@@ -40,7 +40,8 @@ def test_the_query_places_every_document_without_python(spark, corpus_dir, texts
     result = queries.hilbert_shards(spark, corpus_dir)
     rows = result.collect()
     encoded = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
-    assert sorted(row[:3] for row in rows) == [(n, len(b) + 1, zlib.crc32(b)) for n, b in encoded.items()]
+    expected = [(doc_id, len(body) + 1, zlib.crc32(body)) for doc_id, body in encoded.items()]
+    assert sorted(row[:3] for row in rows) == expected
     assert_even_runs(rows, queries.SHARDS)
     assert not re.search("Python|Arrow", final_plan(result))
 

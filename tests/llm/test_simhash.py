@@ -36,7 +36,9 @@ def test_the_query_equals_brute_force(spark, corpus_dir, texts):
     assert sorted(queries.simhash_duplicates(spark, corpus_dir).collect()) == expected
 
 
-@pytest.mark.parametrize(("distance", "segments"), [(4, None), (4, 2), (0, None), (3, None), (7, 3)])
+@pytest.mark.parametrize(
+    ("distance", "segments"), [(4, None), (4, 2), (0, None), (3, None), (7, 3)]
+)
 def test_no_pair_at_the_limit_is_missed_and_none_beyond_is_linked(spark, distance, segments):
     rng, prints = random.Random(distance), {}
     for pair in range(400):
@@ -73,8 +75,8 @@ def test_crowds_of_copies_and_near_copies_are_cut_into_tiles(make_docs):
 def test_one_whole_row_of_each_group_stays(make_docs):
     rows = documents(["a b c d e", "A  b c\nd e", None, "", "other words"])
     docs = make_docs([*rows, rows[0], rows[4], {"doc_id": None, "text": "no key"}])
-    kept = drop_near_duplicates(docs).orderBy("doc_id")
-    assert kept.collect() == docs.where("doc_id IN (0, 2, 4)").distinct().orderBy("doc_id").collect()
+    firsts = docs.where("doc_id IN (0, 2, 4)").distinct()
+    assert sorted(drop_near_duplicates(docs).collect()) == sorted(firsts.collect())
 
 
 @pytest.mark.usefixtures("nothing_is_small")

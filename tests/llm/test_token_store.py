@@ -25,7 +25,7 @@ from offblock.llm.token_store import TokenStore
 from offblock.llm.tokenizing import Encoder, default_tokenizer_file, encoder_for
 from tests.llm.made_up import ODD_TEXTS, documents
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "\x85", "a", "é", "語", "7", "'s", "'", "!"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x85", "a", "é", "語", "7", "'s", "'", "!"]
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +49,7 @@ def test_packing_equals_one_long_integer_and_unpacks_again(bits):
 
 
 def test_the_width_is_the_smallest_that_fits():
-    assert [bits_for(largest) for largest in (0, 1, 2, 31_999, 50_256, 65_536)] == [1, 1, 2, 15, 16, 17]
+    assert list(map(bits_for, (0, 1, 2, 31_999, 50_256, 65_536))) == [1, 1, 2, 15, 16, 17]
     with pytest.raises(ValueError, match="does not fit"):
         pack(np.array([8]), 3)
 
@@ -93,7 +93,7 @@ def test_the_files_hold_every_text_in_id_order(spark, corpus_dir, texts, encode,
     assert sorted(queries.packed_token_ids(spark, corpus_dir).collect()) == expected
 
 
-def test_random_access_across_files_repeats_and_missing_keys(make_docs, encode, configure, tmp_path):
+def test_random_access_with_repeats_and_missing_keys(make_docs, encode, configure, tmp_path):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = documents([f"text number {n} " * n for n in range(40)])
     docs = make_docs([*rows, rows[7], {"doc_id": None, "text": "left out"}])
