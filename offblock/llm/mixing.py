@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.errors import ConfigurationError
-from offblock.functions.draws import DEFAULT_SEED, uniform_draw
+from offblock.functions.draws import uniform_draw
 from offblock.operators.lookups import join_lookup
 from offblock.operators.ranking import ranked, running_totals
-from offblock.scratch import Measured, measure
+from offblock.scratch import Measured, measure, stage
 
 MAX_REPEATS = 3.0
+SEEDS = range(64)
 
 # Adds a ``weight`` to a table that has one row per ``source``.
 Weighting = Callable[[Measured], DataFrame]
@@ -48,9 +49,11 @@ def cyclic_weights(cycle: Sequence[float]) -> Weighting:
 
 @dataclass(frozen=True)
 class Mixture:
-    """Per ``source``: its ``source_size``, ``weight``, ``target`` size and repetition ``rate``."""
+    """Per ``source``: its ``source_size``, ``target`` size, repetition ``rate`` and ``seed``."""
 
     sources: Measured
+    key: str
+    source: str
 
     @classmethod
     def plan(
@@ -60,54 +63,78 @@ class Mixture:
         weighting: Weighting,
         share: float = 1.0,
         max_repeats: float = MAX_REPEATS,
+        key: str = "doc_id",
         source: str = "source",
+        seeds: Sequence[int] = SEEDS,
     ) -> "Mixture":
         """Divide ``share`` times the size of the corpus among its sources, by weight.
 
         No source gets more than ``max_repeats`` times its own size; the excess goes to the others,
         again by weight. Null is a source of its own, and a null size is 0. A source without
         weight or size has the target and rate 0.
+
+        A few long documents can carry a small source far off its target, so each source draws with
+        that one of the ``seeds`` that comes nearest. Give a single seed for independent draws.
         """
-        if share < 0 or max_repeats < 0:
-            raise ConfigurationError("share and max_repeats must not be negative.")
-        sizes = docs.groupBy(F.col(source).cast("string").alias("source")).agg(
-            F.coalesce(F.sum(size), F.lit(0)).alias("source_size")
-        )
-        counted = measure(sizes)
-        weighted = counted.bounding(weighting(counted).select("source", "source_size", "weight"))
-        fair_target = F.col("weight") * _size_per_weight(weighted, share, max_repeats)
-        fair_rate = F.coalesce(F.try_divide(fair_target, "source_size"), F.lit(0.0))
-        limits = {
-            "target": F.least(fair_target, F.col("source_size") * float(max_repeats)),
-            "rate": F.least(fair_rate, F.lit(float(max_repeats))),
-        }
-        return cls(measure(weighted.rows.withColumns(limits)))
-
-    def describe(self, docs: DataFrame, source: str = "source") -> DataFrame:
-        """Each document as the struct ``doc``, with its source's size, target and rate."""
-        keyed = docs.select(F.struct("*").alias("doc"), _source_key(F.col(source)).alias("key"))
-        lookup = self.sources.rows.select(
-            _source_key(F.col("source")).alias("key"), "source_size", "target", "rate"
-        )
-        return join_lookup(keyed, self.sources.bounding(lookup), ["key"]).drop("key")
-
-    def apply(
-        self, docs: DataFrame, key: str = "doc_id", source: str = "source", seed: int = DEFAULT_SEED
-    ) -> DataFrame:
+        if share < 0 or max_repeats < 0 or not seeds:
+            raise ConfigurationError("A seed is needed; share and max_repeats cannot be negative.")
+        named = F.col(source).cast("string").alias("source")
+        sized = stage(docs.select(F.col(key).alias("id"), named, size.alias("size")), "sizes")
+        totals = sized.groupBy("source").agg(F.zeroifnull(F.sum("size")).alias("source_size"))
+        rates = _rates(measure(totals), weighting, share, max_repeats)
+        return cls(measure(_with_nearest_seed(sized, rates, seeds)), key, source)
+
+    def describe(self, docs: DataFrame) -> DataFrame:
+        """Each document as the struct ``doc``, with the figures of its source."""
+        return _beside_sources(docs, self.source, self.sources)
+
+    def apply(self, docs: DataFrame) -> DataFrame:
         """Each row ``floor(rate)`` times, and once more with the probability of the fraction.
 
-        The draw is a hash of ``key``, so reruns and retried tasks agree, and so do rows with equal
+        The draw is a hash of the key, so reruns and retried tasks agree, and so do rows with equal
         or null keys. Documents of sources that the plan does not know are left out.
         """
-        certain = F.floor("rate")
-        lucky = uniform_draw(F.col("doc")[key], "mixture", seed) < F.col("rate") - certain
-        copies = (certain + lucky.cast("int")).cast("int")
-        repeated = self.describe(docs, source).select(
-            "doc", F.explode(F.array_repeat(F.lit(True), copies))
-        )
+        copies = _copies(F.col("doc")[self.key], F.col("seed"))
+        repeated = self.describe(docs).select("doc", F.explode(F.array_repeat(F.lit(True), copies)))
         return repeated.select("doc.*")
 
 
+def _copies(key: Column, seed: Column) -> Column:
+    certain = F.floor("rate")
+    lucky = uniform_draw(F.struct(key, seed.cast("long")), "mixture") < F.col("rate") - certain
+    return (certain + lucky.cast("int")).cast("int")
+
+
+def _with_nearest_seed(sized: DataFrame, rates: Measured, seeds: Sequence[int]) -> DataFrame:
+    figures = ["source_size", "target", "rate"]
+    miss = F.abs(F.sum(F.col("size") * _copies(F.col("id"), F.col("seed"))) - F.col("target"))
+    return (
+        _beside_sources(sized, "source", rates)
+        .select("doc.*", *figures, F.explode(F.lit(sorted(set(seeds)))).alias("seed"))
+        .groupBy("source", *figures, "seed")
+        .agg(miss.alias("miss"))
+        .groupBy("source", *figures)
+        .agg(F.min_by("seed", F.struct("miss", "seed")).alias("seed"))
+    )
+
+
+def _beside_sources(docs: DataFrame, source: str, sources: Measured) -> DataFrame:
+    keyed = docs.select(F.struct("*").alias("doc"), _source_key(F.col(source)).alias("key"))
+    lookup = sources.rows.withColumn("key", _source_key(F.col("source"))).drop("source")
+    return join_lookup(keyed, sources.bounding(lookup), ["key"]).drop("key")
+
+
+def _rates(sizes: Measured, weighting: Weighting, share: float, max_repeats: float) -> Measured:
+    weighted = sizes.bounding(weighting(sizes).select("source", "source_size", "weight"))
+    fair_target = F.col("weight") * _size_per_weight(weighted, share, max_repeats)
+    fair_rate = F.coalesce(F.try_divide(fair_target, "source_size"), F.lit(0.0))
+    limited = {
+        "target": F.least(fair_target, F.col("source_size") * float(max_repeats)),
+        "rate": F.least(fair_rate, F.lit(float(max_repeats))),
+    }
+    return weighted.bounding(weighted.rows.withColumns(limited))
+
+
 def _size_per_weight(sources: Measured, share: float, max_repeats: float) -> float:
     """What one unit of weight is worth to the sources that stay below their limit.
 

@@ -35,7 +35,7 @@ def test_excess_is_shared_out_until_no_source_is_over_its_limit(spark):
     n = F.col("id")
     source = F.when(n < 100, "a").when(n < 5100, "b").when(n < 15_100, "c")
     docs = spark.range(80_000).select(n.alias("doc_id"), source.alias("source"))
-    mixture = Mixture.plan(docs, F.lit(1), cyclic_weights([5, 2, 1]))
+    mixture = Mixture.plan(docs, F.lit(1), cyclic_weights([5, 2, 1]), seeds=[7])
     # Source b only reaches its limit once it has been given its part of a's excess.
     targets = {"a": 300, "b": 15_000, "c": 64_700 / 6, None: 5 * 64_700 / 6}
     assert dict(mixture.sources.rows.select("source", "target").collect()) == pytest.approx(targets)
@@ -43,7 +43,14 @@ def test_excess_is_shared_out_until_no_source_is_over_its_limit(spark):
     mixed = mixture.apply(docs)
     assert dict(mixed.groupBy("source").count().collect()) == pytest.approx(targets, rel=0.01)
     assert mixed.exceptAll(mixture.apply(docs.repartition(5))).isEmpty()
-    assert not mixed.exceptAll(mixture.apply(docs, seed=1)).isEmpty()
+    reseeded = Mixture.plan(docs, F.lit(1), cyclic_weights([5, 2, 1]), seeds=[8])
+    assert not mixed.exceptAll(reseeded.apply(docs)).isEmpty()
+
+
+def test_even_sources_of_fifty_uneven_documents_come_near_their_targets(spark, sample_dir):
+    sources = queries.source_mixture(spark, sample_dir).groupBy("source_size", "target")
+    for _, target, taken in sources.sum("taken").collect():
+        assert taken == pytest.approx(target, rel=0.03)
 
 
 def test_whole_rows_are_repeated_and_unweighted_or_empty_sources_go(make_docs):
