@@ -55,11 +55,6 @@ def delay_by_weekday_and_time_bin(flights: DataFrame) -> DataFrame:
     return _as_profile(add_up(with_calendar(per_text), ["day_of_week", "time_bin"]))
 
 
-def daily_totals(flights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Totals per group and ``flight_date``, which is null for the flights without a valid date."""
-    return add_up(with_flight_date(_totals(flights, ["fl_date", *by])), ["flight_date", *by])
-
-
 def add_up(totals: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add ``flights``, ``delayed_flights`` and ``total_delay`` up to coarser groups."""
     sums = [F.sum(name).alias(name) for name in ("flights", "delayed_flights", "total_delay")]
@@ -68,7 +63,8 @@ def add_up(totals: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def holiday_effect(flights: DataFrame, calendar: Calendar = FEDERAL_HOLIDAYS) -> DataFrame:
     """Each holiday's delays beside those of the ordinary days of its month and year."""
-    days = daily_totals(flights).withColumn("holiday", is_holiday(F.col("flight_date"), calendar))
+    totals = add_up(with_flight_date(_totals(flights, ["fl_date"])), ["flight_date"])
+    days = totals.withColumn("holiday", is_holiday(F.col("flight_date"), calendar))
     days_of_month = Window.partitionBy(F.trunc("flight_date", "month"))
 
     def ordinary(total: str) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from offblock.errors import ConfigurationError
 from offblock.filesystem import remove_at_exit
 
 _BYTES_PER_FIELD = 8
@@ -19,18 +20,26 @@ _folder_lock = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Without that setting it lies in the session's warehouse, which executors share as well.
+    Without that setting it lies in the session's warehouse, which on a cluster must not be local.
     """
     context = spark.sparkContext
     with _folder_lock:
         if context.getCheckpointDir() is None:
-            in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
             # Spark makes a folder with a random name below the given one; only that is removed.
-            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", in_warehouse))
+            context.setCheckpointDir(_shared_root(spark))
             remove_at_exit(spark, context.getCheckpointDir())
     return context.getCheckpointDir()
 
 
+def _shared_root(spark: SparkSession) -> str:
+    if configured := spark.conf.get("spark.checkpoint.dir", None):
+        return configured
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return f"{warehouse}/_scratch"
+
+
 def new_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

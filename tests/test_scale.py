@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from offblock import scratch
+from offblock.errors import ConfigurationError
 from offblock.operators.lookups import hot_key_slices, join_lookup, salted_join
 from offblock.operators.ranking import running_totals
 from offblock.queries import airports, feature_tables, ingest, reports
@@ -115,6 +116,13 @@ def test_the_shared_folder_comes_from_the_session(settings, folder):
     remove_at_exit.assert_called_once_with(session, own_folder)
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    context = mock.Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/dw"})
+    with pytest.raises(ConfigurationError, match=r"spark\.checkpoint\.dir"):
+        scratch.shared_folder(session)
+
+
 def test_feature_rows_are_never_shuffled_or_sent_to_python(spark, sample_dir):
     plan = final_plan(feature_tables.full_feature_table(spark, sample_dir))
     assert plan.count("BroadcastHashJoin") == 2
