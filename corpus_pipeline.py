@@ -6,6 +6,9 @@ stages but the last return the columns that they were given. Null texts count as
 a ``doc_id`` go with the duplicates, and an empty table passes through as empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from offblock.llm.tables import read_corpus_table, training_examples
 from offblock.llm.text import word_count
 from offblock.llm.toxicity import ToxicityModel
 from offblock.scratch import stage
+from offblock.session import build_session
 
 
 def keep_good_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,6 +69,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from a terminal."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the places of all pieces, as Parquet")
+    args = parser.parse_args(argv)
+    run(build_session("corpus-pipeline"), args.corpus).write.parquet(args.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Each row as the struct ``doc``, so that a score cannot replace one of its columns."""
     return docs.select(F.struct("*").alias("doc"))
+
+
+if __name__ == "__main__":
+    main()
