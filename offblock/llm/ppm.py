@@ -1,8 +1,8 @@
 """Score texts by prediction by partial matching (PPM) over bytes, trained on a whole corpus.
 
 The trie is never in one place. Its top, the contexts of up to two bytes, has at most 256³ grams and
-goes to every task. Below that it falls apart into one subtree per three bytes of context, whose size
-is bounded by the alphabet however often the context occurs. Grams travel to their subtree.
+goes to every task. Below that it falls apart into one subtree per three bytes of context, whose
+size is bounded by the alphabet however often the context occurs. Grams travel to their subtree.
 """
 
 import math
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from offblock.errors import ConfigurationError
 from offblock.llm import context_trie
 from offblock.llm.context_trie import ESCAPES, SYMBOLS, shortened
-from offblock.llm.tallies import Keys, most_frequent
+from offblock.llm.tallies import IntegerKeys, most_frequent
 from offblock.llm.text import Words, utf8_bytes
 from offblock.llm.workers import map_groups
 from offblock.operators.lookups import salted_join
@@ -87,7 +87,7 @@ class PpmModel:
         )
 
     def _predict(self, grams: DataFrame) -> DataFrame:
-        """``key`` and ``log`` for distinct grams, each computed in the task that has its subtree."""
+        """``key`` and ``log`` for distinct grams, each from the task that has its subtree."""
         questions = grams.withColumn("count", F.lit(0).cast("long"))
         subtree = F.shiftright("key", 8) % SYMBOLS ** (_SHARED_ORDER + 1)
         rows = self.counts.unionByName(questions).withColumn("subtree", subtree)
@@ -105,8 +105,8 @@ def _answer(
     yield pa.record_batch({"key": asked, "log": context_trie.log10_probabilities(levels, asked)})
 
 
-def _grams_of(order: int) -> Keys:
-    return Keys("long", partial(_grams, order))
+def _grams_of(order: int) -> IntegerKeys:
+    return IntegerKeys(partial(_grams, order))
 
 
 def _grams(order: int, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -1,12 +1,14 @@
 """Count the keys of texts, such as words or byte n-grams, and sum a weight per key for each text.
 
 The table of keys grows with the corpus, so it is never broadcast whole. Its most frequent keys are,
-up to a fixed number: they answer nearly all lookups in the task that reads the text. Every other key
-is looked up by a join, so the sums are the same whatever that number is.
+up to a fixed number: they answer nearly all lookups in the task that reads the text. Every other
+key is looked up by a join, so the sums are the same whatever that number is.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,19 +16,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.llm.arrays import bounds_of, run_sums
+from offblock.llm.arrays import bounds_of, find_sorted, run_sums
 from offblock.llm.text import text_slices, whole_text
 from offblock.llm.workers import map_batches
 from offblock.scratch import stage
 
 _KEYS_PER_MERGE = 2**20
+_GOLDEN_RATIO_BITS = 0x9E3779B97F4A7C15
+
+# Gives the position of each key in a table, or -1.
+Finder = Callable[[pa.Array], np.ndarray]
 
 
 @dataclass(frozen=True)
-class Keys:
-    """A kind of key: its Spark type, and how to get all keys of some texts and each text's number."""
+class Keys(ABC):
+    """A kind of key. ``extract`` gives all keys of some texts, and how many each text has."""
 
-    sql_type: str
+    sql_type: ClassVar[str]
     extract: Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
     def count(self, docs: DataFrame, text: str) -> DataFrame:
@@ -35,7 +41,7 @@ class Keys:
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = []
             for part in text_slices(batches):
-                held.append(pc.value_counts(self.extract(part["text"])[0]))
+                held.append(self._distinct(self.extract(part["text"])[0]))
                 if sum(map(len, held)) >= _KEYS_PER_MERGE:
                     yield _merged(held)
                     held = []
@@ -56,15 +62,19 @@ class Keys:
     ) -> DataFrame:
         """Per row of ``docs``: ``doc_id``, ``n_keys``, and each weight summed over its keys.
 
-        ``head`` is of bounded size and has a ``key`` and weights of type double. ``weigh_rest`` adds
-        the same weights to rows with any other ``key``.
+        ``head`` is of bounded size and has a ``key`` and weights of type double. ``weigh_rest``
+        adds the same weights to rows with any other ``key``.
         """
         weights = [name for name in head.columns if name != "key"]
-        shared = docs.sparkSession.sparkContext.broadcast(head.toArrow().combine_chunks())
+        shared = docs.sparkSession.sparkContext.broadcast(head.toArrow().sort_by("key"))
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            find = self._finder(shared.value["key"].combine_chunks())
+            # The position -1 reads the weight 0 at the end.
+            columns = {name: np.append(shared.value[name], 0.0) for name in weights}
             for part in text_slices(batches):
-                sums = _head_sums(*self.extract(part["text"]), shared.value)
+                keys, counts = self.extract(part["text"])
+                sums = _head_sums(keys, counts, find(keys), columns)
                 yield pa.record_batch({"doc_id": part["doc_id"], **sums})
 
         texts = docs.select(F.col(key).cast("long").alias("doc_id"), whole_text(text).alias("text"))
@@ -84,9 +94,70 @@ class Keys:
             .drop("row")
         )
 
+    @abstractmethod
+    def _distinct(self, keys: pa.Array) -> pa.StructArray:
+        """Each key once, with its count."""
+
+    @abstractmethod
+    def _finder(self, ascending: pa.Array) -> Finder:
+        """Prepare for many searches of these keys."""
+
+
+class StringKeys(Keys):
+    """Keys such as words."""
+
+    sql_type = "string"
+
+    def _distinct(self, keys: pa.Array) -> pa.StructArray:
+        return pc.value_counts(keys)
+
+    def _finder(self, ascending: pa.Array) -> Finder:
+        def find(keys: pa.Array) -> np.ndarray:
+            coded = keys.dictionary_encode()
+            # Arrow hashes the value set anew for each call, so that is the smaller side.
+            matches = pc.index_in(ascending, value_set=coded.dictionary)
+            positions = np.full(len(coded.dictionary), -1)
+            positions[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid())
+            return positions[coded.indices.to_numpy()]
+
+        return find
+
+
+class IntegerKeys(Keys):
+    """Keys such as byte n-grams, of which a text has many more than words."""
+
+    sql_type = "long"
+
+    def _distinct(self, keys: pa.Array) -> pa.StructArray:
+        return pa.StructArray.from_arrays(np.unique(keys, return_counts=True), ["key", "count"])
+
+    def _finder(self, ascending: pa.Array) -> Finder:
+        table = ascending.to_numpy()
+        if not len(table):
+            return lambda keys: np.full(len(keys), -1)
+        bits = len(table).bit_length() + 2
+
+        def slots(keys: np.ndarray) -> np.ndarray:
+            return (keys.view(np.uint64) * _GOLDEN_RATIO_BITS >> 64 - bits).view(np.int64)
+
+        guesses = np.zeros(2**bits, np.int32)
+        guesses[slots(table)] = np.arange(len(table))
+
+        def find(keys: pa.Array) -> np.ndarray:
+            """A hash table guesses, and only where it is wrong is the table bisected."""
+            wanted = keys.to_numpy()
+            positions = guesses.take(slots(wanted))
+            wrong = np.flatnonzero(table.take(positions) != wanted)
+            is_present, corrected = find_sorted(table, wanted[wrong])
+            positions[wrong] = -1
+            positions[wrong[is_present]] = corrected
+            return positions
+
+        return find
+
 
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` rows with the largest ``count``, found from a histogram instead of a sort."""
+    """At most ``limit`` rows with the largest ``count``, found by a histogram, not a sort."""
     band = F.floor(8 * F.log2("count"))
     taken = 0
     for number, keys in sorted(counts.groupBy(band).count().collect(), reverse=True):
@@ -103,19 +174,10 @@ def _merged(tallies: list[pa.StructArray]) -> pa.RecordBatch:
     return pa.record_batch({"key": coded.dictionary, "count": totals})
 
 
-def _head_sums(keys: pa.Array, counts: np.ndarray, head: pa.Table) -> dict[str, pa.Array]:
-    coded = keys.dictionary_encode()
-    codes = coded.indices.to_numpy()
-    # Hashing the few distinct keys at hand is cheaper than hashing the head for each slice.
-    matches = pc.index_in(head["key"], value_set=coded.dictionary)
-    met, places = head.drop_columns("key").filter(matches.is_valid()), matches.drop_null().to_numpy()
-    is_rest = np.ones(len(coded.dictionary), bool)
-    is_rest[places] = False
-    rest = np.flatnonzero(is_rest[codes])
+def _head_sums(
+    keys: pa.Array, counts: np.ndarray, positions: np.ndarray, weights: dict[str, np.ndarray]
+) -> dict[str, pa.Array]:
+    rest = np.flatnonzero(positions < 0)
     rest_lists = pa.ListArray.from_arrays(np.searchsorted(rest, bounds_of(counts)), keys.take(rest))
-    sums = {"n_keys": counts, "rest": rest_lists}
-    for name in met.column_names:
-        by_code = np.zeros(len(coded.dictionary))
-        by_code[places] = met[name].to_numpy()
-        sums[name] = run_sums(by_code[codes], counts)
-    return sums
+    sums = {name: run_sums(column.take(positions), counts) for name, column in weights.items()}
+    return {"n_keys": counts, "rest": rest_lists, **sums}

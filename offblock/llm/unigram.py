@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.llm.tallies import Keys, most_frequent
+from offblock.llm.tallies import StringKeys, most_frequent
 from offblock.llm.text import Words
 from offblock.operators.lookups import salted_join
 
@@ -26,7 +26,7 @@ def _words_and_ends(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return tokens.take(order), words.counts + 1
 
 
-_TOKENS = Keys("string", _words_and_ends)
+_TOKENS = StringKeys(_words_and_ends)
 
 
 @dataclass(frozen=True)
@@ -52,12 +52,12 @@ class UnigramModel:
         smoothing: float = SMOOTHING,
         broadcast_words: int = BROADCAST_WORDS,
     ) -> DataFrame:
-        """Per row: ``doc_id``, ``n_tokens``, ``n_known`` from training, and ``log10_probability``."""
+        """Per row: ``doc_id``, ``n_tokens``, ``n_known`` and ``log10_probability``."""
         mass = self.tokens + smoothing * (self.distinct + 1)
 
         def weighed(rows: DataFrame, count: Column) -> DataFrame:
-            weights = {"known": (count > 0).cast("double"), "log": F.log10((count + smoothing) / mass)}
-            return rows.withColumns(weights).drop("count")
+            known, log = (count > 0).cast("double"), F.log10((count + smoothing) / mass)
+            return rows.withColumns({"known": known, "log": log}).drop("count")
 
         def weigh_rest(rows: DataFrame) -> DataFrame:
             counted = salted_join(rows, self.counts, ["key"], "left")
