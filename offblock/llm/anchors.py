@@ -11,6 +11,7 @@ their share in every segment are too far apart, so no link is lost.
 """
 
 import itertools
+import math
 from dataclasses import dataclass
 from functools import reduce
 from operator import xor
@@ -24,6 +25,8 @@ FINGERPRINT_BITS = 64
 COVERING_RADIUS = 1
 
 _MAX_SEGMENT_DISTANCE = 2
+# Shuffling one copy of a fingerprint takes about as long as this many comparisons.
+_COPY_COST = 200
 
 
 @dataclass(frozen=True)
@@ -49,6 +52,13 @@ class Segment:
         flips = F.expr(f"array({', '.join(options)})")[self._syndrome(fingerprint)]
         return F.transform(flips, lambda flip: self._anchor(fingerprint, flip))
 
+    def cost(self, fingerprints: int) -> float:
+        """The expected work for one of so many unrelated fingerprints, in comparisons."""
+        syndromes = max(self._columns) + 1
+        reach = range(COVERING_RADIUS + self.distance + 1)
+        visits = sum(math.comb(self.length, flips) for flips in reach) / syndromes
+        return visits * (_COPY_COST + fingerprints * syndromes / 2**self.length)
+
     @property
     def _columns(self) -> list[int]:
         """Each bit's part in the syndrome. All nonzero values occur, so one flip clears any."""
@@ -80,12 +90,15 @@ class Segment:
         return self._bits(fingerprint).bitwiseXOR(flip) * FINGERPRINT_BITS + self.first_bit
 
 
-def cut_into_segments(max_distance: int, count: int | None = None) -> list[Segment]:
-    """``count`` segments, by default the fewest of which none has to allow over one differing bit.
+def cheapest_covering(max_distance: int, fingerprints: int) -> list[Segment]:
+    """Fewer segments have more anchors: more copies to shuffle, fewer strangers to compare."""
+    counts = range(max(2, max_distance // 3 + 1), max(2, max_distance // 2 + 1) + 1)
+    coverings = [cut_into_segments(max_distance, count) for count in counts]
+    return min(coverings, key=lambda covering: sum(part.cost(fingerprints) for part in covering))
 
-    Fewer segments have more anchors, so more copies are shuffled and fewer strangers compared.
-    """
-    count = count or max(2, max_distance // 2 + 1)
+
+def cut_into_segments(max_distance: int, count: int) -> list[Segment]:
+    """Segments of nearly equal length, whose distances, each plus one, exceed ``max_distance``."""
     if max_distance < 0 or not 2 <= count <= FINGERPRINT_BITS // 2:
         raise ConfigurationError("The distance must not be negative, and segments number 2 to 32.")
     if max_distance // count > _MAX_SEGMENT_DISTANCE:

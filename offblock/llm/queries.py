@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offblock.filesystem import remove_at_exit
 from offblock.llm.embedding_dedup import embedding_groups
 from offblock.llm.mixing import Mixture, cyclic_weights
 from offblock.llm.neighbours import NeighbourIndex
@@ -33,6 +34,7 @@ def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as bit-packed token files; report each one's span as read back."""
     docs = read_corpus_table(spark, data_dir, "documents")
     store = TokenStore.write(docs, new_path(spark, "tokens"), default_tokenizer_file(), END_ID)
+    remove_at_exit(spark, store.path)
     return store.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
@@ -98,7 +100,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     model = ToxicityModel.fit(training_examples(spark, data_dir, "toxic"), docs)
     scored = model.score(docs)
-    return scored.select(*_verdict("toxic", F.col("toxicity.score")), "toxicity.evidence")
+    return scored.select(*_decision("toxic", F.col("toxicity.score")), "toxicity.evidence")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +125,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good prose."""
     model = QualityModel.fit(training_examples(spark, data_dir, "quality"))
     scored = model.score(read_corpus_table(spark, data_dir, "documents"))
-    return scored.select(*_verdict("quality", F.col("score")))
+    return scored.select(*_decision("quality", F.col("score")))
 
 
 def pack_into_sequences(docs: DataFrame) -> DataFrame:
@@ -133,7 +135,7 @@ def pack_into_sequences(docs: DataFrame) -> DataFrame:
     return pack_documents(docs, size, equal_texts, SEQUENCE_TOKENS, PIECES_PER_SOURCE)
 
 
-def _verdict(label: str, score: Column) -> list[Column]:
+def _decision(label: str, score: Column) -> list[Column]:
     return [
         F.col("doc_id"),
         LABEL_HOLDOUTS[label].contains().alias("held_out"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.errors import ConfigurationError
-from offblock.llm.anchors import FINGERPRINT_BITS, Segment, cut_into_segments
+from offblock.llm.anchors import FINGERPRINT_BITS, Segment, cheapest_covering, cut_into_segments
 from offblock.llm.arrays import bounded_slices, bounds_of, owners_of, ranges
 from offblock.llm.components import connected_components, merge_roots
 from offblock.llm.text import Words, text_slices, utf8_bytes, whole_text
@@ -68,11 +68,14 @@ def fingerprint_groups(
     tile_side: int = TILE_SIDE,
 ) -> DataFrame:
     """``simhash_groups`` for a stored table of ``doc_id`` and ``fingerprint``, neither null."""
-    covering = cut_into_segments(max_distance, segments)
     classes = stage(
         prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id"), F.count("*").alias("rows")),
         "fingerprint-classes",
     )
+    if segments:
+        covering = cut_into_segments(max_distance, segments)
+    else:
+        covering = cheapest_covering(max_distance, classes.count())
     links = compare_in_tiles(
         _at_anchors(classes, covering), partial(_link, max_distance), "a long, b long", tile_side
     )

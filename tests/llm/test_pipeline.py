@@ -55,5 +55,6 @@ def test_odd_repeated_and_keyless_rows_pass_without_any_labels(spark, make_corpu
     assert_valid_bins(pieces, queries.SEQUENCE_TOKENS, queries.PIECES_PER_SOURCE)
 
 
-def test_an_empty_corpus_gives_no_sequences(spark, empty_corpus):
-    assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
+def test_an_empty_corpus_gives_no_sequences(spark, empty_corpus, tmp_path):
+    corpus_pipeline.main([empty_corpus, str(tmp_path / "pieces")])
+    assert spark.read.parquet(str(tmp_path / "pieces")).isEmpty()

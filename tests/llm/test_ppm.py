@@ -66,10 +66,11 @@ def test_scores_do_not_depend_on_how_much_is_broadcast(make_docs, order, escape,
 @pytest.mark.parametrize("escape", context_trie.ESCAPES)
 def test_the_symbols_of_any_context_have_a_total_probability_of_one(escape):
     seen = events(prose(random.Random(1), 300), 3)
-    grams, counts = np.unique([int.from_bytes(c) * 256 + s for c, s in seen], return_counts=True)
+    packed = [int.from_bytes(context, "big") * 256 + symbol for context, symbol in seen]
+    grams, counts = np.unique(packed, return_counts=True)
     levels = context_trie.grow([], grams, counts, 3, escape)
     for context in (b" ka", b"zka", b"zzz"):
-        continued = int.from_bytes(context) * 256 + np.arange(256)
+        continued = int.from_bytes(context, "big") * 256 + np.arange(256)
         assert (10 ** context_trie.log10_probabilities(levels, continued)).sum() == pytest.approx(1)
 
 

@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from offblock.llm import queries
-from offblock.llm.anchors import cut_into_segments
+from offblock.llm.anchors import cheapest_covering, cut_into_segments
 from offblock.llm.components import connected_components
 from offblock.llm.simhash import drop_near_duplicates, fingerprint_groups, simhash_groups
 from tests.llm.made_up import documents, prose
@@ -61,6 +61,11 @@ def test_the_anchors_in_reach_are_exactly_the_code_words_within_radius_plus_dist
         assert sorted(in_reach) == sorted(a for a in code if (bits ^ a // 64).bit_count() <= 2)
 
 
+def test_a_huge_corpus_gets_longer_codes():
+    lengths = [[part.length for part in cheapest_covering(4, size)] for size in (10**6, 10**10)]
+    assert lengths == [[22, 21, 21], [32, 32]]
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_crowds_of_copies_and_near_copies_are_cut_into_tiles(make_docs):
     rng = random.Random(5)
