@@ -63,7 +63,8 @@ class TokenStore:
         ordered = (
             docs.select(F.col(key).cast("long").alias("doc_id"), whole_text(text).alias("text"))
             .where(F.col("doc_id").isNotNull())
-            .orderBy("doc_id", "text")
+            .repartitionByRange("doc_id")
+            .sortWithinPartitions("doc_id", "text")
         )
         write = partial(_write_file, qualified(spark, path), tokenizer_file, end_id, block_ids)
         written = map_batches(ordered, write, _FILE_SCHEMA)
