@@ -33,8 +33,11 @@ def busiest_airports(flights: DataFrame, n: int = KEPT_AIRPORTS) -> DataFrame:
     """
     codes = flights.unpivot([], ROLES, "role", "code")
     candidates = _outstanding_codes(flights, n).unionByName(_spare_codes(codes, n))
+    # As hashes, the candidates are of bounded size however long the codes are.
+    digest = F.xxhash64("role", "code").alias("digest")
     counts = (
-        codes.join(F.broadcast(candidates), ["role", "code"], "semi")
+        codes.select("*", digest)
+        .join(F.broadcast(candidates.select(digest)), "digest", "semi")
         .groupBy("role", "code")
         .agg(F.count("*").alias("flights"))
     )

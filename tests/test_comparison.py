@@ -47,8 +47,8 @@ def log_loss(scores: np.ndarray, labels: np.ndarray, delayed_share: float) -> fl
     return -delayed_share * delayed.mean() - (1 - delayed_share) * on_time.mean()
 
 
-def test_all_twelve_models_beat_the_departure_time(spark, sample_dir):
-    results = models.model_comparison(spark, sample_dir).toArrow().to_pandas()
+def test_all_twelve_models_beat_the_departure_time_and_the_route_history(spark, large_sample_dir):
+    results = models.model_comparison(spark, large_sample_dir).toArrow().to_pandas()
     points = {
         "logistic": product((0.01, 0.1), (0, 0.5)),
         "forest": product((50, 100), (5, 10)),
@@ -61,7 +61,9 @@ def test_all_twelve_models_beat_the_departure_time(spark, sample_dir):
         assert rows.auc.is_monotonic_decreasing
     assert (results.tn + results.fp).nunique() == (results.fn + results.tp).nunique() == 1
 
-    test = split_and_balance(staged_records(spark, sample_dir)).test().toArrow().to_pandas()
+    test = split_and_balance(staged_records(spark, large_sample_dir)).test().toArrow().to_pandas()
+    assert len(test) >= 15_000
+    assert results.auc.min() > pairwise_auc(test.hist_route_delay, test.delayed)
     assert results.auc.min() > pairwise_auc(test.crs_dep_time, test.delayed)
 
 
@@ -110,13 +112,14 @@ def test_the_leaderboard_does_not_depend_on_the_size_of_the_cluster(make_records
     assert on_cores(4) == (tasks, results)
 
 
-def test_with_enough_test_rows_every_family_beats_the_route_history(spark, large_sample_dir):
-    records = staged_records(spark, large_sample_dir)
-    test = split_and_balance(records).test().toArrow().to_pandas()
-    assert len(test) >= 15_000
-    single_features = test.hist_route_delay, test.crs_dep_time
-    floor = max(pairwise_auc(values, test.delayed) for values in single_features)
-    assert min(row.auc for row in compare_models(records).results.collect()) > floor
+def test_the_shortened_boosted_model_of_the_grid_is_a_direct_fit_with_seed_42(spark, awkward_dir):
+    prepared = prepare_holdout(staged_records(spark, awkward_dir))
+    board = {row[:2]: row for row in models.gbt_grid(spark, awkward_dir).collect()}
+    assert board.keys() == set(product((50, 100), (3, 5)))
+    options = {"labelCol": "delayed", "maxBins": max(32, prepared.training.most_categories)}
+    direct = GBTClassifier(maxIter=50, maxDepth=3, seed=42, weightCol="copies", **options)
+    scores = scores_of(classifiers.with_score(direct.fit(prepared.training.rows), prepared.test))
+    assert board[50, 3].auc == pytest.approx(pairwise_auc(scores, labels_of(prepared.test)))
 
 
 def test_one_split_separates_any_set_of_airlines(holdout):
