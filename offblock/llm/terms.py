@@ -82,7 +82,7 @@ def term_counts(texts: pa.Array, vocabulary: pa.Array) -> SparseRows:
 
 def _forms(words: pa.Array) -> pa.Array:
     """All words as terms, then all their stems of each length; null where there is none."""
-    bare = pc.utf8_lower(pc.ascii_trim(words, string.punctuation)).cast(pa.string())
+    bare = pc.utf8_lower(pc.ascii_trim(words, string.punctuation))
     lengths = pc.utf8_length(bare)
     forms = [pc.if_else(pc.greater(lengths, 0), bare, None)]
     for length in STEM_LENGTHS:

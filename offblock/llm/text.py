@@ -42,7 +42,7 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
-        trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+        trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts)).cast(pa.string())
         # Splitting an empty text would give one empty word; splitting null gives none.
         filled = pc.if_else(pc.equal(trimmed, ""), None, trimmed)
         lists = pc.ascii_split_whitespace(filled)
