@@ -24,8 +24,9 @@ from offblock.operators.lookups import join_lookup
 from offblock.scratch import measure, stage
 
 MIN_COSINE = 0.98
-TILE_SIDE = 512
+TILE_SIDE = 4096
 
+_VISITORS_PER_BLOCK = 256
 _ROWS_PER_HASHING = 256
 _LEAST_RADIUS = 1e-6
 # Two hashes of a label and vector. Together they are too wide to collide in any corpus.
@@ -67,6 +68,7 @@ def embedding_groups(
         partial(_link, min_cosine, hashing.tables),
         "id long, links long, root long",
         tile_side,
+        share_above=_VISITORS_PER_BLOCK,
         outline=meetings,
     )
     found = stage(found, "vector-links")
@@ -125,20 +127,34 @@ def _link(min_cosine: float, tables: int, tiles: Tiles) -> Iterator[pa.RecordBat
     copies, table_of = tiles.rows["rows"].to_numpy(), tiles.rows["table"].to_numpy()
     cells = as_matrix(tiles.rows["cells"], np.int64).reshape(len(nodes), tables, -1)
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for left, right in _similar_pairs(tiles, min_cosine):
+    for left, right, matches in _similar_blocks(tiles, min_cosine):
         # A pair counts only in the first table that brings it together.
-        for table in range(table_of[right].max(initial=0)):
-            is_new = (cells[left, table] != cells[right, table, :1]).all(axis=1)
-            left, right = left[is_new], right[is_new]
-        np.add.at(links, nodes[left], copies[right])
-        np.add.at(links, nodes[right], copies[left])
-        roots = merge_roots(roots, nodes[left], nodes[right])
+        for table in range(table_of[right[0]]):
+            homes, home_of = np.unique(cells[right, table, 0], return_inverse=True)
+            matches &= (cells[left, table, :, None] != homes).all(axis=1).take(home_of, axis=1)
+            if not matches.any():
+                break
+        else:
+            links[nodes[left]] += np.einsum("ij,j->i", matches, copies[right])
+            links[nodes[right]] += np.einsum("ij,i->j", matches, copies[left])
+            roots = _connected(roots, nodes[left], nodes[right], matches)
     linked = links > 0
     yield pa.record_batch({"id": ids[linked], "links": links[linked], "root": ids[roots[linked]]})
 
 
-def _similar_pairs(tiles: Tiles, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per tile, the rows of the visitors and of the residents with a larger id that they match."""
+def _connected(
+    roots: np.ndarray, left: np.ndarray, right: np.ndarray, matches: np.ndarray
+) -> np.ndarray:
+    """Follow one open match per node at a time, which at least halves the separate groups."""
+    while (apart := matches & (roots[left, None] != roots[right])).any():
+        rows, columns = apart.any(axis=1), apart.any(axis=0)
+        roots = merge_roots(roots, left[rows], right[apart.argmax(axis=1)[rows]])
+        roots = merge_roots(roots, right[columns], left[apart.argmax(axis=0)[columns]])
+    return roots
+
+
+def _similar_blocks(tiles: Tiles, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Rows of visitors, rows of residents, and which visitor matches which larger id."""
     numbered = tiles.rows.select(["vector"]).append_column("row", np.arange(len(tiles.rows)))
     ids = tiles.rows["id"].to_numpy()
     labels = tiles.rows["label"].dictionary_encode().indices.to_numpy()
@@ -147,8 +163,10 @@ def _similar_pairs(tiles: Tiles, min_cosine: float) -> Iterator[tuple[np.ndarray
         rows, units = alike["row"].to_numpy(), unit_rows(as_matrix(alike["vector"]))
         bounds = np.searchsorted(rows, [tiles.starts, tiles.splits, tiles.ends])
         for start, split, end in bounds.T.tolist():
-            visitors, residents = np.nonzero(units[start:split] @ units[split:end].T >= min_cosine)
-            left, right = rows[start + visitors], rows[split + residents]
-            wanted = (ids[left] < ids[right]) & (labels[left] == labels[right])
-            if wanted.any():
-                yield left[wanted], right[wanted]
+            for first in range(start, split, _VISITORS_PER_BLOCK):
+                block = slice(first, min(first + _VISITORS_PER_BLOCK, split))
+                left, right = rows[block], rows[split:end]
+                matches = units[block] @ units[split:end].T >= min_cosine
+                matches &= (ids[left, None] < ids[right]) & (labels[left, None] == labels[right])
+                if matches.any():
+                    yield left, right, matches

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.errors import ConfigurationError
@@ -19,6 +19,7 @@ from offblock.operators.lookups import join_lookup
 from offblock.scratch import measure
 
 _KEYS = ("bucket", "tile")
+_MOST_SHARES = 4
 
 
 @dataclass(frozen=True)
@@ -50,18 +51,27 @@ def compare_in_tiles(
     compare: Callable[[Tiles], Iterable[pa.RecordBatch]],
     schema: str,
     tile_side: int,
+    share_above: int | None = None,
     outline: DataFrame | None = None,
 ) -> DataFrame:
     """What ``compare`` finds in tiles of up to about ``tile_side`` visitors and residents each.
 
-    Buckets are first sized from ``outline``, which may be a cheaper form of ``entries``.
+    Each slice costs a copy of the other side, so slices are as large as allowed. A side of over
+    ``share_above`` rows is still cut into up to four, to share the work among tasks. Buckets are
+    first sized from ``outline``, which may be a cheaper form of ``entries``.
     """
     if tile_side < 1:
         raise ConfigurationError("tile_side must be at least 1.")
+
+    def slices_for(side: Column) -> Column:
+        rows = F.count_if(side)
+        to_share = F.least(F.ceil(rows / (share_above or tile_side)), F.lit(_MOST_SHARES))
+        return F.greatest(F.ceil(rows / tile_side), to_share)
+
     resident = F.col("resident")
-    slices = (entries if outline is None else outline).groupBy("bucket").agg(
-        F.ceil(F.count_if(resident) / tile_side).alias("resident_slices"),
-        F.ceil(F.count_if(~resident) / tile_side).alias("visitor_slices"),
+    buckets = (entries if outline is None else outline).groupBy("bucket")
+    slices = buckets.agg(
+        slices_for(resident).alias("resident_slices"), slices_for(~resident).alias("visitor_slices")
     )
     overfull = measure(slices.where(F.greatest("resident_slices", "visitor_slices") > 1))
     across, down = (F.greatest(side, F.lit(1)) for side in ("resident_slices", "visitor_slices"))
