@@ -16,13 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.llm.arrays import bounds_of, find_sorted, run_sums
+from offblock.llm.arrays import bounds_of, run_sums
 from offblock.llm.text import text_slices, whole_text
 from offblock.llm.workers import map_batches
 from offblock.scratch import stage
 
 _KEYS_PER_MERGE = 2**20
-_GOLDEN_RATIO_BITS = 0x9E3779B97F4A7C15
+# The fraction of the golden ratio, which spreads neighbouring integers evenly.
+_HASH_FACTOR = 0x9E3779B97F4A7C15
 
 # Gives the position of each key in a table, or -1.
 Finder = Callable[[pa.Array], np.ndarray]
@@ -66,7 +67,7 @@ class Keys(ABC):
         adds the same weights to rows with any other ``key``.
         """
         weights = [name for name in head.columns if name != "key"]
-        shared = docs.sparkSession.sparkContext.broadcast(head.toArrow().sort_by("key"))
+        shared = docs.sparkSession.sparkContext.broadcast(head.toArrow().combine_chunks())
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             find = self._finder(shared.value["key"].combine_chunks())
@@ -99,7 +100,7 @@ class Keys(ABC):
         """Each key once, with its count."""
 
     @abstractmethod
-    def _finder(self, ascending: pa.Array) -> Finder:
+    def _finder(self, table: pa.Array) -> Finder:
         """Prepare for many searches of these keys."""
 
 
@@ -111,11 +112,11 @@ class StringKeys(Keys):
     def _distinct(self, keys: pa.Array) -> pa.StructArray:
         return pc.value_counts(keys)
 
-    def _finder(self, ascending: pa.Array) -> Finder:
+    def _finder(self, table: pa.Array) -> Finder:
         def find(keys: pa.Array) -> np.ndarray:
             coded = keys.dictionary_encode()
             # Arrow hashes the value set anew for each call, so that is the smaller side.
-            matches = pc.index_in(ascending, value_set=coded.dictionary)
+            matches = pc.index_in(table, value_set=coded.dictionary)
             positions = np.full(len(coded.dictionary), -1)
             positions[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid())
             return positions[coded.indices.to_numpy()]
@@ -131,29 +132,31 @@ class IntegerKeys(Keys):
     def _distinct(self, keys: pa.Array) -> pa.StructArray:
         return pa.StructArray.from_arrays(np.unique(keys, return_counts=True), ["key", "count"])
 
-    def _finder(self, ascending: pa.Array) -> Finder:
-        table = ascending.to_numpy()
-        if not len(table):
-            return lambda keys: np.full(len(keys), -1)
-        bits = len(table).bit_length() + 2
+    def _finder(self, table: pa.Array) -> Finder:
+        return _hash_table(table.to_numpy(), np.arange(len(table), dtype=np.int32), _HASH_FACTOR)
 
-        def slots(keys: np.ndarray) -> np.ndarray:
-            return (keys.view(np.uint64) * _GOLDEN_RATIO_BITS >> 64 - bits).view(np.int64)
 
-        guesses = np.zeros(2**bits, np.int32)
-        guesses[slots(table)] = np.arange(len(table))
+def _hash_table(table: np.ndarray, positions: np.ndarray, factor: int) -> Finder:
+    """Keys that lose their slot to another go into a smaller table with another hash, and so on."""
+    if not len(positions):
+        return lambda keys: np.full(len(keys), -1)
+    bits = len(positions).bit_length() + 1
 
-        def find(keys: pa.Array) -> np.ndarray:
-            """A hash table guesses, and only where it is wrong is the table bisected."""
-            wanted = keys.to_numpy()
-            positions = guesses.take(slots(wanted))
-            wrong = np.flatnonzero(table.take(positions) != wanted)
-            is_present, corrected = find_sorted(table, wanted[wrong])
-            positions[wrong] = -1
-            positions[wrong[is_present]] = corrected
-            return positions
+    def slots(keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * factor >> 64 - bits).view(np.int64)
 
-        return find
+    holders, own = np.zeros(2**bits, np.int32), slots(table[positions])
+    holders[own] = positions
+    find_losers = _hash_table(table, positions[holders[own] != positions], factor**3 % 2**64)
+
+    def find(keys: pa.Array) -> np.ndarray:
+        wanted = np.asarray(keys)
+        found = holders.take(slots(wanted))
+        wrong = np.flatnonzero(table.take(found) != wanted)
+        found[wrong] = find_losers(wanted[wrong])
+        return found
+
+    return find
 
 
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
