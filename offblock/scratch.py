@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from offblock.errors import ConfigurationError
-from offblock.filesystem import remove_at_exit
+from offblock.filesystem import qualified, remove_at_exit
 
 _BYTES_PER_FIELD = 8
+_FALLBACK_ROOT = "/tmp/offblock-{user}"
 _folder_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Without that setting it lies in the session's warehouse, which on a cluster must not be local.
+    Without that setting it lies on the default file system, which on a cluster must not be local.
     """
     context = spark.sparkContext
     with _folder_lock:
@@ -34,10 +35,10 @@ def shared_folder(spark: SparkSession) -> str:
 def _shared_root(spark: SparkSession) -> str:
     if configured := spark.conf.get("spark.checkpoint.dir", None):
         return configured
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+    fallback = qualified(spark, _FALLBACK_ROOT.format(user=spark.sparkContext.sparkUser()))
+    if fallback.startswith("file:") and not spark.sparkContext.master.startswith("local"):
         raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors share.")
-    return f"{warehouse}/_scratch"
+    return fallback
 
 
 def new_path(spark: SparkSession, purpose: str) -> str:

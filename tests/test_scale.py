@@ -101,26 +101,28 @@ def test_the_broadcast_threshold_is_read_in_any_unit(spark, configure, setting,
     assert scratch.small_table_bytes(spark) == size
 
 
+def cluster_session(monkeypatch, default_file_system: str, settings: dict) -> SimpleNamespace:
+    monkeypatch.setattr(scratch, "qualified", lambda _, path: default_file_system + path)
+    monkeypatch.setattr(scratch, "remove_at_exit", mock.Mock())
+    context = mock.Mock(master="yarn", **{"sparkUser.return_value": "ops"})
+    context.getCheckpointDir.side_effect = [None, "made-by-spark", "made-by-spark"]
+    return SimpleNamespace(sparkContext=context, conf=settings)
+
+
 @pytest.mark.parametrize(
-    ("settings", "folder"),
-    [({"spark.checkpoint.dir": "hdfs:///shared"}, "hdfs:///shared"), ({}, "hdfs:///dw/_scratch")],
+    ("settings", "root"),
+    [({"spark.checkpoint.dir": "hdfs:/shared"}, "hdfs:/shared"), ({}, "hdfs:/tmp/offblock-ops")],
 )
-def test_the_shared_folder_comes_from_the_session(settings, folder):
-    own_folder = f"{folder}/made-by-spark"
-    context = mock.Mock(**{"getCheckpointDir.side_effect": [None, own_folder, own_folder]})
-    conf = {"spark.sql.warehouse.dir": "hdfs:///dw", **settings}
-    session = SimpleNamespace(sparkContext=context, conf=conf)
-    with mock.patch("offblock.scratch.remove_at_exit") as remove_at_exit:
-        assert scratch.shared_folder(session) == own_folder
-    context.setCheckpointDir.assert_called_once_with(folder)
-    remove_at_exit.assert_called_once_with(session, own_folder)
-
-
-def test_a_cluster_never_falls_back_on_a_local_folder():
-    context = mock.Mock(master="yarn", **{"getCheckpointDir.return_value": None})
-    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/dw"})
+def test_the_shared_folder_comes_from_the_session(monkeypatch, settings, root):
+    session = cluster_session(monkeypatch, "hdfs:", settings)
+    assert scratch.shared_folder(session) == "made-by-spark"
+    session.sparkContext.setCheckpointDir.assert_called_once_with(root)
+    scratch.remove_at_exit.assert_called_once_with(session, "made-by-spark")
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder(monkeypatch):
     with pytest.raises(ConfigurationError, match=r"spark\.checkpoint\.dir"):
-        scratch.shared_folder(session)
+        scratch.shared_folder(cluster_session(monkeypatch, "file:", {}))
 
 
 def test_feature_rows_are_never_shuffled_or_sent_to_python(spark, sample_dir):
