@@ -1,8 +1,8 @@
 """Connected components by repeated contraction.
 
-Each task merges the nodes that its own bounded share of the links connects. Where tasks disagree
-about a node's root, the roots are linked, which gives a smaller graph for the next pass. Roots are
-chosen by a fresh hash each time, so that even a long chain shrinks geometrically.
+Each task merges the nodes that its own bounded share of the links connects. Every node is then
+replaced by one of the roots that tasks gave it, which leaves a smaller graph for the next pass.
+Roots are chosen by a fresh hash each time, so that even a long chain shrinks geometrically.
 """
 
 from collections.abc import Iterator
@@ -27,23 +27,19 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     Links with a null end or from a node to itself are ignored.
     """
-    ends = links.select(F.col("a").cast("long"), F.col("b").cast("long"))
-    graph = stage(ends.where(F.col("a") != F.col("b")), "links")
+    graph = _distinct_links(links, "a", "b")
     passes = []
     while count := graph.count():
         members = stage(_contract(graph, count, links_per_task, seed=len(passes)), "components")
         chosen = members.where("is_first").select("node", F.col("parent").alias("root"))
         passes.append(Measured(chosen, 2 * count, 0))
-        disputed = members.where(F.col("root") != F.col("parent"))
-        graph = disputed.select(F.col("root").alias("a"), F.col("parent").alias("b"))
+        graph = _distinct_links(_followed(members, passes[-1]), "root", "parent")
     if not passes:
         return Measured(graph.toDF("node", "component"), 0, 0)
 
     roots = passes.pop()
     for earlier in reversed(passes):
-        onward = roots.bounding(roots.rows.toDF("root", "final"))
-        followed = join_lookup(earlier.rows, onward, ["root"])
-        roots = earlier.bounding(followed.select("node", F.coalesce("final", "root").alias("root")))
+        roots = earlier.bounding(_followed(earlier.rows, roots))
     rooted = stage(roots.rows, "roots")
     smallest = roots.reduced_to(rooted.groupBy("root").agg(F.min("node").alias("component")))
     return roots.bounding(join_lookup(rooted, smallest, ["root"]).select("node", "component"))
@@ -59,6 +55,17 @@ def merge_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _distinct_links(rows: DataFrame, a: str, b: str) -> DataFrame:
+    ends = [pick(a, b).cast("long") for pick in (F.least, F.greatest)]
+    return stage(rows.where(F.col(a) != F.col(b)).select(ends).toDF("a", "b").distinct(), "links")
+
+
+def _followed(rows: DataFrame, roots: Measured) -> DataFrame:
+    """Replace each ``root`` that is itself a ``node`` of ``roots`` by the root of that."""
+    joined = join_lookup(rows, roots.bounding(roots.rows.toDF("root", "onward")), ["root"])
+    return joined.withColumn("root", F.coalesce("onward", "root")).select(rows.columns)
+
+
 def _contract(graph: DataFrame, count: int, links_per_task: int, seed: int) -> DataFrame:
     """Each ``root`` that a task gave a ``node``, and the one of them that is its ``parent``."""
     ranks = [F.xxhash64(F.lit(seed), end) for end in "ab"]
