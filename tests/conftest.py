@@ -15,7 +15,8 @@ def spark():
     session = build_session(
         "offblock-tests",
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.codegen.cache.maxEntries": "2000",
