@@ -19,7 +19,7 @@ from offblock.llm.arrays import bounds_of, ranges
 from offblock.llm.p_stable import ProbePlan, fit_probe_plan
 from offblock.llm.tiles import Tiles, compare_in_tiles
 from offblock.llm.vectors import as_lists, as_matrix, uniform_slices, usable_vectors
-from offblock.llm.workers import extend_batches
+from offblock.llm.workers import extend_batches, map_batches
 from offblock.operators.ranking import top_ranked
 from offblock.scratch import stage
 
@@ -32,6 +32,7 @@ TILE_SIDE = 16384
 _ROWS_PER_HASHING = 4096
 _QUERIES_PER_HASHING = 64
 _SEGMENTS_PER_TABLE = 2**40
+_FOUND_SCHEMA = "query_id long, vec_id long, distance double"
 
 
 @dataclass(frozen=True)
@@ -70,9 +71,9 @@ class NeighbourIndex:
         usable = usable_vectors(rows, key, vector)
         size = usable.count()
         draw = uniform_draw(F.col("id"), "index-sample", seed)
-        sample = stage(usable.orderBy(draw).limit(sample_rows), "index-sample")
-        pairs = _true_pairs(usable, sample.orderBy(draw).limit(sample_queries), k)
-        background = [row.vector for row in sample.collect()]
+        sample = usable.orderBy(draw).take(sample_rows)
+        pairs = _true_pairs(usable, dict(sample[:sample_queries]), k)
+        background = [row.vector for row in sample]
         plan = fit_probe_plan(pairs, background, size, tables, target_recall, seed)
 
         def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,27 +132,33 @@ def _exhaustive(rows: DataFrame, queries: DataFrame, k: int, tile_side: int) ->
     return _nearest(residents, visitors, k, tile_side)
 
 
-def _true_pairs(rows: DataFrame, few_queries: DataFrame, k: int) -> list[tuple[list, list]]:
-    """The vector of each query with that of each of its true neighbours."""
-    vectors = dict(few_queries.collect())
-    nearest = _exhaustive(rows, few_queries, k, TILE_SIDE).select("query_id", "vec_id")
-    wanted = F.broadcast(stage(nearest.toDF("query_id", "id"), "true-neighbours"))
+def _true_pairs(rows: DataFrame, few: dict[int, list], k: int) -> list[tuple[list, list]]:
+    """The vector of each of a few queries with that of each true neighbour. No row is shuffled."""
+    one_bucket = [[0]] * len(few)
+    queries = pa.record_batch({"id": list(few), "vector": list(few.values()), "probes": one_bucket})
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _meet(queries, batch.append_column("key", np.zeros(len(batch), int)), k)
+
+    nearest = _merged(map_batches(rows, scan, _FOUND_SCHEMA), k)
+    wanted = F.broadcast(nearest.select("query_id", F.col("vec_id").alias("id")))
     found = rows.join(wanted, "id").dropDuplicates(["query_id", "id"])
-    return [(vectors[row.query_id], row.vector) for row in found.collect()]
+    return [(few[row.query_id], row.vector) for row in found.collect()]
 
 
 def _nearest(residents: DataFrame, visitors: DataFrame, k: int, tile_side: int) -> DataFrame:
     entries = residents.withColumn("resident", F.lit(True)).unionByName(
         visitors.withColumn("resident", F.lit(False)), allowMissingColumns=True
     )
-    schema = "query_id long, vec_id long, distance double"
-    merged = (
-        compare_in_tiles(entries, partial(_rerank, k), schema, tile_side)
-        .repartition("query_id")
-        .groupBy("query_id", "vec_id")
-        .agg(F.min("distance").alias("distance"))
-    )
-    best = top_ranked(merged, ["distance", "vec_id"], k, by=["query_id"])
+    return _merged(compare_in_tiles(entries, partial(_rerank, k), _FOUND_SCHEMA, tile_side), k)
+
+
+def _merged(found: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` of all tables' candidates for each query."""
+    pairs = found.repartition("query_id").groupBy("query_id", "vec_id")
+    distinct = pairs.agg(F.min("distance").alias("distance"))
+    best = top_ranked(distinct, ["distance", "vec_id"], k, by=["query_id"])
     return best.select("query_id", "rank", "vec_id", "distance")
 
 
@@ -177,11 +184,14 @@ def _route(
 
 def _rerank(k: int, tiles: Tiles) -> Iterator[pa.RecordBatch]:
     for visitors, residents in tiles:
-        stored = tiles.rows[residents].sort_by("key")
-        for rows in uniform_slices([stored], len(stored)):
-            for queries in uniform_slices([tiles.rows[visitors]], len(tiles.rows)):
-                if len(queries["vector"][0]) == len(rows["vector"][0]):
-                    yield _best_of_probed(queries, rows, k)
+        yield from _meet(tiles.rows[visitors], tiles.rows[residents].sort_by("key"), k)
+
+
+def _meet(queries: pa.RecordBatch, rows: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
+    for stored in uniform_slices([rows], len(rows)):
+        for asking in uniform_slices([queries], len(queries)):
+            if len(asking["vector"][0]) == len(stored["vector"][0]):
+                yield _best_of_probed(asking, stored, k)
 
 
 def _best_of_probed(queries: pa.RecordBatch, rows: pa.RecordBatch, k: int) -> pa.RecordBatch:
