@@ -24,7 +24,7 @@ from offblock.operators.ranking import top_ranked
 from offblock.scratch import stage
 
 TABLES = 5
-TARGET_RECALL = 0.97
+TARGET_RECALL = 0.98
 SAMPLE_ROWS = 2000
 SAMPLE_QUERIES = 128
 TILE_SIDE = 16384
