@@ -63,8 +63,9 @@ def embedding_groups(
     )
     classes = stage(_hashed_classes(members, hashing, min_cosine), "vector-classes")
     meetings = stage(_meetings(classes, hashing), "cell-meetings")
+    in_company = join_lookup(classes, measure(meetings.select("id").distinct()), ["id"], "semi")
     found = compare_in_tiles(
-        meetings.join(classes.drop(*_CONTENT), "id"),
+        meetings.join(in_company.drop(*_CONTENT), "id"),
         partial(_link, min_cosine, hashing.tables),
         "id long, links long, root long",
         tile_side,
