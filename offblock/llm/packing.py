@@ -27,6 +27,7 @@ _PIECE_SCHEMA = (
 )
 _BIN_NUMBER_BITS = 24
 _COPIES_PER_RUN = 1000
+_BYTES_PER_ID = 4
 
 
 def pack_documents(
@@ -73,6 +74,25 @@ def pack_documents(
     return map_groups(dealt, ["group"], pack, _PIECE_SCHEMA, largest_first)
 
 
+def assemble_sequences(pieces: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Per ``bin_id``: its ``ids`` back to back, and the ``starts`` of its pieces for masking.
+
+    ``pieces`` comes from ``pack_documents`` and ``tokens`` from ``TokenStore.read``. Pieces without
+    tokens, or whose key the store lacks, are left out.
+    """
+    skipped, length = (_BYTES_PER_ID * F.col(name) for name in ("token_start", "n_tokens"))
+    span = F.substring("ids", skipped + 1, length)
+    in_order = F.sort_array(F.collect_list(F.struct("bin_offset", span.alias("ids"))))
+    bins = (
+        pieces.where(F.col("n_tokens") > 0)
+        .join(tokens.select("doc_id", "ids").dropDuplicates(["doc_id"]), "doc_id")
+        .groupBy("bin_id")
+        .agg(in_order.alias("spans"))
+    )
+    joined = F.aggregate("spans.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
+    return bins.select("bin_id", joined.alias("ids"), F.col("spans.bin_offset").alias("starts"))
+
+
 @dataclass
 class _Bin:
     """Bitmaps of the clusters that a bin holds and of the sources that it has enough of."""

@@ -3,14 +3,17 @@
 import itertools
 from collections import Counter, defaultdict
 
+import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from offblock.llm import queries
-from offblock.llm.packing import best_fit, pack_documents
-from offblock.llm.tokenizing import default_tokenizer_file
+from offblock.llm.packing import assemble_sequences, best_fit, pack_documents
+from offblock.llm.token_store import TokenStore
+from offblock.llm.tokenizing import default_tokenizer_file, token_count
+from tests.llm.made_up import ODD_TEXTS, documents
 from tests.support.compare import assert_same_rows
 
 BITS = st.sampled_from([0, 1, 2, 4, 2**70])
@@ -65,6 +68,24 @@ def test_the_query_packs_every_token(spark, corpus_dir, texts):
     assert_valid_bins(pieces, queries.SEQUENCE_TOKENS, queries.PIECES_PER_SOURCE)
 
 
+def test_assembled_sequences_give_every_text_back(make_docs, tmp_path):
+    rows, vocabulary = documents([*ODD_TEXTS[:-2], "long text " * 50]), default_tokenizer_file()
+    docs = make_docs(rows + rows)
+    pieces = pack_documents(docs, token_count(docs, vocabulary) + 1, F.col("doc_id"), capacity=16)
+    store = TokenStore.write(docs, str(tmp_path), vocabulary, end_id=2)
+    bins = {row.bin_id: row for row in assemble_sequences(pieces, store.read()).collect()}
+
+    restored = defaultdict(list)
+    for piece in pieces.orderBy("piece").collect():
+        ids, starts = np.frombuffer(bins[piece.bin_id].ids, "<u4"), bins[piece.bin_id].starts
+        span = np.split(ids, starts[1:])[starts.index(piece.bin_offset)]
+        restored[piece.doc_id, piece.copy] += span.tolist()
+    decode = Tokenizer.from_file(vocabulary).decode
+    assert {key: decode(ids[:-1], skip_special_tokens=False) for key, ids in restored.items()} == {
+        (row["doc_id"], copy): row["text"] or "" for row in rows for copy in (0, 1)
+    }
+
+
 def test_groups_cost_hardly_a_bin_even_if_a_source_and_a_cluster_hold_a_third(spark):
     n = F.col("id")
     docs = spark.range(9000).select("id", F.when(n % 3 == 0, 0).otherwise(n % 17).alias("source"))
