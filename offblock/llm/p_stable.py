@@ -20,20 +20,26 @@ MAX_PROBES = 512
 Vector = Sequence[float]
 
 _FARTHEST_SLOT = 2.0**52
-_PROJECTION_CHOICES = (2, 4, 6, 8, 10, 12, 16, 20, 24, 32)
-_WIDTH_PER_DISTANCE = 3
+_PROJECTION_CHOICES = (2, 4, 6, 8, 10, 12, 14, 16, 20, 24, 32)
+_WIDTH_PER_DISTANCE = 4
 # What probing a bucket costs, in distances computed.
 _PROBE_COST = 2
 
 
 @dataclass(frozen=True)
 class PStableHash:
-    """``tables`` hash tables, each from ``projections`` lines with slots of ``width``."""
+    """``tables`` hash tables, each from ``projections`` lines with slots of ``width``.
+
+    Lines are at right angles as far as there is room, so that none repeats what another tells.
+    Given the ``centre`` of the data, each has a slot border there, so that none puts all rows in
+    one slot.
+    """
 
     tables: int
     projections: int
     width: float
     seed: int = DEFAULT_SEED
+    centre: tuple[float, ...] = ()
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """The key of each vector's bucket in each table."""
@@ -61,8 +67,14 @@ class PStableHash:
         random = np.random.default_rng([self.seed, length])
         shape = (self.tables, self.projections)
         lines = random.standard_normal((length, np.prod(shape))) / self.width
+        for start in range(0, lines.shape[1], length):
+            block = lines[:, start : start + length]
+            block[:] = np.linalg.qr(block).Q * np.linalg.norm(block, axis=0)
+        origin, shifts = 0.0, random.uniform(size=shape)
+        if len(self.centre) == length:
+            origin, shifts = self.centre, 0.0
         with np.errstate(over="ignore", invalid="ignore"):
-            positions = (vectors @ lines).reshape(count, *shape) + random.uniform(size=shape)
+            positions = ((vectors - origin) @ lines).reshape(count, *shape) + shifts
         positions = np.nan_to_num(positions).clip(-_FARTHEST_SLOT, _FARTHEST_SLOT)
         slots = np.floor(positions)
         factors = random.integers(-(2**63), 2**63, shape)
@@ -108,9 +120,10 @@ def fit_probe_plan(
     distances = sorted(math.dist(*pair) for pair in pairs)
     last_needed = math.ceil(target_recall * len(pairs)) - 1
     width = _WIDTH_PER_DISTANCE * (distances[last_needed] or distances[-1] or 1e-6)
+    centre = tuple(np.median(strangers, axis=0).tolist())
 
     for projections in _PROJECTION_CHOICES:
-        hashing = PStableHash(tables, projections, width, seed)
+        hashing = PStableHash(tables, projections, width, seed, centre)
         order = hashing.probes(queries, MAX_PROBES)
         hits = (order[owners] == hashing.buckets(pairs[:, 1])[:, :, None]).any(axis=1)
         recalls = np.logical_or.accumulate(hits, axis=1).mean(axis=0)
