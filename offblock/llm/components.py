@@ -27,13 +27,17 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     Links with a null end or from a node to itself are ignored.
     """
-    graph = _distinct_links(links, "a", "b")
+    graph = stage(_distinct_links(links, "a", "b"), "links")
     passes = []
     while count := graph.count():
-        members = stage(_contract(graph, count, links_per_task, seed=len(passes)), "components")
+        # Tasks and files shrink with the graph.
+        tasks = -(-count // links_per_task)
+        members = _contract(graph, tasks, links_per_task, seed=len(passes))
+        members = stage(members.coalesce(tasks), "components")
         chosen = members.where("is_first").select("node", F.col("parent").alias("root"))
         passes.append(Measured(chosen, 2 * count, 0))
-        graph = _distinct_links(_followed(members, passes[-1]), "root", "parent")
+        remaining = _distinct_links(_followed(members, passes[-1]), "root", "parent")
+        graph = stage(remaining.coalesce(tasks), "links")
     if not passes:
         return Measured(graph.toDF("node", "component"), 0, 0)
 
@@ -57,7 +61,7 @@ def merge_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _distinct_links(rows: DataFrame, a: str, b: str) -> DataFrame:
     ends = [pick(a, b).cast("long") for pick in (F.least, F.greatest)]
-    return stage(rows.where(F.col(a) != F.col(b)).select(ends).toDF("a", "b").distinct(), "links")
+    return rows.where(F.col(a) != F.col(b)).select(ends).toDF("a", "b").distinct()
 
 
 def _followed(rows: DataFrame, roots: Measured) -> DataFrame:
@@ -66,7 +70,7 @@ def _followed(rows: DataFrame, roots: Measured) -> DataFrame:
     return joined.withColumn("root", F.coalesce("onward", "root")).select(rows.columns)
 
 
-def _contract(graph: DataFrame, count: int, links_per_task: int, seed: int) -> DataFrame:
+def _contract(graph: DataFrame, tasks: int, links_per_task: int, seed: int) -> DataFrame:
     """Each ``root`` that a task gave a ``node``, and the one of them that is its ``parent``."""
     ranks = [F.xxhash64(F.lit(seed), end) for end in "ab"]
     a_leads = ranks[0] < ranks[1]
@@ -77,7 +81,6 @@ def _contract(graph: DataFrame, count: int, links_per_task: int, seed: int) -> D
     )
     # Ranges keep a hub's links together, yet spread them if they are too many for one task.
     # Sorting makes a task that is run again choose the same roots.
-    tasks = -(-count // links_per_task)
     dealt = oriented.repartitionByRange(tasks, *_ORDER).sortWithinPartitions(*_ORDER)
     members = map_batches(dealt, partial(_local_roots, 2 * links_per_task), "node long, root long")
     opinions = Window.partitionBy("node").orderBy(F.xxhash64(F.lit(seed), "root"), "root")
