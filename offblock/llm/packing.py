@@ -61,9 +61,11 @@ def pack_documents(
         cluster.cast("string").alias("cluster"),
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
     )
-    pieces = stage(_cut_into_pieces(items, capacity), "pieces")
-    groups = max(1, -(-pieces.count() // group_pieces))
-    dealt = pieces.withColumns(
+    last_piece = F.expr(f"greatest(size - 1, 0) div {capacity}")
+    items = stage(items.withColumn("last_piece", last_piece), "packing-items")
+    pieces = items.agg(F.sum(F.col("last_piece") + 1)).first()[0] or 1
+    groups = -(-pieces // group_pieces)
+    dealt = _cut_into_pieces(items, capacity).withColumns(
         {
             "group": F.pmod(F.xxhash64("doc_id", "copy", "piece"), F.lit(groups)),
             "room_left": capacity - F.col("n_tokens"),
@@ -137,7 +139,6 @@ def _cut_into_pieces(items: DataFrame, capacity: int) -> DataFrame:
     first, last = F.col("first_copy"), F.col("count") - 1
     run_starts = F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RUN))
     run = F.sequence(first, F.least(first + _COPIES_PER_RUN - 1, last))
-    last_piece = F.expr(f"greatest(size - 1, 0) div {capacity}")
     start = F.col("piece") * capacity
     return (
         items.groupBy(*items.columns)
@@ -145,7 +146,7 @@ def _cut_into_pieces(items: DataFrame, capacity: int) -> DataFrame:
         .withColumn("first_copy", F.explode(run_starts))
         .hint("rebalance", *items.columns, "first_copy")
         .withColumn("copy", F.explode(run))
-        .withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
+        .withColumn("piece", F.explode(F.sequence(F.lit(0), "last_piece")))
         .withColumn("token_start", start)
         .withColumn("n_tokens", F.least(F.col("size") - start, F.lit(capacity)))
         .select("doc_id", "copy", "piece", "source", "cluster", "token_start", "n_tokens")
