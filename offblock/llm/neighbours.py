@@ -5,18 +5,19 @@ segments in which it probes a bucket, each returns its best ``k``, and these lis
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.errors import ConfigurationError
+from offblock.filesystem import read_json, write_json
 from offblock.functions.draws import DEFAULT_SEED, uniform_draw
 from offblock.llm.arrays import bounds_of, ranges
-from offblock.llm.p_stable import ProbePlan, fit_probe_plan
+from offblock.llm.p_stable import ProbePlan, PStableHash, fit_probe_plan
 from offblock.llm.tiles import Tiles, compare_in_tiles
 from offblock.llm.vectors import as_lists, as_matrix, uniform_slices, usable_vectors
 from offblock.llm.workers import extend_batches, map_batches
@@ -65,6 +66,7 @@ class NeighbourIndex:
 
         The hashing is fitted to ``sample_rows`` rows. For ``sample_queries`` of them the true
         neighbours among all rows are found, and the cheapest plan that recalls enough of them wins.
+        The rows are not copied but hashed as they are read; ``save`` an index for repeated use.
         """
         if min(k, tables, sample_rows, sample_queries) < 1 or not 0 < target_recall <= 1:
             raise ConfigurationError("Counts and recall must be positive, the recall at most 1.")
@@ -81,8 +83,22 @@ class NeighbourIndex:
                 keys = plan.hashing.buckets(as_matrix(part["vector"]))
                 yield part.append_column("keys", as_lists(keys))
 
-        hashed = extend_batches(usable, add_keys, "keys array<long>")
-        return cls(stage(hashed, "neighbour-index"), size, plan, k)
+        return cls(extend_batches(usable, add_keys, "keys array<long>"), size, plan, k)
+
+    def save(self, path: str) -> None:
+        """Store the index in a new folder. The plan comes last, so half an index never loads."""
+        self.hashed.write.parquet(f"{path}/rows")
+        figures = {"size": self.size, "k": self.k, "plan": asdict(self.plan)}
+        write_json(self.hashed.sparkSession, f"{path}/index.json", figures)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "NeighbourIndex":
+        """The index that ``save`` stored."""
+        figures = read_json(spark, f"{path}/index.json")
+        fields = figures["plan"].pop("hashing")
+        hashing = PStableHash(**fields | {"centre": tuple(fields["centre"])})
+        plan = ProbePlan(hashing, **figures["plan"])
+        return cls(spark.read.parquet(f"{path}/rows"), figures["size"], plan, figures["k"])
 
     def search(
         self,

@@ -15,6 +15,7 @@ from offblock.llm.tables import read_corpus_table
 from offblock.llm.vectors import unit_rows
 from tests.llm.made_up import UNUSABLE_VECTORS
 from tests.llm.plain import smallest_reachable
+from tests.support.compare import assert_same_rows
 
 
 def as_rows(vectors: list, labels=(0,)) -> list[dict]:
@@ -146,3 +147,12 @@ def test_ties_outliers_repeats_and_rare_lengths_get_exact_answers(make_embedding
     assert_same_neighbours(exact_neighbours(rows, rows, 10).collect(), expected)
     found = NeighbourIndex.build(rows, 10).search(rows, tile_side=40)
     assert_same_neighbours(found.collect(), expected)
+
+
+def test_a_stored_index_gives_the_same_answers(spark, corpus_dir, tmp_path):
+    rows = read_corpus_table(spark, corpus_dir, "embeddings")
+    built = NeighbourIndex.build(rows, 10)
+    built.save(str(tmp_path))
+    loaded, asked = NeighbourIndex.load(spark, str(tmp_path)), rows.where("vec_id % 20 = 0")
+    assert (loaded.plan, loaded.size, loaded.k) == (built.plan, built.size, built.k)
+    assert_same_rows(loaded.search(asked), built.search(asked))
