@@ -1,8 +1,9 @@
-"""Score texts by prediction by partial matching (PPM) over bytes, trained on a whole corpus.
+"""Score texts by prediction by partial matching (PPM) over bytes, pretrained or adaptive.
 
-The trie is never in one place. Its top, the contexts of up to two bytes, has at most 256³ grams and
-goes to every task. Below that it falls apart into one subtree per three bytes of context, whose
-size is bounded by the alphabet however often the context occurs. Grams travel to their subtree.
+The trie of a whole corpus is never in one place. Its top, the contexts of up to two bytes, has at
+most 256³ grams and goes to every task. Below that it falls apart into one subtree per three bytes
+of context, whose size is bounded by the alphabet however often the context occurs. Grams travel to
+their subtree.
 """
 
 import math
@@ -14,15 +15,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.errors import ConfigurationError
-from offblock.llm import context_trie
+from offblock.filesystem import read_json, write_json
+from offblock.llm import adaptive_trie, context_trie
+from offblock.llm.arrays import run_sums
 from offblock.llm.context_trie import ESCAPES, SYMBOLS, shortened
 from offblock.llm.tallies import IntegerKeys, most_frequent
-from offblock.llm.text import Words, utf8_bytes
-from offblock.llm.workers import map_groups
+from offblock.llm.text import Words, text_slices, utf8_bytes, whole_text
+from offblock.llm.workers import map_batches, map_groups
 from offblock.operators.lookups import salted_join
 
 ORDER = 5
@@ -54,14 +57,28 @@ class PpmModel:
         cls, docs: DataFrame, order: int = ORDER, escape: str = ESCAPE, text: str = "text"
     ) -> "PpmModel":
         """Count all texts. Without any, the model finds all 256 symbols equally likely."""
-        if not 0 <= order <= _MAX_ORDER or escape not in ESCAPES:
-            raise ConfigurationError(f"The order is 0 to {_MAX_ORDER}, the escape method C or D.")
-        counts = _grams_of(order).count(docs, text)
+        _check_settings(order, escape)
+        return cls._from_counts(_grams_of(order).count(docs, text), order, escape)
+
+    def save(self, path: str) -> None:
+        """Store the model in a new folder. The settings come last, so half a model never loads."""
+        self.counts.write.parquet(f"{path}/counts")
+        settings = {"order": self.order, "escape": self.escape}
+        write_json(self.counts.sparkSession, f"{path}/ppm.json", settings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PpmModel":
+        """The model that ``save`` stored."""
+        settings = read_json(spark, f"{path}/ppm.json")
+        return cls._from_counts(spark.read.parquet(f"{path}/counts"), **settings)
+
+    @classmethod
+    def _from_counts(cls, counts: DataFrame, order: int, escape: str) -> "PpmModel":
         top_order = min(order, _SHARED_ORDER)
         shallow = counts.groupBy(shortened(F.col("key"), top_order)).sum("count").toArrow()
         grams, totals = (column.to_numpy() for column in shallow.columns)
         top = context_trie.grow([], grams, totals, top_order, escape)
-        return cls(counts, docs.sparkSession.sparkContext.broadcast(top), order, escape)
+        return cls(counts, counts.sparkSession.sparkContext.broadcast(top), order, escape)
 
     def score(
         self,
@@ -79,12 +96,7 @@ class PpmModel:
             return salted_join(rows, self._predict(rows.select("key").distinct()), ["key"], "inner")
 
         head = self._predict(most_frequent(self.counts, broadcast_grams).select("key"))
-        return _grams_of(self.order).sum_weights(docs, head, weigh_rest, key, text).select(
-            "doc_id",
-            F.col("n_keys").alias("n_symbols"),
-            F.col("log").alias("log10_probability"),
-            (-F.col("log") / math.log10(2) / F.col("n_keys")).alias("bits_per_symbol"),
-        )
+        return _code_lengths(_grams_of(self.order).sum_weights(docs, head, weigh_rest, key, text))
 
     def _predict(self, grams: DataFrame) -> DataFrame:
         """``key`` and ``log`` for distinct grams, each from the task that has its subtree."""
@@ -95,6 +107,46 @@ class PpmModel:
         return map_groups(rows, ["subtree"], answer, "key long, log double")
 
 
+def adaptive_scores(
+    docs: DataFrame,
+    order: int = ORDER,
+    escape: str = ESCAPE,
+    key: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """The columns of ``PpmModel.score``, from a model that starts empty and learns each text anew.
+
+    This tells how well a text compresses by itself: boilerplate and loops take few bits per symbol,
+    noise takes many. It needs no training and no shuffle. A null or empty text is the end mark
+    alone, at 8 bits; repeated rows and null keys are scored like any other.
+    """
+    _check_settings(order, escape)
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            grams, lengths = _grams(order, part["text"])
+            logs = adaptive_trie.log10_probabilities(grams.to_numpy(), lengths, order, escape)
+            sums = run_sums(logs, lengths)
+            yield pa.record_batch({"doc_id": part["doc_id"], "n_keys": lengths, "log": sums})
+
+    texts = docs.select(F.col(key).cast("long").alias("doc_id"), whole_text(text).alias("text"))
+    return _code_lengths(map_batches(texts, code, "doc_id long, n_keys long, log double"))
+
+
+def _check_settings(order: int, escape: str) -> None:
+    if not 0 <= order <= _MAX_ORDER or escape not in ESCAPES:
+        raise ConfigurationError(f"The order is 0 to {_MAX_ORDER}, the escape method C or D.")
+
+
+def _code_lengths(sums: DataFrame) -> DataFrame:
+    return sums.select(
+        "doc_id",
+        F.col("n_keys").alias("n_symbols"),
+        F.col("log").alias("log10_probability"),
+        (-F.col("log") / math.log10(2) / F.col("n_keys")).alias("bits_per_symbol"),
+    )
+
+
 def _answer(
     top: Broadcast, order: int, escape: str, subtrees: pa.RecordBatch
 ) -> Iterator[pa.RecordBatch]:

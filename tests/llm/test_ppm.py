@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from offblock.llm import context_trie, queries
-from offblock.llm.ppm import PpmModel
+from offblock.llm.ppm import PpmModel, adaptive_scores
 from offblock.llm.unigram import UnigramModel
 from tests.llm.made_up import ODD_TEXTS, documents, prose
 from tests.llm.plain import fold_of, words_of
@@ -22,27 +22,37 @@ def events(text: str | None, order: int) -> list[tuple[bytes, int]]:
     return [(stream[at - order : at], stream[at]) for at in range(order, len(stream))]
 
 
+def textbook_probability(trie: dict, escape: str, context: bytes, symbol: int) -> float:
+    discount, per_symbol = {"C": (0, 1), "D": (0.5, 0.5)}[escape]
+    chance, excluded = 1.0, set()
+    for seen in filter(None, (trie.get(context[dropped:]) for dropped in range(len(context) + 1))):
+        weights = {other: n - discount for other, n in seen.items() if other not in excluded}
+        total = sum(weights.values()) + per_symbol * len(seen)
+        if symbol in weights:
+            return chance * weights[symbol] / total
+        chance *= per_symbol * len(seen) / total
+        excluded |= seen.keys()
+    return chance / (256 - len(excluded))
+
+
+def textbook_adaptive_ppm(text: str | None, order: int, escape: str) -> float:
+    trie, total = defaultdict(Counter), 0.0
+    for context, symbol in events(text, order):
+        total += math.log10(textbook_probability(trie, escape, context, symbol))
+        for dropped in range(order + 1):
+            trie[context[dropped:]][symbol] += 1
+    return total
+
+
 def textbook_ppm(training: list, order: int, escape: str):
     trie = defaultdict(Counter)
     counts = Counter(event for text in training for event in events(text, order))
     for (context, symbol), n in counts.items():
         for dropped in range(order + 1):
             trie[context[dropped:]][symbol] += n
-    discount, per_symbol = {"C": (0, 1), "D": (0.5, 0.5)}[escape]
-
-    def probability(context: bytes, symbol: int) -> float:
-        chance, excluded = 1.0, set()
-        for seen in filter(None, (trie.get(context[dropped:]) for dropped in range(order + 1))):
-            weights = {other: n - discount for other, n in seen.items() if other not in excluded}
-            total = sum(weights.values()) + per_symbol * len(seen)
-            if symbol in weights:
-                return chance * weights[symbol] / total
-            chance *= per_symbol * len(seen) / total
-            excluded |= seen.keys()
-        return chance / (256 - len(excluded))
-
     return lambda text: sum(
-        n * math.log10(probability(*event)) for event, n in Counter(events(text, order)).items()
+        n * math.log10(textbook_probability(trie, escape, *event))
+        for event, n in Counter(events(text, order)).items()
     )
 
 
@@ -104,3 +114,23 @@ def test_the_query_scores_every_text_by_the_training_texts(spark, corpus_dir, te
     scores = result.where("held_out").select("doc_id", "score")
     assert dict(scores.collect()) == pytest.approx(held_out)
     result.unpersist()
+
+
+@pytest.mark.parametrize(("order", "escape"), [(5, "D"), (2, "C"), (0, "D")])
+def test_adaptive_scores_are_those_of_a_trie_updated_symbol_by_symbol(make_docs, order, escape):
+    rng = random.Random(order)
+    rows = documents([*ODD_TEXTS, *(prose(rng, 200) for _ in range(10))])
+    rows += [rows[-1], {"doc_id": None, "text": "kalo mi"}]
+    scores = adaptive_scores(make_docs(rows), order, escape).collect()
+    assert len(scores) == len(rows)
+    expected = {row["doc_id"]: textbook_adaptive_ppm(row["text"], order, escape) for row in rows}
+    assert {row.doc_id: row.log10_probability for row in scores} == pytest.approx(expected)
+    assert adaptive_scores(make_docs([]), order, escape).isEmpty()
+
+
+@pytest.mark.parametrize("training", [ODD_TEXTS[:-2], []])
+def test_a_stored_model_gives_the_same_scores(spark, make_docs, tmp_path, training):
+    model = PpmModel.fit(make_docs(documents(training)), order=4, escape="C")
+    model.save(str(tmp_path))
+    docs = make_docs(documents(["two small words", None]))
+    assert_same_rows(PpmModel.load(spark, str(tmp_path)).score(docs), model.score(docs))
