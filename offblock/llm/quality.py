@@ -9,10 +9,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.errors import ConfigurationError
+from offblock.filesystem import read_json, write_json
 from offblock.llm.arrays import sigmoid
 from offblock.llm.statistics import STATISTICS, text_statistics
 from offblock.llm.text import text_function, text_slices, whole_text
@@ -92,6 +93,30 @@ class QualityModel:
             classes.append(Gaussian.of(mean, (1 - shrinkage) * blend + ridge * np.diag(unit)))
         return cls(prior_log_odds, tuple(classes))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model, with its inverted Cholesky factors, in a folder that holds none yet."""
+        stored = {
+            "statistics": list(STATISTICS),
+            "prior_log_odds": self.prior_log_odds,
+            "classes": [
+                [one.mean.tolist(), one.inverse_factor.tolist(), one.log_scale]
+                for one in self.classes
+            ],
+        }
+        write_json(spark, f"{path}/quality.json", stored)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """The model that ``save`` stored. One that was fitted to other statistics is refused."""
+        stored = read_json(spark, f"{path}/quality.json")
+        if stored["statistics"] != list(STATISTICS):
+            raise ConfigurationError(f"The model in {path} uses other statistics; fit it again.")
+        classes = tuple(
+            Gaussian(np.array(mean), np.array(inverse_factor), log_scale)
+            for mean, inverse_factor, log_scale in stored["classes"]
+        )
+        return cls(stored["prior_log_odds"], classes)
+
     def probability(self, statistics: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of statistics."""
         log_odds = np.full(len(statistics), self.prior_log_odds)

@@ -5,16 +5,19 @@ otherwise drown among its rare harmless ones. Nearer examples have weightier vot
 curve fitted to the examples' own leave-one-out votes turns a vote into a probability.
 """
 
+import io
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.errors import ConfigurationError
+from offblock.filesystem import read_bytes, write_bytes
 from offblock.llm.arrays import bounds_of, run_sums, sigmoid
 from offblock.llm.block_max import BlockMaxIndex, SparseRows
 from offblock.llm.terms import telling_terms, term_counts
@@ -82,6 +85,32 @@ class ToxicityModel:
         indexed = _example_set(examples, vocabulary, idf)
         return cls(vocabulary, idf, indexed, neighbours, *_calibration(indexed, neighbours))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as plain NumPy arrays, in a folder that holds none yet."""
+        content = io.BytesIO()
+        np.savez_compressed(
+            content,
+            vocabulary=json.dumps(self.vocabulary.to_pylist()),
+            idf=self.idf,
+            lengths=self.examples.vectors.lengths,
+            terms=self.examples.vectors.terms,
+            weights=self.examples.vectors.weights,
+            tallies=[self.examples.doc_ids, self.examples.toxic, self.examples.totals],
+            neighbours=self.neighbours,
+            curve=[self.slope, self.intercept],
+        )
+        write_bytes(spark, f"{path}/toxicity.npz", content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """The model that ``save`` stored, with the term rarity of the corpus it was fitted to."""
+        stored = np.load(io.BytesIO(read_bytes(spark, f"{path}/toxicity.npz")))
+        vocabulary = pa.array(json.loads(stored["vocabulary"].item()))
+        vectors = SparseRows(stored["lengths"], stored["terms"], stored["weights"])
+        examples = ExampleSet(vectors, len(vocabulary), *stored["tallies"])
+        settings = stored["neighbours"].item(), *stored["curve"].tolist()
+        return cls(vocabulary, stored["idf"], examples, *settings)
+
     def score(self, docs: DataFrame, text: str = "text", output: str = "toxicity") -> DataFrame:
         """Add a struct of each text's ``score`` and its ``evidence``, without a shuffle.
 

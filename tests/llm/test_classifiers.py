@@ -169,3 +169,13 @@ def test_the_evidence_is_the_nearest_examples_by_plain_tf_idf(examples, make_doc
         named = vectors[[entry.doc_id for entry in evidence]]
         assert named @ vectors[doc_id] == pytest.approx(nearest)
         assert (score >= 0.5) == (doc_id < 240 and doc_id % 4 == 0)
+
+
+@pytest.mark.parametrize("labels", ["label >= 0", "label = 1", "false"])
+def test_stored_models_give_the_same_scores(spark, examples, make_docs, tmp_path, labels):
+    docs = make_docs(documents([*ODD_TEXTS, *marked_texts(12)])).select("doc_id", "text")
+    chosen = examples.where(labels)
+    for model in (QualityModel.fit(chosen), ToxicityModel.fit(chosen, docs)):
+        model.save(spark, str(tmp_path))
+        loaded = type(model).load(spark, str(tmp_path))
+        assert sorted(loaded.score(docs).collect()) == sorted(model.score(docs).collect())
