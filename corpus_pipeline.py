@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offblock.errors import TableStateError
+from offblock.filesystem import create_marker, exists, qualified, read_bytes
 from offblock.llm.mixing import Mixture, cyclic_weights
 from offblock.llm.quality import QualityModel
 from offblock.llm.queries import DECISION_THRESHOLD, SOURCE_WEIGHTS, pack_into_sequences
@@ -21,6 +23,7 @@ from offblock.llm.text import word_count
 from offblock.llm.toxicity import ToxicityModel
 from offblock.scratch import stage
 from offblock.session import build_session
+from offblock.sources.committed import Versions
 
 
 def keep_good_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,13 +72,45 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumable(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Every stage's result by name, kept in ``folder`` beyond the end of the application.
+
+    A repeated call goes on after the last stage that finished, so the corpus must not change in
+    between. A folder that was begun for another corpus folder is refused.
+    """
+    corpus, owner = qualified(spark, sf_dir), f"{folder}/corpus"
+    if not exists(spark, owner):
+        create_marker(spark, owner, corpus)
+    if read_bytes(spark, owner).decode() != corpus:
+        raise TableStateError(f"{folder} holds the stages of another corpus.")
+    docs, results = read_corpus_table(spark, sf_dir, "documents"), {}
+    for name, step in STAGES:
+        stored = Versions(spark, f"{folder}/{name}")
+        if not stored.latest():
+            with stored.writing(name) as path:
+                step(spark, docs, sf_dir).write.parquet(path)
+        docs = results[name] = spark.read.parquet(stored.latest())
+    return results
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the pipeline from a terminal."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the places of all pieces, as Parquet")
+    parser.add_argument("--stages", help="a folder that keeps each stage, to resume after a stop")
     args = parser.parse_args(argv)
-    run(build_session("corpus-pipeline"), args.corpus).write.parquet(args.output)
+    spark = build_session("corpus-pipeline")
+    if exists(spark, args.output):
+        parser.error(f"{args.output} already exists")
+    if args.stages:
+        results = run_resumable(spark, args.corpus, args.stages)
+        for name, rows in results.items():
+            print(f"{name}: {rows.count():,} rows")
+        *_, pieces = results.values()
+    else:
+        pieces = run(spark, args.corpus)
+    pieces.write.parquet(args.output)
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
