@@ -2,7 +2,11 @@
 
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from offblock.errors import TableStateError
 from offblock.llm import queries
 from offblock.llm.tables import read_corpus_table, training_examples
 from offblock.llm.toxicity import ToxicityModel
@@ -58,3 +62,30 @@ def test_odd_repeated_and_keyless_rows_pass_without_any_labels(spark, make_corpu
 def test_an_empty_corpus_gives_no_sequences(spark, empty_corpus, tmp_path):
     corpus_pipeline.main([empty_corpus, str(tmp_path / "pieces")])
     assert spark.read.parquet(str(tmp_path / "pieces")).isEmpty()
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(
+    spark, odd_corpus, empty_corpus, tmp_path, monkeypatch, capsys
+):
+    begun = []
+
+    def keep_even(_spark, docs, _folder):
+        begun.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def keep_low(_spark, docs, _folder):
+        begun.append("low")
+        is_stopped = F.lit(begun.count("low") == 1) & (F.col("doc_id") == 8)
+        return docs.where(F.assert_true(~is_stopped, "stopped").isNull() & (F.col("doc_id") < 10))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keep_even), ("low", keep_low)])
+    output, stages = str(tmp_path / "output"), str(tmp_path / "stages")
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main([odd_corpus, output, "--stages", stages])
+    corpus_pipeline.main([odd_corpus, output, "--stages", stages])
+
+    assert begun == ["even", "low", "low"]
+    assert sorted(row.doc_id for row in spark.read.parquet(output).collect()) == [*range(-2, 10, 2)]
+    assert "low: 6 rows" in capsys.readouterr().out
+    with pytest.raises(TableStateError):
+        corpus_pipeline.run_resumable(spark, empty_corpus, stages)
