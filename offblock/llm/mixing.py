@@ -18,6 +18,9 @@ from offblock.scratch import Measured, measure, stage
 
 MAX_REPEATS = 3.0
 SEEDS = range(64)
+TOLERANCE = 0.005
+
+_FIGURES = ("source_size", "target", "rate")
 
 # Adds a ``weight`` to a table that has one row per ``source``.
 Weighting = Callable[[Measured], DataFrame]
@@ -66,6 +69,7 @@ class Mixture:
         key: str = "doc_id",
         source: str = "source",
         seeds: Sequence[int] = SEEDS,
+        tolerance: float = TOLERANCE,
     ) -> "Mixture":
         """Divide ``share`` times the size of the corpus among its sources, by weight.
 
@@ -73,16 +77,17 @@ class Mixture:
         again by weight. Null is a source of its own, and a null size is 0. A source without
         weight or size has the target and rate 0.
 
-        A few long documents can carry a small source far off its target, so each source draws with
-        that one of the ``seeds`` that comes nearest. Give a single seed for independent draws.
+        Sources draw with the first of the ``seeds``. A few long documents can carry a small source
+        far off its target: one that misses it by over ``tolerance``, as a share, tries the other
+        seeds too and takes the nearest. Give a single seed for independent draws throughout.
         """
-        if share < 0 or max_repeats < 0 or not seeds:
-            raise ConfigurationError("A seed is needed; share and max_repeats cannot be negative.")
+        if min(share, max_repeats, tolerance) < 0 or not seeds:
+            raise ConfigurationError("A seed is needed, and no share or limit can be negative.")
         named = F.col(source).cast("string").alias("source")
         sized = stage(docs.select(F.col(key).alias("id"), named, size.alias("size")), "sizes")
         totals = sized.groupBy("source").agg(F.zeroifnull(F.sum("size")).alias("source_size"))
         rates = _rates(measure(totals), weighting, share, max_repeats)
-        return cls(measure(_with_nearest_seed(sized, rates, seeds)), key, source)
+        return cls(measure(_with_seed(sized, rates, seeds, tolerance)), key, source)
 
     def describe(self, docs: DataFrame) -> DataFrame:
         """Each document as the struct ``doc``, with the figures of its source."""
@@ -105,16 +110,26 @@ def _copies(key: Column, seed: Column) -> Column:
     return (certain + lucky.cast("int")).cast("int")
 
 
-def _with_nearest_seed(sized: DataFrame, rates: Measured, seeds: Sequence[int]) -> DataFrame:
-    figures = ["source_size", "target", "rate"]
+def _with_seed(
+    sized: DataFrame, rates: Measured, seeds: Sequence[int], tolerance: float
+) -> DataFrame:
+    """Chance evens out in a large source, so the bulk of a large corpus is drawn only once."""
+    first = measure(_misses(sized, rates, seeds[:1]))
+    astray = first.rows.where(F.col("miss") > tolerance * F.col("target"))
+    others = _misses(sized, first.reduced_to(astray.select("source", *_FIGURES)), seeds[1:])
+    nearest = F.min_by("seed", F.struct("miss", "seed")).alias("seed")
+    return first.rows.unionByName(others).groupBy("source", *_FIGURES).agg(nearest)
+
+
+def _misses(sized: DataFrame, rates: Measured, seeds: Sequence[int]) -> DataFrame:
+    """By how much each source of ``rates`` would ``miss`` its target under each ``seed``."""
     miss = F.abs(F.sum(F.col("size") * _copies(F.col("id"), F.col("seed"))) - F.col("target"))
     return (
         _beside_sources(sized, "source", rates)
-        .select("doc.*", *figures, F.explode(F.lit(sorted(set(seeds)))).alias("seed"))
-        .groupBy("source", *figures, "seed")
+        .where(F.col("rate").isNotNull())
+        .select("doc.*", *_FIGURES, F.explode(F.lit(list(seeds)).cast("array<long>")).alias("seed"))
+        .groupBy("source", *_FIGURES, "seed")
         .agg(miss.alias("miss"))
-        .groupBy("source", *figures)
-        .agg(F.min_by("seed", F.struct("miss", "seed")).alias("seed"))
     )
 
 

@@ -61,3 +61,20 @@ def test_whole_rows_are_repeated_and_unweighted_or_empty_sources_go(make_docs):
     assert mixed.columns == docs.columns
     weighted = docs.where("source = 'hot' OR source IS NULL")
     assert Counter(mixed.collect()) == Counter(2 * weighted.collect())
+
+
+def test_only_sources_that_miss_their_target_try_further_seeds(spark):
+    n = F.col("id")
+    source = F.when(n < 40, "small").otherwise("large").alias("source")
+    docs = spark.range(200_000).select(n.alias("doc_id"), source)
+    size, weights = F.col("doc_id") % 40 + 1, named_weights({"small": 1, "large": 5000})
+    single, mixture = (
+        Mixture.plan(docs, size, weights, share=1.5, seeds=seeds) for seeds in ([9], range(9, 73))
+    )
+    chosen = {row.source: row for row in mixture.sources.rows.collect()}
+    before, after = (
+        plan.apply(docs).where("source = 'small'").agg(F.sum(size)).first()[0]
+        for plan in (single, mixture)
+    )
+    assert chosen["large"].seed == 9
+    assert abs(after - chosen["small"].target) < abs(before - chosen["small"].target)
