@@ -78,20 +78,32 @@ class LatticeHash:
 
     def cells(self, units: np.ndarray, radius: float) -> np.ndarray:
         """Per unit vector and table, the keys of its cell and of those behind its nearest faces."""
+        return self.spelled_out(*self.locate(units, radius))
+
+    def locate(self, units: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+        """``cells`` in a third of the bytes: the own cell's key, and the numbers of its faces."""
         count, length = units.shape
         random = np.random.default_rng([self.seed, length])
         shape = (self.tables, self.lattices, RANK)
         directions = random.standard_normal((length, np.prod(shape))) * self.spread / radius
         shifts = random.uniform(0, 2, np.prod(shape))
-        # A key is linear in the lattice point, so that a neighbour's key is one addition away.
-        factors = random.integers(-(2**63), 2**63, shape)
         table_keys = random.integers(-(2**63), 2**63, self.tables)
 
         points = (units @ directions + shifts).reshape(-1, RANK)
         centres = nearest_point(points)
         doubled = (2 * centres).astype(np.int64).reshape(count, *shape)
-        own = ((doubled * factors).sum(axis=(2, 3)) + table_keys)[:, :, None]
+        homes = (doubled * self._factors).sum(axis=(2, 3)) + table_keys
         face_distances = ((centres - points) @ NEIGHBOURS.T).reshape(count, self.tables, -1)
-        nearest = np.argpartition(face_distances, self.probes, axis=2)[:, :, : self.probes]
-        steps = (factors @ (2 * NEIGHBOURS.T).astype(np.int64)).reshape(1, self.tables, -1)
-        return np.concatenate([own, own + np.take_along_axis(steps, nearest, axis=2)], axis=2)
+        return homes, np.argpartition(face_distances, self.probes, axis=2)[:, :, : self.probes]
+
+    def spelled_out(self, homes: np.ndarray, faces: np.ndarray) -> np.ndarray:
+        """The ``cells`` that a result of ``locate`` stands for."""
+        steps = (self._factors @ (2 * NEIGHBOURS.T).astype(np.int64)).reshape(1, self.tables, -1)
+        own, crossed = homes[:, :, None], faces.reshape(*homes.shape, self.probes)
+        return np.concatenate([own, own + np.take_along_axis(steps, crossed, axis=2)], axis=2)
+
+    @property
+    def _factors(self) -> np.ndarray:
+        """A key is linear in the lattice point, so that a neighbour's key is one addition away."""
+        shape = (self.tables, self.lattices, RANK)
+        return np.random.default_rng(self.seed).integers(-(2**63), 2**63, shape)

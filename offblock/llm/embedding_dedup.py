@@ -19,7 +19,7 @@ from offblock.llm.components import connected_components, merge_roots
 from offblock.llm.e8 import LatticeHash
 from offblock.llm.tiles import Tiles, compare_in_tiles
 from offblock.llm.vectors import as_lists, as_matrix, is_usable, uniform_slices, unit_rows
-from offblock.llm.workers import extend_batches
+from offblock.llm.workers import extend_batches, map_batches
 from offblock.operators.lookups import join_lookup
 from offblock.scratch import measure, stage
 
@@ -66,7 +66,7 @@ def embedding_groups(
     in_company = join_lookup(classes, measure(meetings.select("id").distinct()), ["id"], "semi")
     found = compare_in_tiles(
         meetings.join(in_company.drop(*_CONTENT), "id"),
-        partial(_link, min_cosine, hashing.tables),
+        partial(_link, min_cosine, hashing),
         "id long, links long, root long",
         tile_side,
         share_above=_VISITORS_PER_BLOCK,
@@ -89,14 +89,15 @@ def embedding_groups(
 
 
 def _hashed_classes(members: DataFrame, hashing: LatticeHash, min_cosine: float) -> DataFrame:
-    """Each distinct label and vector, with its first ``id``, its ``rows`` and its ``cells``."""
+    """Each distinct label and vector, with its first ``id``, its ``rows`` and where it hashes."""
     radius = max(math.sqrt(2 - 2 * min_cosine), _LEAST_RADIUS)
 
     def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in uniform_slices(batches, _ROWS_PER_HASHING):
-            cells = hashing.cells(unit_rows(as_matrix(part["vector"])), radius)
-            cells += part["label_key"].to_numpy()[:, None, None]
-            yield part.append_column("cells", as_lists(cells))
+            homes, faces = hashing.locate(unit_rows(as_matrix(part["vector"])), radius)
+            homes += part["label_key"].to_numpy()[:, None]
+            housed = part.append_column("homes", as_lists(homes))
+            yield housed.append_column("faces", as_lists(faces.astype(np.int32)))
 
     classes = (
         members.dropna(subset=_CONTENT)
@@ -104,13 +105,26 @@ def _hashed_classes(members: DataFrame, hashing: LatticeHash, min_cosine: float)
         .agg(F.min("id").alias("id"), F.count("*").alias("rows"))
         .withColumn("label_key", F.xxhash64("label"))
     )
-    return extend_batches(classes, add_cells, "cells array<long>").drop("label_key")
+    located = extend_batches(classes, add_cells, "homes array<long>, faces array<int>")
+    return located.drop("label_key")
+
+
+def _cells_of(rows: pa.RecordBatch, hashing: LatticeHash) -> np.ndarray:
+    homes, faces = as_matrix(rows["homes"], np.int64), as_matrix(rows["faces"], np.int32)
+    return hashing.spelled_out(homes, faces)
 
 
 def _meetings(classes: DataFrame, hashing: LatticeHash) -> DataFrame:
     """The residents and visitors of the cells where a visitor has a smaller id than a resident."""
+
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            yield pa.record_batch({"id": part["id"], "cells": as_lists(_cells_of(part, hashing))})
+
     per_table = hashing.probes + 1
-    visits = classes.select("id", F.posexplode("cells").alias("position", "bucket"))
+    located = classes.select("id", "homes", "faces")
+    cells = map_batches(located, spell_out, "id long, cells array<long>")
+    visits = cells.select("id", F.posexplode("cells").alias("position", "bucket"))
     is_home = F.col("position") % per_table == 0
     company = visits.groupBy("bucket").agg(
         (F.min("id") < F.max(F.when(is_home, F.col("id")))).alias("has_pair")
@@ -123,10 +137,10 @@ def _meetings(classes: DataFrame, hashing: LatticeHash) -> DataFrame:
     return met.select("id", "bucket", table, F.explode(roles).alias("resident"))
 
 
-def _link(min_cosine: float, tables: int, tiles: Tiles) -> Iterator[pa.RecordBatch]:
+def _link(min_cosine: float, hashing: LatticeHash, tiles: Tiles) -> Iterator[pa.RecordBatch]:
     ids, nodes = np.unique(tiles.rows["id"].to_numpy(), return_inverse=True)
     copies, table_of = tiles.rows["rows"].to_numpy(), tiles.rows["table"].to_numpy()
-    cells = as_matrix(tiles.rows["cells"], np.int64).reshape(len(nodes), tables, -1)
+    cells = _cells_of(tiles.rows, hashing)
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for left, right, matches in _similar_blocks(tiles, min_cosine):
         # A pair counts only in the first table that brings it together.
