@@ -4,7 +4,7 @@ Both streams only append to plain Parquet folders, and readers take the newest r
 batch therefore writes in proportion to its own size, and replaying it changes no result.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +24,10 @@ _DAILY_SCHEMA = (
     "flight_date date, origin string, flights bigint, delayed_flights bigint, mean_delay double, "
     "revision bigint"
 )
+_ENTRY_SCHEMA = (
+    "flight_id bigint, reported_at timestamp_ntz, message_id bigint, flight_date date, "
+    "origin string, dep_delay double, month int"
+)
 
 
 def start_feed_merge(feed: DataFrame, destination: Destination) -> StreamingQuery:
@@ -61,8 +65,7 @@ def start_daily_origin_delay(feed: DataFrame, destination: Destination) -> Strea
 
     def update(changed: DataFrame, _label: str) -> None:
         entries = measure(_entries(changed))
-        by_month = entries.rows.hint("rebalance", "month").write.partitionBy("month")
-        by_month.mode("append").parquet(f"{path}/winners")
+        _by_month(entries.rows).mode("append").parquet(f"{path}/winners")
         days = entries.reduced_to(entries.rows.select("flight_date", "month").distinct())
         months = days.rows.select("month").distinct().collect()
         stored = changed.sparkSession.read.schema(entries.rows.drop("month").schema).parquet(
@@ -74,6 +77,27 @@ def start_daily_origin_delay(feed: DataFrame, destination: Destination) -> Strea
     return destination.for_each_batch(flights, update, mode="update")
 
 
+def compact_daily_delays(spark: SparkSession, path: str, new_path: str) -> None:
+    """Copy the table of a stopped daily stream to a new path, without its superseded rows.
+
+    The stream can then go on from its old checkpoint, with the new path as its table.
+    """
+    entries = read_if_present(spark, f"{path}/winners", _ENTRY_SCHEMA)
+    current = entries.withColumn("is_current", _is_current()).where("is_current").drop("is_current")
+    _by_month(current).parquet(f"{new_path}/winners")
+    kept = spark.read.schema(_ENTRY_SCHEMA).parquet(f"{new_path}/winners")
+    _daily_figures(kept).write.parquet(f"{new_path}/daily")
+
+
+def _by_month(entries: DataFrame) -> DataFrameWriter:
+    return entries.hint("rebalance", "month").write.partitionBy("month")
+
+
+def _is_current() -> Column:
+    newest_first = Window.partitionBy("flight_date", "flight_id").orderBy(report_version().desc())
+    return F.row_number().over(newest_first) == 1
+
+
 def _entries(flights: DataFrame) -> DataFrame:
     """Each winner under every day that its flight has named, with a delay only where it counts."""
     day, delay = F.col("flight_date"), F.col("winner.dep_delay")
@@ -90,8 +114,7 @@ def _entries(flights: DataFrame) -> DataFrame:
 
 def _daily_figures(entries: DataFrame) -> DataFrame:
     """Sum each flight's newest entry. ``revision`` grows with every entry added or superseded."""
-    newest_first = Window.partitionBy("flight_date", "flight_id").orderBy(report_version().desc())
-    marked = entries.withColumn("is_current", F.row_number().over(newest_first) == 1)
+    marked = entries.withColumn("is_current", _is_current())
     delay = F.when(F.col("is_current"), F.col("dep_delay"))
     return marked.groupBy(*_CELL).agg(
         F.count(delay).alias("flights"),

@@ -186,6 +186,31 @@ def test_a_running_stream_forgets_a_corrected_report_entirely(spark, tmp_path):
         running.stop()
 
 
+def test_the_daily_stream_goes_on_from_a_compacted_table(spark, tmp_path):
+    def deliver(target: Destination, message_id: int, flight_id: int, **fields) -> None:
+        sent = datetime(2025, 1, 1, message_id)
+        report = flight(message_id=message_id, flight_id=flight_id, reported_at=sent, **fields)
+        add_file(tmp_path, "flight_feed", [{**report, "received_at": sent}])
+        reports = stream_table(spark, str(tmp_path), "flight_feed")
+        feed.start_daily_origin_delay(reports, target).awaitTermination()
+
+    def figures(target: Destination) -> list[tuple]:
+        return sorted(row[1:] for row in feed.read_daily_delays(spark, target.table_path).collect())
+
+    old = Destination.under(str(tmp_path / "stream"))
+    new = Destination(str(tmp_path / "compacted"), old.checkpoint_path)
+    deliver(old, 1, flight_id=1, dep_delay=30.0)
+    deliver(old, 2, flight_id=1, dep_delay=20.0, origin="BOS")
+    feed.compact_daily_delays(spark, old.table_path, new.table_path)
+    assert figures(new) == figures(old) == [("BOS", 1, 1, 20.0)]
+    assert spark.read.parquet(f"{new.table_path}/winners").count() == 1
+
+    deliver(new, 3, flight_id=2, dep_delay=4.0, origin="BOS")
+    assert figures(new) == [("BOS", 2, 1, 12.0)]
+    deliver(new, 4, flight_id=1, dep_delay=1.0)
+    assert figures(new) == [("BOS", 1, 0, 4.0), ("JFK", 1, 0, 1.0)]
+
+
 def test_delay_history(spark, awkward_dir, in_three_batches, destination):
     def start():
         history = read_table(spark, awkward_dir, "flights")
