@@ -17,7 +17,7 @@ _EXCLUSIONS_PER_STEP = 2**20
 
 @dataclass(frozen=True)
 class _Visits:
-    """The positions ordered by key and then by time; for each, where its key starts and its rank."""
+    """The positions by key and then by time; for each, where its key starts and its rank."""
 
     positions: np.ndarray
     starts: np.ndarray
