@@ -1,8 +1,8 @@
 """Near-duplicate embeddings: candidates from E8 lattice cells, links by their exact cosine.
 
-Equal vectors are handled once. Cells are first matched by key alone, so that a vector is only
-shuffled to a cell where it has company. Pairs never become rows: a tile reports how many links each
-vector has there, and one link per vector to keep the components whole.
+Vectors are hashed where they are read. Copies are merged and cells matched by keys alone, so that a
+vector travels only to the cells where it has company. Pairs never become rows: a tile reports how
+many links each vector has there, and one link per vector to keep the components whole.
 """
 
 import math
@@ -31,6 +31,7 @@ _ROWS_PER_HASHING = 256
 _LEAST_RADIUS = 1e-6
 # Two hashes of a label and vector. Together they are too wide to collide in any corpus.
 _CONTENT = ["content_a", "content_b"]
+_LOCATED_SCHEMA = "id long, content_a long, content_b long, homes array<long>, faces array<int>"
 
 
 def embedding_groups(
@@ -58,14 +59,18 @@ def embedding_groups(
         F.col(key).cast("long").alias("id"), label.alias("label"), F.col(vector).alias("vector")
     ).where(F.col("id").isNotNull())
     can_link = F.col("label").isNotNull() & is_usable("vector")
-    members = named.withColumns(
-        {name: F.when(can_link, F.xxhash64(F.lit(name), "label", "vector")) for name in _CONTENT}
-    )
-    classes = stage(_hashed_classes(members, hashing, min_cosine), "vector-classes")
+    content = {name: F.xxhash64(F.lit(name), "label", "vector") for name in _CONTENT}
+    members = named.withColumns({name: F.when(can_link, value) for name, value in content.items()})
+    linkable = named.where(can_link).withColumns(content)
+    classes = stage(_hashed_classes(linkable, hashing, min_cosine), "vector-classes")
     meetings = stage(_meetings(classes, hashing), "cell-meetings")
-    in_company = join_lookup(classes, measure(meetings.select("id").distinct()), ["id"], "semi")
+    in_company = measure(meetings.select("id").distinct())
+    hashes, vectors = (
+        join_lookup(table.drop(*_CONTENT), in_company, ["id"], "semi")
+        for table in (classes, linkable)
+    )
     found = compare_in_tiles(
-        meetings.join(in_company.drop(*_CONTENT), "id"),
+        meetings.join(hashes.join(vectors.dropDuplicates(["id"]), "id"), "id"),
         partial(_link, min_cosine, hashing),
         "id long, links long, root long",
         tile_side,
@@ -92,21 +97,21 @@ def _hashed_classes(members: DataFrame, hashing: LatticeHash, min_cosine: float)
     """Each distinct label and vector, with its first ``id``, its ``rows`` and where it hashes."""
     radius = max(math.sqrt(2 - 2 * min_cosine), _LEAST_RADIUS)
 
-    def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in uniform_slices(batches, _ROWS_PER_HASHING):
             homes, faces = hashing.locate(unit_rows(as_matrix(part["vector"])), radius)
             homes += part["label_key"].to_numpy()[:, None]
-            housed = part.append_column("homes", as_lists(homes))
+            housed = part.select(["id", *_CONTENT]).append_column("homes", as_lists(homes))
             yield housed.append_column("faces", as_lists(faces.astype(np.int32)))
 
-    classes = (
-        members.dropna(subset=_CONTENT)
-        .groupBy(*_CONTENT, "label", "vector")
-        .agg(F.min("id").alias("id"), F.count("*").alias("rows"))
-        .withColumn("label_key", F.xxhash64("label"))
+    keyed = members.select("id", *_CONTENT, "vector", F.xxhash64("label").alias("label_key"))
+    first = F.min(F.struct("id", "homes", "faces")).alias("first")
+    return (
+        map_batches(keyed, locate, _LOCATED_SCHEMA)
+        .groupBy(*_CONTENT)
+        .agg(first, F.count("*").alias("rows"))
+        .select(*_CONTENT, "first.*", "rows")
     )
-    located = extend_batches(classes, add_cells, "homes array<long>, faces array<int>")
-    return located.drop("label_key")
 
 
 def _cells_of(rows: pa.RecordBatch, hashing: LatticeHash) -> np.ndarray:
