@@ -23,3 +23,7 @@ class FeatureRangeError(OffblockError, ValueError):
 
 class TableStateError(OffblockError):
     """A stored table is missing, or another writer changed it during an update."""
+
+
+class ConvergenceError(OffblockError):
+    """A fit did not reach its minimum."""

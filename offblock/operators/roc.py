@@ -6,7 +6,7 @@ the cluster, so one model with billions of distinct scores does not end up in on
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from offblock.functions.search import count_below
@@ -46,13 +46,35 @@ def model_quality(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     The area is the share of (delayed, on-time) pairs in which the delayed row scores higher,
     ties counting half. It is null without both classes.
+
+    Each range of scores is summed up by its own task. A delayed row beats every on-time row of a
+    lower range, so the ranges' totals settle all other pairs and nothing needs to be stored.
     """
     predicted = prediction(F.col("score"))
     cells = [
         _total(F.when(predicted == guess, F.col(_CLASS_COUNTS[label]))).alias(cell)
         for cell, (label, guess) in CELLS.items()
     ]
-    summary = _from_the_top(counts, by).groupBy(*by).agg(*_class_sizes_and_area(), *cells)
+    order = [*by, F.desc("score")]
+    ranged = counts.repartitionByRange(*order).sortWithinPartitions(*order)
+    from_the_top = Window.partitionBy("_range", *by).orderBy(F.desc("score"))
+    ranges = (
+        ranged.withColumn("_range", F.spark_partition_id())
+        .withColumn("tp", F.sum("positives").over(_up_to_row(from_the_top)))
+        .groupBy("_range", *by)
+        .agg(*_class_sizes(), _pairs_won().alias("won_inside"), *cells)
+    )
+    through_range = F.sum("positives").over(_up_to_row(Window.partitionBy(*by).orderBy("_range")))
+    above = (through_range - F.col("positives")).cast("double")
+    summary = (
+        ranges.withColumn("won", F.col("won_inside") + above * F.col("negatives"))
+        .groupBy(*by)
+        .agg(
+            *_class_sizes(),
+            F.try_divide(F.sum("won"), _all_pairs()).alias("auc"),
+            *(_total(F.col(cell)).alias(cell) for cell in CELLS),
+        )
+    )
     return with_metrics(summary.withColumn("rows_scored", F.col("positives") + F.col("negatives")))
 
 
@@ -89,13 +111,20 @@ def _from_the_top(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _class_sizes_and_area() -> list[Column]:
+    return [*_class_sizes(), F.try_divide(_pairs_won(), _all_pairs()).alias("auc")]
+
+
+def _class_sizes() -> list[Column]:
+    return [_total(F.col(name)).alias(name) for name in ("positives", "negatives")]
+
+
+def _pairs_won() -> Column:
     # Pair counts are doubles because they outgrow 64-bit integers at a few billion rows.
-    pairs_won = F.sum(F.col("negatives") * (F.col("tp") - F.col("positives") / 2))
-    return [
-        _total(F.col("positives")).alias("positives"),
-        _total(F.col("negatives")).alias("negatives"),
-        F.try_divide(pairs_won, _all_pairs()).alias("auc"),
-    ]
+    return F.sum(F.col("negatives") * (F.col("tp") - F.col("positives") / 2))
+
+
+def _up_to_row(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def _all_pairs() -> Column:

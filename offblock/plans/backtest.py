@@ -7,9 +7,14 @@ from offblock.operators import roc
 from offblock.operators.categories import CODES_AND_TIME_BIN, Dictionaries
 from offblock.operators.cleaning import clean
 from offblock.operators.delay_means import ROUTE, delay_totals, roll_up
-from offblock.operators.row_features import LABEL, with_flight_date, with_label
+from offblock.operators.row_features import LABEL, with_label
 from offblock.parallel import run_side_by_side
-from offblock.plans.features import FlightStatistics, flown_feature_table, require_float_range
+from offblock.plans.features import (
+    FlightStatistics,
+    flown_feature_table,
+    require_float_range,
+    with_full_calendar,
+)
 from offblock.plans.scoring import RidgeModel
 from offblock.scratch import checkpoint, measure, stage
 from offblock.settings import DEFAULTS, Settings
@@ -28,8 +33,8 @@ def yearly_backtest(flights: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     unusable number take no part. A year whose past has only one class gets no model.
     """
     spark, year = flights.sparkSession, F.col("year")
-    dated = with_flight_date(with_label(clean(flights), settings.delay_threshold))
-    by_year = dated.withColumn("year", F.year("flight_date")).drop("flight_date")
+    dated = with_full_calendar(with_label(clean(flights), settings.delay_threshold))
+    by_year = dated.withColumn("year", F.year("flight_date")).drop("fl_date", "flight_date")
     history = stage(by_year, "history", partition_by=["year"]).where(year.isNotNull())
     # One aggregation serves the lookups of every year.
     totals = checkpoint(delay_totals(history, ["year", *ROUTE]))
@@ -40,8 +45,9 @@ def yearly_backtest(flights: DataFrame, settings: Settings = DEFAULTS) -> DataFr
         _, train_rows, delayed = map(sum, zip(*years[:position]))
         routes = roll_up(totals.where(year < test_year), ROUTE)
         statistics = FlightStatistics.from_totals(measure(routes), "flights", settings)
-        features = flown_feature_table(history.where(year <= test_year), statistics, ["year"])
-        features = stage(features, "features")
+        so_far = year <= test_year
+        flown = roll_up(totals.where(so_far), ROUTE)
+        features = flown_feature_table(history.where(so_far), flown, statistics, ["year"])
         train, test = features.where(year < test_year), features.where(year == test_year)
         if 0 < delayed < train_rows:
             require_float_range(features, "flight_id")
@@ -58,6 +64,7 @@ def yearly_backtest(flights: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
 def _test_model(train: DataFrame, test: DataFrame) -> tuple:
     """The test rows that can be scored, their delayed share and mean score, and the AUC."""
-    scored = stage(RidgeModel.fit(train).score(test).select(LABEL, "score"), "scores")
+    model = RidgeModel.fit(train, key="flight_id")
+    scored = stage(model.score(test).select(LABEL, "score"), "scores")
     summary = scored.agg(F.count("*"), F.avg(LABEL), F.avg("score")).first()
     return *summary, roc.model_quality(roc.score_counts(scored)).first().auc

@@ -46,7 +46,7 @@ def logistic_coefficients(features: DataFrame) -> DataFrame:
     """
     model = RidgeModel.fit(features)
     deviations = model.vectors(features).agg(*map(F.stddev_samp, FULL_SLOTS)).first()
-    weights = model.classifier.coefficients.toArray().tolist()
+    weights = model.classifier.coefficients
     rows = [
         (-1, "intercept", None, model.classifier.intercept),
         *zip(range(len(FULL_SLOTS)), FULL_SLOTS, deviations, weights),

@@ -18,6 +18,7 @@ from offblock.operators.categories import CODES, CODES_AND_TIME_BIN, index_colum
 from offblock.operators.cleaning import clean, narrow_to_float
 from offblock.operators.delay_means import HISTORY_FEATURES, ROUTE, DelayHistory
 from offblock.operators.ingest import USABLE, usable_records, with_readable_delay
+from offblock.operators.lookups import join_lookup
 from offblock.operators.row_features import (
     LABEL,
     TIME_OF_DAY,
@@ -122,11 +123,32 @@ def planned_feature_table(planned: DataFrame, statistics: FlightStatistics) -> D
     return _full_features(clean(planned, ["crs_dep_time", "distance"]), statistics, "flight_id", [])
 
 
+def with_full_calendar(flights: DataFrame) -> DataFrame:
+    """Add ``flight_date`` and the main job's features of that day."""
+    return with_calendar(flights, {"holiday_flag": FEDERAL_HOLIDAYS})
+
+
 def flown_feature_table(
-    labelled: DataFrame, statistics: FlightStatistics, keep: Sequence[str] = ()
+    dated: DataFrame, routes: DataFrame, statistics: FlightStatistics, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The main job's features and label for clean typed flights, plus the numbers ``keep``."""
-    return _full_features(labelled, statistics, "flight_id", [LABEL, *keep])
+    """The main job's features and label, plus the columns ``keep``, in a form cheap to reread.
+
+    ``dated`` holds clean, labelled flights ``with_full_calendar``, and ``routes`` each of their
+    routes once. The statistics are applied to the routes, so that a flight needs a single lookup.
+    The rows are stored only if that lookup takes a shuffle.
+    """
+    raw_codes = {f"_{role}": F.col(role) for role in ROUTE}
+    known = statistics.delays.attach(routes.select(*ROUTE)).withColumns(raw_codes)
+    by_route = measure(statistics.airports.with_congestion(statistics.airports.collapse(known)))
+    table = (
+        join_lookup(dated.withColumns(raw_codes).drop(*ROUTE), by_route, list(raw_codes))
+        .transform(with_weather_flags)
+        .transform(with_time_of_day)
+        .select("flight_id", *CODES_AND_TIME_BIN, *FULL_NUMBERS, LABEL, *keep)
+    )
+    narrowed = [*_SHARED_NUMBERS, *WEATHER_FLAGS, *CONGESTION_FEATURES, LABEL]
+    features = narrow_to_float(table, narrowed)
+    return features if by_route.is_small else stage(features, "features")
 
 
 def staged_model_input(features: DataFrame, key: str = "line_no") -> DataFrame:

@@ -1,18 +1,18 @@
 """A model trained once on a flight file, for scoring flights that have not flown yet."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.errors import TableStateError
-from offblock.filesystem import read_json, write_json
+from offblock.filesystem import exists, read_json, write_json
 from offblock.operators.airports import BusyAirports
-from offblock.operators.categories import CODES, CODES_AND_TIME_BIN, Dictionaries
-from offblock.operators.classifiers import fit_ridge_logistic, with_score
+from offblock.operators.categories import CODES, CODES_AND_TIME_BIN, Dictionaries, index_column
 from offblock.operators.delay_means import DelayHistory
 from offblock.operators.outcomes import prediction
+from offblock.operators.ridge import LogisticWeights, fit_ridge
 from offblock.operators.sampling import require_both_classes
 from offblock.operators.vectors import indexed_vectors
 from offblock.plans.features import (
@@ -28,6 +28,8 @@ from offblock.scratch import measure
 from offblock.settings import DEFAULTS, Settings
 from offblock.sources.committed import Versions
 
+_CATEGORY_SLOTS = tuple(map(index_column, CODES_AND_TIME_BIN))
+
 
 @dataclass(frozen=True)
 class RidgeModel:
@@ -35,15 +37,18 @@ class RidgeModel:
 
     dictionaries: Dictionaries
     numbers: tuple[str, ...]
-    classifier: LogisticRegressionModel
+    classifier: LogisticWeights
 
     @classmethod
-    def fit(cls, features: DataFrame, numbers: tuple[str, ...] = FULL_NUMBERS) -> "RidgeModel":
+    def fit(
+        cls, features: DataFrame, numbers: tuple[str, ...] = FULL_NUMBERS, key: str = "line_no"
+    ) -> "RidgeModel":
         """Fit on labelled feature rows as they are; without balancing, scores stay calibrated."""
-        require_both_classes(features)
+        balance = require_both_classes(features)
         dictionaries = Dictionaries.fit(features, CODES_AND_TIME_BIN)
         vectors = indexed_vectors(features, dictionaries, numbers)
-        return cls(dictionaries, numbers, fit_ridge_logistic(vectors))
+        slots, sizes = [*_CATEGORY_SLOTS, *numbers], {0: balance.count_0, 1: balance.count_1}
+        return cls(dictionaries, numbers, fit_ridge(vectors, slots, key, sizes))
 
     def vectors(self, features: DataFrame) -> DataFrame:
         """Encode feature rows, leaving out those with a category that training lacked."""
@@ -51,7 +56,8 @@ class RidgeModel:
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add ``score`` to the feature rows that can be encoded."""
-        return with_score(self.classifier, self.vectors(features))
+        score = self.classifier.probability([*_CATEGORY_SLOTS, *self.numbers])
+        return self.vectors(features).withColumn("score", score)
 
 
 @dataclass(frozen=True)
@@ -88,7 +94,7 @@ class DelayScorer:
             delays.routes.rows.write.parquet(f"{folder}/route_delays")
             dictionaries.index.write.parquet(f"{folder}/categories")
             write_json(spark, f"{folder}/congestion.json", self.statistics.airports.congestion)
-            self.model.classifier.save(f"{folder}/classifier")
+            write_json(spark, f"{folder}/classifier.json", asdict(self.model.classifier))
 
     @staticmethod
     def is_stored(spark: SparkSession, path: str) -> bool:
@@ -109,6 +115,13 @@ class DelayScorer:
         model = RidgeModel(
             Dictionaries.from_index(spark.read.parquet(f"{folder}/categories"), CODES_AND_TIME_BIN),
             FULL_NUMBERS,
-            LogisticRegressionModel.load(f"{folder}/classifier"),
+            _load_classifier(spark, folder),
         )
         return cls(FlightStatistics(delays, airports), model)
+
+
+def _load_classifier(spark: SparkSession, folder: str) -> LogisticWeights:
+    """Older versions hold an MLlib model in place of the plain weights."""
+    if exists(spark, f"{folder}/classifier.json"):
+        return LogisticWeights(**read_json(spark, f"{folder}/classifier.json"))
+    return LogisticWeights.of(LogisticRegressionModel.load(f"{folder}/classifier"))
