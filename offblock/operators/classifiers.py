@@ -1,5 +1,7 @@
 """The classifiers, all fitted by MLlib, and their scores."""
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Model
@@ -15,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offblock.operators.forests import cut_to_depth
 from offblock.operators.row_features import LABEL
 from offblock.operators.sampling import repeat_copies
 
@@ -23,6 +26,7 @@ GRID_ITERATIONS = 100
 RIDGE_PENALTY = 0.01
 
 _DEFAULT_TREE_BINS = 32
+_BYTES_PER_CLASS_COUNT = 8
 
 
 @dataclass(frozen=True)
@@ -74,6 +78,34 @@ def fit_forest(
     return estimator.fit(repeat_copies(training.rows))
 
 
+def fit_forests(
+    training: TrainingSet, num_trees: int, max_depths: Sequence[int]
+) -> dict[int, RandomForestClassificationModel]:
+    """What ``fit_forest`` gives for each depth, as a rule from a single fit.
+
+    Trees grow level by level, so with one seed a shallow forest is exactly the top of a deep one.
+    """
+    deepest, *others = sorted(set(max_depths), reverse=True)
+    forests = {deepest: fit_forest(training, num_trees, deepest)}
+    for depth in others:
+        if _grew_level_by_level(forests[deepest], depth):
+            forests[depth] = cut_to_depth(training.rows.sparkSession, forests[deepest], depth)
+        else:
+            forests[depth] = fit_forest(training, num_trees, depth)
+    return forests
+
+
+def _grew_level_by_level(forest: RandomForestClassificationModel, depth: int) -> bool:
+    """Whether each level above ``depth`` is sure to have been split in one pass.
+
+    If a level's class counts exceed ``maxMemoryInMB``, some of its nodes wait for deeper ones. They
+    then draw other candidate features than they would in a shallower forest.
+    """
+    bins_per_node = math.ceil(math.sqrt(forest.numFeatures)) * forest.getMaxBins()
+    counts = forest.getNumTrees * 2 ** (depth - 1) * bins_per_node * forest.numClasses
+    return counts * _BYTES_PER_CLASS_COUNT <= forest.getMaxMemoryInMB() * 2**20
+
+
 def fit_boosted(training: TrainingSet, max_iter: int, max_depth: int) -> GBTClassificationModel:
     """Copies enter as weights, since boosting uses all rows for every tree."""
     estimator = GBTClassifier(

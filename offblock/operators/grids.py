@@ -7,7 +7,6 @@ from functools import partial
 from itertools import product
 from typing import ClassVar
 
-from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,43 +52,41 @@ class Grid(ABC):
         return F.inline(F.array(*rows))
 
 
-class _PointByPointGrid(Grid):
-    """A grid with one fit per point."""
-
-    def trials(self) -> list[Trial]:
-        return [partial(self._try_point, point) for point in sorted(self.points, reverse=True)]
-
-    def _try_point(self, point: GridPoint, training: TrainingSet, test: DataFrame) -> DataFrame:
-        scored = classifiers.with_score(self._fit(training, point), test)
-        return scored.select(LABEL, self.rows_per_model({point: F.col("score")}))
-
-    @abstractmethod
-    def _fit(self, training: TrainingSet, point: GridPoint) -> Model:
-        """The model with the settings of one point."""
-
-
 @dataclass(frozen=True)
-class LogisticGrid(_PointByPointGrid):
+class LogisticGrid(Grid):
     """Logistic regressions by strength of the penalty and its L1 share."""
 
     family: ClassVar[str] = "logistic"
     reg_param: tuple[float, ...] = (0.01, 0.1)
     elastic_net_param: tuple[float, ...] = (0.0, 0.5)
 
-    def _fit(self, training: TrainingSet, point: GridPoint) -> Model:
-        return classifiers.fit_logistic(training, *point)
+    def trials(self) -> list[Trial]:
+        return [partial(self._try_point, point) for point in sorted(self.points, reverse=True)]
+
+    def _try_point(self, point: GridPoint, training: TrainingSet, test: DataFrame) -> DataFrame:
+        scored = classifiers.with_score(classifiers.fit_logistic(training, *point), test)
+        return scored.select(LABEL, self.rows_per_model({point: F.col("score")}))
 
 
 @dataclass(frozen=True)
-class ForestGrid(_PointByPointGrid):
-    """Random forests by number and depth of their trees."""
+class ForestGrid(Grid):
+    """Random forests by number and depth of their trees.
+
+    Forests of one size share their upper levels. Each size draws its own bootstrap samples.
+    """
 
     family: ClassVar[str] = "forest"
     num_trees: tuple[int, ...] = (50, 100)
     max_depth: tuple[int, ...] = (5, 10)
 
-    def _fit(self, training: TrainingSet, point: GridPoint) -> Model:
-        return classifiers.fit_forest(training, *point)
+    def trials(self) -> list[Trial]:
+        return [partial(self._try_size, size) for size in sorted(self.num_trees, reverse=True)]
+
+    def _try_size(self, size: int, training: TrainingSet, test: DataFrame) -> DataFrame:
+        for depth, forest in classifiers.fit_forests(training, size, self.max_depth).items():
+            test = classifiers.with_score(forest, test, f"score_{depth}")
+        scores = {(size, depth): F.col(f"score_{depth}") for depth in self.max_depth}
+        return test.select(LABEL, self.rows_per_model(scores))
 
 
 @dataclass(frozen=True)
