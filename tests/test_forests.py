@@ -6,7 +6,9 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
 from offblock.operators import classifiers
+from offblock.operators.grids import ForestGrid
 from offblock.operators.sampling import repeat_copies
+from offblock.plans.comparison import search_grids
 from offblock.plans.holdout import prepare_holdout
 from tests.support.made_up import learnable_lines
 
@@ -55,3 +57,10 @@ def test_a_depth_whose_last_level_may_take_several_passes_gets_its_own_fit(holdo
         for depth in (3, 5):
             direct = classifiers.fit_forest(holdout.training, 60, depth)
             assert_same_forest(forests[depth], direct, holdout.test)
+
+
+def test_the_grid_reports_every_depth_from_one_fit_per_size(holdout, fits):
+    grid = ForestGrid((3, 6), (2, 4))
+    board = search_grids(holdout, [grid]).leaderboard("forest").collect()
+    assert sorted(row[:2] for row in board) == grid.points
+    assert fits() == [(3, 4), (6, 4)]
