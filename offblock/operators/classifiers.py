@@ -28,6 +28,10 @@ RIDGE_PENALTY = 0.01
 _DEFAULT_TREE_BINS = 32
 _BYTES_PER_CLASS_COUNT = 8
 
+# A forest's checkpoint holds one node id per row and tree. That is worth writing only when wide
+# levels make for a long chain of passes; at one pass per level, even depth 30 stays below this.
+_PASSES_PER_CHECKPOINT = 32
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -73,7 +77,11 @@ def fit_forest(
     """Copies are spelled out, because each must be drawn on its own into the bootstrap samples."""
     # With node ids cached beside the rows, the growing forest is not shipped to every task.
     estimator = RandomForestClassifier(
-        numTrees=num_trees, maxDepth=max_depth, cacheNodeIds=True, **training.tree_options
+        numTrees=num_trees,
+        maxDepth=max_depth,
+        cacheNodeIds=True,
+        checkpointInterval=_PASSES_PER_CHECKPOINT,
+        **training.tree_options,
     )
     return estimator.fit(repeat_copies(training.rows))
 

@@ -1,4 +1,4 @@
-"""Forests of several depths from one fit, held against plain MLlib fits."""
+"""Forests in as few passes over the rows as possible, held against plain MLlib fits."""
 
 from unittest import mock
 
@@ -64,3 +64,19 @@ def test_the_grid_reports_every_depth_from_one_fit_per_size(holdout, fits):
     board = search_grids(holdout, [grid]).leaderboard("forest").collect()
     assert sorted(row[:2] for row in board) == grid.points
     assert fits() == [(3, 4), (6, 4)]
+
+
+def test_the_tenth_level_costs_one_pass_and_no_checkpoint(spark, holdout):
+    context = spark.sparkContext
+
+    def jobs(depth: int) -> int:
+        group = f"forest of depth {depth}"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            classifiers.fit_forest(holdout.training, 3, depth)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(10) == jobs(9) + 1
