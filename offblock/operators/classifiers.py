@@ -1,4 +1,4 @@
-"""The classifiers, all fitted by MLlib, and their scores."""
+"""The classifiers, all of them MLlib models, and their scores."""
 
 import math
 from collections.abc import Sequence
@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offblock.operators.boosting import fit_in_blocks
 from offblock.operators.forests import cut_to_depth
 from offblock.operators.row_features import LABEL
 from offblock.operators.sampling import repeat_copies
@@ -32,6 +33,11 @@ _BYTES_PER_CLASS_COUNT = 8
 # levels make for a long chain of passes; at one pass per level, even depth 30 stays below this.
 _PASSES_PER_CHECKPOINT = 32
 
+# Boosting in blocks pays for its Python tasks from this many rows on. It sums up a whole level at
+# once, so levels of very many leaves and categories are left to MLlib, which takes them in parts.
+_FEWEST_ROWS_IN_BLOCKS = 200_000
+_MOST_LEAF_BINS_IN_BLOCKS = 2**15
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -119,6 +125,9 @@ def fit_boosted(training: TrainingSet, max_iter: int, max_depth: int) -> GBTClas
     estimator = GBTClassifier(
         maxIter=max_iter, maxDepth=max_depth, weightCol="copies", **training.tree_options
     )
+    is_narrow = 2**max_depth * estimator.getMaxBins() <= _MOST_LEAF_BINS_IN_BLOCKS
+    if is_narrow and training.rows.count() >= _FEWEST_ROWS_IN_BLOCKS:
+        return fit_in_blocks(estimator, training.rows)
     return estimator.fit(training.rows)
 
 
