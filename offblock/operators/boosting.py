@@ -4,11 +4,9 @@
 its candidate thresholds and the same rule for splits, sums over arrays give the same trees.
 """
 
-import json
 import math
 import pickle
 import sys
-import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -18,12 +16,14 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import DecisionTreeRegressionModel
+from pyspark.sql import DataFrame
 
-from offblock.filesystem import remove_at_exit, remove_own_folder, write_bytes
+from offblock.filesystem import remove_own_folder
 from offblock.operators import histograms
 from offblock.operators.histograms import RESIDUAL, ROWS, SQUARE, WEIGHT, Routes
-from offblock.scratch import new_path, shared_folder
+from offblock.operators.mllib_trees import Binning, TreeInput, as_model
+from offblock.scratch import shared_folder
 
 # Executors need not have the library installed.
 cloudpickle.register_pickle_by_value(histograms)
@@ -36,26 +36,13 @@ _MOST_SUMS_PER_MERGE = 64
 # which is half their residual.
 _RESIDUAL_SCALE = 4.0
 
-_TREE_SCHEMA = "_1 int, _2 string, _3 double"
-_NODE_SCHEMA = """treeID int, nodeData struct<
-    id: int, prediction: double, impurity: double, impurityStats: array<double>, rawCount: bigint,
-    gain: double, leftChild: int, rightChild: int,
-    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>
->"""
-
 
 @dataclass(frozen=True)
-class _Binning:
+class _Binning(Binning):
     """The edges between each feature's bins, and the ``unit`` in which sums are counted."""
 
-    edges: list[np.ndarray]
-    categorical: list[bool]
     unit: float
 
-    @property
-    def sizes(self) -> list[int]:
-        return [len(edges) + 1 for edges in self.edges]
-
 
 @dataclass
 class _Node:
@@ -103,40 +90,17 @@ def fit_in_blocks(estimator: GBTClassifier, rows: DataFrame) -> GBTClassificatio
             blocks.unpersist()
         for folder in checkpoints:
             remove_own_folder(spark, folder)
-    return _as_model(spark, estimator, binning, trees, steps)
+    saved = [[_saved_node(at, node, binning) for at, node in enumerate(tree)] for tree in trees]
+    kinds = GBTClassificationModel, DecisionTreeRegressionModel
+    return as_model(spark, estimator, kinds, saved, steps, numFeatures=len(binning.edges))
 
 
 def _binning(estimator: GBTClassifier, rows: DataFrame) -> _Binning:
-    """One bin per category, and for numbers the thresholds that ``estimator.fit`` would try.
-
-    MLlib takes those from a seeded sample and has no Python call for them.
-    """
-    jvm, learner = rows.sparkSession._jvm, estimator._to_java()
-    ml = jvm.org.apache.spark.ml
-
-    def scala_object(package, name: str):
-        return getattr(getattr(package, f"{name}$"), "MODULE$")
-
-    instances = scala_object(ml.util, "DatasetUtils").extractInstances(
-        learner, rows._jdf, jvm.scala.Some(2)
-    )
-    arities = scala_object(ml.util, "MetadataUtils").getCategoricalFeatures(
-        rows._jdf.schema().apply(estimator.getFeaturesCol())
-    )
-    regression = jvm.org.apache.spark.mllib.tree.configuration.Algo.Regression()
-    strategy = learner.getOldBoostingStrategy(arities, regression).treeStrategy()
-    table = ml.tree.impl.DecisionTreeMetadata.buildMetadata(instances, strategy)
-    splits = scala_object(ml.tree.impl, "RandomForest").findSplits(
-        instances, table, estimator.getSeed()
-    )
-    categorical = [arities.contains(at) for at in range(len(splits))]
-    edges = [
-        np.array(range(arities.apply(at) - 1) if is_set else [s.threshold() for s in splits[at]])
-        for at, is_set in enumerate(categorical)
-    ]
+    """One bin per category, and for numbers the thresholds that ``estimator.fit`` would try."""
+    source = TreeInput(estimator, rows)
     # The finest unit with which no sum can overflow 64 bits.
-    _, bits = math.frexp(table.weightedNumExamples() * _RESIDUAL_SCALE**2)
-    return _Binning(edges, categorical, 2.0 ** (bits - 62))
+    _, bits = math.frexp(source.total_weight * _RESIDUAL_SCALE**2)
+    return _Binning(source.binning.edges, source.binning.categorical, 2.0 ** (bits - 62))
 
 
 def _blocks(estimator: GBTClassifier, rows: DataFrame, edges: Sequence[np.ndarray]) -> RDD:
@@ -218,55 +182,10 @@ def _routes(tree: Sequence[_Node], binning: _Binning) -> Routes:
     return np.array([node.feature for node in tree]), children, tree[-1].depth
 
 
-def _as_model(
-    spark: SparkSession,
-    estimator: GBTClassifier,
-    binning: _Binning,
-    trees: Sequence[Sequence[_Node]],
-    steps: Sequence[float],
-) -> GBTClassificationModel:
-    """The trees as an MLlib model, by way of the tables that MLlib saves."""
-    params = {param.name: value for param, value in estimator.extractParamMap().items()}
-
-    def metadata(kind: str, uid: str, **fields) -> str:
-        made = {"timestamp": int(time.time() * 1000), "sparkVersion": spark.version, "uid": uid}
-        empty = {"class": f"org.apache.spark.ml.{kind}", "paramMap": {}, "defaultParamMap": {}}
-        return json.dumps(made | empty | fields)
-
-    whole = metadata(
-        "classification.GBTClassificationModel",
-        estimator.uid,
-        paramMap=params,
-        numFeatures=len(binning.edges),
-        numTrees=len(trees),
-    )
-    each = [
-        (at, metadata("regression.DecisionTreeRegressionModel", f"{estimator.uid}_{at}"), step)
-        for at, step in enumerate(steps)
-    ]
-    nodes = [
-        (number, _saved_node(at, node, binning))
-        for number, tree in enumerate(trees)
-        for at, node in enumerate(tree)
-    ]
-    folder = new_path(spark, "boosted")
-    write_bytes(spark, f"{folder}/metadata/part-00000", whole.encode())
-    remove_at_exit(spark, folder)
-    tables = {"treesMetadata": (each, _TREE_SCHEMA), "data": (nodes, _NODE_SCHEMA)}
-    for name, (table, schema) in tables.items():
-        in_one_task = spark.sparkContext.parallelize(table, 1)
-        spark.createDataFrame(in_one_task, schema).write.parquet(f"{folder}/{name}")
-    return GBTClassificationModel.load(folder)
-
-
 def _saved_node(at: int, node: _Node, binning: _Binning) -> tuple:
     variance = max(0.0, float(node.sums[SQUARE] / node.sums[WEIGHT]) - node.mean**2)
     sums = (node.sums[:ROWS] * binning.unit).tolist()
     summary = (at, node.mean, variance, sums, int(node.sums[ROWS]), node.gain)
     if node.left is None:
         return *summary, -1, -1, (-1, [], -1)
-    if binning.categorical[node.feature]:
-        rule = list(map(float, node.left_bins)), binning.sizes[node.feature]
-    else:
-        rule = [float(binning.edges[node.feature][node.left_bins[-1]])], -1
-    return *summary, node.left, node.left + 1, (node.feature, *rule)
+    return *summary, node.left, node.left + 1, binning.saved_split(node.feature, node.left_bins)

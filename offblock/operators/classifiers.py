@@ -1,7 +1,7 @@
-"""The classifiers, all of them MLlib models, and their scores."""
+"""The classifiers, all of them returned as MLlib models, and their scores."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Model
@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offblock.operators.bagging import BinnedForest
 from offblock.operators.boosting import fit_in_blocks
 from offblock.operators.forests import cut_to_depth
 from offblock.operators.row_features import LABEL
@@ -33,10 +34,11 @@ _BYTES_PER_CLASS_COUNT = 8
 # levels make for a long chain of passes; at one pass per level, even depth 30 stays below this.
 _PASSES_PER_CHECKPOINT = 32
 
-# Boosting in blocks pays for its Python tasks from this many rows on. It sums up a whole level at
+# Learning in blocks pays for its Python tasks from this many rows on. It sums up a whole level at
 # once, so levels of very many leaves and categories are left to MLlib, which takes them in parts.
 _FEWEST_ROWS_IN_BLOCKS = 200_000
 _MOST_LEAF_BINS_IN_BLOCKS = 2**15
+_MOST_FOREST_LEAF_BINS_IN_BLOCKS = 2**18
 
 
 @dataclass(frozen=True)
@@ -81,15 +83,26 @@ def fit_forest(
     training: TrainingSet, num_trees: int, max_depth: int
 ) -> RandomForestClassificationModel:
     """Copies are spelled out, because each must be drawn on its own into the bootstrap samples."""
+    estimator, copies = _forest(training, num_trees, max_depth), repeat_copies(training.rows)
+    if _grows_in_blocks(estimator, training):
+        return BinnedForest.fit(estimator, copies).model(copies.sparkSession)
+    return estimator.fit(copies)
+
+
+def _forest(training: TrainingSet, num_trees: int, max_depth: int) -> RandomForestClassifier:
     # With node ids cached beside the rows, the growing forest is not shipped to every task.
-    estimator = RandomForestClassifier(
+    return RandomForestClassifier(
         numTrees=num_trees,
         maxDepth=max_depth,
         cacheNodeIds=True,
         checkpointInterval=_PASSES_PER_CHECKPOINT,
         **training.tree_options,
     )
-    return estimator.fit(repeat_copies(training.rows))
+
+
+def _grows_in_blocks(forest: RandomForestClassifier, training: TrainingSet) -> bool:
+    is_narrow = 2 ** forest.getMaxDepth() * forest.getMaxBins() <= _MOST_FOREST_LEAF_BINS_IN_BLOCKS
+    return is_narrow and training.rows.count() >= _FEWEST_ROWS_IN_BLOCKS
 
 
 def fit_forests(
@@ -137,6 +150,22 @@ def with_score(model: Model, vectors: DataFrame, name: str = "score") -> DataFra
     return model.transform(vectors).select(*vectors.columns, probability.alias(name))
 
 
+def with_forest_scores(
+    training: TrainingSet, num_trees: int, names: Mapping[int, str], vectors: DataFrame
+) -> DataFrame:
+    """Fit a forest of each depth in ``names``, and add its probability of a delay by that name."""
+    deepest = _forest(training, num_trees, max(names))
+    if _grows_in_blocks(deepest, training):
+        forest = BinnedForest.fit(deepest, repeat_copies(training.rows))
+        contained = {depth: name for depth, name in names.items() if forest.contains(depth)}
+        others = {depth: name for depth, name in names.items() if depth not in contained}
+        scored = forest.with_scores(vectors, contained)
+        return with_forest_scores(training, num_trees, others, scored) if others else scored
+    for depth, model in fit_forests(training, num_trees, list(names)).items():
+        vectors = with_score(model, vectors, names[depth])
+    return vectors
+
+
 def with_score_of_first_trees(
     model: GBTClassificationModel, trees: int, vectors: DataFrame, name: str = "score"
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from offblock.filesystem import remove_at_exit
 from offblock.scratch import new_path
 
 _NO_CHILD = -1
-_NO_SPLIT = {"featureIndex": -1, "leftCategoriesOrThreshold": [], "numCategories": -1}
+_NO_SPLIT = (-1, [], -1)
 _LEAF = {"gain": -1.0, "leftChild": _NO_CHILD, "rightChild": _NO_CHILD, "split": _NO_SPLIT}
 
 
@@ -27,7 +27,7 @@ def cut_to_depth(
     kept = [
         (tree, node)
         for tree, top in _down_to(nodes, depth).collect()
-        for node in _subtree({node.id: node.asDict() for node in top}, 0, 0)
+        for node in pruned({node.id: node.asDict() for node in top})
     ]
     spark.createDataFrame(kept, nodes.schema).coalesce(1).write.parquet(f"{cut}/data")
     spark.read.parquet(f"{whole}/treesMetadata").write.parquet(f"{cut}/treesMetadata")
@@ -49,7 +49,7 @@ def _down_to(nodes: DataFrame, depth: int) -> DataFrame:
     return trees.select("treeID", F.transform(reached, lambda at: by_id[at]))
 
 
-def _subtree(nodes: Mapping[int, dict], root: int, new_id: int) -> list[dict]:
+def pruned(nodes: Mapping[int, dict], root: int = 0, new_id: int = 0) -> list[dict]:
     """The ``nodes`` from ``root`` down, numbered without gaps from ``new_id`` on, parents first.
 
     Like a fit, it merges two leaves that predict the same class into their parent.
@@ -57,8 +57,8 @@ def _subtree(nodes: Mapping[int, dict], root: int, new_id: int) -> list[dict]:
     node = nodes[root] | {"id": new_id}
     if node["leftChild"] not in nodes:
         return [node | _LEAF]
-    left = _subtree(nodes, node["leftChild"], new_id + 1)
-    right = _subtree(nodes, node["rightChild"], new_id + 1 + len(left))
+    left = pruned(nodes, node["leftChild"], new_id + 1)
+    right = pruned(nodes, node["rightChild"], new_id + 1 + len(left))
     if len(left) == len(right) == 1 and left[0]["prediction"] == right[0]["prediction"]:
         return [node | _LEAF]
     return [node | {"leftChild": left[0]["id"], "rightChild": right[0]["id"]}, *left, *right]

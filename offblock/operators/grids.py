@@ -83,9 +83,9 @@ class ForestGrid(Grid):
         return [partial(self._try_size, size) for size in sorted(self.num_trees, reverse=True)]
 
     def _try_size(self, size: int, training: TrainingSet, test: DataFrame) -> DataFrame:
-        for depth, forest in classifiers.fit_forests(training, size, self.max_depth).items():
-            test = classifiers.with_score(forest, test, f"score_{depth}")
-        scores = {(size, depth): F.col(f"score_{depth}") for depth in self.max_depth}
+        names = {depth: f"score_{depth}" for depth in self.max_depth}
+        test = classifiers.with_forest_scores(training, size, names, test)
+        scores = {(size, depth): F.col(name) for depth, name in names.items()}
         return test.select(LABEL, self.rows_per_model(scores))
 
 
